@@ -14,6 +14,8 @@ from snapledger.model import ACTIVE, ADDED, INACTIVE, MODIFIED, OTHER_CHANGE, OT
 
 SUMMARY_SEPARATOR = " | "
 
+_EDITS = "array<struct<column_name: string, old_value: string, new_value: string>>"
+
 
 def printed(value: Cell, kind: DataType) -> Column:
     """A typed value as text: plain decimals, ISO dates, and null for empty text."""
@@ -24,9 +26,9 @@ def printed(value: Cell, kind: DataType) -> Column:
     return as_column(value).cast("string")
 
 
-def describe_edit(name: str, old: Column, new: Column) -> Column:
+def describe_edit(name: Column, old: Column, new: Column) -> Column:
     """One piece of a summary, ``name: old → new``, from two printed values."""
-    return F.concat(F.lit(f"{name}: "), fill_label(old, "null"), F.lit(" → "), fill_label(new, "null"))
+    return F.concat(name, F.lit(": "), fill_label(old, "null"), F.lit(" → "), fill_label(new, "null"))
 
 
 class Comparison:
@@ -70,23 +72,25 @@ class Comparison:
         """The names of the columns that changed, separated by commas."""
         return F.concat_ws(",", *[F.when(self.differs(name), name) for name in names])
 
+    def edits(self, names: Sequence[str]) -> Column:
+        """An array of ``(column_name, old_value, new_value)`` for the columns that changed, with printed values."""
+
+        def edit(name: str) -> Column:
+            old, new = (printed(value, self._types[name]) for value in self.values(name))
+            return F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
+
+        return F.array_compact(F.array(*[F.when(self.differs(name), edit(name)) for name in names]).cast(_EDITS))
+
     def describe_changes(self, watched: Sequence[str]) -> Column:
         """The summary of a modified row. Edits of outer white space alone would be invisible and are left out."""
-        pieces = [self._visible_edit(name) for name in watched]
-        return fill_label(empty_to_null(F.concat_ws(SUMMARY_SEPARATOR, *pieces)), OTHER_CHANGE)
-
-    def edit(self, name: str) -> Column:
-        """The struct ``(column_name, old_value, new_value)`` if the column changed, else null."""
-        old, new = (printed(value, self._types[name]) for value in self.values(name))
-        edit = F.struct(F.lit(name).alias("column_name"), old.alias("old_value"), new.alias("new_value"))
-        return F.when(self.differs(name), edit)
-
-    def _visible_edit(self, name: str) -> Column:
-        kind = self._types[name]
-        if not isinstance(kind, StringType):
-            return F.when(self.differs(name), describe_edit(name, *(printed(v, kind) for v in self.values(name))))
-        old, new = (fill_label(empty_to_null(trimmed(value)), "null") for value in self.values(name))
-        return F.when(self.differs(name) & (old != new), describe_edit(name, old, new))
+
+        def piece(edit: Column) -> Column:
+            old, new = (fill_label(empty_to_null(trimmed(edit[side])), "null") for side in ("old_value", "new_value"))
+            return F.when(old != new, describe_edit(edit["column_name"], old, new))
+
+        # Spelt out for each column, this would generate a method too large for the JVM to compile.
+        pieces = F.transform(self.edits(watched), piece)
+        return F.regexp_replace(F.array_join(pieces, SUMMARY_SEPARATOR), r"^\z", OTHER_CHANGE)
 
 
 def _field_of(piece: Column) -> Column:

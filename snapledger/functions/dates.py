@@ -16,11 +16,13 @@ _TWO_DIGITS = "([0-9]{2})"
 _PART = "([0-9]{1,2})"
 _TIME = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 
+_ISO_CELL = rf"^{_YEAR}-{_PART}-{_PART}(?: {_TIME})?\z"
+
 # Accepted spellings, each with the substitution that turns it into year-month-day.
 _CELL_LAYOUTS = {
-    rf"^{_YEAR}-{_PART}-{_PART}(?: {_TIME})?\z": "$1-$2-$3",
     rf"^{_PART}/{_PART}/{_YEAR}\z": "$3-$2-$1",
     rf"^{_PART}/{_PART}/{_TWO_DIGITS}\z": "20$3-$2-$1",
+    _ISO_CELL: "$1-$2-$3",
 }
 
 # Archived downloads are named "Programas postgrado DD-MM-YY.xlsx"; a second one of the day gets "__HHMMSS".
@@ -40,7 +42,15 @@ def _parse(text: Column, layouts: Mapping[str, str]) -> Column:
 
 def parse_date_multi(cell: Cell) -> Column:
     """The date in ``yyyy-m-d``, ``yyyy-m-d h:m:s``, ``d/m/yyyy`` or ``d/m/yy`` text; anything else gives null."""
-    return _parse(trimmed(cell), _CELL_LAYOUTS)
+    text = as_column(cell)
+    return F.when(text.rlike(_ISO_CELL), text.try_cast("date")).otherwise(_parse(trimmed(text), _CELL_LAYOUTS))
+
+
+def lenient_date(cell: Cell) -> Column:
+    """The date of a column that one source delivers as dates or timestamps and another as text."""
+    text = as_column(cell).cast("string")
+    is_temporal = F.typeof(cell).isin("date", "timestamp", "timestamp_ntz")
+    return F.when(is_temporal, text.try_cast("date")).otherwise(parse_date_multi(text))
 
 
 def format_date(date: Cell, pattern: str = ISO) -> Column:

@@ -53,7 +53,7 @@ def parse_grouped_number(cell: Cell) -> Column:
 
 
 def _without_trailing_zeros(text_with_point: Column) -> Column:
-    return F.rtrim(F.rtrim(text_with_point, F.lit("0")), F.lit("."))
+    return F.regexp_replace(text_with_point, r"\.?0*\z", "")
 
 
 def plain_decimal(value: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapledger.functions.text import fill_label
+from snapledger.functions.text import Cell, fill_label
 from snapledger.model import NOT_AVAILABLE
 from snapledger.operators.ranking import top_rows
 
@@ -27,6 +27,11 @@ def top_values(rows: DataFrame, column: str, count: int, within: Sequence[str])
     return top_rows(counts, within, [F.desc("n"), column], count)
 
 
+def sort_series(points: DataFrame, series: Sequence[str], order: Sequence[Cell]) -> DataFrame:
+    """Add each point's ``position`` in its chart. The points are an aggregate, one per date or category."""
+    return points.withColumn("position", F.row_number().over(Window.partitionBy(*series).orderBy(*order)).cast("bigint"))
+
+
 def with_share(counts: DataFrame, within: Sequence[str]) -> DataFrame:
     """Add ``share``: each count ``n`` of an aggregate as a part of its group's total."""
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy(*within)))

@@ -15,7 +15,6 @@ from snapledger.operators.joins import attach, broadcast_if_small
 from snapledger.session import pin
 
 _SIDE_COLUMNS = ("current", "previous", "absent_columns")
-_BOOKKEEPING_FIELDS = ("row_pos", "copies", "last")
 
 
 @dataclass(frozen=True)
@@ -46,6 +45,27 @@ class DiffCounts:
     repeated_previous: int = 0
 
 
+def added_rows(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The current rows, repeats included, whose key the previous snapshot lacks."""
+    return attach(current, previous.select(*key).distinct(), key, "left_anti")
+
+
+def removed_rows(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The previous rows, repeats included, whose key is gone."""
+    return added_rows(previous, current, key)
+
+
+def surviving_rows(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One snapshot's rows, repeats included, whose key the other has too."""
+    return attach(rows, other.select(*key).distinct(), key, "left_semi")
+
+
+def key_presence(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each distinct key with ``in_current`` and ``in_previous``: both set differences and the intersection at once."""
+    aligned = align_snapshots(current, previous, key, columns=())
+    return aligned.select(*key, F.isnotnull("current").alias("in_current"), F.isnotnull("previous").alias("in_previous"))
+
+
 def on_both_sides() -> Column:
     """Whether both snapshots of an aligned row have the key."""
     return F.isnotnull("current") & F.isnotnull("previous")
@@ -63,33 +83,36 @@ def changed_rows(aligned: DataFrame, watched: Sequence[str]) -> DataFrame:
 
 def edits(aligned: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per changed cell of a surviving key: ``column_name``, ``old_value`` and ``new_value`` as text."""
-    comparison = Comparison(aligned)
     touched = aligned.where(on_both_sides() & ~F.equal_null("current", "previous"))
-    cells = touched.select("*", F.inline(F.array(*map(comparison.edit, columns))))
-    return cells.where(F.isnotnull("column_name")).drop(*_SIDE_COLUMNS)
+    return touched.select("*", F.inline(Comparison(aligned).edits(columns))).drop(*_SIDE_COLUMNS)
 
 
-def before_after_columns(changes: DataFrame, watched: Sequence[str], last_copy: bool = False) -> DataFrame:
-    """Flatten classified changes: the carried row, ``copies``, and if modified ``*_prev`` and ``change_summary``.
+def choose_copy(changes: DataFrame, last: bool) -> DataFrame:
+    """Reduce the sides of changes from :func:`align_snapshots` to plain rows, and add the number of ``copies``.
 
-    A change carries its later row, a removal its earlier one. Of a repeated key that is the first copy; with
-    ``last_copy`` additions and removals carry the last instead, as the ledger records them.
+    Modifications keep their first rows. With ``last``, additions and removals keep their last, as the ledger does.
     """
-    names = [name for name in changes.schema["current"].dataType.names if name not in _BOOKKEEPING_FIELDS]
+
+    def plain(side: Column) -> Column:
+        first = side.dropFields("copies", "last")
+        return F.coalesce(F.when(F.col("change_type") != MODIFIED, side["last"]), first) if last else first
+
+    copies = F.coalesce("current.copies", "previous.copies")
+    return changes.withColumns({"copies": copies, "current": plain(F.col("current")), "previous": plain(F.col("previous"))})
+
+
+def before_after_columns(changes: DataFrame, watched: Sequence[str]) -> DataFrame:
+    """Flatten changes to their later row, a removal to its earlier; modifications get ``*_prev`` and a summary."""
+    names = [name for name in changes.schema["current"].dataType.names if name != "row_pos"]
     context = [f"`{name}`" for name in changes.columns if name not in _SIDE_COLUMNS]
-    side, is_modified = F.coalesce("current", "previous"), F.col("change_type") == MODIFIED
-    carried = side.dropFields("copies", "last")
-    if last_copy:
-        carried = F.coalesce(F.when(~is_modified, side["last"]), carried)
+    is_modified = F.col("change_type") == MODIFIED
     described = changes.withColumns({
-        "copies": side["copies"],
         "change_summary": F.when(is_modified, Comparison(changes).describe_changes(watched)),
-        "carried": carried,
+        "carried": F.coalesce("current", "previous"),
         "earlier": F.when(is_modified, F.col("previous")),
     })
-    return described.selectExpr(
-        *context, "carried.*", "copies", *[f"earlier.`{name}` AS `{name}_prev`" for name in names], "change_summary"
-    )
+    earlier = [f"earlier.`{name}` AS `{name}_prev`" for name in names]
+    return described.selectExpr(*context, "carried.*", *earlier, "change_summary")
 
 
 def rows_per_type(rows: Column) -> list[Column]:
@@ -138,11 +161,11 @@ class SnapshotDiff:
 
     def entries(self) -> DataFrame:
         """One flat row per changed key, as the ledger records it."""
-        return before_after_columns(self.changes, self._watched, last_copy=True)
+        return before_after_columns(choose_copy(self.changes, last=True), self._watched)
 
     def first_rows(self) -> DataFrame:
         """One flat row per changed key, carrying its first copy."""
-        return before_after_columns(self.changes, self._watched).drop("copies")
+        return before_after_columns(choose_copy(self.changes, last=False).drop("copies"), self._watched)
 
     def rows(self) -> DataFrame:
         """Every row of an added or removed key, repeats included, and one row per modified key."""

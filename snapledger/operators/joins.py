@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from snapledger.session import pin
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_BROADCAST_POSITIONS = 1_000_000
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -27,6 +30,16 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
+def rows_at(rows: DataFrame, positions: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_POSITIONS) -> DataFrame:
+    """Fetch wide ``rows`` by their unique ``key`` once a narrow computation has found which of them matter.
+
+    ``positions`` has a few short columns. It is broadcast if it counts at most ``limit`` rows, and the wide rows then
+    stay where they are; otherwise they are shuffled once, evenly.
+    """
+    wanted = pin(positions)
+    return rows.join(F.broadcast(wanted) if wanted.count() <= limit else wanted, list(key))
+
+
 def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with facts about their key, null matching null; the key columns appear once.
 
@@ -37,13 +50,3 @@ def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "in
     renamed = {name: f"_fact_{name}" for name in key}
     matches = [F.equal_null(F.col(name), F.col(other)) for name, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def rows_without_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows, repeats included, whose key ``other`` lacks."""
-    return attach(rows, other.select(*key).distinct(), key, "left_anti")
-
-
-def rows_with_key_in(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows, repeats included, whose key ``other`` has too."""
-    return attach(rows, other.select(*key).distinct(), key, "left_semi")

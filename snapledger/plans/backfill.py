@@ -8,14 +8,15 @@ import datetime as dt
 from bisect import bisect
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.operators.alignment import first_and_last_row, first_row
+from snapledger.model import ATTRIBUTES, WATCHED
+from snapledger.operators.alignment import first_row
 from snapledger.operators.columns import append_by_name
-from snapledger.operators.diff import PROGRAMS, DiffCounts, before_after_columns, changed_rows, rows_per_type
-from snapledger.operators.joins import local_frame
-from snapledger.sources.archive import OK, Archive, Run
+from snapledger.operators.diff import DiffCounts, before_after_columns, changed_rows, rows_per_type
+from snapledger.operators.joins import local_frame, rows_at
+from snapledger.sources.archive import OK, Archive, Run, files_of
 from snapledger.sources.ledger import Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.run_log import RunLog, is_logged, logged_sizes
@@ -26,10 +27,28 @@ WITHDRAWN_FILES = Dataset("withdrawn_files", schema_of(file_id=LONG, snapshot_da
 
 
 def history_changes(archive: Archive, runs: Sequence[Run], lookup: DivisionLookup) -> DataFrame:
-    """One typed row per run and changed programme, with its division."""
-    aligned = archive.aligned([run for run in runs if run.outcome == OK], first_and_last_row(PROGRAMS.columns))
-    changes = changed_rows(aligned, PROGRAMS.watched)
-    return lookup.with_last_division(before_after_columns(changes, PROGRAMS.watched, last_copy=True))
+    """One typed row per run and changed programme, with its division.
+
+    The snapshots are compared on the watched columns alone; whole rows are then fetched for the changes only.
+    """
+    runs = [run for run in runs if run.outcome == OK]
+    state = first_row(["row_pos", *WATCHED]).withField("copies", F.count("*")).withField("last_pos", F.max("row_pos"))
+    change = ["program_id", "run_date", "previous_date", "change_type", "copies"]
+    positions = changed_rows(archive.aligned(runs, state), WATCHED).selectExpr(
+        *change[:-1],
+        "coalesce(current, previous).copies AS copies",
+        """stack(2, run_date, if(previous IS NULL, current.last_pos, current.row_pos),
+                    previous_date, if(current IS NULL, previous.last_pos, previous.row_pos)) AS (snapshot_date, row_pos)""",
+    )
+    place = ["snapshot_date", "row_pos", "program_id"]
+    fetched = rows_at(archive.clean_rows(files_of(runs)), positions.where(F.isnotnull("row_pos")), place)
+
+    def row_of(date: str) -> Column:
+        return first_row(["row_pos", *ATTRIBUTES], F.when(F.col("snapshot_date") == F.col(date), F.col("row_pos")))
+
+    changes = fetched.groupBy(*change).agg(row_of("run_date").alias("current"), row_of("previous_date").alias("previous"))
+    absent = local_frame(archive.spark, [(r.date, r.absent_columns) for r in runs], "run_date date, absent_columns array<string>")
+    return lookup.with_last_division(before_after_columns(changes.join(F.broadcast(absent), "run_date"), WATCHED))
 
 
 def backfill(archive: Archive, lookup: DivisionLookup, store: Store) -> list[dt.date]:
@@ -54,8 +73,8 @@ def backfill(archive: Archive, lookup: DivisionLookup, store: Store) -> list[dt.
 def run_outcomes(archive: Archive) -> DataFrame:
     """What a backfill would log, without writing anything. Only the watched columns are read."""
     runs = archive.runs()
-    state = first_row(PROGRAMS.watched).withField("copies", F.count("*"))
-    changes = changed_rows(archive.aligned([run for run in runs if run.outcome == OK], state), PROGRAMS.watched)
+    state = first_row(WATCHED).withField("copies", F.count("*"))
+    changes = changed_rows(archive.aligned([run for run in runs if run.outcome == OK], state), WATCHED)
     planned = local_frame(
         archive.spark,
         [(run.date, run.previous_date, run.outcome, run.size and run.size.clean_rows) for run in runs],

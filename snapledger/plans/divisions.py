@@ -1,11 +1,11 @@
 """The historical analysis by university division: the data behind its two charts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.model import ADDED, MODIFIED, REMOVED, UNCLASSIFIED
 from snapledger.operators.columns import append_by_name
-from snapledger.operators.counting import distinct_keys_by_category
+from snapledger.operators.counting import distinct_keys_by_category, sort_series
 from snapledger.sources.schemas import LONG, TEXT, schema_of
 from snapledger.sources.store import Dataset, Store
 
@@ -25,6 +25,11 @@ def added_vs_removed(entries: DataFrame) -> DataFrame:
     return counted.groupBy("division").agg(*[F.count_if(kind == name).alias(f"n_{name}") for name in (ADDED, REMOVED)])
 
 
+def grand_total(flows: DataFrame) -> DataFrame:
+    """One row with ``n``, the sum over :func:`added_vs_removed`: at 0 there is nothing to draw."""
+    return flows.agg(F.zeroifnull(F.sum(F.col("n_added") + F.col("n_removed"))).alias("n"))
+
+
 def modified_programs(entries: DataFrame) -> DataFrame:
     """``n_programs``, how many distinct programmes of each division were ever modified."""
     modified = entries.where(F.col("change_type") == MODIFIED)
@@ -43,8 +48,7 @@ def division_report(entries: DataFrame) -> DataFrame:
         added_vs_removed(entries).withColumn("chart", F.lit("added_vs_removed")),
         top_modified_categories(entries).withColumn("chart", F.lit("top_modified")),
     )
-    order = Window.partitionBy("chart").orderBy(F.coalesce("n_added", "n_programs"), "division")
-    return bars.withColumn("position", F.row_number().over(order)).to(DIVISION_REPORT.schema)
+    return sort_series(bars, ["chart"], [F.coalesce("n_added", "n_programs"), "division"]).to(DIVISION_REPORT.schema)
 
 
 def write_division_report(entries: DataFrame, store: Store) -> None:

@@ -1,6 +1,5 @@
 """From downloaded workbooks to typed snapshots, and the offline comparison of each folder's last two."""
 
-import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +10,7 @@ from snapledger.functions.numbers import int_or_zero, lenient_integer, money
 from snapledger.model import NOTICE_ROWS, PROGRAM_TYPES, REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
 from snapledger.operators.alignment import align_snapshots
 from snapledger.operators.columns import resolve_column
-from snapledger.operators.diff import PROGRAMS, before_after_columns, changed_rows
+from snapledger.operators.diff import PROGRAMS, before_after_columns, changed_rows, choose_copy
 from snapledger.operators.joins import attach
 from snapledger.operators.ranking import keep_last, top_rows
 from snapledger.plans.digest import DIGEST, preview_rows
@@ -20,11 +19,9 @@ from snapledger.session import concurrently, pin
 from snapledger.sources.ledger import Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
-from snapledger.sources.sheets import cell_at, cell_under, sheet_rows
+from snapledger.sources.sheets import cell_at, cell_under, lacks_any_header, missing_headers, sheet_rows
 from snapledger.sources.store import Dataset, Store
 
-log = logging.getLogger(__name__)
-
 PROGRAM_SHEET = "Programas"
 LOOKUP_SHEET = "Hoja3"
 LOADED = "loaded"
@@ -38,36 +35,33 @@ WORKBOOK_ROWS = Dataset(
 LOAD_LOG = Dataset("load_log")
 
 
-def _missing_columns() -> Column:
-    return F.array_except(F.lit(list(SHEET_COLUMNS)), "header")
-
-
-def _lacks_required_column() -> Column:
-    return F.size(F.array_except(F.lit(list(REQUIRED_SHEET_COLUMNS)), "header")) > 0
-
-
 def check_headers(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
     """Judge each workbook's header: ``partial`` is enough for monitoring, the older job needs ``complete``."""
     sheets = sheet_rows(workbooks.select("workbook_id", "file_bytes"), PROGRAM_SHEET, header_names)
     opens = F.isnull("fault")
     verdict = (
         F.when(~opens, F.col("fault"))
-        .when(_lacks_required_column(), "missing_required")
-        .when(F.size(_missing_columns()) > 0, "partial")
+        .when(lacks_any_header(REQUIRED_SHEET_COLUMNS), "missing_required")
+        .when(lacks_any_header(SHEET_COLUMNS), "partial")
         .otherwise("complete")
     )
     return sheets.where("row_pos = 1").select(
         "workbook_id",
         verdict.alias("verdict"),
-        F.when(opens, F.array_join(_missing_columns(), ",")).alias("missing_columns"),
+        F.when(opens, F.array_join(missing_headers(SHEET_COLUMNS), ",")).alias("missing_columns"),
         F.when(opens, F.size(F.filter("header", lambda name: ~name.isin(*SHEET_COLUMNS)))).alias("n_extra"),
     )
 
 
-def lookup_listings(workbooks: DataFrame, sheet: str = LOOKUP_SHEET) -> DataFrame:
-    """``(workbook_id, row_pos, field_detailed, division)`` from lookup sheets, however the division column is headed."""
-    field, division = F.array_position("header", "field_detailed"), resolve_column(F.col("header"), "DIVIS")
-    rows = sheet_rows(workbooks.select("workbook_id", "file_bytes"), sheet)
+def division_column() -> Column:
+    """The number of a lookup sheet's division column. Each desk heads it differently, so it is found by a word."""
+    return resolve_column(F.col("header"), "DIVIS")
+
+
+def lookup_listings(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """``(workbook_id, row_pos, field_detailed, division)`` from every lookup sheet that has both columns."""
+    field, division = F.array_position("header", "field_detailed"), division_column()
+    rows = sheet_rows(workbooks.select("workbook_id", "file_bytes"), LOOKUP_SHEET, header_names)
     listings = rows.where((F.col("row_pos") > 1) & (field > 0) & (division > 0)).select(
         "workbook_id", "row_pos", cell_at(field).alias("field_detailed"), cell_at(division).alias("division")
     )
@@ -92,8 +86,8 @@ class WorkbookLoad:
     def _typed(sheets: DataFrame) -> DataFrame:
         """The programme rows, and for each workbook a row whose struct ``file`` describes it."""
         is_header = F.col("row_pos") == 1
-        fault = F.coalesce("fault", F.when(_lacks_required_column(), "missing_required"))
-        file = F.struct("folder", "file_name", fault.alias("fault"), _missing_columns().alias("absent_columns"))
+        fault = F.coalesce("fault", F.when(lacks_any_header(REQUIRED_SHEET_COLUMNS), "missing_required"))
+        file = F.struct("folder", "file_name", fault.alias("fault"), missing_headers(SHEET_COLUMNS).alias("absent_columns"))
         cells = sheets.where(f"row_pos = 1 OR row_pos BETWEEN 2 AND last_row - {NOTICE_ROWS}").select(
             "workbook_id",
             "row_pos",
@@ -165,7 +159,7 @@ def compare_workbooks(
     key = ["program_id", "folder", "run_date", "previous_date", "absent_columns"]
     current, previous = rows.where("snapshot_date = run_date"), rows.where("snapshot_date = previous_date")
     changes = changed_rows(align_snapshots(current, previous, key, PROGRAMS.columns), PROGRAMS.watched)
-    flat = before_after_columns(changes, PROGRAMS.watched, last_copy=True)
+    flat = before_after_columns(choose_copy(changes, last=True), PROGRAMS.watched)
     entries = pin(run_entries(lookup.with_last_division(flat)))
 
     ledger = Ledger(store, scope=["folder"])
@@ -173,5 +167,4 @@ def compare_workbooks(
     with store.transaction():
         concurrently(store.spark, lambda: ledger.upsert(entries), lambda: store.replace(DIGEST, digest))
         write_division_report(ledger.read(), store)
-    log.info("Counts and previews of the comparison are in %s", *store.paths(DIGEST))
     return ledger

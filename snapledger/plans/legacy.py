@@ -89,7 +89,8 @@ def migration_plan(legacy: DataFrame, entries: DataFrame) -> DataFrame:
         .otherwise("inserted")
     )
     is_modified = F.col("change_type") == MODIFIED
-    summary = describe_edit("credits", *(plain_decimal(lenient_number(f"credits_{side}")) for side in ("prev", "new")))
+    old, new = (plain_decimal(lenient_number(name)) for name in ("credits_prev", "credits_new"))
+    summary = describe_edit(F.lit("credits"), old, new)
     planned = attach(legacy, events, event).withColumn("action", action).drop("present", "first_pos")
     return planned.withColumns({
         "division": fill_label("division", UNCLASSIFIED),

@@ -6,7 +6,7 @@ Entries count as stored, repeats and unusable dates included. A page is a table
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.changes import first_changed_field
@@ -15,7 +15,7 @@ from snapledger.functions.numbers import parse_grouped_number
 from snapledger.functions.text import truncate_label
 from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, REMOVED, UNKNOWN_FIELD
 from snapledger.operators.columns import append_by_name, melt
-from snapledger.operators.counting import top_values, with_share
+from snapledger.operators.counting import sort_series, top_values, with_share
 from snapledger.operators.joins import local_frame
 from snapledger.sources.archive import Archive, dated_files
 from snapledger.sources.schemas import LONG, TEXT, schema_of
@@ -86,9 +86,8 @@ def _headline_rows(timeline: DataFrame, change_types: Sequence[str]) -> DataFram
 
 
 def _timeline_rows(timeline: DataFrame) -> DataFrame:
-    position = F.row_number().over(Window.partitionBy("change_type").orderBy("run_date"))
-    labels = {"section": F.lit("timeline"), "position": position, "label": format_date("run_date")}
-    return timeline.withColumns(labels).to(SERIES_ROW)
+    points = sort_series(timeline, ["change_type"], ["run_date"])
+    return points.withColumns({"section": F.lit("timeline"), "label": format_date("run_date")}).to(SERIES_ROW)
 
 
 def ledger_pages(entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES) -> DataFrame:
@@ -100,9 +99,8 @@ def ledger_pages(entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES)
 
 def catalog_sizes(archive: Archive) -> DataFrame:
     """``n``, the raw rows of each readable, dated file, with its ``snapshot_date`` and its ``position`` in time."""
-    order = Window.partitionBy("readable").orderBy("snapshot_date", "suffix", "file_id")
-    files = dated_files(archive.files).withColumn("position", F.row_number().over(order)).where("readable")
-    sizes = files.join(archive.rows.groupBy("file_id").count(), "file_id", "left")
+    files = sort_series(dated_files(archive.files), ["readable"], ["snapshot_date", "suffix", "file_id"])
+    sizes = files.where("readable").join(archive.rows.groupBy("file_id").count(), "file_id", "left")
     return sizes.select("position", "snapshot_date", F.zeroifnull("count").alias("n"))
 
 
@@ -165,5 +163,4 @@ def pair_extent(pairs: DataFrame) -> DataFrame:
 def before_after_pairs(entries: DataFrame) -> DataFrame:
     """The points of the scatter chart, each with the extent that makes the chart square."""
     pairs = credit_pairs(entries)
-    extent: Column = pair_extent(pairs).scalar()
-    return pairs.withColumn("axis_max", extent)
+    return pairs.withColumn("axis_max", pair_extent(pairs).scalar())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.changes import status_label
 from snapledger.model import ATTRIBUTES, PROGRAM_TYPES
-from snapledger.operators.joins import local_frame
+from snapledger.operators.joins import local_frame, rows_at
 from snapledger.sources.archive import Archive, ArchivedFile
 from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
@@ -29,28 +29,37 @@ def normalize_archive(archive: Archive, store: Store) -> None:
     store.replace(SNAPSHOTS, rows.to(SNAPSHOTS.schema))
 
 
+def _packed(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn(name, F.struct(*ATTRIBUTES)).drop(*ATTRIBUTES)
+
+
 def merge_into_catalog(archive: Archive, snapshots: Sequence[ArchivedFile], store: Store) -> None:
     """Merge snapshots into the table of all programmes ever seen: insert new, update present, mark vanished ones.
 
-    Any number of snapshots take one pass. Those no later than the last one merged are passed over.
+    Any number of snapshots are merged together. Those no later than the last one merged are passed over.
     """
     merged_until = store.progress(CATALOG.name)
     fresh = [file for file in snapshots if file.date.toordinal() > merged_until]
     if not fresh:
         return
-    sightings = archive.clean_rows(fresh).groupBy("program_id").agg(
-        F.min_by(F.struct(*ATTRIBUTES), F.struct(-F.col("step"), "row_pos")).alias("new"),
-        F.collect_set("step").alias("steps"),
+    rows = archive.clean_rows(fresh)
+    sightings = rows.groupBy("program_id", "step", "snapshot_date").agg(F.min("row_pos").alias("row_pos"))
+    spans = sightings.groupBy("program_id").agg(
+        F.min("snapshot_date").alias("sighted_from"),
+        F.count("*").alias("n_sightings"),
+        F.max("step").alias("step"),
+        F.max_by("row_pos", "step").alias("row_pos"),
     )
-    known = store.read(CATALOG).withColumn("old", F.struct(*ATTRIBUTES)).drop(*ATTRIBUTES)
-    dates, last_step = F.lit([file.date for file in fresh]), F.array_max("steps")
-    vanished_on = F.when(F.isnull("new"), F.coalesce("inactive_since", dates[0])).otherwise(F.get(dates, last_step + 1))
-    merged = known.join(sightings, "program_id", "full").select(
+    seen = _packed(rows_at(rows, spans, ["step", "row_pos", "program_id"]), "new")
+    dates = F.lit([file.date for file in fresh])
+    next_date = F.get(dates, F.col("step") + 1)
+    vanished_on = F.when(F.isnotnull("new"), next_date).otherwise(F.coalesce("inactive_since", dates[0]))
+    merged = _packed(store.read(CATALOG), "old").join(seen, "program_id", "full").select(
         "program_id",
         F.coalesce("new", "old").alias("row"),
-        F.coalesce("first_seen", F.get(dates, F.array_min("steps"))).alias("first_seen"),
-        F.coalesce(F.get(dates, last_step), "last_seen").alias("last_seen"),
-        (F.zeroifnull("n_snapshots") + F.zeroifnull(F.array_size("steps"))).alias("n_snapshots"),
+        F.coalesce("first_seen", "sighted_from").alias("first_seen"),
+        F.coalesce("snapshot_date", "last_seen").alias("last_seen"),
+        (F.zeroifnull("n_snapshots") + F.zeroifnull("n_sightings")).alias("n_snapshots"),
         status_label(vanished_on.isNull()).alias("status"),
         vanished_on.alias("inactive_since"),
     )

@@ -73,7 +73,7 @@ WHERE s.nth < new.nth"""
 NET_CHANGES = f"""WITH {sql.PAIRS},
 ends AS (
     SELECT program_id, any_value(f) FILTER (nth = 1) AS old, any_value(f) FILTER (age = 1) AS new,
-        list_concat(old.absent, new.absent) AS absent
+        flatten(list(absent) FILTER (1 IN (nth, age))) AS absent
     FROM firsts f GROUP BY 1),
 net AS (
     SELECT program_id, CASE WHEN old IS NULL AND new IS NULL THEN 'transient' WHEN old IS NULL THEN 'added'

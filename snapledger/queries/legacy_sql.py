@@ -10,7 +10,8 @@ version_rows AS (
     FROM (SELECT 'added' AS change_type, * FROM fresh ANTI JOIN gone USING (program_id)
         UNION ALL BY NAME SELECT 'removed' AS change_type, * FROM gone ANTI JOIN fresh USING (program_id)
         UNION ALL BY NAME SELECT 'modified' AS change_type, g.*, l.credits AS credits_new, e.credits AS credits_prev
-        FROM gone g JOIN later l USING (program_id) JOIN earlier e USING (program_id)))"""
+        FROM gone g SEMI JOIN fresh USING (program_id)
+        JOIN later l USING (program_id) JOIN earlier e USING (program_id)))"""
 _ROW = "row_pos, program_id, credits, program_name"
 
 DIFF_BY_VERSION = f"""WITH {_VERSIONS}

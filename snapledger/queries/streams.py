@@ -33,12 +33,8 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ledger up to date while the archive's files are announced, and return it."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "monitor-stream")
     archive = tables.archive()
-
-    def job(announcements: DataFrame) -> DataStreamWriter:
-        lookup, limit = tables.lookup(), archive.row_limit
-        return arrivals.monitor_announcements(announcements, lambda: tables.archive().rows, lookup, store, limit)
-
-    _replay(archive.files, "arrived_at", job)
+    limit = archive.row_limit
+    _replay(archive.files, "arrived_at", lambda files: arrivals.monitor_announcements(files, tables, store, limit))
     return Ledger(store).read().select(
         "run_date", "program_id", "previous_date", "change_type", "row_pos", "division", "status", "change_summary"
     )

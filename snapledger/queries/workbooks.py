@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.plans import ingest
+from snapledger.plans import ingest, onboarding
 from snapledger.session import new_work_folder
+from snapledger.sources.archive import file_sizes
 from snapledger.sources.ledger import typed_entries
-from snapledger.sources.sheets import sheet_cells
+from snapledger.sources.sheets import cell_at, sheet_cells, sheet_rows
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
@@ -35,6 +36,28 @@ def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.groupBy("field_detailed", "division").agg(F.count_distinct("workbook_id").alias("n_workbooks"))
 
 
+def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every lookup sheet that has one, the column that is taken to hold the divisions."""
+    workbooks = Tables(spark, data_dir).workbooks().select("workbook_id", "file_bytes")
+    headers = sheet_rows(workbooks, ingest.LOOKUP_SHEET).where("row_pos = 1")
+    found = headers.withColumn("column_pos", ingest.division_column().cast("int")).where("column_pos > 0")
+    return found.select("workbook_id", "column_pos", cell_at(F.col("column_pos")).alias("header"))
+
+
+def import_workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the workbooks into the two archive tables, and return the listing with each file's clean rows."""
+    imported = Tables(spark, new_work_folder(spark, "import"))
+    onboarding.import_archive(Tables(spark, data_dir).workbooks(), imported)
+    archive = imported.archive()
+    return archive.files.join(file_sizes(archive.rows), "file_id", "left").select(
+        "file_id",
+        "file_name",
+        "readable",
+        F.array_join("absent_columns", ",").alias("absent_columns"),
+        F.zeroifnull("clean_rows").alias("clean_rows"),
+    )
+
+
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the tree of workbooks into the typed snapshot table, setting bad files aside, and return that table."""
     store = Store.scratch(spark, "ingest")

@@ -13,6 +13,11 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing cells and creating partition folders cost more per byte than Spark assumes, so keep small inputs spread.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Let Spark drop a pinned result once nothing refers to it, as a long-running stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state has an entry per programme, which is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -76,6 +76,11 @@ class Run:
         return sorted({name for file in self.files for name in file.absent_columns})
 
 
+def files_of(runs: Iterable[Run]) -> list[ArchivedFile]:
+    """The files that these runs compare, earliest first."""
+    return sorted({file for run in runs for file in run.files}, key=lambda file: file.date)
+
+
 def dated_files(files: DataFrame) -> DataFrame:
     """The files whose name gives a date, with ``snapshot_date`` and ``suffix``."""
     parsed = {"snapshot_date": date_from_filename("file_name"), "suffix": suffix_from_filename("file_name")}
@@ -239,7 +244,7 @@ class Archive:
         each is computed; by default it is ``program_id``. Rows carry ``run_date``, ``previous_date`` and
         ``absent_columns``.
         """
-        files = sorted({file for run in runs for file in run.files}, key=lambda file: file.date)
+        files = files_of(runs)
         steps = {file: step for step, file in enumerate(files)}
         schedule = local_frame(
             self.spark,

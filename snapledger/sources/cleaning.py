@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.functions.dates import parse_date_multi
+from snapledger.functions.dates import lenient_date
 from snapledger.functions.numbers import lenient_integer, money
 
 # The part of the registry that is monitored: active postgraduate programmes of active institutions.
@@ -30,5 +30,5 @@ def clean_programs(rows: DataFrame) -> DataFrame:
         "credits": F.zeroifnull("credits"),
         "tuition_text": F.col("tuition"),
         "tuition": money("tuition"),
-        "registered_on": parse_date_multi("registered_on"),
+        "registered_on": lenient_date("registered_on"),
     })

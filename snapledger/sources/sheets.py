@@ -3,7 +3,7 @@
 Python only turns bytes into cells. Finding columns, dropping notices, typing and judging happen in Spark.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -84,6 +84,16 @@ def cell_under(header: str) -> Column:
     return cell_at(F.array_position("header", header))
 
 
+def missing_headers(names: Sequence[str]) -> Column:
+    """Those of the names that the sheet's header lacks, in the order given."""
+    return F.array_except(F.lit(list(names)), "header")
+
+
+def lacks_any_header(names: Sequence[str]) -> Column:
+    """Whether the sheet's header lacks one of the names."""
+    return F.size(missing_headers(names)) > 0
+
+
 def sheet_cells(workbooks: DataFrame, sheet: str) -> DataFrame:
     """``(workbook_id, row_pos, column_pos, header, value)`` for every cell below the header that holds a value."""
     rows = sheet_rows(workbooks.select("workbook_id", "file_bytes"), sheet).where("row_pos > 1")

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -67,6 +68,7 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._pending: dict | None = None
+        self._manifest_text = lru_cache(maxsize=1)(self.folder.read_text)
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
@@ -104,9 +106,10 @@ class Store:
         paths = [self.folder.path(folder) for folder in folders]
         return reader.load(paths, basePath=self.folder.path(dataset.name)).to(schema)
 
-    def paths(self, dataset: Dataset) -> list[str]:
-        """The folders that hold the data set now, for readers outside this library."""
-        return [self.folder.path(folder) for folder in self._state(dataset)[1]]
+    def locations(self) -> dict[str, list[str]]:
+        """The folders that hold each data set now, for readers outside this library."""
+        datasets = self._manifest()["datasets"]
+        return {name: list(map(self.folder.path, entry["folders"])) for name, entry in datasets.items()}
 
     def replace(self, dataset: Dataset, frame: DataFrame) -> None:
         """Make ``frame`` the whole content of the data set."""
@@ -149,7 +152,7 @@ class Store:
         if self._pending is not None:
             return self._pending
         if names := self.folder.names(_MANIFESTS):
-            return json.loads(self.folder.read_text(f"{_MANIFESTS}/{names[-1]}"))
+            return json.loads(self._manifest_text(f"{_MANIFESTS}/{names[-1]}"))
         return {"number": 0, "datasets": {}, "progress": {}}
 
     def _state(self, dataset: Dataset) -> tuple[StructType | None, list[str]]:

@@ -23,10 +23,14 @@ class Tables:
         self.spark = spark
         self._folder = Folder(spark, data_dir)
 
-    def archive(self, row_limit: int | None = None) -> Archive:
-        """The archive of earlier downloads."""
-        files = self._read("archive_files", schemas.ARCHIVE_FILES)
-        return Archive(files, self._read("archive_rows", schemas.ARCHIVE_ROWS), row_limit)
+    def archive(self, row_limit: int | None = None, required: bool = True) -> Archive:
+        """The archive of earlier downloads. A new installation has none, which is fine unless it is ``required``."""
+        files = self._read("archive_files", schemas.ARCHIVE_FILES, required)
+        return Archive(files, self.archive_rows(required=self.has("archive_files")), row_limit)
+
+    def archive_rows(self, required: bool = True) -> DataFrame:
+        """The raw rows of all archived files."""
+        return self._read("archive_rows", schemas.ARCHIVE_ROWS, required)
 
     def download(self) -> DataFrame:
         """The newest download from the registry's portal, unfiltered and not yet archived."""
@@ -38,12 +42,7 @@ class Tables:
 
     def ledger_file(self, change_type: str, required: bool = False) -> DataFrame:
         """One inherited ledger as stored. If it is missing it reads as empty, unless it is ``required``."""
-        name, schema = f"ledger_{change_type}", schemas.LEDGER_FILES[change_type]
-        if self._folder.exists(f"{name}.parquet"):
-            return self._read(name, schema)
-        if required:
-            raise FileNotFoundError(f"The ledger of {change_type} programmes is missing from {self._folder.uri}")
-        return local_frame(self.spark, [], schema)
+        return self._read(f"ledger_{change_type}", schemas.LEDGER_FILES[change_type], required)
 
     def ledgers(self, change_types: Sequence[str] = CHANGE_TYPES, required: bool = False) -> DataFrame:
         """All rows of the inherited ledgers as entries, repeats and unusable rows included."""
@@ -66,5 +65,17 @@ class Tables:
         """Downloaded workbooks, one per row."""
         return self._read("workbooks", schemas.WORKBOOKS)
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._folder.path(f"{name}.parquet"))
+    def has(self, name: str) -> bool:
+        """Whether the folder holds that table."""
+        return self._folder.exists(f"{name}.parquet")
+
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a new table. It is an error if the folder holds one of that name already."""
+        rows.write.parquet(self._folder.path(f"{name}.parquet"))
+
+    def _read(self, name: str, schema: StructType, required: bool = True) -> DataFrame:
+        if self.has(name):
+            return self.spark.read.schema(schema).parquet(self._folder.path(f"{name}.parquet"))
+        if required:
+            raise FileNotFoundError(f"The table {name} is missing from {self._folder.uri}")
+        return local_frame(self.spark, [], schema)

@@ -102,3 +102,8 @@ class WorkbookTree:
             F.col("modificationTime").alias("arrived_at"),
             F.col("content").alias("file_bytes"),
         )
+
+
+def read_workbook(spark: SparkSession, path: str) -> DataFrame:
+    """A single file as a table of one workbook."""
+    return spark.read.format("binaryFile").load(path).selectExpr("0L AS workbook_id", "content AS file_bytes")

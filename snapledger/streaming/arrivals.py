@@ -1,6 +1,6 @@
 """Streams of arriving files: announcements of archived downloads, and workbooks in a watched folder tree."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,8 +9,8 @@ from snapledger.plans.backfill import backfill
 from snapledger.plans.ingest import ingest_workbooks
 from snapledger.sources import schemas
 from snapledger.sources.archive import Archive
-from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.store import Dataset, Store
+from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
 from snapledger.streaming.inbox import applied_once
 
@@ -18,22 +18,19 @@ ANNOUNCED_FILES = Dataset("announced_files", schemas.ARCHIVE_FILES)
 
 
 def monitor_announcements(
-    announcements: DataFrame,
-    read_rows: Callable[[], DataFrame],
-    lookup: DivisionLookup,
-    store: Store,
-    row_limit: int | None = None,
+    announcements: DataFrame, tables: Tables, store: Store, row_limit: int | None = None
 ) -> DataStreamWriter:
     """Keep the ledger equal to a backfill of the files announced so far, in whatever order they come.
 
     The stream carries announcements rather than rows because removal is absence: half a file would look like a mass
-    removal. ``read_rows`` is called for each delivery, so that it sees the rows of the newest files. A late or
-    corrected file redoes its own run and the next, and no other.
+    removal. The archive's rows are listed anew for each delivery. A late or corrected file redoes its own run and
+    the next, and no other.
     """
+    lookup = tables.lookup()
 
     def apply(announced: DataFrame) -> None:
         store.append(ANNOUNCED_FILES, announced)
-        backfill(Archive(store.read(ANNOUNCED_FILES), read_rows(), row_limit), lookup, store)
+        backfill(Archive(store.read(ANNOUNCED_FILES), tables.archive_rows(), row_limit), lookup, store)
 
     return applied_once(announcements, store, "monitor", apply)
 

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.text import Cell, as_column, fill_label, trimmed
 
-ISO = "yyyy-MM-dd"
-DAY_FIRST = "dd/MM/yyyy"
-
 _YEAR = "((?!0000)[0-9]{4})"
 _TWO_DIGITS = "([0-9]{2})"
 _PART = "([0-9]{1,2})"
@@ -53,9 +50,10 @@ def lenient_date(cell: Cell) -> Column:
     return F.when(is_temporal, text.try_cast("date")).otherwise(parse_date_multi(text))
 
 
-def format_date(date: Cell, pattern: str = ISO) -> Column:
-    """The date as text; null gives empty text."""
-    return fill_label(F.date_format(as_column(date).cast("timestamp_ntz"), pattern), "")
+def format_date(date: Cell, day_first: bool = False) -> Column:
+    """The date as ``yyyy-mm-dd`` or ``dd/mm/yyyy``; null gives empty text. No time zone is involved."""
+    iso = fill_label(as_column(date).cast("string"), "")
+    return F.regexp_replace(iso, "(....)-(..)-(..)", "$3/$2/$1") if day_first else iso
 
 
 def date_from_filename(file_name: Cell) -> Column:

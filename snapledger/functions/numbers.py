@@ -8,9 +8,10 @@ from snapledger.model import DASH, MONEY
 
 # Fifteen digits before the point: a cell of 10^15 or more overflows, and so is no number.
 _NUMBER_TYPE = "decimal(38,23)"
-_SIZE_LIMIT = 1e15
 _NEGLIGIBLE = 1e-30
 _NUMERAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# Places that the type lacks are cut off, since rounding them could carry into the next whole number.
+_EXCESS_PLACES = r"(\.[0-9]{23})[0-9]++\z"
 
 # Nearly all cells have these forms, which are cast without the detour through a 38-digit decimal.
 _PLAIN_INTEGER = r"^[0-9]{1,15}\z"
@@ -19,7 +20,7 @@ _PLAIN_DECIMAL = r"^[0-9]{1,15}(?:\.[0-9]{0,99})?\z"
 
 def _numeral(cell: Cell) -> Column:
     text = trimmed(cell)
-    return F.when(text.rlike(_NUMERAL), text)
+    return F.when(text.rlike(_NUMERAL), F.regexp_replace(text, _EXCESS_PLACES, "$1"))
 
 
 def lenient_number(cell: Cell) -> Column:
@@ -48,8 +49,7 @@ def money(cell: Cell) -> Column:
 
 def parse_grouped_number(cell: Cell) -> Column:
     """The cell's number as a double, ignoring commas: ``1,040`` is 1040."""
-    value = _numeral(F.replace(cell, F.lit(","))).cast("double")
-    return F.when(F.abs(value) < _SIZE_LIMIT, value)
+    return lenient_number(F.replace(cell, F.lit(","))).cast("double")
 
 
 def _without_trailing_zeros(text_with_point: Column) -> Column:

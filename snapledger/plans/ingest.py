@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from snapledger.functions.dates import date_from_filename, parse_date_multi, suffix_from_filename
 from snapledger.functions.numbers import int_or_zero, lenient_integer, money
@@ -32,7 +33,12 @@ WORKBOOK_ROWS = Dataset(
     schema_of({"workbook_id": LONG, "row_pos": LONG, "folder": TEXT, "snapshot_date": DATE}, PROGRAM_TYPES),
     ("snapshot_date",),
 )
-LOAD_LOG = Dataset("load_log")
+LOAD_LOG = Dataset(
+    "load_log",
+    schema_of(
+        workbook_id=LONG, folder=TEXT, file_name=TEXT, snapshot_date=DATE, outcome=TEXT, absent_columns=ArrayType(TEXT)
+    ),
+)
 
 
 def check_headers(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:

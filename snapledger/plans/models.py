@@ -1,14 +1,15 @@
 """Models that fill the registry's gaps: missing divisions, missing tuitions and the risk of removal.
 
-All are linear in hashed features. Their size is therefore fixed, however many institutions and words there are;
-training only sums over partitions, and scoring needs no join.
+All are linear, with a fixed number of features however many institutions and words there are. Training only sums
+over partitions, and scoring needs no join.
 """
 
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -26,8 +27,7 @@ _HELD_OUT_ONE_IN = 5
 _HASHED_FEATURES = 1 << 15
 _MAX_ITERATIONS = 30
 
-# Pseudo-counts and penalties, in rows: how much evidence a rare word or trait needs before it counts.
-_WORD_SMOOTHING = 0.1
+# Penalties, in rows: how much evidence a rare trait needs before it counts.
 _TUITION_PENALTY = 4.0
 _RISK_PENALTY = 12.0
 
@@ -62,9 +62,10 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def suggest_division(archive: Archive, lookup: DivisionLookup) -> DataFrame:
-    """A division for every programme of the latest snapshot, by naive Bayes on its name and knowledge core.
+    """A division for every programme of the latest snapshot, from its name and knowledge core.
 
-    The field columns are no input, since the point is to classify programmes whose field the lookup lacks.
+    The model is complement naive Bayes, which is not swayed by how unequal the divisions are in size. The field
+    columns are no input, since the point is to classify programmes whose field the lookup lacks.
     """
     latest = archive.first_rows(archive.latest_snapshots(), ["program_name", "knowledge_core", "field_detailed"])
     words = F.regexp_extract_all(F.lower(fill_label("program_name", "")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
@@ -81,9 +82,10 @@ def suggest_division(archive: Archive, lookup: DivisionLookup) -> DataFrame:
     divisions = sorted(row[0] for row in programs.where(is_train).select("known_division").distinct().collect())
     scored, suggestion = programs, F.lit(None).cast("string")
     if divisions:
-        rows = _with_features(programs)
-        labelled = rows.where(is_train).withColumn("label", F.array_position(F.lit(divisions), F.col("known_division")) - 1)
-        scored = NaiveBayes(smoothing=_WORD_SMOOTHING).fit(labelled).transform(rows)
+        label = F.array_position(F.lit(divisions), F.col("known_division")) - 1
+        vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
+        classifier = Pipeline(stages=[vocabulary, NaiveBayes(modelType="complement")])
+        scored = classifier.fit(programs.where(is_train).withColumn("label", label)).transform(programs)
         suggestion = F.get(F.lit(divisions), F.col("prediction").cast("int"))
     return scored.select("program_id", "role", "known_division", suggestion.alias("suggested_division"))
 

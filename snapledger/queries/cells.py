@@ -42,7 +42,7 @@ def parse_date_multi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ledger row's run date respelt as dd/mm/yyyy; empty if it is none."""
-    return _on_ledgers(spark, data_dir, "obtained_on", dates.format_date("run_date", dates.DAY_FIRST))
+    return _on_ledgers(spark, data_dir, "obtained_on", dates.format_date("run_date", day_first=True))
 
 
 def display_string(spark: SparkSession, data_dir: str) -> DataFrame:

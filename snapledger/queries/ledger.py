@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.functions.dates import DAY_FIRST, format_date
+from snapledger.functions.dates import format_date
 from snapledger.plans import ledger_analysis, upkeep
 from snapledger.sources.ledger import FROM_BATCH, Ledger, as_entries, read_hand_off, typed_entries, write_hand_off
 from snapledger.sources.store import Store
@@ -16,7 +16,7 @@ MERGED_COLUMNS = (
 def ledger_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three inherited ledgers, whose columns differ, as one typed table."""
     entries = typed_entries(Tables(spark, data_dir).ledgers(), credits_type="bigint")
-    return entries.withColumn("run_label", format_date("run_date", DAY_FIRST)).select(
+    return entries.withColumn("run_label", format_date("run_date", day_first=True)).select(
         "change_type", "row_pos", "program_id", "run_date", "run_label", "registered_on", "credits", "credits_prev",
         "tuition", "tuition_prev", "status", "division", "program_name", "change_summary",
     )

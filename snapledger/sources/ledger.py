@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapledger.functions.changes import printed, status_flag
-from snapledger.functions.dates import DAY_FIRST, format_date, parse_date_multi
+from snapledger.functions.dates import format_date, parse_date_multi
 from snapledger.functions.numbers import lenient_integer, money
 from snapledger.model import ATTRIBUTES, CHANGE_TYPES, PROGRAM_TYPES
 from snapledger.operators.columns import append_by_name
@@ -57,7 +57,7 @@ def run_entries(changes: DataFrame) -> DataFrame:
     return changes.withColumns({
         **cells,
         "program_code": F.col("program_id").cast("string"),
-        "obtained_on": format_date("run_date", DAY_FIRST),
+        "obtained_on": format_date("run_date", day_first=True),
         "status": status_flag("change_type"),
         "origin": F.lit(FROM_RUN),
         "batch_seq": F.lit(0).cast("bigint"),
@@ -99,7 +99,8 @@ class Ledger:
 
     def read(self, run_dates: Sequence[dt.date | None] | None = None) -> DataFrame:
         """All entries, or those of some run dates. A ledger that was never written is empty."""
-        return self.store.read(self.dataset, run_dates)
+        # A change type is never null, but partition folders cannot tell empty text from null.
+        return self.store.read(self.dataset, run_dates).fillna({"change_type": ""})
 
     @staticmethod
     def of_runs(entries: DataFrame) -> DataFrame:

@@ -131,7 +131,7 @@ class Commands:
     def migrate(self) -> None:
         """Merge the older job's ledger into the current one."""
         recorded = legacy.recorded_versions(self._store, self._tables.legacy_ledger())
-        legacy.migrate_legacy_ledger(recorded, self._ledger.read(), self._ledger).groupBy("action").count().show()
+        legacy.migrate_legacy_ledger(recorded, self._ledger).groupBy("action").count().show()
 
     @_takes("--data", "--store")
     def merge_batches(self) -> None:
@@ -158,7 +158,7 @@ class Commands:
     def dashboard(self) -> None:
         """Publish the data of the dashboard's pages."""
         ledger = Ledger(self._store)
-        entries = ledger.read() if self._store.has(ledger.dataset) else self._tables.ledgers(required=True)
+        entries = ledger.read() if ledger.exists() else self._tables.ledgers(required=True)
         dashboard.publish_dashboard(self._archive, entries, self._store, self._args.date)
 
     @_takes("--workbooks", "--store", "--headers")

@@ -1,6 +1,6 @@
 """Putting each key's row beside its row in the preceding snapshot.
 
-Both operators give an *aligned* frame: the key columns and two structs, ``current`` and ``previous``, either of
+The operators give an *aligned* frame: the key columns and two structs, ``current`` and ``previous``, either of
 which is null where that snapshot lacks the key. Rows are reduced to one per key and snapshot by an aggregate,
 which Spark applies before the shuffle, so a key that is repeated any number of times costs one row per task.
 Null key columns match each other.
@@ -26,21 +26,22 @@ def first_and_last_row(columns: Sequence[str], position: Cell = "row_pos") -> Co
     return F.min_by(row, position).withField("copies", copies).withField("last", last)
 
 
+def align_sides(rows: DataFrame, is_current: Column, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Align the two snapshots in ``rows`` in a single shuffle; each side is as from :func:`first_and_last_row`."""
+
+    def side(is_this_side: Column) -> Column:
+        return first_and_last_row(columns, F.when(is_this_side, F.col("row_pos")))
+
+    return rows.groupBy(*key).agg(side(is_current).alias("current"), side(~is_current).alias("previous"))
+
+
 def align_snapshots(current: DataFrame, previous: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Align two snapshots in a single shuffle; each side is a struct as from :func:`first_and_last_row`."""
+    """:func:`align_sides` for two separate tables."""
 
     def tagged(rows: DataFrame, is_current: bool) -> DataFrame:
         return rows.select(*key, "row_pos", *columns, F.lit(is_current).alias("is_current"))
 
-    def side(is_this_side: Column) -> Column:
-        return first_and_last_row(columns, F.when(is_this_side, F.col("row_pos")))
-
-    return (
-        tagged(current, True)
-        .unionByName(tagged(previous, False))
-        .groupBy(*key)
-        .agg(side(F.col("is_current")).alias("current"), side(~F.col("is_current")).alias("previous"))
-    )
+    return align_sides(tagged(current, True).union(tagged(previous, False)), F.col("is_current"), key, columns)
 
 
 def align_series(rows: DataFrame, key: Sequence[str], state: Column) -> DataFrame:

@@ -27,7 +27,8 @@ def connected_components(links: DataFrame, left: str, right: str, links_at_once:
         F.greatest(left, right).cast("bigint").alias("node"), F.least(left, right).cast("bigint").alias("parent")
     )
     while True:
-        edges = pin(_merge_within_tasks(edges.distinct(), links_at_once).distinct())
+        # Which links a task merges depends on their order, so its output is pinned before anything shuffles it.
+        edges = pin(_merge_within_tasks(edges.distinct(), links_at_once)).distinct()
         if _is_forest_of_stars(edges):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(pin(_large_star(edges)))

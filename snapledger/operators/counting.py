@@ -29,7 +29,8 @@ def top_values(rows: DataFrame, column: str, count: int, within: Sequence[str])
 
 def sort_series(points: DataFrame, series: Sequence[str], order: Sequence[Cell]) -> DataFrame:
     """Add each point's ``position`` in its chart. The points are an aggregate, one per date or category."""
-    return points.withColumn("position", F.row_number().over(Window.partitionBy(*series).orderBy(*order)).cast("bigint"))
+    position = F.row_number().over(Window.partitionBy(*series).orderBy(*order))
+    return points.withColumn("position", position.cast("bigint"))
 
 
 def with_share(counts: DataFrame, within: Sequence[str]) -> DataFrame:

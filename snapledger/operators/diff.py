@@ -14,7 +14,8 @@ from snapledger.operators.columns import append_by_name
 from snapledger.operators.joins import attach, broadcast_if_small
 from snapledger.session import pin
 
-_SIDE_COLUMNS = ("current", "previous", "absent_columns")
+_SIDES = ("current", "previous")
+_SIDE_COLUMNS = (*_SIDES, "absent_columns")
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def surviving_rows(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Dat
 def key_presence(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each distinct key with ``in_current`` and ``in_previous``: both set differences and the intersection at once."""
     aligned = align_snapshots(current, previous, key, columns=())
-    return aligned.select(*key, F.isnotnull("current").alias("in_current"), F.isnotnull("previous").alias("in_previous"))
+    return aligned.select(*key, *[F.isnotnull(side).alias(f"in_{side}") for side in _SIDES])
 
 
 def on_both_sides() -> Column:
@@ -98,7 +99,7 @@ def choose_copy(changes: DataFrame, last: bool) -> DataFrame:
         return F.coalesce(F.when(F.col("change_type") != MODIFIED, side["last"]), first) if last else first
 
     copies = F.coalesce("current.copies", "previous.copies")
-    return changes.withColumns({"copies": copies, "current": plain(F.col("current")), "previous": plain(F.col("previous"))})
+    return changes.withColumns({"copies": copies} | {side: plain(F.col(side)) for side in _SIDES})
 
 
 def before_after_columns(changes: DataFrame, watched: Sequence[str]) -> DataFrame:

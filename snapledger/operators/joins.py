@@ -30,7 +30,9 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
 
 
-def rows_at(rows: DataFrame, positions: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_POSITIONS) -> DataFrame:
+def rows_at(
+    rows: DataFrame, positions: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_POSITIONS
+) -> DataFrame:
     """Fetch wide ``rows`` by their unique ``key`` once a narrow computation has found which of them matter.
 
     ``positions`` has a few short columns. It is broadcast if it counts at most ``limit`` rows, and the wide rows then

@@ -48,11 +48,12 @@ def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[Cell],
     )
 
 
-def exact_median(frame: DataFrame, group: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    """The exact median of the non-null values of each group. Spark's own gathers a group's values in one task."""
-    values = frame.select(*group, value).where(F.isnotnull(value))
-    # Equal values are interchangeable; the serial number lets the sort spread a dominant one over partitions.
-    ranked = with_position(values.withColumn("_tie", F.monotonically_increasing_id()), group, [value, "_tie"])
+def exact_median(frame: DataFrame, group: Sequence[str], value: str, unique: str) -> DataFrame:
+    """The exact ``median`` of each group's non-null values. Spark's own gathers a group's values in one task.
+
+    ``unique`` tells the rows of a group apart, which lets the sort spread even a dominant value over partitions.
+    """
+    ranked = with_position(frame.select(*group, value, unique).where(F.isnotnull(value)), group, [value, unique])
     sizes = ranked.groupBy(*group).agg(F.count("*").alias("_size"))
     middle = attach(ranked, sizes, group).where(F.abs(2 * F.col("position") - F.col("_size") - 1) <= 1)
-    return middle.groupBy(*group).agg(F.avg(value).alias(name))
+    return middle.groupBy(*group).agg(F.avg(value).alias("median"))

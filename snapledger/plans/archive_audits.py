@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 from snapledger.functions.changes import Comparison
 from snapledger.functions.dates import parse_date_multi
 from snapledger.functions.numbers import lenient_integer, money
-from snapledger.functions.text import fill_label, folded, trimmed
+from snapledger.functions.text import empty_to_null, fill_label, folded, trimmed
 from snapledger.model import ADDED, MODIFIED, PROGRAM_TYPES, REMOVED, SHEET_COLUMNS, WATCHED
 from snapledger.operators.columns import append_by_name, melt
 from snapledger.operators.diff import classify, on_both_sides
@@ -122,15 +122,15 @@ def format_noise_audit(archive: Archive) -> DataFrame:
     """Per pair: modifications that are mere spelling, and those that comparing tuitions as text would have added."""
     common = archive.aligned_pairs([*WATCHED, "tuition_text"]).where(on_both_sides())
     comparison = Comparison(common)
-    respelt_at_most = [
+    respelt_at_most = reduce(and_, [
         ~comparison.differs(name) | F.equal_null(*map(folded, comparison.values(name))) for name in _WATCHED_LABELS
-    ]
+    ])
     retyped = comparison.differs("tuition_text") & ~F.array_contains("absent_columns", "tuition")
     modified = F.col("is_modified")
     return _per_pair(common.withColumn("is_modified", comparison.any_differs(WATCHED)), archive.pairs(), {
         "n_common": F.count("is_modified"),
         "n_modified": F.count_if(modified),
-        "n_spelling_only": F.count_if(reduce(and_, respelt_at_most, modified & ~comparison.any_differs(_WATCHED_NUMBERS))),
+        "n_spelling_only": F.count_if(modified & ~comparison.any_differs(_WATCHED_NUMBERS) & respelt_at_most),
         "n_format_only": F.count_if(~modified & retyped),
     }).drop("previous_date")
 
@@ -152,28 +152,40 @@ def diff_rule_comparison(archive: Archive) -> DataFrame:
     return programs.groupBy("run_date", "current_type", "legacy_type").agg(F.count("*").alias("n_programs"))
 
 
-def quarantine_rejected_rows(archive: Archive, store: Store) -> DataFrame:
-    """Store every raw row that cleaning drops, and list those rows and every cell that it loses or fills."""
+def _with_drop_reason(archive: Archive) -> DataFrame:
+    """All raw rows with the first ``reason`` for which cleaning drops them; null for those that it keeps."""
     readable = broadcast_if_small(archive.files.where("readable").select("file_id", "readable"))
     reason = (
         F.when(F.isnull("readable"), "no_file")
         .when(F.col("is_footer"), "notice")
         .when(F.isnull(lenient_integer("program_code")), "bad_code")
     )
-    rows = mark_footer(archive.rows).join(readable, "file_id", "left").select(*archive.rows.columns, reason.alias("reason"))
-    store.replace(QUARANTINE, rows.where(F.isnotnull("reason")))
+    marked = mark_footer(archive.rows).join(readable, "file_id", "left")
+    return marked.select(*archive.rows.columns, reason.alias("reason"))
 
-    def fault(name: str, applies: Column, cell: str) -> Column:
-        return F.when(applies, F.struct(F.lit(name).alias("reason"), F.col(cell).cast("string").alias("cell")))
 
-    faults = F.array(
-        fault("bad_tuition", F.isnull(money("tuition")) & (trimmed("tuition") != ""), "tuition"),
-        fault("bad_date", F.isnull(parse_date_multi("registered_on")) & (trimmed("registered_on") != ""), "registered_on"),
-        fault("no_credits", F.isnull("credits"), "credits"),
-    )
-    cells = rows.where(F.isnull("reason")).select("file_id", "row_pos", F.inline(faults), F.lit(False).alias("dropped"))
-    dropped = store.read(QUARANTINE).selectExpr("file_id", "row_pos", "reason", "true AS dropped", "program_code AS cell")
-    return dropped.unionByName(cells.where(F.isnotnull("reason")))
+def _faulty_cells(kept: DataFrame) -> DataFrame:
+    """One row per cell whose content cleaning loses or fills."""
+
+    def lost(name: str, parsed: Column) -> Column:
+        return F.when(parsed.isNull() & (trimmed(name) != ""), F.col(name))
+
+    faults = {
+        "bad_tuition": lost("tuition", money("tuition")),
+        "bad_date": lost("registered_on", parse_date_multi("registered_on")),
+        "no_credits": F.when(F.isnull("credits"), ""),
+    }
+    cells = kept.select("file_id", "row_pos", melt(faults, "reason", "cell")).where(F.isnotnull("cell"))
+    return cells.withColumn("cell", empty_to_null("cell"))
+
+
+def quarantine_rejected_rows(archive: Archive, store: Store) -> DataFrame:
+    """Store every raw row that cleaning drops, and list those rows and every cell that it loses or fills."""
+    rows = _with_drop_reason(archive)
+    store.replace(QUARANTINE, rows.where(F.isnotnull("reason")))
+    place = ["file_id", "row_pos", "reason"]
+    dropped = store.read(QUARANTINE).selectExpr(*place, "true AS dropped", "program_code AS cell")
+    return dropped.union(_faulty_cells(rows.where(F.isnull("reason"))).selectExpr(*place, "false", "cell"))
 
 
 def column_profile(archive: Archive) -> DataFrame:

@@ -8,7 +8,7 @@ import datetime as dt
 from bisect import bisect
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.model import ATTRIBUTES, WATCHED
@@ -25,6 +25,20 @@ from snapledger.sources.store import Dataset, Store
 
 WITHDRAWN_FILES = Dataset("withdrawn_files", schema_of(file_id=LONG, snapshot_date=DATE, reason=TEXT))
 
+_CHANGE = ("program_id", "run_date", "change_type", "copies")
+
+
+def _carried_positions(archive: Archive, runs: Sequence[Run]) -> DataFrame:
+    """Where each change's rows are: both first rows of a modification, the last copy of anything else."""
+    state = first_row(["row_pos", *WATCHED]).withField("copies", F.count("*")).withField("last_pos", F.max("row_pos"))
+    changes = changed_rows(archive.aligned(runs, state), WATCHED)
+    places = F.expr("""
+        stack(2, run_date, if(previous IS NULL, current.last_pos, current.row_pos),
+                 previous_date, if(current IS NULL, previous.last_pos, previous.row_pos)) AS (snapshot_date, row_pos)
+    """)
+    counted = changes.withColumn("copies", F.coalesce("current.copies", "previous.copies"))
+    return counted.select(*_CHANGE, places).where(F.isnotnull("row_pos"))
+
 
 def history_changes(archive: Archive, runs: Sequence[Run], lookup: DivisionLookup) -> DataFrame:
     """One typed row per run and changed programme, with its division.
@@ -32,23 +46,15 @@ def history_changes(archive: Archive, runs: Sequence[Run], lookup: DivisionLooku
     The snapshots are compared on the watched columns alone; whole rows are then fetched for the changes only.
     """
     runs = [run for run in runs if run.outcome == OK]
-    state = first_row(["row_pos", *WATCHED]).withField("copies", F.count("*")).withField("last_pos", F.max("row_pos"))
-    change = ["program_id", "run_date", "previous_date", "change_type", "copies"]
-    positions = changed_rows(archive.aligned(runs, state), WATCHED).selectExpr(
-        *change[:-1],
-        "coalesce(current, previous).copies AS copies",
-        """stack(2, run_date, if(previous IS NULL, current.last_pos, current.row_pos),
-                    previous_date, if(current IS NULL, previous.last_pos, previous.row_pos)) AS (snapshot_date, row_pos)""",
-    )
     place = ["snapshot_date", "row_pos", "program_id"]
-    fetched = rows_at(archive.clean_rows(files_of(runs)), positions.where(F.isnotnull("row_pos")), place)
-
-    def row_of(date: str) -> Column:
-        return first_row(["row_pos", *ATTRIBUTES], F.when(F.col("snapshot_date") == F.col(date), F.col("row_pos")))
-
-    changes = fetched.groupBy(*change).agg(row_of("run_date").alias("current"), row_of("previous_date").alias("previous"))
-    absent = local_frame(archive.spark, [(r.date, r.absent_columns) for r in runs], "run_date date, absent_columns array<string>")
-    return lookup.with_last_division(before_after_columns(changes.join(F.broadcast(absent), "run_date"), WATCHED))
+    fetched = rows_at(archive.clean_rows(files_of(runs)), _carried_positions(archive, runs), place)
+    is_current = F.col("snapshot_date") == F.col("run_date")
+    sides = [
+        first_row(["row_pos", *ATTRIBUTES], F.when(is_this_side, F.col("row_pos"))).alias(side)
+        for side, is_this_side in (("current", is_current), ("previous", ~is_current))
+    ]
+    changes = fetched.groupBy(*_CHANGE).agg(*sides).join(archive.schedule(runs).drop("step"), "run_date")
+    return lookup.with_last_division(before_after_columns(changes, WATCHED))
 
 
 def backfill(archive: Archive, lookup: DivisionLookup, store: Store) -> list[dt.date]:

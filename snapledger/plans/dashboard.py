@@ -32,7 +32,12 @@ PAIRS = _by_page(
 CHARTS = _by_page("charts", series=TEXT, labels=ArrayType(TEXT), counts=ArrayType(LONG))
 PUBLICATION = Dataset("publication", schema_of(published_on=DATE), format="json")
 
-_PAGES_OF = ((SERIES, (INDEX_PAGE, *CHANGE_TYPES)), (RECORDS, CHANGE_TYPES), (OPTIONS, CHANGE_TYPES), (PAIRS, [MODIFIED]))
+_PAGES_OF = (
+    (SERIES, (INDEX_PAGE, *CHANGE_TYPES)),
+    (RECORDS, CHANGE_TYPES),
+    (OPTIONS, CHANGE_TYPES),
+    (PAIRS, (MODIFIED,)),
+)
 
 
 def _write(store: Store, dataset: Dataset, rows: DataFrame) -> None:
@@ -74,6 +79,9 @@ def publish_dashboard(archive: Archive, entries: DataFrame, store: Store, publis
 def published_counts(store: Store) -> DataFrame:
     """``n_rows`` of every page's data sets, counted in the written files."""
     expected = [(page, dataset.name, 0) for dataset, names in _PAGES_OF for page in names]
-    written = [store.read(dataset).selectExpr("page", f"'{dataset.name}' AS dataset", "1L AS n") for dataset, _ in _PAGES_OF]
+    written = [
+        store.read(dataset).select("page", F.lit(dataset.name).alias("dataset"), F.lit(1).alias("n"))
+        for dataset, _ in _PAGES_OF
+    ]
     rows = append_by_name(local_frame(store.spark, expected, "page string, dataset string, n bigint"), *written)
     return rows.groupBy("page", "dataset").agg(F.sum("n").alias("n_rows"))

@@ -48,12 +48,11 @@ def previous_snapshot(listing: DataFrame, folder: Sequence[str]) -> DataFrame:
     files = dated_files(listing)
     day = [*folder, "snapshot_date"]
     calendar = Window.partitionBy(*folder)
-    days = _days(files, folder).withColumn(
-        "previous", F.lag(F.struct("snapshot_date", "first_arrival", "chosen_id")).over(calendar.orderBy("snapshot_date"))
-    )
+    previous = F.lag(F.struct("snapshot_date", "first_arrival", "chosen_id")).over(calendar.orderBy("snapshot_date"))
     # Only a date that got ahead of its predecessor has to search the folder's calendar.
     every_day = F.collect_list(F.struct("snapshot_date", "first_arrival")).over(calendar)
-    days = days.select(*day, "previous", F.when(F.expr("previous.first_arrival > first_arrival"), every_day).alias("days"))
+    to_search = F.when(F.expr("previous.first_arrival > first_arrival"), every_day)
+    days = _days(files, folder).withColumn("previous", previous).select(*day, "previous", to_search.alias("days"))
     known_date = F.expr("""
         CASE WHEN previous.first_arrival <= arrived_at THEN previous.snapshot_date
              ELSE array_max(filter(days, day -> day.snapshot_date < snapshot_date

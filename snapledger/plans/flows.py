@@ -38,7 +38,8 @@ def division_flows(archive: Archive, lookup: DivisionLookup) -> DataFrame:
         )
     )
     repeated = first_copies.where((F.col("change_type") != MODIFIED) & (F.col("copies") > 1)).drop("field_detailed")
-    copies = attach(archive.clean_rows(archive.snapshots()), broadcast_if_small(repeated), ["program_id", "snapshot_date"])
+    snapshot_rows = archive.clean_rows(archive.snapshots())
+    copies = attach(snapshot_rows, broadcast_if_small(repeated), ["program_id", "snapshot_date"])
     columns = ["run_date", "change_type", "field_detailed"]
     rows = first_copies.select(*columns).union(copies.where("row_pos > first_pos").select(*columns))
     return lookup.with_every_division(rows).groupBy("run_date", "division").agg(*rows_per_type(F.lit(1)))
@@ -84,9 +85,11 @@ def tuition_change_stats(archive: Archive) -> DataFrame:
     """How far stated tuitions moved per run, sector and study level, with the exact median of the ratios."""
     group = ["run_date", "sector", "study_level"]
     aligned = archive.aligned_pairs(["tuition", "sector", "study_level"])
-    repriced = aligned.where(Comparison(aligned).differs("tuition")).where("previous.tuition > 0 AND current.tuition > 0")
+    both_stated = F.expr("previous.tuition > 0 AND current.tuition > 0")
+    repriced = aligned.where(both_stated & Comparison(aligned).differs("tuition"))
     moves = pin(
         repriced.select(
+            "program_id",
             "run_date",
             *[fill_label(f"current.{name}", NOT_AVAILABLE).alias(name) for name in group[1:]],
             F.expr("current.tuition - previous.tuition AS change"),
@@ -100,6 +103,7 @@ def tuition_change_stats(archive: Archive) -> DataFrame:
         F.avg("ratio").alias("mean_ratio"),
         F.max("ratio").alias("max_ratio"),
     )
-    return totals.join(exact_median(moves, group, "ratio", "median_ratio"), group).select(
+    medians = exact_median(moves, group, "ratio", unique="program_id").withColumnRenamed("median", "median_ratio")
+    return totals.join(medians, group).select(
         *group, "n", "n_up", "total_change", "mean_ratio", "median_ratio", "max_ratio"
     )

@@ -88,7 +88,8 @@ def institution_groups(archive: Archive) -> DataFrame:
         return attach(holders, hubs.where("n_holders > 1"), [trait]).select("institution_id", "hub")
 
     links = links_by("institution_name").union(links_by("program_id"))
-    grouped = _with_component(listings, "institution_id", connected_components(links, "institution_id", "hub"), "group_id")
+    components = connected_components(links, "institution_id", "hub")
+    grouped = _with_component(listings, "institution_id", components, "group_id")
     sizes = grouped.groupBy("group_id").agg(
         F.count_distinct("institution_id").alias("n_institutions"), F.count_distinct("program_id").alias("n_programs")
     )

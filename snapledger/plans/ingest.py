@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from snapledger.functions.dates import date_from_filename, parse_date_multi, suffix_from_filename
 from snapledger.functions.numbers import int_or_zero, lenient_integer, money
 from snapledger.model import NOTICE_ROWS, PROGRAM_TYPES, REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
-from snapledger.operators.alignment import align_snapshots
+from snapledger.operators.alignment import align_sides
 from snapledger.operators.columns import resolve_column
 from snapledger.operators.diff import PROGRAMS, before_after_columns, changed_rows, choose_copy
 from snapledger.operators.joins import attach
@@ -93,7 +93,8 @@ class WorkbookLoad:
         """The programme rows, and for each workbook a row whose struct ``file`` describes it."""
         is_header = F.col("row_pos") == 1
         fault = F.coalesce("fault", F.when(lacks_any_header(REQUIRED_SHEET_COLUMNS), "missing_required"))
-        file = F.struct("folder", "file_name", fault.alias("fault"), missing_headers(SHEET_COLUMNS).alias("absent_columns"))
+        absent = missing_headers(SHEET_COLUMNS)
+        file = F.struct("folder", "file_name", fault.alias("fault"), absent.alias("absent_columns"))
         cells = sheets.where(f"row_pos = 1 OR row_pos BETWEEN 2 AND last_row - {NOTICE_ROWS}").select(
             "workbook_id",
             "row_pos",
@@ -163,8 +164,8 @@ def compare_workbooks(
     sides = _latest_pairs(load.log).withColumn("workbook_id", F.explode("workbook_ids")).drop("workbook_ids", "folder")
     rows = attach(load.rows, pin(sides), ["workbook_id"])
     key = ["program_id", "folder", "run_date", "previous_date", "absent_columns"]
-    current, previous = rows.where("snapshot_date = run_date"), rows.where("snapshot_date = previous_date")
-    changes = changed_rows(align_snapshots(current, previous, key, PROGRAMS.columns), PROGRAMS.watched)
+    aligned = align_sides(rows, F.col("snapshot_date") == F.col("run_date"), key, PROGRAMS.columns)
+    changes = changed_rows(aligned, PROGRAMS.watched)
     flat = before_after_columns(choose_copy(changes, last=True), PROGRAMS.watched)
     entries = pin(run_entries(lookup.with_last_division(flat)))
 

@@ -98,19 +98,19 @@ def migration_plan(legacy: DataFrame, entries: DataFrame) -> DataFrame:
     })
 
 
-def migrate_legacy_ledger(legacy: DataFrame, entries: DataFrame, ledger: Ledger) -> DataFrame:
-    """Store ``entries`` unchanged together with the legacy events that they lack, and return the plan followed.
+def migrate_legacy_ledger(legacy: DataFrame, ledger: Ledger) -> DataFrame:
+    """Append to the ledger the legacy events that it lacks, and return the plan followed.
 
     Legacy entries without programme or date are set aside in ``invalid_legacy_rows``.
     """
-    plan = pin(migration_plan(legacy, entries))
+    plan = pin(migration_plan(legacy, ledger.read()))
     # A legacy modification holds the old credits where the current ledger expects the new.
     credits = F.when(F.col("change_type") == MODIFIED, F.col("credits_new")).otherwise(F.col("credits"))
     inserted = plan.where("action = 'inserted'").withColumns({"origin": F.lit(FROM_LEGACY), "credits": credits})
     with ledger.store.transaction():
         concurrently(
             ledger.store.spark,
-            lambda: ledger.replace(append_by_name(entries, inserted.drop("action"))),
+            lambda: ledger.append(inserted.drop("action")),
             lambda: ledger.store.replace(INVALID_LEGACY_ROWS, legacy.where("program_id IS NULL OR run_date IS NULL")),
         )
     return plan

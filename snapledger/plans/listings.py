@@ -64,7 +64,8 @@ def display_records(entries: DataFrame) -> DataFrame:
         value = display_value(name)
         return value if len(listings) == len(CHANGE_TYPES) else F.when(F.col("change_type").isin(listings), value)
 
-    records = entries.select("change_type", "row_pos", "run_date", *[shown(name).alias(name) for name in RECORD_COLUMNS])
+    values = [shown(name).alias(name) for name in RECORD_COLUMNS]
+    records = entries.select("change_type", "row_pos", "run_date", *values)
     return newest_first(records).select("change_type", "row_pos", "position", *RECORD_COLUMNS)
 
 
@@ -136,9 +137,8 @@ class SavedViews:
             "run_date",
         )
         self._views = views
-        self._settings = broadcast_if_small(
-            views.where(F.col("change_type").isin(*CHANGE_TYPES)).select("view_id", "change_type", settings.alias("view"))
-        )
+        of_ledgers = views.where(F.col("change_type").isin(*CHANGE_TYPES))
+        self._settings = broadcast_if_small(of_ledgers.select("view_id", "change_type", settings.alias("view")))
 
     def facet_filter(self, entries: DataFrame) -> DataFrame:
         """Entries that equal every facet that a view sets."""
@@ -183,7 +183,8 @@ class SavedViews:
                 return F.when(_is_modified(), format_grouped_number(display_value(name))).otherwise(plain)
             return plain
 
-        rows = newest_first(self.shown(entries).select("view_id", "change_type", "run_date", "row_pos", *columns), "view_id")
+        cells = self.shown(entries).select("view_id", "change_type", "run_date", "row_pos", *columns)
+        rows = newest_first(cells, listing="view_id")
         return rows.select("view_id", "row_pos", "position", *[formatted(name).alias(name) for name in columns])
 
     def _with_lines(self, entries: DataFrame) -> DataFrame:

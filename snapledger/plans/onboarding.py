@@ -37,7 +37,8 @@ def import_archive(workbooks: DataFrame, tables: Tables, header_names: Mapping[s
     headers = sheets.where("row_pos = 1")
     body = sheets.where(f"row_pos BETWEEN 2 AND last_row - {NOTICE_ROWS}")
 
-    bad_credits = F.isnotnull(lenient_integer(cell_under("program_code"))) & F.isnull(int_or_zero(cell_under("credits")))
+    has_key = F.isnotnull(lenient_integer(cell_under("program_code")))
+    bad_credits = has_key & F.isnull(int_or_zero(cell_under("credits")))
     spoilt = body.where(bad_credits).select("file_id", F.lit(True).alias("spoilt")).distinct()
     readable = F.isnull("fault") & ~lacks_any_header(REQUIRED_SHEET_COLUMNS) & F.isnull("spoilt")
     files = headers.join(spoilt, "file_id", "left").withColumns({

@@ -69,7 +69,8 @@ def frequent_values(entries: DataFrame, share: float = 0.005) -> DataFrame:
         F.sum("n_total").alias("n_total"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     )
     estimates = f"inline(approx_top_k_estimate(sketch, {counters})) AS (label, n)"
-    return merged.selectExpr("change_type", "facet", estimates, "n_total").where(F.col("n") >= cutoff * F.col("n_total"))
+    counts = merged.selectExpr("change_type", "facet", estimates, "n_total")
+    return counts.where(F.col("n") >= cutoff * F.col("n_total"))
 
 
 def snapshot_overlap(archive: Archive) -> DataFrame:

@@ -14,7 +14,8 @@ def with_current_status(entries: DataFrame, archive: Archive) -> DataFrame:
     """Set ``status`` by whether the latest snapshot holds the programme; ``stored_status`` keeps the old value."""
     listed = archive.clean_rows(archive.latest_snapshots()).select("program_id", F.lit(True).alias("listed")).distinct()
     marked = attach(entries, listed, ["program_id"], "left")
-    return marked.withColumns({"stored_status": F.col("status"), "status": status_label(F.col("listed"))}).drop("listed")
+    statuses = {"stored_status": F.col("status"), "status": status_label(F.col("listed"))}
+    return marked.withColumns(statuses).drop("listed")
 
 
 def refresh_status(entries: DataFrame, archive: Archive, ledger: Ledger) -> DataFrame:

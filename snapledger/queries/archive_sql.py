@@ -57,7 +57,8 @@ months AS (
     SELECT last_day(unnest(generate_series(date_trunc('month', min(file_date)), max(file_date), INTERVAL 1 MONTH)))
         AS month_end
     FROM snapshots),
-in_force AS (SELECT month_end, max(file_date) AS snapshot_date FROM months JOIN snapshots ON file_date <= month_end GROUP BY 1)
+in_force AS (SELECT month_end, max(file_date) AS snapshot_date
+    FROM months JOIN snapshots ON file_date <= month_end GROUP BY 1)
 SELECT month_end, coalesce(division, 'Sin clasificar') AS division, snapshot_date, count(*) AS n_programs,
     count(DISTINCT institution_id) AS n_institutions, avg(tuition) FILTER (tuition > 0) AS mean_tuition
 FROM in_force JOIN firsts ON file_date = snapshot_date

@@ -103,7 +103,8 @@ def comparison_of(name: str, runs: str, rows: str) -> str:
 {name}_joined AS (
     SELECT r.*, k.program_id, if(o.file_id IS NULL, NULL, o) AS old, if(n.file_id IS NULL, NULL, n) AS new
     FROM {runs} r
-    JOIN (SELECT DISTINCT run_date, program_id FROM {runs} JOIN {rows} ON file_id IN (old_id, new_id)) k USING (run_date)
+    JOIN (SELECT DISTINCT run_date, program_id FROM {runs} JOIN {rows} ON file_id IN (old_id, new_id)) k
+        USING (run_date)
     LEFT JOIN {name}_firsts o ON o.file_id = r.old_id AND o.program_id = k.program_id
     LEFT JOIN {name}_firsts n ON n.file_id = r.new_id AND n.program_id = k.program_id),
 {name}_sides AS MATERIALIZED (
@@ -132,7 +133,8 @@ divisions AS (
     FROM field_divisions GROUP BY field_detailed, division)"""
 
 SNAPSHOTS = f"""
-dated AS (FROM (SELECT *, {FILE_DATE} AS file_date, {FILE_SUFFIX} AS suffix FROM archive_files) WHERE file_date NOT NULL),
+dated AS (FROM (SELECT *, {FILE_DATE} AS file_date, {FILE_SUFFIX} AS suffix FROM archive_files)
+    WHERE file_date NOT NULL),
 body AS (FROM archive_rows QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY row_pos DESC) > 2),
 clean AS MATERIALIZED (FROM (SELECT {_CLEANED} FROM body) WHERE program_id NOT NULL),
 sized AS (

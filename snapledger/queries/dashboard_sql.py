@@ -29,7 +29,8 @@ ranked AS (
 rankings AS (
     FROM ranked WHERE position <= if(change_type = 'modified',
         MAP {{'first_field': 15, 'institution_name': 12, 'study_level': 10, 'division': 10, 'department': 12}},
-        MAP {{'study_level': 10, 'sector': 10, 'institution_name': 12, 'division': 10, 'department': 15, 'modality': 10}}
+        MAP {{'study_level': 10, 'sector': 10, 'institution_name': 12, 'division': 10, 'department': 15,
+            'modality': 10}}
     )[section]),
 pages AS (FROM headlines UNION ALL FROM timeline UNION ALL FROM rankings)"""
 
@@ -79,7 +80,8 @@ FROM top"""
 BEFORE_AFTER_PAIRS = f"""
 SELECT *, max(greatest(credits_before, credits_after)) OVER () AS axis_max
 FROM (SELECT row_pos, {sql.number("replace(credits_prev, ',', '')")}::DOUBLE AS credits_before,
-        {sql.number("replace(credits, ',', '')")}::DOUBLE AS credits_after, left(coalesce(program_name, ''), 40) AS label
+        {sql.number("replace(credits, ',', '')")}::DOUBLE AS credits_after,
+        left(coalesce(program_name, ''), 40) AS label
     FROM ledger_modified)
 WHERE credits_before > 0 AND credits_after > 0"""
 

@@ -126,7 +126,8 @@ compared AS (
     SELECT run_date, o.program_id AS old_program_id, n.program_id AS new_program_id, institution_id,
         len(list_intersect(o.pieces, n.pieces)) AS shared, len(o.pieces) + len(n.pieces) - shared AS either
     FROM cut o JOIN cut n USING (run_date, institution_id) WHERE o.change_type = 'removed' AND n.change_type = 'added')
-SELECT * EXCLUDE (shared, either), shared / either AS similarity FROM compared WHERE shared > 0 AND 5 * shared >= 4 * either"""
+SELECT * EXCLUDE (shared, either), shared / either AS similarity FROM compared
+WHERE shared > 0 AND 5 * shared >= 4 * either"""
 
 _COMPONENTS = """
 reach AS (
@@ -144,7 +145,8 @@ SELECT id AS program_id, component AS lineage_id, size AS n_codes, latest_progra
 FROM components JOIN lineages USING (component)"""
 
 INSTITUTION_GROUPS = f"""WITH RECURSIVE {sql.SNAPSHOTS},
-names AS (SELECT DISTINCT institution_id AS id, {sql.folded("institution_name")} AS name FROM snapshot_rows WHERE id NOT NULL),
+names AS (SELECT DISTINCT institution_id AS id, {sql.folded("institution_name")} AS name
+    FROM snapshot_rows WHERE id NOT NULL),
 codes AS (SELECT DISTINCT institution_id AS id, program_id FROM snapshot_rows WHERE id NOT NULL),
 nodes AS (SELECT DISTINCT id FROM codes),
 links AS MATERIALIZED (

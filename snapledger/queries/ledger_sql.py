@@ -47,9 +47,11 @@ FROM labelled GROUP BY CUBE (run_year, division, study_level) HAVING count(*) >
 
 CHANGED_FIELD_COUNTS = f"""WITH {sql.LEDGERS},
 pieces AS (
-    SELECT row_pos, program_id, first_field, unnest(split(if(change_summary <> '', change_summary, 'Otro'), ' | ')) AS piece
+    SELECT row_pos, program_id, first_field,
+        unnest(split(if(change_summary <> '', change_summary, 'Otro'), ' | ')) AS piece
     FROM modifications),
-named AS (SELECT DISTINCT row_pos, program_id, first_field, {sql.trimmed("split_part(piece, ':', 1)")} AS field FROM pieces)
+named AS (SELECT DISTINCT row_pos, program_id, first_field, {sql.trimmed("split_part(piece, ':', 1)")} AS field
+    FROM pieces)
 SELECT field, count(*) AS n_any,
     count(*) FILTER (field = {sql.trimmed("split_part(first_field, ' | ', 1)")}) AS n_first,
     count(DISTINCT program_id) AS n_programs, row_number() OVER (ORDER BY n_any DESC, field) AS position

@@ -21,7 +21,8 @@ def append_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledgers followed by the waiting batches, aligned by column name and not yet merged."""
     tables = Tables(spark, data_dir)
     both = columns.append_by_name(tables.ledgers(), as_entries(tables.batches(), FROM_BATCH))
-    return both.select("origin", "batch_seq", "change_type", "row_pos", "program_code", "credits_prev", "change_summary")
+    identity = ("origin", "batch_seq", "change_type", "row_pos")
+    return both.select(*identity, "program_code", "credits_prev", "change_summary")
 
 
 def keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def grand_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten institutions with most rows in each ledger."""
-    return counting.top_values(Tables(spark, data_dir).ledgers(), "institution_name", _TOP_INSTITUTIONS, ["change_type"])
+    entries = Tables(spark, data_dir).ledgers()
+    return counting.top_values(entries, "institution_name", _TOP_INSTITUTIONS, ["change_type"])
 
 
 def facet_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,12 +3,14 @@
 from snapledger.queries import common_sql as sql
 from snapledger.queries.dashboard_sql import BEFORE_AFTER_PAIRS, DIVISION_REPORT, SERIES
 
-SELECT_AVAILABLE = "SELECT row_pos, program_name, institution_name, study_level, municipality, division FROM ledger_added"
+SELECT_AVAILABLE = """
+SELECT row_pos, program_name, institution_name, study_level, municipality, division FROM ledger_added"""
 
 APPEND_BY_NAME = f"""WITH {sql.LEDGERS}
 SELECT 'ledger' AS origin, 0::BIGINT AS batch_seq, change_type, row_pos, program_code, credits_prev, change_summary
 FROM ledgers
-UNION ALL SELECT 'batch', batch_seq, change_type, row_pos, program_code, credits_prev, change_summary FROM ledger_batches"""
+UNION ALL SELECT 'batch', batch_seq, change_type, row_pos, program_code, credits_prev, change_summary
+FROM ledger_batches"""
 
 KEEP_LAST = f"""WITH {sql.BATCHES}
 SELECT DISTINCT ON (change_type, program_id, run_date) change_type, program_id, run_date, batch_seq, row_pos, division

@@ -48,7 +48,8 @@ def ledger_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
 def migrate_legacy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the older ledger into the current one, and say what became of each of its rows."""
     tables, ledger = Tables(spark, data_dir), Ledger(Store.scratch(spark, "migration"))
-    plan = legacy.migrate_legacy_ledger(tables.legacy_ledger(), tables.ledgers(), ledger)
+    ledger.replace(tables.ledgers())
+    plan = legacy.migrate_legacy_ledger(tables.legacy_ledger(), ledger)
     return plan.select("row_pos", "change_type", "program_id", "run_date", "action", "division", "change_summary")
 
 

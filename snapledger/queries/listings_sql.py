@@ -23,13 +23,15 @@ def record_value(name: str) -> str:
 
 _LINE = f"""lower(if(change_type = 'modified', concat_ws(' ', {", ".join(map(_shown, _MODIFIED))}),
     concat_ws(' ', {", ".join(map(_shown, _PLAIN))})))"""
+_COMMON_FACETS = ("study_level", "sector", "division", "department")
 _FACETS = " AND ".join([
-    *[f"(nullif(v.{name}, '') IS NULL OR v.{name} = l.{name})" for name in ("study_level", "sector", "division", "department")],
+    *[f"(nullif(v.{name}, '') IS NULL OR v.{name} = l.{name})" for name in _COMMON_FACETS],
     "(nullif(v.modality, '') IS NULL OR v.modality = l.modality OR change_type = 'modified')",
     "(v.run_date IS NULL OR v.run_date = l.run_date)",
 ])
 PASSES_VIEW = f"""{_FACETS} AND contains({_LINE}, lower(coalesce(search_text, '')))
-    AND (change_type <> 'modified' OR nullif(changed_field, '') IS NULL OR starts_with(change_summary, changed_field))"""
+    AND (change_type <> 'modified' OR nullif(changed_field, '') IS NULL
+        OR starts_with(change_summary, changed_field))"""
 _VIEWED = "listing_views v JOIN ledgers l USING (change_type)"
 
 FACET_FILTER = f"WITH {sql.LEDGERS} SELECT view_id, row_pos, program_id, l.run_date FROM {_VIEWED} WHERE {_FACETS}"
@@ -41,7 +43,8 @@ FROM {_VIEWED} WHERE search_text <> '' AND match_at > 0"""
 CHANGED_FIELD_FILTER = f"""WITH {sql.LEDGERS}
 SELECT view_id, row_pos, program_id, change_summary, starts_with(change_summary, changed_field) AS is_first
 FROM {_VIEWED}
-WHERE change_type = 'modified' AND changed_field <> '' AND (is_first OR contains(change_summary, ' | ' || changed_field))"""
+WHERE change_type = 'modified' AND changed_field <> ''
+    AND (is_first OR contains(change_summary, ' | ' || changed_field))"""
 
 MATCH_COUNT = f"""WITH {sql.LEDGERS}
 SELECT view_id, count(row_pos) FILTER ({PASSES_VIEW}) AS n_shown, count(row_pos) AS n_total
@@ -68,11 +71,13 @@ cells AS (
         unnest([study_level, sector, division, department, coalesce(run_date::VARCHAR, ''),
             if(change_type = 'modified', first_field, modality)]) AS value
     FROM ledgers)
-SELECT *, if(facet = 'run_date', row_number() OVER (w ORDER BY value DESC), row_number() OVER (w ORDER BY value)) AS position
+SELECT *, if(facet = 'run_date', row_number() OVER (w ORDER BY value DESC),
+    row_number() OVER (w ORDER BY value)) AS position
 FROM (SELECT DISTINCT * FROM cells WHERE value NOT NULL) WINDOW w AS (PARTITION BY change_type, facet)"""
 
 SORT_BY_COLUMN = f"""WITH {sql.LEDGERS}
 SELECT change_type, row_pos, {_shown("tuition")} AS tuition_text,
     row_number() OVER (w ORDER BY tuition_text DESC, run_date DESC NULLS LAST, row_pos) AS text_position,
-    row_number() OVER (w ORDER BY {sql.money("tuition")} NULLS LAST, run_date DESC NULLS LAST, row_pos) AS value_position
+    row_number() OVER (w ORDER BY {sql.money("tuition")} NULLS LAST, run_date DESC NULLS LAST, row_pos)
+        AS value_position
 FROM ledgers l WINDOW w AS (PARTITION BY change_type)"""

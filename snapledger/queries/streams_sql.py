@@ -14,7 +14,8 @@ LEDGER_UPSERT_STREAM = LEDGER_UPSERT
 CHANGE_COUNTS_STREAM = f"""WITH {_USABLE},
 counted AS (
     FROM usable
-    QUALIFY row_number() OVER (PARTITION BY change_type, program_id, run_date ORDER BY batch_seq DESC, row_pos DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY change_type, program_id, run_date
+        ORDER BY batch_seq DESC, row_pos DESC) = 1)
 SELECT date_trunc('month', run_date)::DATE AS run_month, change_type, coalesce(division, 'Sin clasificar') AS division,
     count(*) AS n
 FROM counted GROUP BY 1, 2, 3"""

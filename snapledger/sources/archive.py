@@ -237,6 +237,13 @@ class Archive:
         """The comparison that one run makes."""
         return SnapshotDiff(*self.sides(run), spec, run.absent_columns if run else ())
 
+    def schedule(self, runs: Sequence[Run]) -> DataFrame:
+        """The runs as a table to broadcast; ``step`` is the index of a run's current file in :func:`files_of`."""
+        steps = {file: step for step, file in enumerate(files_of(runs))}
+        rows = [(steps[run.current], run.date, run.previous_date, run.absent_columns) for run in runs]
+        columns = "step int, run_date date, previous_date date, absent_columns array<string>"
+        return F.broadcast(local_frame(self.spark, rows, columns))
+
     def aligned(self, runs: Sequence[Run], state: Column, key: dict[str, Column] | None = None) -> DataFrame:
         """Align the two sides of many runs at once; their periods must not overlap.
 
@@ -244,16 +251,9 @@ class Archive:
         each is computed; by default it is ``program_id``. Rows carry ``run_date``, ``previous_date`` and
         ``absent_columns``.
         """
-        files = files_of(runs)
-        steps = {file: step for step, file in enumerate(files)}
-        schedule = local_frame(
-            self.spark,
-            [(steps[run.current], run.date, run.previous_date, run.absent_columns) for run in runs],
-            "step int, run_date date, previous_date date, absent_columns array<string>",
-        )
         key = key or {"program_id": F.col("program_id")}
-        aligned = align_series(self.clean_rows(files).withColumns(key), list(key), state)
-        return aligned.join(F.broadcast(schedule), "step").drop("step")
+        aligned = align_series(self.clean_rows(files_of(runs)).withColumns(key), list(key), state)
+        return aligned.join(self.schedule(runs), "step").drop("step")
 
     def aligned_pairs(self, columns: Sequence[str]) -> DataFrame:
         """Each programme's first rows on the two sides of every pair."""

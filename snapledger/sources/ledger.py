@@ -34,7 +34,7 @@ _STORED_AS_TEXT = [name for name in ATTRIBUTES if schemas.LEDGER_CELLS[name] !=
 
 
 def as_entries(rows: DataFrame, origin: str) -> DataFrame:
-    """Identify rows of ledger text: add ``origin``, ``program_id``, ``run_date`` and, if they lack it, ``batch_seq``."""
+    """Identify rows of ledger text: add ``origin``, ``program_id``, ``run_date`` and, if missing, ``batch_seq``."""
     identity = {
         "origin": F.lit(origin),
         "program_id": lenient_integer("program_code"),
@@ -102,6 +102,10 @@ class Ledger:
         # A change type is never null, but partition folders cannot tell empty text from null.
         return self.store.read(self.dataset, run_dates).fillna({"change_type": ""})
 
+    def exists(self) -> bool:
+        """Whether the ledger has been written."""
+        return self.store.has(self.dataset)
+
     @staticmethod
     def of_runs(entries: DataFrame) -> DataFrame:
         """Those of the entries that a comparison of snapshots wrote."""
@@ -129,14 +133,14 @@ class Ledger:
 
     def upsert(self, entries: DataFrame) -> None:
         """Merge entries in by :func:`latest_entries`, rewriting only the run dates that they touch."""
-        if not self.store.has(self.dataset):
+        if not self.exists():
             self.replace(latest_entries(entries, self._scope))
         elif run_dates := [row.run_date for row in entries.select("run_date").distinct().collect()]:
             self._merge(self.read(run_dates), entries, run_dates)
 
     def replace_runs(self, entries: DataFrame, run_dates: Sequence[dt.date]) -> None:
         """Put the entries of redone runs in the place of whatever earlier runs recorded for these dates."""
-        if not self.store.has(self.dataset):
+        if not self.exists():
             self.replace(entries)
         else:
             self._merge(self.read(run_dates).where(F.col("origin") != FROM_RUN), entries, run_dates)

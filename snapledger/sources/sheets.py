@@ -98,4 +98,6 @@ def sheet_cells(workbooks: DataFrame, sheet: str) -> DataFrame:
     """``(workbook_id, row_pos, column_pos, header, value)`` for every cell below the header that holds a value."""
     rows = sheet_rows(workbooks.select("workbook_id", "file_bytes"), sheet).where("row_pos > 1")
     cells = rows.selectExpr("*", "posexplode(cells) AS (index, value)").where(F.isnotnull("value"))
-    return cells.selectExpr("workbook_id", "row_pos", "index + 1 AS column_pos", "get(header, index) AS header", "value")
+    return cells.selectExpr(
+        "workbook_id", "row_pos", "index + 1 AS column_pos", "get(header, index) AS header", "value"
+    )

@@ -21,7 +21,9 @@ from snapledger.streaming.inbox import applied_once, resumable
 MONTHLY_COUNTS = Dataset("monthly_counts", schema_of(run_month=DATE, change_type=TEXT, division=TEXT, n=LONG))
 _COUNTED_CHANGES = Dataset(
     "counted_changes",
-    schema_of(change_type=TEXT, program_id=LONG, run_date=DATE, batch_seq=LONG, row_pos=LONG, division=TEXT, run_month=DATE),
+    schema_of(
+        change_type=TEXT, program_id=LONG, run_date=DATE, batch_seq=LONG, row_pos=LONG, division=TEXT, run_month=DATE
+    ),
     partition_by=("run_month",),
 )
 STATUS_UPDATES = Dataset(

@@ -10,13 +10,18 @@ from snapledger.model import ATTRIBUTES, CHANGE_TYPES, SHEET_COLUMNS, WATCHED
 from tests.builders import day, file_name, moment, workbook
 
 NO_BREAK_SPACE = "\xa0"
-LABELS = ["Uno", "Uno", "uno", "Uno ", f"{NO_BREAK_SPACE}Dos\t", "Dos", "Ñu", "N\N{COMBINING TILDE}u", "N/A", "null", "", " ", None]
+LABELS = [
+    "Uno", "Uno", "uno", "Uno ", f"{NO_BREAK_SPACE}Dos\t", "Dos", "Ñu", "N\N{COMBINING TILDE}u", "N/A", "null", "", " ",
+    None,
+]
 NAMES = [
-    "Maestría en gestión pública regional", "MAESTRÍA EN GESTIÓN PÚBLICA REGIONAL ", "Maestría en gestión pública regionales",
+    "Maestría en gestión pública regional", "MAESTRÍA EN GESTIÓN PÚBLICA REGIONAL ",
+    "Maestría en gestión pública regionales",
     'Con "comillas", coma y \\ barra', "Dos\nlíneas\r\ny\rmás", "🎓🎓🎓🎓 grado", "ab", "x" * 3000, "100%_(a.b)", "", None,
 ]
 NUMBERS = [
-    "1000", "1000.0", "1E3", " 1000 ", "1200.505", "1200.50", "0", "-5.5", ".5", "7.", "+9", "1,040", "999999999999999.994",
+    "1000", "1000.0", "1E3", " 1000 ", "1200.505", "1200.50", "0", "-5.5", ".5", "7.", "+9", "1,040",
+    "999999999999999.994",
     "1e15", "NaN", "Infinity", "0x10", "1d", "٣", "sin dato", "", " ", None,
 ]
 DATES = [
@@ -156,7 +161,8 @@ class Awkward:
         }
 
     def _view(self, view_id: int) -> dict:
-        settings = {name: self._pick(LABELS) for name in ("study_level", "sector", "division", "modality", "department")}
+        facets = ("study_level", "sector", "division", "modality", "department")
+        settings = {name: self._pick(LABELS) for name in facets}
         settings |= {
             "run_date": dt.date(2023, 1, 5),
             "changed_field": self._pick(["credits", "cred", "tuition", " ", ""]),
@@ -174,7 +180,8 @@ class Awkward:
         if rows and self._chance(0.15):
             self._pick(rows)["credits"] = self._pick(["cuarenta", " ", 2**31])
         grid = [[row.get(name, "x") for name in header] if self._chance(0.9) else [] for row in rows]
-        lookup = [[self._pick(["field_detailed", "field_detailed", "campo"]), "otra", self._pick(["División", "DIVIS", "x"])]]
+        field_header = self._pick(["field_detailed", "field_detailed", "campo"])
+        lookup = [[field_header, "otra", self._pick(["División", "DIVIS", "x"])]]
         lookup += [[self._pick(FIELDS), "x", self._pick(DIVISIONS)] for _ in range(5)]
         sheets = {"Hoja3": lookup, self._pick(["Programas"] * 12 + ["programas"]): [header, *grid, [], [""]]}
         content = workbook(sheets)

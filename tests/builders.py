@@ -116,7 +116,8 @@ def _cell_xml(address: str, value: object) -> str:
     if isinstance(value, RawCell):
         return f'<c r="{address}" {value}</c>'
     if isinstance(value, str):
-        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value, {"\r": "&#13;"})}</t></is></c>'
+        text = escape(value, {"\r": "&#13;"})
+        return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
     if isinstance(value, dt.date):
         return f'<c r="{address}" s="1"><v>{(value - dt.date(1899, 12, 30)).days}</v></c>'
     return f'<c r="{address}"><v>{value}</v></c>'

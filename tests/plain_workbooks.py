@@ -134,7 +134,8 @@ class Book:
         return {} if isinstance(sheet, str) else sheet
 
     def lookup_column(self, fits) -> int | None:
-        return min([column for (row, column), text in self.lookup_cells.items() if row == 1 and fits(text)], default=None)
+        fitting = [column for (row, column), text in self.lookup_cells.items() if row == 1 and fits(text)]
+        return min(fitting, default=None)
 
 
 def changes_between(old: Book, new: Book) -> list[tuple[str, dict, str | None]]:

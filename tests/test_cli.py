@@ -10,7 +10,13 @@ from snapledger.cli import build_parser, main
 from snapledger.sources.ledger import Ledger
 from tests.builders import archive, day, download, file_name, program, rows_of, workbook, write_tables
 
-HEADERS = {"CLAVE": "program_code", "CRÉDITOS": "credits", "ALTA": "registered_on", "CAMPO": "field_detailed", "FECHA": "obtained_on"}
+HEADERS = {
+    "CLAVE": "program_code",
+    "CRÉDITOS": "credits",
+    "ALTA": "registered_on",
+    "CAMPO": "field_detailed",
+    "FECHA": "obtained_on",
+}
 
 
 @pytest.fixture

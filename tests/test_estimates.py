@@ -29,7 +29,8 @@ def exact(data_dir):
 def test_distinct_modified_programmes(spark, data_dir, exact):
     truth = exact("""
         SELECT d, y, count(*), count(DISTINCT program_id)
-        FROM (SELECT coalesce(division, 'Sin clasificar') AS d, coalesce(year(run_date)::VARCHAR, 'N/A') AS y, program_id
+        FROM (SELECT coalesce(division, 'Sin clasificar') AS d, coalesce(year(run_date)::VARCHAR, 'N/A') AS y,
+                program_id
             FROM modifications WHERE program_id NOT NULL)
         GROUP BY CUBE (d, y) HAVING count(*) > 0 ORDER BY d NULLS FIRST, y NULLS FIRST""")
     found = rows_of(estimates.approx_distinct_modified(spark, data_dir))
@@ -86,7 +87,8 @@ def test_overlap_of_every_two_files(spark, data_dir, exact):
 
 def test_suggested_divisions(spark, data_dir, exact):
     truth = exact("""
-        SELECT program_id, CASE WHEN known IS NULL THEN 'unlabelled' WHEN program_id % 5 = 0 THEN 'test' ELSE 'train' END,
+        SELECT program_id,
+            CASE WHEN known IS NULL THEN 'unlabelled' WHEN program_id % 5 = 0 THEN 'test' ELSE 'train' END,
             known
         FROM firsts LEFT JOIN (SELECT field, nullif(max(division), 'Sin clasificar') AS known FROM divisions GROUP BY 1
             HAVING count(*) = 1) ON field = field_detailed
@@ -151,7 +153,8 @@ def test_snapshots_after_the_cutoff_do_not_affect_risk(make_tables):
 
 def test_models_cope_with_a_single_example(make_tables):
     rows = [program(1, field_detailed="f"), {"program_code": "2"}]
-    tables = make_tables(**archive({1: rows, 2: rows}), field_divisions=numbered([{"field_detailed": "f", "division": "A"}]))
+    lookup = numbered([{"field_detailed": "f", "division": "A"}])
+    tables = make_tables(**archive({1: rows, 2: rows}), field_divisions=lookup)
     source = tables.archive()
     assert rows_of(models.suggest_division(source, tables.lookup()), "suggested_division") == [("A",), ("A",)]
     assert rows_of(models.impute_tuition(source), "estimate") == [(pytest.approx(1000),)] * 2

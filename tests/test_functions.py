@@ -77,7 +77,8 @@ def test_grouped_numbers(check):
 
 
 def test_printing_drops_only_fractional_zeros(check):
-    check(numbers.display_string, {"1200.00": "1200", "1200.50": "1200.50", " 12.0": " 12.0", "1.0\n": "1.0\n", None: ""})
+    unchanged = {cell: cell for cell in ("1200.50", " 12.0", "1.0\n")}
+    check(numbers.display_string, {"1200.00": "1200", None: ""} | unchanged)
     printed = {"1200": "1200", "12.50": "12.5", "0": "0", "1e-9": "0.000000001"}
     check(lambda cell: numbers.plain_decimal(numbers.lenient_number(cell)), printed)
 
@@ -103,7 +104,8 @@ def test_dates_print_alike_in_every_time_zone(spark, configure):
 def test_file_names_must_match_exactly(check):
     date = dt.date(2025, 8, 27)
     good = [f"Programas postgrado {end}.xlsx" for end in ("27-08-25", "27-08-2025", "27-08-25__101500")]
-    bad = [f"Programas postgrado {end}" for end in ("31-02-25.xlsx", "7-8-25.xlsx", "27-08-25__1.xlsx", "27-08-25.xlsx\n")]
+    bad_endings = ("31-02-25.xlsx", "7-8-25.xlsx", "27-08-25__1.xlsx", "27-08-25.xlsx\n")
+    bad = [f"Programas postgrado {end}" for end in bad_endings]
     check(dates.date_from_filename, dict.fromkeys([*good, dates.filename_for(date)], date) | dict.fromkeys(bad))
     check(dates.date_from_filename, {f"~${good[0]}": None})
 

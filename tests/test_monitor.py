@@ -85,7 +85,10 @@ def test_failed_stages_are_logged_and_later_ones_still_run(run, store, monkeypat
     report = replace(run, on_progress=fail).record_and_report()
     assert report.outcome == "error"
     assert rows_of(store.read(monitor.STAGE_LOG), "stage", "error") == [
-        ("digest", None), ("division_report", "OSError: disk full"), ("hand_off", None), ("monitor", "OSError: disk full")
+        ("digest", None),
+        ("division_report", "OSError: disk full"),
+        ("hand_off", None),
+        ("monitor", "OSError: disk full"),
     ]
     assert rows_of(store.read(DIGEST), "notice") == [(RUN_FAILED,)] * 3
     assert rows_of(read_hand_off(store), "program_id") == [(9,)]
@@ -138,7 +141,7 @@ def test_merging_snapshots_one_by_one_or_twice_gives_the_same_catalogue(make_tab
 
 @pytest.mark.parametrize(("absent", "found"), [([], [("run", "3-40", "Inactivo")]), (["sector"], [])])
 def test_the_older_job_needs_all_columns_and_records_a_version_once(make_tables, store, absent, found):
-    recorded = numbered([entry(1, "1/1/22", version_key="1-40"), entry(2, "1/1/22", version_key="2-40")], change_type="removed")
+    recorded = numbered([entry(code, "1/1/22", version_key=f"{code}-40") for code in (1, 2)], change_type="removed")
     tables = make_tables(**archive({1: FIRST, 2: FIRST[:1]}, absent_columns={1: absent}), legacy_ledger=recorded)
     for _ in range(2):
         legacy.legacy_run(tables.archive(), tables.lookup(), tables.legacy_ledger(), store)

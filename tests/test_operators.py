@@ -39,13 +39,14 @@ def test_positions_run_through_groups_that_span_partitions(spark):
 def test_exact_median_of_odd_even_and_constant_groups(spark):
     random = Random(2)
     groups = {"one": [3.0], "two": [1.0, 2.0], "same": [5.0] * 300, "many": [random.random() for _ in range(500)]}
-    rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    medians = exact_median(local_frame(spark, rows, "name string, value double"), ["name"], "value")
+    rows = [(name, *numbered) for name, values in groups.items() for numbered in enumerate([*values, None])]
+    medians = exact_median(local_frame(spark, rows, "name string, id int, value double"), ["name"], "value", "id")
     assert dict(rows_of(medians)) == {name: statistics.median(values) for name, values in groups.items()}
 
 
 def test_footers_go_whatever_they_hold(spark):
-    rows = local_frame(spark, [(1, 5), (1, 90), (1, -3), (1, 40), (2, 1), (2, 2), (3, 7)], "file_id int, row_pos bigint")
+    positions = [(1, 5), (1, 90), (1, -3), (1, 40), (2, 1), (2, 2), (3, 7)]
+    rows = local_frame(spark, positions, "file_id int, row_pos bigint")
     assert rows_of(drop_footer(rows)) == [(1, -3), (1, 5)]
     assert rows_of(drop_footer(rows, length=1)) == [(1, -3), (1, 5), (1, 40), (2, 1)]
     assert rows_of(drop_footer(rows, file=(), length=5)) == [(1, -3), (2, 1)]

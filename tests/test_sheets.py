@@ -81,4 +81,5 @@ def test_a_tree_of_plain_downloads_is_loaded_once_under_its_own_headers(spark, s
         ("norte", file_name(2), "unreadable"),
         ("norte/a+b 1%", file_name(1), "loaded"),
     ]
-    assert rows_of(store.read(ingest.WORKBOOK_ROWS), "program_id", "credits", "registered_on") == [(7, 0, dt.date(2020, 2, 29))]
+    loaded = rows_of(store.read(ingest.WORKBOOK_ROWS), "program_id", "credits", "registered_on")
+    assert loaded == [(7, 0, dt.date(2020, 2, 29))]

@@ -89,7 +89,8 @@ def test_an_upsert_rewrites_only_its_dates_and_can_be_repeated(store, batch):
 def test_a_merge_that_fails_in_a_task_leaves_the_ledger_readable(store, batch):
     ledger = Ledger(store)
     ledger.upsert(batch(batch_row(1, 1, 7, "1/1/25", division="a")))
-    failing = batch(batch_row(2, 1, 7, "1/1/25")).repartition(2).withColumn("division", F.raise_error("lost").cast("string"))
+    failure = F.raise_error("lost").cast("string")
+    failing = batch(batch_row(2, 1, 7, "1/1/25")).repartition(2).withColumn("division", failure)
     with pytest.raises(PySparkException):
         ledger.upsert(failing)
     assert rows_of(ledger.read(), "division") == [("a",)]
@@ -97,7 +98,8 @@ def test_a_merge_that_fails_in_a_task_leaves_the_ledger_readable(store, batch):
 
 def test_hand_off_files_keep_any_text_and_replace_the_last_ones(make_tables, store):
     # Made-up names that trouble CSV writers.
-    names = ['"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb", "\r", " x ", "#x", "\t", "\0", "\N{BOM}x", "🎓", "null", "x" * 50_000]
+    names = ['"', '""', "a,b", "\\", '\\"', "\n", "a\r\nb", "\r", " x ", "#x", "\t", "\0", "\N{BOM}x", "🎓", "null"]
+    names.append("x" * 50_000)
     entries = make_tables(ledger_added=numbered([entry(1, "1/1/25", program_name=name) for name in names])).ledgers()
     for _ in range(2):
         write_hand_off(entries, store)
@@ -125,7 +127,7 @@ def test_reclassifying_and_migrating_again_change_nothing(make_tables, store):
     assert upkeep.reclassify(tables.ledgers(), tables.lookup(), ledger).count() == 2
     assert upkeep.reclassify(ledger.read(), tables.lookup(), ledger).isEmpty()
     for action in ("inserted", "present"):
-        plan = legacy.migrate_legacy_ledger(tables.legacy_ledger(), ledger.read(), ledger)
+        plan = legacy.migrate_legacy_ledger(tables.legacy_ledger(), ledger)
         assert rows_of(plan, "row_pos", "action") == [(10, action), (20, "invalid")]
         assert rows_of(ledger.read(), "program_id", "credits") == [(1, None), (1, None), (2, "44")]
     assert rows_of(store.read(legacy.INVALID_LEGACY_ROWS), "program_code") == [("s/c",)]

@@ -76,7 +76,8 @@ def test_a_crash_on_either_side_of_the_commit_is_harmless(spark, make_tables, st
 
 def test_an_alert_is_raised_once_and_survives_its_correction(spark, make_tables, store, tmp_path):
     views = [{"view_id": 1, "change_type": "added"}, {"view_id": 2, "change_type": "added", "division": "Vieja"}]
-    tables, inbox = make_tables(ledger_batches=BATCHES, listing_views=views), Inbox(spark, f"{tmp_path}/in", schemas.LEDGER_BATCHES)
+    tables = make_tables(ledger_batches=BATCHES, listing_views=views)
+    inbox = Inbox(spark, f"{tmp_path}/in", schemas.LEDGER_BATCHES)
     for batch_seq in (1, 2, 1):
         inbox.deliver(tables.batches().where(f"batch_seq = {batch_seq}"))
         drain(changes.raise_alerts(inbox.watch(), SavedViews(tables.views()), store))
@@ -85,7 +86,8 @@ def test_an_alert_is_raised_once_and_survives_its_correction(spark, make_tables,
 
 def test_the_ledger_follows_late_and_corrected_files(spark, make_tables, store, tmp_path):
     both = [program(1), program(2)]
-    tables = make_tables(**archive({1: both, 2: both[:1], 3: both[:1], 4: both}, file_name={4: file_name(3, "__120000")}))
+    files = {1: both, 2: both[:1], 3: both[:1], 4: both}
+    tables = make_tables(**archive(files, file_name={4: file_name(3, "__120000")}))
     inbox = Inbox(spark, f"{tmp_path}/in", schemas.ARCHIVE_FILES)
     steps = {
         "1, 3": [(day(3), "removed")],

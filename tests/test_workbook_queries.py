@@ -42,7 +42,8 @@ def test_header_verdicts(books, check):
         if book.fault in ("unreadable", "no_sheet"):
             return book.workbook_id, book.fault, None, None
         extra = sum(text not in SHEET_COLUMNS for text in book.header.values())
-        return book.workbook_id, book.fault or ("partial" if book.missing else "complete"), ",".join(book.missing), extra
+        fit = "partial" if book.missing else "complete"
+        return book.workbook_id, book.fault or fit, ",".join(book.missing), extra
 
     check(workbooks.workbook_schema_check, map(verdict, books))
 
@@ -55,7 +56,8 @@ def test_lookup_sheets(books, check):
             listed.update({(cells.get((row, field)), cells.get((row, division))) for row, _ in cells if row > 1})
     check(workbooks.lookup_scan, [(*pair, count) for pair, count in listed.items() if any(pair)])
     found = [(book, column) for book in books if (column := division_column(book))]
-    check(workbooks.resolve_column, [(book.workbook_id, column, book.lookup_cells[1, column]) for book, column in found])
+    headers = [(book.workbook_id, column, book.lookup_cells[1, column]) for book, column in found]
+    check(workbooks.resolve_column, headers)
 
 
 def test_typed_rows(books, check):
@@ -94,9 +96,9 @@ def test_changes_per_folder(books, check, data_dir):
         folders[book.folder][book.date] = book
     pairs = [list(dated.values())[-2:] for dated in folders.values() if len(dated) > 1]
     expected = [
-        (new.folder, row["program_id"], old.date, new.date, kind, row["program_name"], row["credits"], division, summary)
+        (new.folder, row["program_id"], old.date, new.date, kind, row["program_name"], row["credits"], division, text)
         for old, new in pairs
-        for kind, row, summary in changes_between(old, new)
+        for kind, row, text in changes_between(old, new)
         for listed in [last_division.get(row["field_detailed"])]
         for division in ["Sin clasificar" if listed is None else listed]
     ]

@@ -27,7 +27,7 @@ from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree, read_workbook
 from snapledger.streaming import arrivals, changes
-from snapledger.streaming.inbox import Inbox, drain
+from snapledger.streaming.inbox import Inbox, drain, keep_running
 
 
 def _header_names(path: str) -> dict[str, str]:
@@ -94,7 +94,7 @@ class Commands:
 
     def _run_stream(self, writer: DataStreamWriter) -> None:
         if self._args.every:
-            writer.trigger(processingTime=self._args.every).start().awaitTermination()
+            keep_running(writer, self._args.every)
         else:
             drain(writer)
 

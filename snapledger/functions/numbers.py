@@ -3,31 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapledger.functions.text import Cell, as_column, empty_to_null, fill_label, trimmed
+from snapledger.functions.text import Cell, as_column, empty_to_null, fill_label
 from snapledger.model import DASH, MONEY
 
 # Fifteen digits before the point: a cell of 10^15 or more overflows, and so is no number.
 _NUMBER_TYPE = "decimal(38,23)"
-_NEGLIGIBLE = 1e-30
-_NUMERAL = r"^[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_SPACE = r"\p{IsWhite_Space}"
+_NUMERAL = rf"^{_SPACE}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_SPACE}*+\z"
 # Places that the type lacks are cut off, since rounding them could carry into the next whole number.
-_EXCESS_PLACES = r"(\.[0-9]{23})[0-9]++\z"
+_SPACE_OR_EXCESS_PLACES = rf"{_SPACE}++|(?<=\.[0-9]{{23}})[0-9]++(?![eE])"
+# These are 0, but as decimals 0e400 would overflow and 1e-99999999 would take minutes to rescale.
+_VANISHING = r"^[+-]?[0.]++[eE].*|^.*[eE]-0*+[0-9]{5,}"
 
 # Nearly all cells have these forms, which are cast without the detour through a 38-digit decimal.
 _PLAIN_INTEGER = r"^[0-9]{1,15}\z"
 _PLAIN_DECIMAL = r"^[0-9]{1,15}(?:\.[0-9]{0,99})?\z"
 
 
-def _numeral(cell: Cell) -> Column:
-    text = trimmed(cell)
-    return F.when(text.rlike(_NUMERAL), F.regexp_replace(text, _EXCESS_PLACES, "$1"))
-
-
 def lenient_number(cell: Cell) -> Column:
-    """The cell as a decimal with 23 places, or null unless it is an ASCII numeral below 10^15 in size."""
-    numeral = _numeral(cell)
-    # Rescaling a numeral such as 1e-99999999 as a decimal would take minutes.
-    return F.when(F.abs(numeral.cast("double")) < _NEGLIGIBLE, 0).otherwise(numeral.try_cast(_NUMBER_TYPE))
+    """The trimmed cell as a decimal with 23 places, or null unless it is an ASCII numeral below 10^15 in size."""
+    numeral = F.regexp_replace(F.regexp_replace(cell, _SPACE_OR_EXCESS_PLACES, ""), _VANISHING, "0")
+    return F.when(as_column(cell).rlike(_NUMERAL), numeral.try_cast(_NUMBER_TYPE))
 
 
 def lenient_integer(cell: Cell) -> Column:

@@ -1,20 +1,23 @@
 """An exact similarity join of texts, by the Jaccard index of their trigrams.
 
-It uses the prefix and position filters of Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection"
-(2008). With all trigrams ranked from rare to common, two similar texts must share one of their first few, and early
-enough to leave room for the rest of the overlap. Only such pairs are ever formed, and no true match is lost.
+With all trigrams ranked from rare to common, two similar texts must share one of their first few, and early enough to
+leave room for the rest of the overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
+Only such texts meet in the join, which at once discards those whose bitmaps differ too much (Sandes et al., "Bitmap
+Filter: Speeding Up Exact Set Similarity Joins with Bitwise Operations", 2017). No filter loses a true match.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.text import trigrams
 from snapledger.operators.joins import attach
 from snapledger.session import pin
 
+_BITMAP_WORDS = 2
+
 
 def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], text: str, threshold: Fraction) -> DataFrame:
     """``(*block, left_text, right_text, similarity)`` for all distinct texts of one block that reach ``threshold``.
@@ -48,26 +51,36 @@ def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], text:
 
 
 def _prefixes(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rarest trigrams of each text, with its ``size`` and how many of its trigrams ``remain`` from that one on."""
-    pieces = texts.select("block", "id", "is_left", F.explode(trigrams("text")).alias("piece"))
+    """The rarest trigrams of each text, with its ``size`` and how many of its trigrams ``remain`` from that one on.
+
+    Rare means forming few pairs in the block. Trigrams that form none rank first and need not be looked at.
+    Each of the others flips one bit of its text's bitmap, so bitmaps differ in no more bits than texts in trigrams.
+    """
+    cut = texts.withColumn("pieces", trigrams("text"))
+    pieces = cut.selectExpr("block", "id", "is_left", "size(pieces) AS size", "explode_outer(pieces) AS piece")
     costs = pieces.groupBy("block", "piece").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS n_pairs"))
-    ranked = (
-        attach(pieces, costs, ["block", "piece"])
-        .groupBy("id", "block", "is_left")
-        .agg(F.sort_array(F.collect_list(F.struct("n_pairs", "piece"))).alias("ranked"), F.count("*").alias("size"))
-    )
-    may_differ = f"size * {threshold.denominator - threshold.numerator} DIV {threshold.denominator}"
+    remain = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n_pairs"), "piece")).alias("remain")
+    flips = [
+        f"if(pmod(xxhash64(piece), {_BITMAP_WORDS}) = {word}, shiftleft(1L, pmod(hash(piece), 64)), 0)"
+        for word in range(_BITMAP_WORDS)
+    ]
+    bitmap = [F.expr(f"bit_xor({flip}) OVER (PARTITION BY id) AS bits_{word}") for word, flip in enumerate(flips)]
     return (
-        ranked.selectExpr("*", f"posexplode(slice(ranked, 1, int({may_differ}) + 1)) AS (rank, entry)")
-        .where("entry.n_pairs > 0")
-        .selectExpr("block", "entry.piece", "is_left", "id", "size", "size - rank AS remain")
+        attach(pieces, costs.where("n_pairs > 0"), ["block", "piece"])
+        .select("block", "piece", "is_left", "id", "size", remain, *bitmap)
+        .where(f"remain * {threshold.denominator}L >= size * {threshold.numerator}L")
     )
 
 
 def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
+    # A Jaccard index of t needs t / (1 + t) of the two sizes to overlap, and lets (1 - t) / (1 + t) of them differ.
+    part, whole = threshold.numerator, threshold.denominator
+    bits_apart = " + ".join(f"bit_count(l.bits_{word} ^ r.bits_{word})" for word in range(_BITMAP_WORDS))
     left, right = prefixes.where("is_left").alias("l"), prefixes.where("NOT is_left").alias("r")
-    # A Jaccard index of t needs an overlap of t / (1 + t) of the two sizes together.
-    room = f"least(l.remain, r.remain) * {threshold.numerator + threshold.denominator}"
-    needed = f"(l.size + r.size) * {threshold.numerator}"
-    meeting = left.join(right, ["block", "piece"]).where(f"{room} >= {needed}")
-    return meeting.selectExpr("l.id AS left_id", "r.id AS right_id").distinct()
+    return (
+        left.join(right, ["block", "piece"])
+        .where(f"least(l.remain, r.remain) * {whole + part}L >= (l.size + r.size) * {part}L")
+        .where(f"({bits_apart}) * {whole + part}L <= (l.size + r.size) * {whole - part}L")
+        .selectExpr("l.id AS left_id", "r.id AS right_id")
+        .distinct()
+    )

@@ -7,12 +7,16 @@ from snapledger.plans import ingest, onboarding
 from snapledger.session import new_work_folder
 from snapledger.sources.archive import file_sizes
 from snapledger.sources.ledger import typed_entries
-from snapledger.sources.sheets import cell_at, sheet_cells, sheet_rows
+from snapledger.sources.sheets import cell_at, sheet_cells, sheet_rows, spread_for_decoding
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
 
 
+def _workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_for_decoding(Tables(spark, data_dir).workbooks())
+
+
 def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of workbooks unpacked into its folders and read from there, the way that downloads are."""
     tree = WorkbookTree(spark, new_work_folder(spark, "workbooks"))
@@ -27,18 +31,18 @@ def workbook_scan(spark: SparkSession, data_dir: str, sheet: str = ingest.PROGRA
 
 def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook's header checked against the programme columns."""
-    return ingest.check_headers(Tables(spark, data_dir).workbooks())
+    return ingest.check_headers(_workbook_table(spark, data_dir))
 
 
 def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of field and division in the workbooks' lookup sheets, and how many workbooks list each."""
-    listings = ingest.lookup_listings(Tables(spark, data_dir).workbooks())
+    listings = ingest.lookup_listings(_workbook_table(spark, data_dir))
     return listings.groupBy("field_detailed", "division").agg(F.count_distinct("workbook_id").alias("n_workbooks"))
 
 
 def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lookup sheet that has one, the column that is taken to hold the divisions."""
-    workbooks = Tables(spark, data_dir).workbooks().select("workbook_id", "file_bytes")
+    workbooks = _workbook_table(spark, data_dir).select("workbook_id", "file_bytes")
     headers = sheet_rows(workbooks, ingest.LOOKUP_SHEET).where("row_pos = 1")
     found = headers.withColumn("column_pos", ingest.division_column().cast("int")).where("column_pos > 0")
     return found.select("workbook_id", "column_pos", cell_at(F.col("column_pos")).alias("header"))
@@ -47,7 +51,7 @@ def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the workbooks into the two archive tables, and return the listing with each file's clean rows."""
     imported = Tables(spark, new_work_folder(spark, "import"))
-    onboarding.import_archive(Tables(spark, data_dir).workbooks(), imported)
+    onboarding.import_archive(_workbook_table(spark, data_dir), imported)
     archive = imported.archive()
     return archive.files.join(file_sizes(archive.rows), "file_id", "left").select(
         "file_id",

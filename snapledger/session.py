@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """About how many tasks keep the cluster busy, even while it has yet to be given its executors."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, int(partitions))
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have scans and streams begun in the block list many paths per task, unless the session says otherwise.
+
+    By default Spark starts a task for each of up to 10,000 folders or new files, which takes longer than reading them.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, task_count(spark))
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
 
+from snapledger.session import task_count
 from snapledger.sources import xlsx
 from snapledger.sources.schemas import LONG, TEXT, schema_of
 
@@ -74,6 +75,12 @@ def sheet_rows(workbooks: DataFrame, sheet: str, header_names: Mapping[str, str]
     return rows.withColumn("header", F.transform("header", lambda old: F.coalesce(renaming[old], old)))
 
 
+def spread_for_decoding(workbooks: DataFrame) -> DataFrame:
+    """Give every core some of a stored table's workbooks. Splits are sized by bytes, and these are slow to decode."""
+    wanted = task_count(workbooks.sparkSession)
+    return workbooks if workbooks.rdd.getNumPartitions() >= wanted else workbooks.repartition(wanted, "workbook_id")
+
+
 def cell_at(position: Column) -> Column:
     """A sheet row's cell in the column of that number, from 1; null for 0 or beyond the row's end."""
     return F.get("cells", (position - 1).cast("int"))

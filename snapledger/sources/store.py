@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.operators.joins import local_frame
-from snapledger.session import new_work_folder
+from snapledger.session import batched_listing, new_work_folder
 from snapledger.sources.files import Folder
 
 _MANIFESTS = "_manifests"
@@ -104,7 +104,8 @@ class Store:
             return local_frame(self.spark, [], schema)
         reader = self.spark.read.format(dataset.format).schema(schema).options(**_OPTIONS[dataset.format])
         paths = [self.folder.path(folder) for folder in folders]
-        return reader.load(paths, basePath=self.folder.path(dataset.name)).to(schema)
+        with batched_listing(self.spark):
+            return reader.load(paths, basePath=self.folder.path(dataset.name)).to(schema)
 
     def locations(self) -> dict[str, list[str]]:
         """The folders that hold each data set now, for readers outside this library."""

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.joins import local_frame
+from snapledger.session import batched_listing, task_count
 from snapledger.sources.files import Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ID_TAG = "^(-?[0-9]{1,19})@"
+_WAVES = 3
 
 # Hadoop's names for the storage services that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -32,8 +34,9 @@ class WorkbookTree:
 
     def read(self) -> DataFrame:
         """Every file of the tree."""
-        files = self._spark.read.format("binaryFile").load(self._root.uri, recursiveFileLookup=True)
-        return self._as_workbooks(files).unionByName(self.empty_files())
+        with batched_listing(self._spark):
+            files = self._spark.read.format("binaryFile").load(self._root.uri, recursiveFileLookup=True)
+        return self.with_empty_files(self._as_workbooks(files))
 
     def watch(self) -> DataFrame:
         """The stream of new files, without the empty ones."""
@@ -41,8 +44,12 @@ class WorkbookTree:
         # A download that is moved in keeps its old modification time, and must not be skipped for it.
         return self._as_workbooks(reader.load(self._root.uri, recursiveFileLookup=True, maxFileAge="36500d"))
 
-    def empty_files(self) -> DataFrame:
-        """The files of no bytes. Spark's scans pass over them silently, but a failed download must be reported."""
+    def with_empty_files(self, workbooks: DataFrame) -> DataFrame:
+        """Add the files of no bytes. Spark's scans pass over them silently, but a failed download must be reported."""
+        # A scan packs only a few dozen small files into a task, and each task has a Python call to pay for.
+        return self._empty_files().unionByName(workbooks.coalesce(_WAVES * task_count(self._spark)))
+
+    def _empty_files(self) -> DataFrame:
         root, arrow_uri = self._root.uri, self._arrow_uri()
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

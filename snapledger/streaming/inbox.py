@@ -1,7 +1,7 @@
 """Inbox folders that feed streams, and running a stream against a store.
 
 Each streaming job returns a configured writer. :func:`drain` processes what has arrived and stops, which suits a
-scheduled job; ``writer.start()`` keeps it running. Either way it resumes from the progress kept in its store.
+scheduled job; :func:`keep_running` goes on. Either way it resumes from the progress kept in its store.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from snapledger.session import batched_listing
 from snapledger.sources.files import Folder
 from snapledger.sources.store import Store
 
@@ -59,7 +60,18 @@ def applied_once(stream: DataFrame, store: Store, name: str, apply: Callable[[Da
 
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived, then stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    _run(writer.trigger(availableNow=True))
+
+
+def keep_running(writer: DataStreamWriter, interval: str) -> None:
+    """Look for new input at an interval such as ``1 minute``, until the stream is stopped or fails."""
+    _run(writer.trigger(processingTime=interval))
+
+
+def _run(writer: DataStreamWriter) -> None:
+    with batched_listing(SparkSession.active()):
+        query = writer.start()
+    query.awaitTermination()
 
 
 def in_deliveries(rows: DataFrame, time_column: str, count: int = 3) -> Iterator[DataFrame]:

@@ -1,8 +1,6 @@
 """Comparing a row with its earlier self, describing the difference, and reading such descriptions."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,16 +47,17 @@ class Comparison:
 
     def differs(self, name: str) -> Column:
         """Whether the column changed."""
-        old, new = self.values(name)
-        if isinstance(self._types[name], StringType):
-            unequal = fill_label(old, "") != fill_label(new, "")
-        else:
-            unequal = ~old.eqNullSafe(new)
-        return unequal & ~F.array_contains("absent_columns", name) if self._knows_absent else unequal
+        return self.any_differs([name])
 
     def any_differs(self, names: Sequence[str]) -> Column:
         """Whether any of the columns changed."""
-        return reduce(or_, map(self.differs, names), F.lit(False))
+        return F.expr(" OR ".join(map(self._difference, names)) or "false")
+
+    def _difference(self, name: str) -> str:
+        old, new = f"previous.`{name}`", f"current.`{name}`"
+        is_text = isinstance(self._types[name], StringType)
+        unequal = f"ifnull({old}, '') <> ifnull({new}, '')" if is_text else f"NOT {old} <=> {new}"
+        return f"({unequal} AND NOT array_contains(absent_columns, '{name}'))" if self._knows_absent else unequal
 
     def change_type(self, watched: Sequence[str]) -> Column:
         """``added``, ``removed`` or ``modified``; null if the row is on both sides and no watched column changed."""

@@ -29,15 +29,21 @@ def keep_last(frame: DataFrame, key: Sequence[Cell], order: Sequence[Cell]) -> D
     return keep_first(frame, key, [as_column(cell).desc() for cell in order])
 
 
+def _in_slices(frame: DataFrame, group: Sequence[str], order: Sequence[Cell]) -> DataFrame:
+    """Sort by range, which spreads a large group over consecutive partitions: ``_slice``, with a ``_serial`` in each.
+
+    The result is pinned because the boundaries are sampled, and would differ if the sort ran again.
+    """
+    ordered = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    return pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+
+
 def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[Cell], name: str = "position") -> DataFrame:
     """Number all rows of each group from 1, however large the group. ``order`` must leave no ties.
 
-    A range sort spreads each group over many partitions. Only the number of rows per group and partition is
-    accumulated, and gives the offset of each slice. The sort is pinned because its boundaries are sampled and
-    would differ if it ran again.
+    Only the sizes of a group's slices are accumulated in one place, and give the offset of each.
     """
-    ordered = frame.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    numbered = pin(ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    numbered = _in_slices(frame, group, order)
     slices = numbered.groupBy(*group, "_slice").agg(F.count("*").alias("size"), F.min("_serial").alias("start"))
     rows_before = F.sum("size").over(Window.partitionBy(*group).orderBy("_slice")) - F.col("size")
     shifts = slices.select(*group, "_slice", (rows_before - F.col("start") + 1).alias("_shift"))
@@ -48,6 +54,20 @@ def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[Cell],
     )
 
 
+def with_running_max(frame: DataFrame, group: Sequence[str], order: Sequence[Cell], value: str, name: str) -> DataFrame:
+    """Add the greatest ``value`` up to each row of its group, however large the group. ``order`` must leave no ties."""
+    sliced = _in_slices(frame, group, order)
+    earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = sliced.groupBy(*group, "_slice").agg(F.max(value).alias("peak"))
+    carried = peaks.select(*group, "_slice", F.max("peak").over(earlier_slices).alias("_carried"))
+    in_slice = F.max(value).over(Window.partitionBy(*group, "_slice").orderBy("_serial"))
+    return (
+        attach(sliced, carried, [*group, "_slice"])
+        .withColumn(name, F.greatest("_carried", in_slice))
+        .drop("_slice", "_serial", "_carried")
+    )
+
+
 def exact_median(frame: DataFrame, group: Sequence[str], value: str, unique: str) -> DataFrame:
     """The exact ``median`` of each group's non-null values. Spark's own gathers a group's values in one task.
 

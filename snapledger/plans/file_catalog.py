@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.joins import attach
+from snapledger.operators.ranking import with_position, with_running_max
 from snapledger.sources.archive import dated_files
 
 
@@ -22,12 +23,12 @@ def _days(files: DataFrame, folder: Sequence[str]) -> DataFrame:
 
 def snapshot_catalog(listing: DataFrame, folder: Sequence[str]) -> DataFrame:
     """The dated files with ``revision``, ``is_chosen`` and ``is_late``: whether a later date's file came first."""
-    files = dated_files(listing)
     day = [*folder, "snapshot_date"]
+    files = with_position(dated_files(listing), day, ["suffix", "file_id"], "revision")
     later_days = Window.partitionBy(*folder).orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
     days = _days(files, folder).select(*day, "chosen_id", F.min("first_arrival").over(later_days).alias("overtaken_at"))
     catalog = attach(files, days, day).withColumns({
-        "revision": F.row_number().over(Window.partitionBy(*day).orderBy("suffix", "file_id")),
+        "revision": F.col("revision").cast("int"),
         "is_chosen": F.col("file_id") == F.col("chosen_id"),
         "is_late": F.coalesce(F.col("overtaken_at") < F.col("arrived_at"), F.lit(False)),
     })
@@ -72,11 +73,9 @@ def previous_snapshot(listing: DataFrame, folder: Sequence[str]) -> DataFrame:
 
 def _with_file_known_on_arrival(lookups: DataFrame, files: DataFrame, folder: Sequence[str]) -> DataFrame:
     """An as-of join: lookups are sorted in among the arrivals of their ``known_date`` and take the best so far."""
-    arrivals = files.select(
-        *folder, "arrived_at", F.col("snapshot_date").alias("known_date"), F.struct("suffix", "file_id").alias("offer")
-    )
-    # Lookups that can find nothing would otherwise all meet in the partition of the null date.
-    spread = F.when(F.isnull("known_date"), F.col("file_id"))
-    so_far = Window.partitionBy(*folder, "known_date", spread).orderBy("arrived_at")
-    merged = append_by_name(lookups, arrivals).withColumn("known_file_id", F.max("offer").over(so_far)["file_id"])
-    return merged.where(F.isnull("offer")).drop("offer", "known_date")
+    offer = F.struct("suffix", "file_id").alias("offer")
+    arrivals = files.select(*folder, "file_id", "arrived_at", F.col("snapshot_date").alias("known_date"), offer)
+    order = ["arrived_at", F.isnull("offer"), "file_id"]
+    merged = with_running_max(append_by_name(lookups, arrivals), [*folder, "known_date"], order, "offer", "best")
+    answered = merged.where(F.isnull("offer")).withColumn("known_file_id", F.col("best.file_id"))
+    return answered.drop("offer", "known_date", "best")

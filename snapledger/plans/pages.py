@@ -86,8 +86,15 @@ def _headline_rows(timeline: DataFrame, change_types: Sequence[str]) -> DataFram
 
 
 def _timeline_rows(timeline: DataFrame) -> DataFrame:
-    points = sort_series(timeline, ["change_type"], ["run_date"])
-    return points.withColumns({"section": F.lit("timeline"), "label": format_date("run_date")}).to(SERIES_ROW)
+    one_per_date = F.sort_array(F.collect_list(F.struct("run_date", "n")))
+    calendars = timeline.groupBy("change_type").agg(one_per_date.alias("runs"))
+    return calendars.selectExpr("change_type", "posexplode(runs) AS (index, run)").select(
+        "change_type",
+        F.lit("timeline").alias("section"),
+        (F.col("index") + 1).cast("bigint").alias("position"),
+        format_date("run.run_date").alias("label"),
+        "run.n",
+    )
 
 
 def ledger_pages(entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES) -> DataFrame:

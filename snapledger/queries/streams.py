@@ -80,4 +80,4 @@ def view_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "alert-stream")
     views = SavedViews(tables.views())
     _replay(tables.batches(), "sent_at", lambda rows: changes.raise_alerts(rows, views, store))
-    return changes.raised_alerts(store)
+    return store.read(changes.ALERTS)

@@ -25,6 +25,7 @@ from snapledger.session import batched_listing, new_work_folder
 from snapledger.sources.files import Folder
 
 _MANIFESTS = "_manifests"
+_WRITE_PREFIX = "write=w"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _OPTIONS = {
@@ -140,13 +141,12 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Written folders that no data set uses any longer. They may go once no job reads or writes the store."""
+        live = {folder for entry in self._manifest()["datasets"].values() for folder in entry["folders"]}
+        writes = [f"{name}/{child}" for name in self.folder.names() for child in self.folder.names(name)]
         unused = []
-        for name, entry in self._manifest()["datasets"].items():
-            live = set(entry["folders"])
-            for write in (f"{name}/{child}" for child in self.folder.names(name)):
-                parts = [f"{write}/{child}" for child in self.folder.names(write)]
-                if write not in live:
-                    unused += [part for part in parts if part not in live] if live.intersection(parts) else [write]
+        for write in (write for write in writes if f"/{_WRITE_PREFIX}" in write and write not in live):
+            parts = [f"{write}/{child}" for child in self.folder.names(write)]
+            unused += [part for part in parts if part not in live] if live.intersection(parts) else [write]
         return [self.folder.path(folder) for folder in unused]
 
     def _manifest(self) -> dict:
@@ -163,7 +163,7 @@ class Store:
     def _add(self, dataset: Dataset, frame: DataFrame, schema: StructType | None, kept: list[str]) -> None:
         if schema is not None and schema.names != frame.columns:
             frame = local_frame(self.spark, [], schema).unionByName(frame, allowMissingColumns=True)
-        target = f"{dataset.name}/write=w{uuid.uuid4().hex}"
+        target = f"{dataset.name}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
         writer = frame.write.format(dataset.format).options(**_OPTIONS[dataset.format])
         writer.partitionBy(*dataset.partition_by).save(self.folder.path(target))
         written = [f"{target}/{name}" for name in self.folder.names(target)] if dataset.partition_by else [target]

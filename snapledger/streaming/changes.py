@@ -16,7 +16,7 @@ from snapledger.session import concurrently, pin
 from snapledger.sources.ledger import FROM_BATCH, Ledger, as_entries
 from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
 from snapledger.sources.store import Dataset, Store
-from snapledger.streaming.inbox import applied_once, resumable
+from snapledger.streaming.inbox import applied_once
 
 MONTHLY_COUNTS = Dataset("monthly_counts", schema_of(run_month=DATE, change_type=TEXT, division=TEXT, n=LONG))
 _COUNTED_CHANGES = Dataset(
@@ -39,8 +39,7 @@ STATUS_UPDATES = Dataset(
         delivery=LONG,
     ),
 )
-_ALERTS_FOLDER = "alerts"
-_ALERT = schema_of(view_id=LONG, program_id=LONG, run_date=DATE, change_type=TEXT)
+ALERTS = Dataset("alerts", schema_of(view_id=LONG, program_id=LONG, run_date=DATE, change_type=TEXT))
 
 
 def _identified(changes: DataFrame) -> DataFrame:
@@ -104,11 +103,15 @@ def program_statuses(store: Store) -> DataFrame:
 
 
 def raise_alerts(changes: DataFrame, views: SavedViews, store: Store) -> DataStreamWriter:
-    """Append an alert the first time that a change passes a saved view's filters. None is repeated or withdrawn."""
-    alerts = views.shown(_identified(changes)).select(*_ALERT.names).dropDuplicates()
-    return resumable(alerts, store, _ALERTS_FOLDER).format("parquet").option("path", store.folder.path(_ALERTS_FOLDER))
+    """Append an alert the first time that a change passes a saved view's filters. None is repeated or withdrawn.
 
+    An alert is new if all its matches so far came in one micro-batch. Unlike ``dropDuplicates``, this aggregate
+    merges the copies of a change before they are shuffled.
+    """
+    matches = views.shown(_identified(changes)).withColumn("batch_time", F.current_timestamp())
+    sightings = matches.groupBy(*ALERTS.schema.names).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+
+    def publish(updated: DataFrame) -> None:
+        store.append(ALERTS, updated.where("is_new").drop("is_new"))
 
-def raised_alerts(store: Store) -> DataFrame:
-    """All alerts raised so far."""
-    return store.spark.read.schema(_ALERT).parquet(store.folder.path(_ALERTS_FOLDER))
+    return applied_once(sightings, store, ALERTS.name, publish).outputMode("update")

@@ -35,15 +35,11 @@ class Inbox:
         return self._spark.readStream.schema(self._schema).option("maxFileAge", "36500d").parquet(self._path)
 
 
-def resumable(stream: DataFrame, store: Store, name: str) -> DataStreamWriter:
-    """A writer whose offsets and state are kept in the store, beside the data that they account for."""
-    return stream.writeStream.option("checkpointLocation", store.folder.path(f"_streams/{name}"))
-
-
 def applied_once(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """A writer that calls ``apply`` with each micro-batch and commits its writes together with the batch's number.
 
     After a failure Spark offers the last batch again; it is then either applied in full or known to be done.
+    Offsets and state are kept in the store, beside the data that they account for.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +51,7 @@ def applied_once(stream: DataFrame, store: Store, name: str, apply: Callable[[Da
             store.record_progress(name, batch_id)
             apply(batch)
 
-    return resumable(stream, store, name).foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", store.folder.path(f"_streams/{name}")).foreachBatch(handle)
 
 
 def drain(writer: DataStreamWriter) -> None:

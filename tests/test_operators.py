@@ -12,7 +12,7 @@ from snapledger.operators.columns import resolve_column, select_available, selec
 from snapledger.operators.components import connected_components
 from snapledger.operators.footers import drop_footer
 from snapledger.operators.joins import attach, local_frame
-from snapledger.operators.ranking import exact_median, with_position
+from snapledger.operators.ranking import exact_median, with_position, with_running_max
 from snapledger.operators.similarity import similar_texts
 from tests.builders import rows_of
 
@@ -36,6 +36,19 @@ def test_positions_run_through_groups_that_span_partitions(spark):
     assert dict(rows_of(numbered, "serial", "position")) == expected
 
 
+def test_a_running_maximum_is_carried_across_partitions(spark):
+    random = Random(5)
+    values = [None] * 500 + list(range(500))
+    rows = [(random.choice([1, 1, 1, None]), serial, random.choice(values)) for serial in range(400)]
+    frame = local_frame(spark, rows, "group int, serial int, value int")
+    found = with_running_max(frame, ["group"], ["serial"], "value", "peak")
+    expected = [
+        (serial, max([v for g, _, v in rows[: serial + 1] if g == group and v is not None], default=None))
+        for group, serial, _ in rows
+    ]
+    assert rows_of(found, "serial", "peak") == expected
+
+
 def test_exact_median_of_odd_even_and_constant_groups(spark):
     random = Random(2)
     groups = {"one": [3.0], "two": [1.0, 2.0], "same": [5.0] * 300, "many": [random.random() for _ in range(500)]}

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from snapledger.operators.joins import local_frame
 from snapledger.plans.listings import SavedViews
 from snapledger.sources import schemas
 from snapledger.sources.files import Folder
@@ -21,6 +22,12 @@ BATCHES = [
     batch_row(2, 1, 7, "5/1/25", division="Nueva", sent_at=moment(2)),
 ]
 
+
+def unfiltered_views(spark) -> SavedViews:
+    views = local_frame(spark, [(1, "added"), (2, "removed")], "view_id bigint, change_type string")
+    return SavedViews(views.to(schemas.LISTING_VIEWS))
+
+
 JOBS = {
     "upsert": (
         lambda stream, store: changes.upsert_changes(stream, Ledger(store)),
@@ -37,6 +44,11 @@ JOBS = {
         lambda store: rows_of(changes.program_statuses(store)),
         [(7, "Activo", "added", "Nueva", day(2), day(5), 2)],
     ),
+    "alerts": (
+        lambda stream, store: changes.raise_alerts(stream, unfiltered_views(store.spark), store),
+        lambda store: rows_of(store.read(changes.ALERTS)),
+        [(1, 7, day(5), "added"), (2, 7, day(2), "removed")],
+    ),
 }
 
 
@@ -81,7 +93,7 @@ def test_an_alert_is_raised_once_and_survives_its_correction(spark, make_tables,
     for batch_seq in (1, 2, 1):
         inbox.deliver(tables.batches().where(f"batch_seq = {batch_seq}"))
         drain(changes.raise_alerts(inbox.watch(), SavedViews(tables.views()), store))
-        assert rows_of(changes.raised_alerts(store)) == [(1, 7, day(5), "added"), (2, 7, day(5), "added")]
+        assert rows_of(store.read(changes.ALERTS)) == [(1, 7, day(5), "added"), (2, 7, day(5), "added")]
 
 
 def test_the_ledger_follows_late_and_corrected_files(spark, make_tables, store, tmp_path):

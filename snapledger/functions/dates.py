@@ -17,9 +17,9 @@ _ISO_CELL = rf"^{_YEAR}-{_PART}-{_PART}(?: {_TIME})?\z"
 
 # Accepted spellings, each with the substitution that turns it into year-month-day.
 _CELL_LAYOUTS = {
+    _ISO_CELL: "$1-$2-$3",
     rf"^{_PART}/{_PART}/{_YEAR}\z": "$3-$2-$1",
     rf"^{_PART}/{_PART}/{_TWO_DIGITS}\z": "20$3-$2-$1",
-    _ISO_CELL: "$1-$2-$3",
 }
 
 # Archived downloads are named "Programas postgrado DD-MM-YY.xlsx"; a second one of the day gets "__HHMMSS".
@@ -33,8 +33,10 @@ _FILE_LAYOUTS = {
 
 def _parse(text: Column, layouts: Mapping[str, str]) -> Column:
     # Matching first is far cheaper than letting one date parser after another throw.
-    rewritten = [F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso)) for pattern, iso in layouts.items()]
-    return F.coalesce(*rewritten).try_cast("date")
+    rewritten = text
+    for pattern, iso in layouts.items():
+        rewritten = F.regexp_replace(rewritten, pattern, iso)
+    return F.when(text.rlike("|".join(layouts)), rewritten.try_cast("date"))
 
 
 def parse_date_multi(cell: Cell) -> Column:

@@ -20,10 +20,7 @@ from snapledger.sources.archive import OK, Archive, Run, files_of
 from snapledger.sources.ledger import Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.run_log import RunLog, is_logged, logged_sizes
-from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
-from snapledger.sources.store import Dataset, Store
-
-WITHDRAWN_FILES = Dataset("withdrawn_files", schema_of(file_id=LONG, snapshot_date=DATE, reason=TEXT))
+from snapledger.sources.store import Store
 
 _CHANGE = ("program_id", "run_date", "change_type", "copies")
 
@@ -62,8 +59,7 @@ def backfill(archive: Archive, lookup: DivisionLookup, store: Store) -> list[dt.
     run_log, ledger = RunLog(store), Ledger(store)
     logged = run_log.by_date()
     archive.sizes |= logged_sizes(logged)
-    withdrawn = {row.file_id for row in store.read(WITHDRAWN_FILES).collect()} if store.has(WITHDRAWN_FILES) else ()
-    runs = archive.runs([file for file in archive.chosen if file.file_id not in withdrawn])
+    runs = archive.runs(run_log.without_withdrawn(archive.chosen))
 
     due = [run for run in runs if not is_logged(run, logged)]
     obsolete = sorted(logged.keys() - {run.date for run in runs})
@@ -129,9 +125,8 @@ def withdraw_bad_files(archive: Archive, lookup: DivisionLookup, store: Store) -
     """
     sound = set(archive.snapshots())
     bad = [file for file in archive.chosen if file not in sound]
-    records = [(file.file_id, file.date, "oversized" if file.readable else "unreadable") for file in bad]
     with store.transaction():
-        store.replace(WITHDRAWN_FILES, local_frame(store.spark, records, WITHDRAWN_FILES.schema).coalesce(1))
+        RunLog(store).withdraw(bad)
         backfill(archive, lookup, store)
 
     bad_dates = [file.date for file in bad]

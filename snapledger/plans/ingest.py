@@ -12,7 +12,6 @@ from snapledger.model import NOTICE_ROWS, PROGRAM_TYPES, REQUIRED_SHEET_COLUMNS,
 from snapledger.operators.alignment import align_sides
 from snapledger.operators.columns import resolve_column
 from snapledger.operators.diff import PROGRAMS, before_after_columns, changed_rows, choose_copy
-from snapledger.operators.joins import attach
 from snapledger.operators.ranking import keep_last, top_rows
 from snapledger.plans.digest import DIGEST, preview_rows
 from snapledger.plans.divisions import write_division_report
@@ -156,22 +155,30 @@ def _latest_pairs(load_log: DataFrame) -> DataFrame:
     )
 
 
-def compare_workbooks(
-    workbooks: DataFrame, lookup: DivisionLookup, store: Store, header_names: Mapping[str, str] | None = None
-) -> Ledger:
-    """Compare the last two dates of every folder at once, merge the changes into a ledger by folder, and report."""
-    load = WorkbookLoad(workbooks, header_names)
+def latest_changes(load: WorkbookLoad) -> DataFrame:
+    """One typed row per folder and programme that changed between the folder's last two dates."""
     sides = _latest_pairs(load.log).withColumn("workbook_id", F.explode("workbook_ids")).drop("workbook_ids", "folder")
-    rows = attach(load.rows, pin(sides), ["workbook_id"])
+    rows = load.rows.join(sides, "workbook_id")
+    # The dates and absent columns follow from the folder; as part of the key they simply come along.
     key = ["program_id", "folder", "run_date", "previous_date", "absent_columns"]
     aligned = align_sides(rows, F.col("snapshot_date") == F.col("run_date"), key, PROGRAMS.columns)
-    changes = changed_rows(aligned, PROGRAMS.watched)
-    flat = before_after_columns(choose_copy(changes, last=True), PROGRAMS.watched)
-    entries = pin(run_entries(lookup.with_last_division(flat)))
+    return before_after_columns(choose_copy(changed_rows(aligned, PROGRAMS.watched), last=True), PROGRAMS.watched)
+
 
+def compare_workbooks(
+    workbooks: DataFrame, lookup: DivisionLookup, store: Store, header_names: Mapping[str, str] | None = None
+) -> Ledger:
+    """Compare the last two dates of every folder at once, merge the changes into a ledger by folder, and report.
+
+    Each comparison is a batch of its own, so its entries replace those that an earlier one made for the same change.
+    """
+    batch = store.progress("compare_workbooks") + 1
+    changes = lookup.with_last_division(latest_changes(WorkbookLoad(workbooks, header_names)))
+    entries = pin(run_entries(changes).withColumn("batch_seq", F.lit(batch).cast("bigint")))
     ledger = Ledger(store, scope=["folder"])
     digest = preview_rows(entries, ["folder", "row_pos"], OFFLINE_PREVIEW_ROWS)
     with store.transaction():
         concurrently(store.spark, lambda: ledger.upsert(entries), lambda: store.replace(DIGEST, digest))
         write_division_report(ledger.read(), store)
+        store.record_progress("compare_workbooks", batch)
     return ledger

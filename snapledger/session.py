@@ -17,6 +17,9 @@ _SETTINGS = {
     # Parsing cells and creating partition folders cost more per byte than Spark assumes, so keep small inputs spread.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM never compiles a longer generated method; and jobs that follow each other share most of their code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark drop a pinned result once nothing refers to it, as a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Stream state has an entry per programme, which is too much for the heap.
@@ -24,8 +27,9 @@ _SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression makes wide plans slow to build.
+    # Recording the call site of every expression, and a long description of every plan, is slow for wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

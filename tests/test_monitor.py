@@ -9,7 +9,7 @@ from snapledger.plans import backfill, divisions, legacy, monitor, snapshots
 from snapledger.plans.digest import DIGEST, RUN_FAILED
 from snapledger.sources.downloads import STORED_FILES, STORED_ROWS, with_stored_downloads
 from snapledger.sources.ledger import Ledger, read_hand_off
-from snapledger.sources.run_log import RunLog
+from snapledger.sources.run_log import WITHDRAWN_FILES, RunLog
 from snapledger.sources.store import Store
 from tests.builders import archive, day, download, entry, numbered, program, rows_of
 
@@ -123,10 +123,17 @@ def test_withdrawn_files_stay_withdrawn(make_tables, store):
     assert changes_in(store) == []
     recovered = backfill.withdraw_bad_files(tables.archive(), tables.lookup(), store)
     assert rows_of(recovered, "previous_date", "n_withdrawn", *CHANGE) == [(day(1), 2, day(4), 1, "removed")]
-    assert rows_of(store.read(backfill.WITHDRAWN_FILES), "file_id", "reason") == [(2, "unreadable"), (3, "oversized")]
+    assert rows_of(store.read(WITHDRAWN_FILES), "file_id", "reason") == [(2, "unreadable"), (3, "oversized")]
     assert backfill.backfill(tables.archive(), tables.lookup(), store) == []
 
 
+def test_a_withdrawn_file_no_longer_blocks_the_next_run(make_tables, store):
+    tables = make_tables(**archive({1: FIRST, 2: None}), portal_rows=download(SECOND))
+    backfill.withdraw_bad_files(tables.archive(), tables.lookup(), store)
+    made, _ = monitor.MonitoringRun(tables, store, day(8)).compare()
+    assert (made.previous_date, made.outcome) == (day(1), "ok")
+
+
 def test_merging_snapshots_one_by_one_or_twice_gives_the_same_catalogue(make_tables, store):
     source = make_tables(**archive({1: FIRST, 2: FIRST[2:], 3: [program(1, credits=7)], 4: [program(1)]})).archive()
     for count in (1, 2, 2, 4, 3):

@@ -6,6 +6,8 @@ import pytest
 
 from snapledger.operators.joins import local_frame
 from snapledger.plans import ingest
+from snapledger.plans.digest import DIGEST
+from snapledger.plans.divisions import DIVISION_REPORT
 from snapledger.sources import xlsx
 from snapledger.sources.sheets import sheet_rows
 from snapledger.sources.workbook_tree import WorkbookTree
@@ -83,3 +85,18 @@ def test_a_tree_of_plain_downloads_is_loaded_once_under_its_own_headers(spark, s
     ]
     loaded = rows_of(store.read(ingest.WORKBOOK_ROWS), "program_id", "credits", "registered_on")
     assert loaded == [(7, 0, dt.date(2020, 2, 29))]
+
+
+def test_a_corrected_workbook_replaces_the_entry_of_the_first_comparison(make_tables, store):
+    def book(workbook_id: int, name: str, *rows: list) -> dict:
+        sheet = [["program_code", "credits", "registered_on"], *rows, ["Aviso"], ["Fuente"]]
+        content = workbook({"Programas": sheet})
+        return {"workbook_id": workbook_id, "folder": "mesa", "file_name": name, "file_bytes": content}
+
+    books = [book(1, file_name(1), [7, 40]), book(2, file_name(2), [], [7, 41]), book(3, file_name(2), [7, 42])]
+    for count in (2, 3):
+        tables = make_tables(workbooks=books[:count])
+        ledger = ingest.compare_workbooks(tables.workbooks(), tables.lookup(), store)
+    assert rows_of(ledger.read(), "folder", "change_summary") == [("mesa", "credits: 40 → 42")]
+    assert rows_of(store.read(DIGEST), "change_type", "total") == [("added", 0), ("modified", 1), ("removed", 0)]
+    assert rows_of(store.read(DIVISION_REPORT), "chart", "n_programs") == [("top_modified", 1)]

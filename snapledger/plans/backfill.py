@@ -55,14 +55,18 @@ def history_changes(archive: Archive, runs: Sequence[Run], lookup: DivisionLooku
 
 
 def backfill(archive: Archive, lookup: DivisionLookup, store: Store) -> list[dt.date]:
-    """Make the runs that the store lacks, redo those whose files changed, and return the dates touched."""
+    """Make the runs that the store lacks, redo those whose files changed, and return the dates touched.
+
+    Runs of dates that this archive does not list are left as they are.
+    """
     run_log, ledger = RunLog(store), Ledger(store)
     logged = run_log.by_date()
     archive.sizes |= logged_sizes(logged)
     runs = archive.runs(run_log.without_withdrawn(archive.chosen))
 
     due = [run for run in runs if not is_logged(run, logged)]
-    obsolete = sorted(logged.keys() - {run.date for run in runs})
+    withdrawn = {file.date for file in archive.chosen} - {run.date for run in runs}
+    obsolete = sorted(withdrawn & logged.keys())
     dates = sorted([run.date for run in due] + obsolete)
     if dates:
         with store.transaction():

@@ -36,9 +36,8 @@ _OFFER_LABELS = ("study_level", "sector", "modality", "field_broad")
 
 def _role(is_labelled: Column, unlabelled: str) -> Column:
     """Hold some labelled programmes out of training, by their code, so that the model can be checked on them."""
-    return F.when(is_labelled, F.when(F.col("program_id") % _HELD_OUT_ONE_IN == 0, TEST).otherwise(TRAIN)).otherwise(
-        unlabelled
-    )
+    split = F.when(F.col("program_id") % _HELD_OUT_ONE_IN == 0, TEST).otherwise(TRAIN)
+    return F.when(is_labelled, split).otherwise(unlabelled)
 
 
 def _terms(traits: dict[str, Column]) -> Column:

@@ -18,6 +18,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _LITERALS_IN_FORMAT = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _MAX_COLUMNS = 16_384
+_MAX_ROW_NUMBER = 2**32 - 1
 
 
 class NoSuchSheet(Exception):
@@ -137,6 +138,8 @@ def _rows(package: zipfile.ZipFile, part: str, reader: _CellReader) -> Iterator[
     number, column_number = 0, cache(_column_number)
     for row, namespace in _elements(package, part, "row"):
         number = int(row.get("r", number + 1))
+        if not 1 <= number <= _MAX_ROW_NUMBER:
+            raise ValueError(f"No such row: {number}")
         values, column = {}, 0
         for cell in row.findall(f"{namespace}c"):
             address = cell.get("r")

@@ -117,6 +117,13 @@ def test_a_late_file_redoes_only_its_neighbourhood_and_clears_an_emptied_run(mak
     assert Ledger(store).read([day(4)]).inputFiles() == untouched
 
 
+def test_a_backfill_from_the_wrong_folder_erases_nothing(make_tables, store):
+    tables = make_tables(**archive({1: FIRST, 2: FIRST[1:]}))
+    backfill.backfill(tables.archive(), tables.lookup(), store)
+    assert backfill.backfill(make_tables().archive(), tables.lookup(), store) == []
+    assert changes_in(store) == [(day(2), 1, "removed")]
+
+
 def test_withdrawn_files_stay_withdrawn(make_tables, store):
     tables = make_tables(**archive({1: FIRST, 2: None, 3: FIRST * 2, 4: FIRST[1:]}))
     backfill.backfill(tables.archive(), tables.lookup(), store)

@@ -1,5 +1,7 @@
 """Streams under failure: a micro-batch that is cut short or offered again loses and doubles nothing."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
@@ -11,7 +13,7 @@ from snapledger.sources import schemas
 from snapledger.sources.files import Folder
 from snapledger.sources.ledger import Ledger
 from snapledger.streaming import arrivals, changes
-from snapledger.streaming.inbox import Inbox, drain, in_deliveries
+from snapledger.streaming.inbox import Inbox, drain, in_deliveries, keep_running
 from tests.builders import archive, batch_row, day, file_name, moment, program, rows_of
 
 # The correction arrives first, then the row that it corrects, then the correction once more.
@@ -112,6 +114,22 @@ def test_the_ledger_follows_late_and_corrected_files(spark, make_tables, store,
         assert rows_of(Ledger(store).read(), "run_date", "change_type") == expected
 
 
+def test_a_running_stream_picks_up_later_deliveries(spark, make_tables, store, tmp_path):
+    inbox = Inbox(spark, f"{tmp_path}/in", schemas.LEDGER_BATCHES)
+    job, result, expected = JOBS["counts"]
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(keep_running, job(inbox.watch(), store), "200 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            inbox.deliver(make_tables(ledger_batches=BATCHES).batches())
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert result(store) == expected
+
+
 def test_deliveries_hold_every_row_once_and_in_order(make_tables):
     rows = make_tables(ledger_batches=[batch_row(number // 2, number, 1, None) for number in range(12)]).batches()
     deliveries = [rows_of(delivery, "batch_seq", "row_pos") for delivery in in_deliveries(rows, "sent_at")]

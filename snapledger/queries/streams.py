@@ -43,9 +43,10 @@ def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks as they appear in a watched tree, and return each one's outcome and stored rows."""
     tree, store = WorkbookTree(spark, new_work_folder(spark, "workbooks")), Store.scratch(spark, "workbook-stream")
+    writer = arrivals.load_arriving_workbooks(tree, store)
     for delivery in in_deliveries(Tables(spark, data_dir).workbooks(), "arrived_at"):
         tree.unpack(delivery)
-        drain(arrivals.load_arriving_workbooks(tree, store))
+        drain(writer)
     stored = store.read(WORKBOOK_ROWS).groupBy("workbook_id").agg(
         F.count("*").alias("n_rows"), F.count_distinct("program_id").alias("n_programs")
     )

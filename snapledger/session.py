@@ -47,7 +47,7 @@ def task_count(spark: SparkSession) -> int:
 
 @contextmanager
 def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Have scans and streams begun in the block list many paths per task, unless the session says otherwise.
+    """Have scans and streams in the block list many paths per task, unless the session says otherwise.
 
     By default Spark starts a task for each of up to 10,000 folders or new files, which takes longer than reading them.
     """

@@ -19,7 +19,7 @@ from snapledger.sources.files import Folder
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _ID_TAG = "^(-?[0-9]{1,19})@"
-_WAVES = 3
+_WAVES = 2
 
 # Hadoop's names for the storage services that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -36,18 +36,24 @@ class WorkbookTree:
         """Every file of the tree."""
         with batched_listing(self._spark):
             files = self._spark.read.format("binaryFile").load(self._root.uri, recursiveFileLookup=True)
-        return self.with_empty_files(self._as_workbooks(files))
+        return self.completed(self._as_workbooks(files))
 
     def watch(self) -> DataFrame:
-        """The stream of new files, without the empty ones."""
+        """The stream of new files. Pass each of its micro-batches through :meth:`completed`."""
+        self._root.create()
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILES)
-        # A download that is moved in keeps its old modification time, and must not be skipped for it.
-        return self._as_workbooks(reader.load(self._root.uri, recursiveFileLookup=True, maxFileAge="36500d"))
+        with batched_listing(self._spark):
+            # A download that is moved in keeps its old modification time, and must not be skipped for it.
+            return self._as_workbooks(reader.load(self._root.uri, recursiveFileLookup=True, maxFileAge="36500d"))
+
+    def completed(self, scanned: DataFrame) -> DataFrame:
+        """Scanned files together with those of no bytes, dealt out evenly for decoding.
 
-    def with_empty_files(self, workbooks: DataFrame) -> DataFrame:
-        """Add the files of no bytes. Spark's scans pass over them silently, but a failed download must be reported."""
-        # A scan packs only a few dozen small files into a task, and each task has a Python call to pay for.
-        return self._empty_files().unionByName(workbooks.coalesce(_WAVES * task_count(self._spark)))
+        A scan passes over empty files silently, but a failed download must be reported. It also puts the largest
+        files into the same task, and moving a workbook costs far less than decoding it.
+        """
+        workbooks = self._empty_files().unionByName(scanned)
+        return workbooks.repartition(_WAVES * task_count(self._spark), "workbook_id")
 
     def _empty_files(self) -> DataFrame:
         root, arrow_uri = self._root.uri, self._arrow_uri()

@@ -41,6 +41,6 @@ def load_arriving_workbooks(
     """Load each workbook that appears in the tree into the typed snapshot table, once, and log its outcome."""
 
     def apply(workbooks: DataFrame) -> None:
-        ingest_workbooks(tree.with_empty_files(workbooks), store, header_names)
+        ingest_workbooks(tree.completed(workbooks), store, header_names)
 
     return applied_once(tree.watch(), store, "workbook_inbox", apply)

@@ -66,8 +66,7 @@ def keep_running(writer: DataStreamWriter, interval: str) -> None:
 
 def _run(writer: DataStreamWriter) -> None:
     with batched_listing(SparkSession.active()):
-        query = writer.start()
-    query.awaitTermination()
+        writer.start().awaitTermination()
 
 
 def in_deliveries(rows: DataFrame, time_column: str, count: int = 3) -> Iterator[DataFrame]:

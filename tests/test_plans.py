@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from snapledger.operators.joins import attach, broadcast_if_small, rows_at
 from snapledger.queries import archive, audits, dashboard, history, ledger, listings
+from snapledger.session import batched_listing, task_count
 from snapledger.sources.archive import file_sizes
 from snapledger.sources.ledger import latest_entries
 from snapledger.sources.tables import Tables
@@ -84,3 +85,13 @@ def test_a_side_is_broadcast_only_within_its_limit(spark, configure, plan_of, li
     for joined in (rows.join(broadcast_if_small(side, limit), "id"), rows_at(rows, side, ["id"], limit)):
         assert join in plan_of(joined)
         assert joined.count() == 10
+
+
+def test_listing_is_batched_only_for_a_while_and_never_against_the_session(spark):
+    session, setting = spark.newSession(), "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with batched_listing(session):
+        assert session.conf.get(setting) == str(task_count(session))
+    assert session.conf.get(setting, None) is None
+    session.conf.set(setting, "77")
+    with batched_listing(session):
+        assert session.conf.get(setting) == "77"

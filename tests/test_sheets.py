@@ -59,7 +59,8 @@ def test_a_damaged_sheet_gives_no_rows_and_a_long_one_gives_all(spark):
     absurd = f'<worksheet {NAMESPACE}><sheetData><row r="{10**30}"><c><v>1</v></c></row></sheetData></worksheet>'
     books = enumerate(workbook({"S": sheet}) for sheet in (absurd, broken, [[number] for number in range(12_000)]))
     rows = sheet_rows(local_frame(spark, books, "id int, file_bytes binary"), "S")
-    assert rows_of(rows.groupBy("id", "fault").count()) == [(0, "unreadable", 1), (1, "unreadable", 1), (2, None, 12_000)]
+    counts = rows_of(rows.groupBy("id", "fault").count())
+    assert counts == [(0, "unreadable", 1), (1, "unreadable", 1), (2, None, 12_000)]
 
 
 def test_a_tree_of_plain_downloads_is_loaded_once_under_its_own_headers(spark, store, tmp_path):

@@ -6,6 +6,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property
 from pathlib import Path
 
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--row-limit": {"help": "most clean rows of a snapshot (default: 1.4 times the first one)", "type": int},
     "--workbooks": {"help": "root of a folder tree of workbooks", "required": True},
     "--workbook": {"help": "path of one workbook", "required": True},
+    "--download": {"help": "workbook that the portal has filtered already (default: the table portal_rows)"},
     "--headers": {"help": "JSON file that maps sheet headers to column names", "type": _header_names},
     "--type": {"help": "change type of the ledger", "choices": CHANGE_TYPES, "required": True},
     "--inbox": {"help": "folder into which the stream's rows are delivered as Parquet", "required": True},
@@ -89,6 +91,9 @@ class Commands:
     def _tree(self) -> WorkbookTree:
         return WorkbookTree(self._spark, self._args.workbooks)
 
+    def _downloaded_workbook(self) -> DataFrame:
+        return onboarding.as_download(read_workbook(self._spark, self._args.download), self._args.headers)
+
     def _arriving_changes(self) -> DataFrame:
         return Inbox(self._spark, self._args.inbox, schemas.LEDGER_BATCHES).watch()
 
@@ -98,10 +103,13 @@ class Commands:
         else:
             drain(writer)
 
-    @_takes("--data", "--store", "--date", "--row-limit")
+    @_takes("--data", "--store", "--date", "--row-limit", "--download", "--headers")
     def monitor(self) -> int:
         """Archive the newest download, record its changes, and write the reports, the digest and the hand-off."""
-        report = MonitoringRun(self._tables, self._store, self._args.date, self._args.row_limit).record_and_report()
+        run = MonitoringRun(self._tables, self._store, self._args.date, self._args.row_limit)
+        if self._args.download:
+            run = replace(run, read_download=self._downloaded_workbook, scope={})
+        report = run.record_and_report()
         print(f"Outcome: {report.outcome}")
         return int(any(report.errors.values()))
 

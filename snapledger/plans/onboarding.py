@@ -1,4 +1,4 @@
-"""Converting an installation that keeps everything in workbooks into the input tables, once.
+"""Converting what an installation keeps in workbooks into the input tables.
 
 Cells stay as raw as the tables' types allow, so that the audits still see what was downloaded.
 """
@@ -15,6 +15,7 @@ from snapledger.operators.columns import append_by_name
 from snapledger.plans.ingest import PROGRAM_SHEET, lookup_listings
 from snapledger.session import pin
 from snapledger.sources import schemas
+from snapledger.sources.archive import Archive
 from snapledger.sources.sheets import cell_under, lacks_any_header, missing_headers, sheet_rows
 from snapledger.sources.tables import Tables
 
@@ -27,8 +28,8 @@ def _cell(field: StructField) -> Column:
     return value.alias(field.name)
 
 
-def import_archive(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
-    """Create ``archive_files`` and ``archive_rows`` from downloaded workbooks.
+def as_archive(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> Archive:
+    """Downloaded workbooks as a listing and raw rows.
 
     A workbook is unreadable if it does not open, lacks the sheet or a required column, or has words for credits.
     """
@@ -50,8 +51,23 @@ def import_archive(workbooks: DataFrame, tables: Tables, header_names: Mapping[s
     notice_positions = f"explode(sequence(greatest(2, last_row - {NOTICE_ROWS - 1}), last_row)) AS row_pos"
     notices = headers.where("last_row > 1").selectExpr("file_id", notice_positions)
     rows = body.select("file_id", "row_pos", *[_cell(schemas.ARCHIVE_ROWS[name]) for name in SHEET_COLUMNS])
-    tables.create("archive_rows", append_by_name(rows, notices))
-    tables.create("archive_files", files.to(schemas.ARCHIVE_FILES))
+    return Archive(files.to(schemas.ARCHIVE_FILES), append_by_name(rows, notices))
+
+
+def as_download(workbook: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """The raw rows of one downloaded workbook, in those programme columns that it has."""
+    archive = as_archive(workbook, header_names)
+    file = archive.files.first()
+    if not (file and file.readable):
+        raise ValueError(f"The download is not a workbook with a usable sheet {PROGRAM_SHEET}.")
+    return archive.rows.drop("file_id", *file.absent_columns)
+
+
+def import_archive(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
+    """Create ``archive_files`` and ``archive_rows`` from a folder of downloaded workbooks."""
+    archive = as_archive(workbooks, header_names)
+    tables.create("archive_rows", archive.rows)
+    tables.create("archive_files", archive.files)
 
 
 def import_lookup(workbook: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:

@@ -32,7 +32,7 @@ class Folder:
         if not self.exists(subfolder):
             return []
         names = (status.getPath().getName() for status in self._fs.listStatus(self._locate(subfolder)))
-        return sorted(name for name in names if not is_hidden(name))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -56,8 +56,3 @@ class Folder:
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))
-
-
-def is_hidden(name: str) -> bool:
-    """Whether Spark's file sources skip a file or folder of this name."""
-    return name.startswith(("_", "."))

@@ -10,15 +10,17 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.joins import local_frame
 from snapledger.session import batched_listing, task_count
 from snapledger.sources.files import Folder
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_FOUND_FILES = "path string, modificationTime timestamp"
+_BINARY_FILES = f"{_FOUND_FILES}, length bigint, content binary"
 _ID_TAG = "^(-?[0-9]{1,19})@"
+# Tasks per core for decoding, so that one slow task does not leave the others idle for long.
 _WAVES = 2
 
 # Hadoop's names for the storage services that Arrow knows by another.
@@ -60,17 +62,18 @@ class WorkbookTree:
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, base = arrow_fs.FileSystem.from_uri(arrow_uri)
-            for name in (name for batch in batches for name in batch["name"].to_pylist()):
-                top = storage.get_file_info(f"{base}/{name}")
-                below = [top] if top.is_file else storage.get_file_info(arrow_fs.FileSelector(top.path, True, True))
-                for file in below:
+            for top in (top for batch in batches for top in storage.get_file_info(batch["path"].to_pylist())):
+                everything_below = arrow_fs.FileSelector(top.path, allow_not_found=True, recursive=True)
+                for file in [top] if top.is_file else storage.get_file_info(everything_below):
                     path = file.path.removeprefix(base)
                     if file.is_file and file.size == 0 and "/." not in path and "/_" not in path:
                         modified = pa.array([file.mtime_ns // 1000], pa.timestamp("us", "UTC"))
                         yield pa.record_batch({"path": [root + path], "modificationTime": modified})
 
-        names = local_frame(self._spark, zip(self._root.names()), "name string")
-        found = names.mapInArrow(find, "path string, modificationTime timestamp")
+        # Only the root is listed here; tasks search what is below it.
+        root_storage, root_path = arrow_fs.FileSystem.from_uri(arrow_uri)
+        tops = [(entry.path,) for entry in root_storage.get_file_info(arrow_fs.FileSelector(root_path))]
+        found = local_frame(self._spark, tops, "path string").mapInArrow(find, _FOUND_FILES)
         return self._as_workbooks(found.withColumn("content", F.lit(b"")))
 
     def unpack(self, workbooks: DataFrame) -> None:
@@ -105,13 +108,14 @@ class WorkbookTree:
         relative = F.substr("path", F.lit(len(self._root.uri) + 2))
         folder, name = F.regexp_extract(relative, "(?s)^(.*)/", 1), F.substring_index("path", "/", -1)
         tagged_id = F.when(name.rlike(_ID_TAG), F.regexp_extract(name, _ID_TAG, 1).try_cast("bigint"))
-        is_tagged = tagged_id.isNotNull()
+
+        def decoded(encoded: Column, plain: Column) -> Column:
+            return F.coalesce(F.when(tagged_id.isNotNull(), F.try_url_decode(encoded)), plain)
+
         return files.select(
             F.coalesce(tagged_id, F.xxhash64(relative)).alias("workbook_id"),
-            F.coalesce(F.when(is_tagged, F.try_url_decode(folder)), folder).alias("folder"),
-            F.coalesce(F.when(is_tagged, F.try_url_decode(F.regexp_replace(name, _ID_TAG, ""))), name).alias(
-                "file_name"
-            ),
+            decoded(folder, folder).alias("folder"),
+            decoded(F.regexp_replace(name, _ID_TAG, ""), name).alias("file_name"),
             F.col("modificationTime").alias("arrived_at"),
             F.col("content").alias("file_bytes"),
         )
@@ -119,4 +123,9 @@ class WorkbookTree:
 
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:
     """A single file as a table of one workbook."""
-    return spark.read.format("binaryFile").load(path).selectExpr("0L AS workbook_id", "content AS file_bytes")
+    return spark.read.format("binaryFile").load(path).selectExpr(
+        "0L AS workbook_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "modificationTime AS arrived_at",
+        "content AS file_bytes",
+    )

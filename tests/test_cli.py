@@ -65,6 +65,20 @@ def test_a_failed_stage_shows_in_the_exit_status(run, tmp_path):
     assert run("monitor", "--data", tmp_path / "nowhere", "--store", tmp_path / "bad", "--date", day(2)) == 1
 
 
+def test_a_new_installation_is_monitored_from_downloaded_workbooks(run, store, tmp_path):
+    def download_of(*rows: list) -> bytes:
+        return workbook({"Programas": [*rows, ["Aviso"], ["Fuente"]]})
+
+    header = ["program_code", "credits", "registered_on", "tuition"]
+    downloads = {1: download_of(header, [7, 40, None, 1000]), 2: b"<html>", 3: download_of(header[:3], [7, 44])}
+    folders, statuses = ("--data", write_tables(tmp_path), "--store", store.folder.uri), []
+    for number, content in downloads.items():
+        (path := tmp_path / f"{number}.xlsx").write_bytes(content)
+        statuses.append(run("monitor", *folders, "--date", day(number), "--download", path))
+    assert statuses == [0, 1, 0]
+    assert rows_of(Ledger(store).read(), "previous_date", "change_summary") == [(day(1), "credits: 40 → 44")]
+
+
 def test_a_query_is_run_by_name(run, tmp_path):
     data = write_tables(tmp_path, **archive({1: [program(1)]}))
     assert run("query", "run_outcomes", "--data", data, "--output", tmp_path / "result") == 0

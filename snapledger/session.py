@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +14,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Parsing cells and creating partition folders cost more per byte than Spark assumes, so keep small inputs spread.
-    "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer generated method; and jobs that follow each other share most of their code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -46,22 +43,28 @@ def task_count(spark: SparkSession) -> int:
 
 
 @contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """Have scans and streams in the block list many paths per task, unless the session says otherwise.
-
-    By default Spark starts a task for each of up to 10,000 folders or new files, which takes longer than reading them.
-    """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+def _preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a default that affects only speed, for the length of a block. What the session sets itself stands."""
     if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(setting, task_count(spark))
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.unset(setting)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List many paths per task. Spark would start one for each folder or new file, which outlasts reading them."""
+    return _preferring(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(task_count(spark)))
+
+
+def spread_writing(spark: SparkSession) -> AbstractContextManager:
+    """Use all cores even for few rows. Spark would have one task create a hundred partition folders in turn."""
+    return _preferring(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "32k")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from snapledger.operators.joins import local_frame
-from snapledger.session import batched_listing, new_work_folder
+from snapledger.session import batched_listing, new_work_folder, spread_writing
 from snapledger.sources.files import Folder
 
 _MANIFESTS = "_manifests"
@@ -165,8 +165,13 @@ class Store:
             frame = local_frame(self.spark, [], schema).unionByName(frame, allowMissingColumns=True)
         target = f"{dataset.name}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
         writer = frame.write.format(dataset.format).options(**_OPTIONS[dataset.format])
-        writer.partitionBy(*dataset.partition_by).save(self.folder.path(target))
-        written = [f"{target}/{name}" for name in self.folder.names(target)] if dataset.partition_by else [target]
+        if dataset.partition_by:
+            with spread_writing(frame.sparkSession):
+                writer.partitionBy(*dataset.partition_by).save(self.folder.path(target))
+            written = [f"{target}/{name}" for name in self.folder.names(target)]
+        else:
+            writer.save(self.folder.path(target))
+            written = [target]
         self._pending["datasets"][dataset.name] = {
             "schema": frame.schema.toNullable().jsonValue(),
             "folders": kept + written,

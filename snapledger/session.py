@@ -92,6 +92,13 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def settle(frame: DataFrame) -> DataFrame:
+    """Pin the small result of a large computation, and free the executors' disks of its shuffle files at once."""
+    with _preferring(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        # Spark reads the setting when a DataFrame is made, so this takes a new one.
+        return pin(frame.select("*"))
+
+
 def concurrently[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions together, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(len(actions)) as pool:

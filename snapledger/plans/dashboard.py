@@ -16,11 +16,12 @@ from snapledger.sources.archive import Archive
 from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
 from snapledger.sources.store import Dataset, Store
 
+DASHBOARD = "dashboard"
 INDEX_PAGE = "index"
 
 
-def _by_page(name: str, **columns) -> Dataset:
-    return Dataset(name, schema_of(page=TEXT, **columns), ("page",), "json")
+def _by_page(name: str, publication: str = DASHBOARD, **columns) -> Dataset:
+    return Dataset(name, schema_of(page=TEXT, **columns), ("page",), "json", publication)
 
 
 RECORDS = _by_page("records", row_pos=LONG, position=LONG, **dict.fromkeys(listings.RECORD_COLUMNS, TEXT))
@@ -29,8 +30,8 @@ SERIES = _by_page("series", subject=TEXT, section=TEXT, position=LONG, label=TEX
 PAIRS = _by_page(
     "pairs", row_pos=LONG, credits_before=DoubleType(), credits_after=DoubleType(), label=TEXT, axis_max=DoubleType()
 )
-CHARTS = _by_page("charts", series=TEXT, labels=ArrayType(TEXT), counts=ArrayType(LONG))
-PUBLICATION = Dataset("publication", schema_of(published_on=DATE), format="json")
+CHARTS = _by_page("charts", publication="charts", series=TEXT, labels=ArrayType(TEXT), counts=ArrayType(LONG))
+PUBLICATION = Dataset("publication", schema_of(published_on=DATE), format="json", publication=DASHBOARD)
 
 _PAGES_OF = (
     (SERIES, (INDEX_PAGE, *CHANGE_TYPES)),
@@ -68,7 +69,7 @@ def _export_series(archive: Archive, entries: DataFrame, store: Store) -> None:
 
 
 def publish_dashboard(archive: Archive, entries: DataFrame, store: Store, published_on: dt.date) -> None:
-    """Write all data sets, then switch from the previous publication to this one in a single step."""
+    """Write all data sets to a new folder, then switch from the previous publication to this one in a single step."""
     entries = entries.where(F.col("change_type").isin(*CHANGE_TYPES))
     exports = (export_records, _export_options, _export_pairs, partial(_export_series, archive))
     with store.transaction():

@@ -46,13 +46,20 @@ class Folder:
         """Create a small file that appears whole or not at all. An existing file is never replaced."""
         target = self._locate(name)
         draft = self._hadoop_path(target.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        self._write(draft, text, rewrite=False)
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(self.path(name))
+
+    def set_text(self, name: str, text: str) -> None:
+        """Give a small file this content, whether or not it exists."""
+        self._write(self._locate(name), text, rewrite=True)
+
+    def _write(self, path, text: str, rewrite: bool) -> None:
+        stream = self._fs.create(path, rewrite)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
-            raise FileExistsError(self.path(name))
 
     def _locate(self, name: str):
         return self._hadoop_path(self.path(name))

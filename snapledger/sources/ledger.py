@@ -28,7 +28,10 @@ FROM_LEGACY = "legacy"
 FROM_RUN = "run"
 FROM_BATCH = "batch"
 
-HAND_OFF = {name: Dataset(f"hand_off_{name}", schema, format="csv") for name, schema in schemas.LEDGER_FILES.items()}
+HAND_OFF = {
+    name: Dataset(f"hand_off_{name}", schema, format="csv", publication="hand_off")
+    for name, schema in schemas.LEDGER_FILES.items()
+}
 
 _STORED_AS_TEXT = [name for name in ATTRIBUTES if schemas.LEDGER_CELLS[name] != PROGRAM_TYPES[name]]
 

@@ -7,11 +7,19 @@ make up each data set::
     ledger/write=w3f9…/run_date=2026-05-18/change_type=added/part-….parquet
     _manifests/0000000007.json
 
-Nothing is ever deleted or changed, so a DataFrame read earlier stays valid. One job writes to a store at a time.
+Data sets for readers outside this library belong to a *publication*. Each edition of it has a folder of its own,
+which plain readers can take as it is, and a pointer file names the latest complete one::
+
+    dashboard-0000000008-5c1e…/records/page=added/part-….json
+    dashboard.latest
+
+No data is ever deleted or changed, so a DataFrame read earlier stays valid. One job writes to a store at a time.
 """
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -26,6 +34,7 @@ from snapledger.sources.files import Folder
 
 _MANIFESTS = "_manifests"
 _WRITE_PREFIX = "write=w"
+_EDITION = re.compile(r".+-[0-9]{10}-[0-9a-f]{32}")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _OPTIONS = {
@@ -55,6 +64,8 @@ class Dataset:
     schema: StructType | None = None
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
+    publication: str | None = None
+    """The publication that the data set belongs to, if any. Such a data set is only ever replaced whole."""
 
     def folders_of(self, folders: list[str], partitions: Iterable) -> list[str]:
         """Those folders that hold the given dates or numbers of the leading partition column."""
@@ -62,6 +73,10 @@ class Dataset:
         return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
 
+def _manifest_name(number: int) -> str:
+    return f"{_MANIFESTS}/{number:010}.json"
+
+
 class Store:
     """The data sets in one output folder."""
 
@@ -69,6 +84,8 @@ class Store:
         self.spark = spark
         self.folder = Folder(spark, path)
         self._pending: dict | None = None
+        self._pending_id = ""
+        self._latest_seen = 0
         self._manifest_text = lru_cache(maxsize=1)(self.folder.read_text)
 
     @classmethod
@@ -82,11 +99,14 @@ class Store:
         if self._pending is not None:
             yield
             return
-        self._pending = self._manifest()
+        self._pending, self._pending_id = self._manifest(), uuid.uuid4().hex
+        self._pending["number"] += 1
         try:
             yield
-            self._pending["number"] += 1
-            self.folder.create_text(f"{_MANIFESTS}/{self._pending['number']:010}.json", json.dumps(self._pending))
+            editions = self._pending.pop("editions", {})
+            self.folder.create_text(_manifest_name(self._pending["number"]), json.dumps(self._pending))
+            for publication, edition in editions.items():
+                self.folder.set_text(f"{publication}.latest", edition)
         finally:
             self._pending = None
 
@@ -105,8 +125,10 @@ class Store:
             return local_frame(self.spark, [], schema)
         reader = self.spark.read.format(dataset.format).schema(schema).options(**_OPTIONS[dataset.format])
         paths = [self.folder.path(folder) for folder in folders]
+        top = folders[0].partition("/")[0]
+        base = top if top == dataset.name else f"{top}/{dataset.name}"
         with batched_listing(self.spark):
-            return reader.load(paths, basePath=self.folder.path(dataset.name)).to(schema)
+            return reader.load(paths, basePath=self.folder.path(base)).to(schema)
 
     def locations(self) -> dict[str, list[str]]:
         """The folders that hold each data set now, for readers outside this library."""
@@ -143,7 +165,8 @@ class Store:
         """Written folders that no data set uses any longer. They may go once no job reads or writes the store."""
         live = {folder for entry in self._manifest()["datasets"].values() for folder in entry["folders"]}
         writes = [f"{name}/{child}" for name in self.folder.names() for child in self.folder.names(name)]
-        unused = []
+        tops_in_use = {folder.partition("/")[0] for folder in live}
+        unused = [name for name in self.folder.names() if _EDITION.fullmatch(name) and name not in tops_in_use]
         for write in (write for write in writes if f"/{_WRITE_PREFIX}" in write and write not in live):
             parts = [f"{write}/{child}" for child in self.folder.names(write)]
             unused += [part for part in parts if part not in live] if live.intersection(parts) else [write]
@@ -152,10 +175,29 @@ class Store:
     def _manifest(self) -> dict:
         if self._pending is not None:
             return self._pending
-        if names := self.folder.names(_MANIFESTS):
-            return json.loads(self._manifest_text(f"{_MANIFESTS}/{names[-1]}"))
+        if number := self._latest_number():
+            return json.loads(self._manifest_text(_manifest_name(number)))
         return {"number": 0, "datasets": {}, "progress": {}}
 
+    def _latest_number(self) -> int:
+        """Manifests are numbered without gaps, so probing on from the last one seen saves listing them."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.exists(_manifest_name(number))
+
+        latest, stride = self._latest_seen, 1
+        while not is_missing(latest + stride):
+            latest, stride = latest + stride, 2 * stride
+        self._latest_seen = latest + bisect_left(range(latest + 1, latest + stride), True, key=is_missing)
+        return self._latest_seen
+
+    def _new_folder(self, dataset: Dataset) -> str:
+        if not dataset.publication:
+            return f"{dataset.name}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        edition = f"{dataset.publication}-{self._pending['number']:010}-{self._pending_id}"
+        self._pending.setdefault("editions", {})[dataset.publication] = edition
+        return f"{edition}/{dataset.name}"
+
     def _state(self, dataset: Dataset) -> tuple[StructType | None, list[str]]:
         entry = self._manifest()["datasets"].get(dataset.name)
         return (StructType.fromJson(entry["schema"]), entry["folders"]) if entry else (dataset.schema, [])
@@ -163,7 +205,7 @@ class Store:
     def _add(self, dataset: Dataset, frame: DataFrame, schema: StructType | None, kept: list[str]) -> None:
         if schema is not None and schema.names != frame.columns:
             frame = local_frame(self.spark, [], schema).unionByName(frame, allowMissingColumns=True)
-        target = f"{dataset.name}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
+        target = self._new_folder(dataset)
         writer = frame.write.format(dataset.format).options(**_OPTIONS[dataset.format])
         if dataset.partition_by:
             with spread_writing(frame.sparkSession):

@@ -21,6 +21,7 @@ CATALOG = Dataset(
     "catalog",
     schema_of(PROGRAM_TYPES, first_seen=DATE, last_seen=DATE, n_snapshots=LONG, status=TEXT, inactive_since=DATE),
 )
+_MERGED_FILES = Dataset("catalog_files", schema_of(snapshot_date=DATE, file_id=LONG))
 
 
 def normalize_archive(archive: Archive, store: Store) -> None:
@@ -36,12 +37,23 @@ def _packed(rows: DataFrame, name: str) -> DataFrame:
 def merge_into_catalog(archive: Archive, snapshots: Sequence[ArchivedFile], store: Store) -> None:
     """Merge snapshots into the table of all programmes ever seen: insert new, update present, mark vanished ones.
 
-    Any number of snapshots are merged together. Those no later than the last one merged are passed over.
+    Any number of snapshots are merged together, in any order. Those merged before change nothing, and later ones
+    extend the table. A snapshot that comes late, or a corrected file for a merged date, has the table built anew.
     """
-    merged_until = store.progress(CATALOG.name)
-    fresh = [file for file in snapshots if file.date.toordinal() > merged_until]
-    if not fresh:
+    merged = sorted(map(tuple, store.read(_MERGED_FILES).collect()))
+    dates = {file.date for file in snapshots} | {date for date, _ in merged}
+    files = archive.snapshots_among([file for file in archive.chosen if file.date in dates])
+    wanted = [(file.date, file.file_id) for file in files]
+    if wanted == merged:
         return
+    n_kept = len(merged) if wanted[: len(merged)] == merged else 0
+    catalog = store.read(CATALOG) if n_kept else local_frame(store.spark, [], CATALOG.schema)
+    with store.transaction():
+        store.replace(CATALOG, _extended(catalog, archive, files[n_kept:]) if files else catalog)
+        store.replace(_MERGED_FILES, local_frame(store.spark, wanted, _MERGED_FILES.schema).coalesce(1))
+
+
+def _extended(catalog: DataFrame, archive: Archive, fresh: Sequence[ArchivedFile]) -> DataFrame:
     rows = archive.clean_rows(fresh)
     sightings = rows.groupBy("program_id", "step", "snapshot_date").agg(F.min("row_pos").alias("row_pos"))
     spans = sightings.groupBy("program_id").agg(
@@ -54,7 +66,7 @@ def merge_into_catalog(archive: Archive, snapshots: Sequence[ArchivedFile], stor
     dates = F.lit([file.date for file in fresh])
     next_date = F.get(dates, F.col("step") + 1)
     vanished_on = F.when(F.isnotnull("new"), next_date).otherwise(F.coalesce("inactive_since", dates[0]))
-    merged = _packed(store.read(CATALOG), "old").join(seen, "program_id", "full").select(
+    merged = _packed(catalog, "old").join(seen, "program_id", "full").select(
         "program_id",
         F.coalesce("new", "old").alias("row"),
         F.coalesce("first_seen", "sighted_from").alias("first_seen"),
@@ -63,9 +75,7 @@ def merge_into_catalog(archive: Archive, snapshots: Sequence[ArchivedFile], stor
         status_label(vanished_on.isNull()).alias("status"),
         vanished_on.alias("inactive_since"),
     )
-    with store.transaction():
-        store.replace(CATALOG, merged.select("*", "row.*").to(CATALOG.schema))
-        store.record_progress(CATALOG.name, fresh[-1].date.toordinal())
+    return merged.select("*", "row.*").to(CATALOG.schema)
 
 
 def _month_ends(first: dt.date, last: dt.date) -> list[dt.date]:

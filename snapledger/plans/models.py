@@ -1,30 +1,30 @@
 """Models that fill the registry's gaps: missing divisions, missing tuitions and the risk of removal.
 
-All are linear, with a fixed number of features however many institutions and words there are. Training only sums
-over partitions, and scoring needs no join.
+All are linear, and training only sums over partitions. The two regressions hash their traits, the institution among
+them, into ``n_features`` weights; give them several times as many as there are institutions.
 """
 
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.text import fill_label, folded
+from snapledger.operators.joins import attach
 from snapledger.session import pin
 from snapledger.sources.archive import Archive
 from snapledger.sources.lookup import DivisionLookup
 
 TRAIN = "train"
 TEST = "test"
+HASHED_FEATURES = 1 << 15
 
 _HELD_OUT_ONE_IN = 5
-_HASHED_FEATURES = 1 << 15
 _MAX_ITERATIONS = 30
 
 # Penalties, in rows: how much evidence a rare trait needs before it counts.
@@ -56,8 +56,8 @@ def _size_class(amount: str) -> Column:
     return F.floor(2 * F.log(amount))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True).transform(rows)
+def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
+    return HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True).transform(rows)
 
 
 def suggest_division(archive: Archive, lookup: DivisionLookup) -> DataFrame:
@@ -76,20 +76,34 @@ def suggest_division(archive: Archive, lookup: DivisionLookup) -> DataFrame:
             F.concat(words, _terms({"knowledge_core": folded("knowledge_core")})).alias("terms"),
         )
     )
-    is_train = F.col("role") == TRAIN
-    # The classes are divisions of the lookup.
-    divisions = sorted(row[0] for row in programs.where(is_train).select("known_division").distinct().collect())
+    # The classes are divisions of the lookup. The largest comes first, and takes programmes without a known term.
+    sizes = programs.where(F.col("role") == TRAIN).groupBy("known_division").count().collect()
+    divisions = [division for division, _ in sorted(sizes, key=lambda size: (-size[1], size[0]))]
     scored, suggestion = programs, F.lit(None).cast("string")
     if divisions:
-        label = F.array_position(F.lit(divisions), F.col("known_division")) - 1
-        vocabulary = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
-        classifier = Pipeline(stages=[vocabulary, NaiveBayes(modelType="complement")])
-        scored = classifier.fit(programs.where(is_train).withColumn("label", label)).transform(programs)
-        suggestion = F.get(F.lit(divisions), F.col("prediction").cast("int"))
+        scored = programs.join(_likeliest_divisions(programs, divisions), "program_id", "left")
+        suggestion = F.get(F.lit(divisions), F.zeroifnull("likeliest"))
     return scored.select("program_id", "role", "known_division", suggestion.alias("suggested_division"))
 
 
-def impute_tuition(archive: Archive) -> DataFrame:
+def _likeliest_divisions(programs: DataFrame, divisions: Sequence[str]) -> DataFrame:
+    """Per programme, the place of the division outside which its terms are rarest. The vocabulary stays a table."""
+    uses = programs.withColumn("term", F.explode(F.array_distinct("terms")))
+    outside = F.array(*[F.count_if(F.col("known_division") != division) + 1 for division in divisions])
+    vocabulary = pin(uses.where(F.col("role") == TRAIN).groupBy("term").agg(outside.alias("outside")))
+    totals = vocabulary.agg(*[F.sum(F.get("outside", place)) for place in range(len(divisions))]).first()
+    rarity = F.log(F.get(F.lit(list(totals)), F.col("place")) / F.col("n"))
+    return (
+        attach(uses.select("program_id", "term"), vocabulary, ["term"])
+        .selectExpr("program_id", "posexplode(outside) AS (place, n)")
+        .groupBy("program_id", "place")
+        .agg(F.sum(rarity.cast("decimal(18,9)")).alias("score"))
+        .groupBy("program_id")
+        .agg(F.min_by("place", F.struct(-F.col("score"), "place")).alias("likeliest"))
+    )
+
+
+def impute_tuition(archive: Archive, n_features: int = HASHED_FEATURES) -> DataFrame:
     """An estimate of every latest programme's tuition, by ridge regression of its logarithm on the other columns."""
     traits = _offer_traits([*_OFFER_LABELS, "field_narrow", "periodicity", "department"])
     programs = pin(
@@ -100,7 +114,7 @@ def impute_tuition(archive: Archive) -> DataFrame:
             _terms(traits | {"credits": _size_class("credits")}).alias("terms"),
         )
     )
-    rows = _with_features(programs)
+    rows = _with_features(programs, n_features)
     labelled = rows.where(F.col("role") == TRAIN).withColumn("label", F.log("tuition"))
     count, lowest, highest = labelled.agg(F.count("*"), F.min("label"), F.max("label")).first()
     if lowest == highest:
@@ -114,7 +128,7 @@ def impute_tuition(archive: Archive) -> DataFrame:
     return scored.select("program_id", "role", "tuition", estimate.alias("estimate"))
 
 
-def removal_risk(archive: Archive, horizon: int = 6) -> DataFrame:
+def removal_risk(archive: Archive, horizon: int = 6, n_features: int = HASHED_FEATURES) -> DataFrame:
     """How likely each programme was to disappear, as seen ``horizon`` snapshots ago, and whether it is ``gone`` now.
 
     A logistic regression learns which of the programmes seen before that cutoff had left by it. Later snapshots
@@ -133,7 +147,8 @@ def removal_risk(archive: Archive, horizon: int = 6) -> DataFrame:
 
     def described_by(sighting: str) -> DataFrame:
         rows = programs.where(F.isnotnull(sighting)).select("*", f"{sighting}.*")
-        return _with_features(rows.withColumn("terms", _terms(traits | {"tuition": _size_class("tuition")})))
+        terms = _terms(traits | {"tuition": _size_class("tuition")})
+        return _with_features(rows.withColumn("terms", terms), n_features)
 
     labelled = described_by("first_sighting").withColumn("label", F.isnull("at_cutoff").cast("double"))
     count, base_rate = labelled.agg(F.count("*"), F.zeroifnull(F.avg("label"))).first()

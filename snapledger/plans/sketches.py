@@ -26,12 +26,20 @@ FREQUENT_FACETS = ("institution_name", "municipality", "program_name")
 MODIFIED_SKETCHES = Dataset("modified_sketches")
 
 
-def extend_modified_sketches(entries: DataFrame, store: Store) -> None:
-    """Add summaries of these entries' modified programmes, per division and year, to those stored before."""
+def extend_modified_sketches(entries: DataFrame, store: Store, batch: str) -> None:
+    """Add summaries of these entries' modified programmes, per division and year, to those stored before.
+
+    ``batch`` names the entries. It is committed with their summaries, so that a repeated call adds nothing.
+    """
+    job = f"{MODIFIED_SKETCHES.name}/{batch}"
+    if store.progress(job) >= 0:
+        return
     modified = entries.where((F.col("change_type") == MODIFIED) & F.isnotnull("program_id"))
     labels = [fill_label("division", UNCLASSIFIED).alias("division"), run_year().alias("run_year")]
     programs = F.hll_sketch_agg("program_id", _DISTINCT_BITS).alias("programs")
-    store.append(MODIFIED_SKETCHES, modified.groupBy(*labels).agg(F.count("*").alias("n_rows"), programs))
+    with store.transaction():
+        store.append(MODIFIED_SKETCHES, modified.groupBy(*labels).agg(F.count("*").alias("n_rows"), programs))
+        store.record_progress(job, 0)
 
 
 def distinct_modified(store: Store) -> DataFrame:

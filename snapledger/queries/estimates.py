@@ -11,7 +11,7 @@ from snapledger.sources.tables import Tables
 def approx_distinct_modified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a mergeable summary of modified programmes per division and year, and return the estimates from it."""
     store = Store.scratch(spark, "sketches")
-    sketches.extend_modified_sketches(Tables(spark, data_dir).ledgers([MODIFIED]), store)
+    sketches.extend_modified_sketches(Tables(spark, data_dir).ledgers([MODIFIED]), store, batch="inherited")
     return sketches.distinct_modified(store)
 
 

@@ -39,6 +39,8 @@ STATUS_UPDATES = Dataset(
         delivery=LONG,
     ),
 )
+# After this many deliveries the updates are folded into one table of current states.
+DELIVERIES_PER_FOLD = 16
 ALERTS = Dataset("alerts", schema_of(view_id=LONG, program_id=LONG, run_date=DATE, change_type=TEXT))
 
 
@@ -75,10 +77,11 @@ def count_changes_monthly(changes: DataFrame, store: Store) -> DataStreamWriter:
     return applied_once(narrow, store, MONTHLY_COUNTS.name, apply)
 
 
-def track_program_status(changes: DataFrame, store: Store) -> DataStreamWriter:
+def track_program_status(changes: DataFrame, store: Store, fold_every: int = DELIVERIES_PER_FOLD) -> DataStreamWriter:
     """Keep each programme's latest known status in the stream's state, and publish the states that a delivery touches.
 
-    A programme's state lists its distinct changes, of which there is one per run and type at most.
+    A programme's state lists its distinct changes, of which there is one per run and type at most. Readers merge
+    the updates of at most ``fold_every`` deliveries, however long the stream has run.
     """
     latest = F.max_by(F.struct("change_type", "division"), F.struct("run_date", "batch_seq", "row_pos"))
     states = _identified(changes).groupBy("program_id").agg(
@@ -91,15 +94,21 @@ def track_program_status(changes: DataFrame, store: Store) -> DataStreamWriter:
     )
 
     def publish(updated: DataFrame) -> None:
-        delivery = F.lit(store.progress(STATUS_UPDATES.name)).cast("bigint")
-        store.append(STATUS_UPDATES, updated.withColumn("delivery", delivery))
+        delivery = store.progress(STATUS_UPDATES.name)
+        store.append(STATUS_UPDATES, updated.withColumn("delivery", F.lit(delivery).cast("bigint")))
+        if (delivery + 1) % fold_every == 0:
+            store.replace(STATUS_UPDATES, _current_states(store))
 
     return applied_once(states, store, STATUS_UPDATES.name, publish).outputMode("update")
 
 
 def program_statuses(store: Store) -> DataFrame:
     """The latest published state of every programme."""
-    return keep_last(store.read(STATUS_UPDATES), ["program_id"], ["delivery"]).drop("delivery")
+    return _current_states(store).drop("delivery")
+
+
+def _current_states(store: Store) -> DataFrame:
+    return keep_last(store.read(STATUS_UPDATES), ["program_id"], ["delivery"])
 
 
 def raise_alerts(changes: DataFrame, views: SavedViews, store: Store) -> DataStreamWriter:

@@ -37,10 +37,10 @@ def test_distinct_modified_programmes(spark, data_dir, exact):
     assert found == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in truth]
 
 
-def test_stored_summaries_can_be_extended(make_tables, store):
-    for codes in (range(30), range(20, 50)):
+def test_stored_summaries_can_be_extended_and_a_retry_adds_nothing(make_tables, store):
+    for codes in (range(30), range(20, 50), range(20, 50)):
         entries = make_tables(ledger_modified=numbered([entry(code, "1/1/25") for code in codes])).ledgers()
-        sketches.extend_modified_sketches(entries, store)
+        sketches.extend_modified_sketches(entries, store, batch=str(codes))
     assert rows_of(sketches.distinct_modified(store))[0] == (None, None, 60, 50)
 
 

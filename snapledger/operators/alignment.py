@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapledger.functions.text import Cell
+from snapledger.operators.joins import rows_at
 
 
 def first_row(columns: Sequence[str], position: Cell = "row_pos") -> Column:
@@ -35,13 +36,42 @@ def align_sides(rows: DataFrame, is_current: Column, key: Sequence[str], columns
     return rows.groupBy(*key).agg(side(is_current).alias("current"), side(~is_current).alias("previous"))
 
 
-def align_snapshots(current: DataFrame, previous: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """:func:`align_sides` for two separate tables."""
+def both_sides(current: DataFrame, previous: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The rows of two snapshots in one table, told apart by ``is_current``."""
 
     def tagged(rows: DataFrame, is_current: bool) -> DataFrame:
         return rows.select(*key, "row_pos", *columns, F.lit(is_current).alias("is_current"))
 
-    return align_sides(tagged(current, True).union(tagged(previous, False)), F.col("is_current"), key, columns)
+    return tagged(current, True).union(tagged(previous, False))
+
+
+def align_snapshots(current: DataFrame, previous: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """:func:`align_sides` for two separate tables."""
+    return align_sides(both_sides(current, previous, key, columns), F.col("is_current"), key, columns)
+
+
+def _digest(columns: Sequence[str]) -> Column:
+    # The hash passes over nulls, so it is also told where they are.
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
+def unsettled_keys(rows: DataFrame, is_current: Column, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
+    """``key_digest`` of all keys but those with one row on each side and the same watched values in both.
+
+    Only hashes and counts are shuffled, through a hash aggregate, however wide the rows are.
+    """
+    narrow = rows.select(_digest(key), _digest([*key, *watched]), is_current).toDF("key_digest", "digest", "is_current")
+    is_settled = F.expr("count(*) = 2 AND count_if(is_current) = 1 AND min(digest) = max(digest) AS is_settled")
+    return narrow.groupBy("key_digest").agg(is_settled).where("NOT is_settled").select("key_digest")
+
+
+def align_unsettled(
+    rows: DataFrame, is_current: Column, key: Sequence[str], watched: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """:func:`align_sides` for the :func:`unsettled_keys` alone, which are all that can have changed or be repeated."""
+    unsettled = unsettled_keys(rows, is_current, key, watched)
+    fetched = rows_at(rows.withColumn("key_digest", _digest(key)), unsettled, ["key_digest"])
+    return align_sides(fetched, is_current, key, columns)
 
 
 def align_series(rows: DataFrame, key: Sequence[str], state: Column) -> DataFrame:

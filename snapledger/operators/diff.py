@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.changes import Comparison
 from snapledger.model import ADDED, ATTRIBUTES, MODIFIED, REMOVED, WATCHED
-from snapledger.operators.alignment import align_snapshots
+from snapledger.operators.alignment import align_snapshots, align_unsettled, both_sides
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.joins import attach, broadcast_if_small
 from snapledger.session import pin
@@ -141,7 +141,9 @@ class SnapshotDiff:
     @cached_property
     def _notable(self) -> DataFrame:
         """The keys that changed or are repeated: a small part of the snapshots, and all that the views need."""
-        aligned = align_snapshots(self.current, self.previous, self._spec.key, self._spec.columns)
+        key, columns = self._spec.key, self._spec.columns
+        rows = both_sides(self.current, self.previous, key, columns)
+        aligned = align_unsettled(rows, F.col("is_current"), key, self._watched, columns)
         repeated = F.greatest("current.copies", "previous.copies") > 1
         return pin(classify(aligned, self._watched).where(F.isnotnull("change_type") | repeated))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from snapledger.session import pin
+from snapledger.session import pin, task_count
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -34,13 +34,12 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
 def rows_at(
     rows: DataFrame, positions: DataFrame, key: Sequence[str], limit: int = MAX_BROADCAST_POSITIONS
 ) -> DataFrame:
-    """Fetch wide ``rows`` by their unique ``key`` once a narrow computation has found which of them matter.
+    """Fetch wide ``rows`` by their ``key`` once a narrow computation has found which of them matter.
 
     ``positions`` has a few short columns. It is broadcast if it counts at most ``limit`` rows, and the wide rows then
     stay where they are; otherwise they are shuffled once, evenly.
     """
-    wanted = pin(positions)
-    return rows.join(F.broadcast(wanted) if wanted.count() <= limit else wanted, list(key))
+    return rows.join(broadcast_if_small(positions, limit), list(key))
 
 
 def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -53,3 +52,19 @@ def attach(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "in
     renamed = {name: f"_fact_{name}" for name in key}
     matches = [F.equal_null(F.col(name), F.col(other)) for name, other in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def spread_join(rows: DataFrame, others: Sequence[DataFrame], key: Sequence[str], spread_by: str) -> DataFrame:
+    """Join tables that all repeat their key, so that a hot key's product is made by many tasks.
+
+    Adaptive execution judges a join by its input and would not split it. Here a key's ``rows`` are dealt out by the
+    column ``spread_by``, and the ``others`` are copied to each share. No key has more shares than rows.
+    """
+    n_tasks = task_count(rows.sparkSession)
+    shares = broadcast_if_small(rows.groupBy(*key).agg(F.least(F.count("*"), F.lit(n_tasks)).alias("_shares")))
+    salted = rows.join(shares, list(key)).withColumn("_share", F.pmod(F.xxhash64(spread_by), "_shares"))
+    joined = salted.drop("_shares").repartition(n_tasks, *key, "_share")
+    for other in others:
+        copied = other.join(shares, list(key)).withColumn("_share", F.expr("explode(sequence(0, _shares - 1))"))
+        joined = joined.join(copied.drop("_shares"), [*key, "_share"])
+    return joined.drop("_share")

@@ -12,8 +12,10 @@ from snapledger.model import ADDED, MODIFIED, REMOVED
 from snapledger.operators.alignment import first_row
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.diff import DiffSpec, SnapshotDiff
-from snapledger.operators.joins import attach
-from snapledger.session import pin
+from snapledger.operators.joins import attach, broadcast_if_small, spread_join
+from snapledger.session import pin, task_count
+
+_COPIES_PER_CHUNK = 100_000
 
 
 class VersionDiff:
@@ -42,11 +44,22 @@ class VersionDiff:
     def attach_versions(self, modified: DataFrame) -> DataFrame:
         """Each modified row once per later and earlier row of its key, whose versions are ``*_new`` and ``*_prev``.
 
-        Repeated keys multiply, by definition. Rebalancing between the joins spreads that product over many tasks.
+        Repeated keys multiply, by definition. The joins therefore see each version once, with its number of rows, and a
+        key's modified rows are dealt over many tasks. The copies are made last, in chunks that are dealt out again.
         """
-        later = self._diff.current.select(self._key, F.col(self._version).alias(f"{self._version}_new"))
-        earlier = self._diff.previous.select(self._key, F.col(self._version).alias(f"{self._version}_prev"))
-        return modified.join(later, self._key).hint("rebalance").join(earlier, self._key)
+        keys = broadcast_if_small(self._modified_keys())
+        new, prev = f"{self._version}_new", f"{self._version}_prev"
+        versions = [
+            side.join(keys, self._key).groupBy(self._key, self._version).count().toDF(self._key, version, count)
+            for side, version, count in ((self._diff.current, new, "n_new"), (self._diff.previous, prev, "n_prev"))
+        ]
+        return (
+            spread_join(modified, versions, [self._key], "row_pos")
+            .withColumn("made", F.expr(f"explode(sequence(0, n_new * n_prev - 1, {_COPIES_PER_CHUNK}))"))
+            .repartition(task_count(modified.sparkSession), "row_pos", new, prev, "made")
+            .withColumn("copy", F.expr(f"explode(sequence(1, least(n_new * n_prev - made, {_COPIES_PER_CHUNK})))"))
+            .drop("n_new", "n_prev", "made", "copy")
+        )
 
     def rows(self) -> DataFrame:
         """All added, removed and modified rows, repeats included."""

@@ -1,28 +1,32 @@
-"""An exact similarity join of texts, by the Jaccard index of their trigrams.
+"""A similarity join of texts, by the Jaccard index of their trigrams.
 
-With all trigrams ranked from rare to common, two similar texts must share one of their first few, and early enough to
-leave room for the rest of the overlap (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
-Only such texts meet in the join, which at once discards those whose bitmaps differ too much (Sandes et al., "Bitmap
-Filter: Speeding Up Exact Set Similarity Joins with Bitwise Operations", 2017). No filter loses a true match.
+Texts meet only if they agree in a whole band of MinHash values (Broder, "On the Resemblance and Containment of
+Documents", 1997). Similar texts nearly always do in some band, equal sets of trigrams in all, and unrelated texts
+almost never, even if they share rare trigrams. Every pair that meets is then verified exactly.
 """
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.text import trigrams
-from snapledger.operators.joins import attach
 from snapledger.session import pin
 
-_BITMAP_WORDS = 2
+# Bands are as long as they can be while a pair at the threshold still agrees in this share of them.
+_BAND_AGREEMENT = Fraction(1, 6)
+_MAX_BAND_LENGTH = 16
 
 
-def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], text: str, threshold: Fraction) -> DataFrame:
-    """``(*block, left_text, right_text, similarity)`` for all distinct texts of one block that reach ``threshold``.
+def similar_texts(
+    left: DataFrame, right: DataFrame, block: Sequence[str], text: str, threshold: Fraction, miss_rate: float = 1e-4
+) -> DataFrame:
+    """``(*block, left_text, right_text, similarity)`` for the distinct texts of one block that reach ``threshold``.
 
-    Copies of a text are matched once, and a large block is spread over tasks by trigram.
+    A pair at the threshold is missed with a chance of ``miss_rate``, more similar ones far less often, and those of
+    similarity 1 never. Copies of a text are matched once, and a large block is spread over tasks by band.
     """
 
     def side(rows: DataFrame, is_left: bool) -> DataFrame:
@@ -39,10 +43,11 @@ def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], text:
             trigrams("text").alias(f"{name}_pieces"),
         )
 
-    pairs = _candidates(pin(_prefixes(texts, threshold)), threshold)
+    pairs = band_collisions(texts, threshold, miss_rate).distinct()
     overlaps = (
         pairs.join(described("left"), "left_id")
         .join(described("right"), "right_id")
+        .where("left_block = right_block")
         .withColumn("shared", F.size(F.array_intersect("left_pieces", "right_pieces")).cast("bigint"))
         .withColumn("either", F.size("left_pieces") + F.size("right_pieces") - F.col("shared"))
     )
@@ -50,37 +55,19 @@ def similar_texts(left: DataFrame, right: DataFrame, block: Sequence[str], text:
     return matches.selectExpr("left_block.*", "left_text", "right_text", "shared / either AS similarity")
 
 
-def _prefixes(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """The rarest trigrams of each text, with its ``size`` and how many of its trigrams ``remain`` from that one on.
-
-    Rare means forming few pairs in the block. Trigrams that form none rank first and need not be looked at.
-    Each of the others flips one bit of its text's bitmap, so bitmaps differ in no more bits than texts in trigrams.
-    """
-    cut = texts.withColumn("pieces", trigrams("text"))
-    pieces = cut.selectExpr("block", "id", "is_left", "size(pieces) AS size", "explode_outer(pieces) AS piece")
-    costs = pieces.groupBy("block", "piece").agg(F.expr("count_if(is_left) * count_if(NOT is_left) AS n_pairs"))
-    remain = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("n_pairs"), "piece")).alias("remain")
-    flips = [
-        f"if(pmod(xxhash64(piece), {_BITMAP_WORDS}) = {word}, shiftleft(1L, pmod(hash(piece), 64)), 0)"
-        for word in range(_BITMAP_WORDS)
-    ]
-    bitmap = [F.expr(f"bit_xor({flip}) OVER (PARTITION BY id) AS bits_{word}") for word, flip in enumerate(flips)]
-    return (
-        attach(pieces, costs.where("n_pairs > 0"), ["block", "piece"])
-        .select("block", "piece", "is_left", "id", "size", remain, *bitmap)
-        .where(f"remain * {threshold.denominator}L >= size * {threshold.numerator}L")
-    )
-
-
-def _candidates(prefixes: DataFrame, threshold: Fraction) -> DataFrame:
-    # A Jaccard index of t needs t / (1 + t) of the two sizes to overlap, and lets (1 - t) / (1 + t) of them differ.
-    part, whole = threshold.numerator, threshold.denominator
-    bits_apart = " + ".join(f"bit_count(l.bits_{word} ^ r.bits_{word})" for word in range(_BITMAP_WORDS))
-    left, right = prefixes.where("is_left").alias("l"), prefixes.where("NOT is_left").alias("r")
-    return (
-        left.join(right, ["block", "piece"])
-        .where(f"least(l.remain, r.remain) * {whole + part}L >= (l.size + r.size) * {part}L")
-        .where(f"({bits_apart}) * {whole + part}L <= (l.size + r.size) * {whole - part}L")
-        .selectExpr("l.id AS left_id", "r.id AS right_id")
-        .distinct()
+def band_collisions(texts: DataFrame, threshold: Fraction, miss_rate: float) -> DataFrame:
+    """``(left_id, right_id)`` once for every band in which two texts of a ``block`` agree: all the pairs visited."""
+    lengths = range(1, _MAX_BAND_LENGTH + 1)
+    length = max((length for length in lengths if threshold**length >= _BAND_AGREEMENT), default=1)
+    n_bands = 1 if threshold == 1 else math.ceil(math.log(miss_rate) / math.log(1 - threshold**length))
+    minima = [F.min(F.xxhash64("piece", "band", F.lit(place))) for place in range(length)]
+    signatures = pin(
+        texts.select("id", "is_left", F.xxhash64("block").alias("block"), F.explode(trigrams("text")).alias("piece"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(n_bands))))
+        .groupBy("id", "is_left", "block", "band")
+        .agg(F.xxhash64("block", *minima).alias("signature"))
+        .drop("block", "band")
     )
+    left = signatures.where("is_left").select("signature", F.col("id").alias("left_id"))
+    right = signatures.where("NOT is_left").select("signature", F.col("id").alias("right_id"))
+    return left.join(right, "signature").drop("signature")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.text import folded
 from snapledger.operators.components import connected_components
 from snapledger.operators.diff import on_both_sides
-from snapledger.operators.joins import attach
+from snapledger.operators.joins import attach, spread_join
 from snapledger.operators.similarity import similar_texts
 from snapledger.plans.history import offer_key
 from snapledger.session import pin
@@ -42,16 +42,19 @@ def recoded_programs(archive: Archive) -> DataFrame:
 
 
 def renamed_program_matches(archive: Archive, threshold: Fraction = NAME_SIMILARITY) -> DataFrame:
-    """Every removed and added programme of one run and institution whose names are at least that similar."""
+    """Removed and added programmes of one run and institution whose names are at least that similar.
+
+    Programmes that share a name each match all the others of the other side, so a name's pairs are dealt over tasks.
+    """
     block = ["run_date", "institution_id"]
     programs = _comings_and_goings(archive, ["institution_id", "program_name"]).where(F.isnotnull("institution_id"))
     named = pin(programs.select(*block, "program_id", "is_added", folded("program_name").alias("name")))
     removed, added = named.where("NOT is_added"), named.where("is_added")
-    return (
-        similar_texts(removed, added, block, "name", threshold)
-        .join(removed.selectExpr(*block, "name AS left_text", "program_id AS old_program_id"), [*block, "left_text"])
-        .join(added.selectExpr(*block, "name AS right_text", "program_id AS new_program_id"), [*block, "right_text"])
-        .select("run_date", "old_program_id", "new_program_id", "institution_id", "similarity")
+    old = removed.selectExpr(*block, "name AS left_text", "program_id AS old_program_id")
+    new = added.selectExpr(*block, "name AS right_text", "program_id AS new_program_id")
+    matched = pin(similar_texts(removed, added, block, "name", threshold).join(old, [*block, "left_text"]))
+    return spread_join(matched, [new], [*block, "right_text"], "old_program_id").select(
+        "run_date", "old_program_id", "new_program_id", "institution_id", "similarity"
     )
 
 

@@ -6,11 +6,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+FALLBACK_COLUMNS = 5
+
 
 def select_available(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep those of the named columns that exist, in the order given."""
+    """Keep those of the named columns that exist, in the order given; if none does, the leftmost few."""
     present = set(frame.columns)
-    return frame.select(*[name for name in names if name in present])
+    return frame.select(*[name for name in names if name in present] or frame.columns[:FALLBACK_COLUMNS])
 
 
 def select_required(frame: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.text import Cell, fill_label
 from snapledger.model import NOT_AVAILABLE
-from snapledger.operators.ranking import top_rows
+from snapledger.operators.ranking import top_rows, with_position
 
 
 def count_by_category(rows: DataFrame, category: str, within: Sequence[str] = ()) -> DataFrame:
@@ -16,21 +16,27 @@ def count_by_category(rows: DataFrame, category: str, within: Sequence[str] = ()
 
 
 def distinct_keys_by_category(rows: DataFrame, category: str, key: str, null_label: str) -> DataFrame:
-    """``n``, the number of distinct keys of each category that has any."""
+    """``n``, the number of distinct keys of each category that has any; of its rows if there is no key column."""
+    if key not in rows.columns:
+        return count_by_category(rows.withColumn(category, fill_label(category, null_label)), category)
     labelled = rows.where(F.isnotnull(key)).withColumn(category, fill_label(category, null_label))
     return labelled.groupBy(category).agg(F.count_distinct(key).alias("n"))
 
 
 def top_values(rows: DataFrame, column: str, count: int, within: Sequence[str]) -> DataFrame:
-    """The most frequent values of a column per group, with ``n`` and ``position``; ties go to the smaller value."""
+    """The most frequent values of a column per group, with ``n`` and ``position``; ties go to the smaller value.
+
+    A column that the rows lack has no values.
+    """
+    if column not in rows.columns:
+        rows = rows.limit(0).withColumn(column, F.lit(NOT_AVAILABLE))
     counts = count_by_category(rows.withColumn(column, fill_label(column, NOT_AVAILABLE)), column, within)
     return top_rows(counts, within, [F.desc("n"), column], count)
 
 
 def sort_series(points: DataFrame, series: Sequence[str], order: Sequence[Cell]) -> DataFrame:
-    """Add each point's ``position`` in its chart. The points are an aggregate, one per date or category."""
-    position = F.row_number().over(Window.partitionBy(*series).orderBy(*order))
-    return points.withColumn("position", position.cast("bigint"))
+    """Add each point's ``position`` in its chart. Labels are free text, so a chart may have any number of points."""
+    return with_position(points, series, order)
 
 
 def with_share(counts: DataFrame, within: Sequence[str]) -> DataFrame:

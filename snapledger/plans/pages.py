@@ -4,10 +4,11 @@ Entries count as stored, repeats and unusable dates included. A page is a table
 ``(change_type, section, position, label, n)``.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from snapledger.functions.changes import first_changed_field
 from snapledger.functions.dates import format_date
@@ -15,7 +16,7 @@ from snapledger.functions.numbers import parse_grouped_number
 from snapledger.functions.text import truncate_label
 from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, REMOVED, UNKNOWN_FIELD
 from snapledger.operators.columns import append_by_name, melt
-from snapledger.operators.counting import sort_series, top_values, with_share
+from snapledger.operators.counting import top_values, with_share
 from snapledger.operators.joins import local_frame
 from snapledger.sources.archive import Archive, dated_files
 from snapledger.sources.schemas import LONG, TEXT, schema_of
@@ -44,30 +45,42 @@ def with_first_field(entries: DataFrame) -> DataFrame:
     return entries.withColumn("first_field", first_changed_field("change_summary") if known else F.lit(UNKNOWN_FIELD))
 
 
-def _with_zero_per_type(counts: DataFrame, change_types: Sequence[str]) -> DataFrame:
-    zeros = local_frame(counts.sparkSession, [(name, 0) for name in change_types], "change_type string, n bigint")
-    return append_by_name(counts, zeros)
+def _ledgers_of(entries: DataFrame, change_types: Sequence[str]) -> DataFrame:
+    return local_frame(entries.sparkSession, zip(change_types), "change_type string")
+
+
+def _with_zeros(counts: DataFrame, ledgers: DataFrame) -> DataFrame:
+    return append_by_name(counts, ledgers.withColumn("n", F.lit(0).cast("bigint")))
+
+
+def as_series_rows(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The columns of series rows, after the text columns in ``scope`` that tell independent catalogues apart."""
+    return rows.to(StructType([*schema_of(dict.fromkeys(scope, TEXT)), *SERIES_ROW]))
 
 
 def change_counts(entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES) -> DataFrame:
     """``n``, the number of rows of each change type; 0 for a type without any."""
     ones = entries.select("change_type", F.lit(1).cast("bigint").alias("n"))
-    return _with_zero_per_type(ones, change_types).groupBy("change_type").agg(F.sum("n").alias("n"))
+    return _with_zeros(ones, _ledgers_of(entries, change_types)).groupBy("change_type").agg(F.sum("n").alias("n"))
 
 
-def run_timeline(entries: DataFrame) -> DataFrame:
+def run_timeline(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """``n``, the entries of each change type and run date. Those without a date form one group."""
-    return entries.groupBy("change_type", "run_date").agg(F.count("*").alias("n"))
+    return entries.groupBy(*scope, "change_type", "run_date").agg(F.count("*").alias("n"))
 
 
 def latest_run_count(timeline: DataFrame, change_types: Sequence[str] = CHANGE_TYPES) -> DataFrame:
     """Per change type its ``total``, its latest ``run_date`` and that run's ``n``; all entries if none is dated."""
+    return _latest_runs(timeline, _ledgers_of(timeline, change_types))
+
+
+def _latest_runs(timeline: DataFrame, ledgers: DataFrame) -> DataFrame:
     latest = F.max(F.struct("run_date", "n")).alias("latest")
-    totals = _with_zero_per_type(timeline, change_types).groupBy("change_type").agg(F.sum("n").alias("total"), latest)
-    return totals.select("change_type", "total", "latest.*")
+    totals = _with_zeros(timeline, ledgers).groupBy(*ledgers.columns).agg(F.sum("n").alias("total"), latest)
+    return totals.select(*ledgers.columns, "total", "latest.*")
 
 
-def facet_profile(entries: DataFrame, rankings: Rankings) -> DataFrame:
+def facet_profile(entries: DataFrame, rankings: Rankings, scope: Sequence[str] = ()) -> DataFrame:
     """Series rows with the most frequent values of several columns, from one scan and one count."""
     lengths = {f"{kind}/{column}": length for kind, ranked in rankings.items() for column, length in ranked.items()}
     length = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))[
@@ -75,20 +88,24 @@ def facet_profile(entries: DataFrame, rankings: Rankings) -> DataFrame:
     ]
     columns = {column: F.col(column) for ranked in rankings.values() for column in ranked}
     ranked_entries = with_first_field(entries.where(F.col("change_type").isin(*rankings)))
-    cells = ranked_entries.select("change_type", melt(columns, "section", "label"))
-    top = top_values(cells, "label", max(lengths.values()), ["change_type", "section"])
-    return top.where(F.col("position") <= length).to(SERIES_ROW)
+    cells = ranked_entries.select(*scope, "change_type", melt(columns, "section", "label"))
+    top = top_values(cells, "label", max(lengths.values()), [*scope, "change_type", "section"])
+    return as_series_rows(top.where(F.col("position") <= length), scope)
 
 
-def _headline_rows(timeline: DataFrame, change_types: Sequence[str]) -> DataFrame:
+def headline_rows(timeline: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """The total and the last run of each of the ``ledgers``, a table of any scope columns and ``change_type``."""
     figures = "stack(2, 'total', string(NULL), total, 'last_run', string(run_date), n) AS (section, label, n)"
-    return latest_run_count(timeline, change_types).selectExpr("change_type", "1 AS position", figures).to(SERIES_ROW)
+    rows = _latest_runs(timeline, ledgers).selectExpr(*ledgers.columns, "1 AS position", figures)
+    return as_series_rows(rows, ledgers.drop("change_type").columns)
 
 
-def _timeline_rows(timeline: DataFrame) -> DataFrame:
+def timeline_rows(timeline: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The series rows of a :func:`run_timeline`, undated entries first."""
     one_per_date = F.sort_array(F.collect_list(F.struct("run_date", "n")))
-    calendars = timeline.groupBy("change_type").agg(one_per_date.alias("runs"))
-    return calendars.selectExpr("change_type", "posexplode(runs) AS (index, run)").select(
+    calendars = timeline.groupBy(*scope, "change_type").agg(one_per_date.alias("runs"))
+    return calendars.selectExpr("*", "posexplode(runs) AS (index, run)").select(
+        *scope,
         "change_type",
         F.lit("timeline").alias("section"),
         (F.col("index") + 1).cast("bigint").alias("position"),
@@ -97,16 +114,24 @@ def _timeline_rows(timeline: DataFrame) -> DataFrame:
     )
 
 
-def ledger_pages(entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES) -> DataFrame:
-    """The series rows of the pages of these change types: total, last run, timeline and rankings."""
+def ledger_pages(
+    entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES, absent: Collection[tuple[str, str]] = ()
+) -> DataFrame:
+    """The series rows of the pages of these change types: total, last run, timeline and rankings.
+
+    ``absent`` pairs change types with the columns that their ledgers lack, which are not ranked.
+    """
     timeline = run_timeline(entries.where(F.col("change_type").isin(*change_types)))
-    rankings = facet_profile(entries, {name: PAGE_RANKINGS[name] for name in change_types})
-    return _headline_rows(timeline, change_types).union(_timeline_rows(timeline)).union(rankings)
+    ranked = entries.drop("change_summary") if (MODIFIED, "change_summary") in absent else entries
+    rankings = facet_profile(ranked, {name: PAGE_RANKINGS[name] for name in change_types})
+    shown = rankings.where(~F.concat_ws("/", "change_type", "section").isin(list(map("/".join, absent))))
+    return headline_rows(timeline, _ledgers_of(entries, change_types)).union(timeline_rows(timeline)).union(shown)
 
 
 def catalog_sizes(archive: Archive) -> DataFrame:
     """``n``, the raw rows of each readable, dated file, with its ``snapshot_date`` and its ``position`` in time."""
-    files = sort_series(dated_files(archive.files), ["readable"], ["snapshot_date", "suffix", "file_id"])
+    in_time = Window.partitionBy("readable").orderBy("snapshot_date", "suffix", "file_id")
+    files = dated_files(archive.files).withColumn("position", F.row_number().over(in_time).cast("bigint"))
     sizes = files.where("readable").join(archive.rows.groupBy("file_id").count(), "file_id", "left")
     return sizes.select("position", "snapshot_date", F.zeroifnull("count").alias("n"))
 
@@ -125,7 +150,7 @@ def overview_page(archive: Archive, entries: DataFrame) -> DataFrame:
     ).withColumns({"change_type": F.lit("catalog"), "label": F.col("snapshot_date").cast("string")})
     return (
         catalog.to(SERIES_ROW)
-        .union(_headline_rows(run_timeline(entries), CHANGE_TYPES))
+        .union(headline_rows(run_timeline(entries), _ledgers_of(entries, CHANGE_TYPES)))
         .union(facet_profile(entries, OVERVIEW_RANKINGS))
         .withColumnRenamed("change_type", "subject")
     )
@@ -133,7 +158,7 @@ def overview_page(archive: Archive, entries: DataFrame) -> DataFrame:
 
 def packed_series(entries: DataFrame) -> DataFrame:
     """Each timeline and ranking as parallel ``labels`` and ``counts``, at most one per date or ranked value."""
-    points = _timeline_rows(run_timeline(entries)).union(facet_profile(entries, PAGE_RANKINGS))
+    points = timeline_rows(run_timeline(entries)).union(facet_profile(entries, PAGE_RANKINGS))
     names = [(kind, series) for kind, ranked in PAGE_RANKINGS.items() for series in ("timeline", *ranked)]
     every_series = local_frame(entries.sparkSession, names, "change_type string, section string")
     point = F.when(F.isnotnull("position"), F.struct("position", "label", "n"))

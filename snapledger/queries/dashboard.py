@@ -24,14 +24,18 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.overview_page(tables.archive(), tables.ledgers())
 
 
+def _ledger_pages(tables: Tables, change_types: list[str]) -> DataFrame:
+    return pages.ledger_pages(tables.ledgers(change_types), change_types, tables.absent_ledger_columns(change_types))
+
+
 def detail_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages of added and removed programmes: totals, changes per run and six rankings."""
-    return pages.ledger_pages(Tables(spark, data_dir).ledgers([ADDED, REMOVED]), [ADDED, REMOVED])
+    return _ledger_pages(Tables(spark, data_dir), [ADDED, REMOVED])
 
 
 def modified_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page of modified programmes: totals, changes per run, most changed fields and four more rankings."""
-    return pages.ledger_pages(Tables(spark, data_dir).ledgers([MODIFIED]), [MODIFIED]).drop("change_type")
+    return _ledger_pages(Tables(spark, data_dir), [MODIFIED]).drop("change_type")
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:

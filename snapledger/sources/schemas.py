@@ -65,3 +65,14 @@ LISTING_VIEWS = schema_of(
     search_text=TEXT,
 )
 WORKBOOKS = schema_of(workbook_id=LONG, folder=TEXT, file_name=TEXT, arrived_at=TIMESTAMP, file_bytes=BinaryType())
+HEADER_NAMES = schema_of(row_pos=LONG, header=TEXT, column_name=TEXT)
+# What became of each workbook that an import of ledgers was given.
+IMPORT_LOG = schema_of(
+    workbook_id=LONG,
+    folder=TEXT,
+    file_name=TEXT,
+    change_type=TEXT,
+    outcome=TEXT,
+    headers=ArrayType(TEXT),
+    absent_columns=ArrayType(TEXT),
+)

@@ -15,13 +15,20 @@ from snapledger.sources.files import Folder
 from snapledger.sources.ledger import FROM_LEDGER, as_entries
 from snapledger.sources.lookup import DivisionLookup
 
+_SEVERAL_OFFICES = "_SEVERAL_OFFICES"
+
 
 class Tables:
-    """The input tables in one folder."""
+    """The input tables in one folder.
+
+    Imported tables may hold the data of several offices, told apart by their column ``folder``. A job that works on
+    one catalogue must then be given its ``office``, so that it never compares or merges across offices.
+    """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, office: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, data_dir)
+        self._office = office
 
     def archive(self, row_limit: int | None = None, required: bool = True) -> Archive:
         """The archive of earlier downloads. A new installation has none, which is fine unless it is ``required``."""
@@ -33,22 +40,31 @@ class Tables:
         return self._read("archive_rows", schemas.ARCHIVE_ROWS, required)
 
     def download(self) -> DataFrame:
-        """The newest download from the registry's portal, unfiltered and not yet archived."""
-        return self._read("portal_rows", schemas.PORTAL_ROWS)
+        """The portal's newest download, unfiltered and not yet archived, in the columns it has."""
+        return self._read("portal_rows", schemas.PORTAL_ROWS).drop(*self._absent("portal_rows", schemas.PORTAL_ROWS))
 
     def lookup(self) -> DivisionLookup:
         """The lookup from field of study to division."""
         return DivisionLookup(self._read("field_divisions", schemas.FIELD_DIVISIONS))
 
     def ledger_file(self, change_type: str, required: bool = False) -> DataFrame:
-        """One inherited ledger as stored. If it is missing it reads as empty, unless it is ``required``."""
-        return self._read(f"ledger_{change_type}", schemas.LEDGER_FILES[change_type], required)
+        """One inherited ledger, in the columns that it has. If missing it is empty, unless it is ``required``."""
+        table = f"ledger_{change_type}", schemas.LEDGER_FILES[change_type]
+        return self._read(*table, required).drop(*self._absent(*table))
 
     def ledgers(self, change_types: Sequence[str] = CHANGE_TYPES, required: bool = False) -> DataFrame:
-        """All rows of the inherited ledgers as entries, repeats and unusable rows included."""
-        ledgers = [self.ledger_file(name, required).withColumn("change_type", F.lit(name)) for name in change_types]
+        """All rows of the inherited ledgers as entries, repeats and unusable rows included; absent columns are null."""
+        ledgers = [
+            self._read(f"ledger_{name}", schemas.LEDGER_FILES[name], required).withColumn("change_type", F.lit(name))
+            for name in change_types
+        ]
         return as_entries(append_by_name(*ledgers), FROM_LEDGER)
 
+    def absent_ledger_columns(self, change_types: Sequence[str] = CHANGE_TYPES) -> list[tuple[str, str]]:
+        """Each change type with each column that its ledger lacks."""
+        absent = {name: self._absent(f"ledger_{name}", schemas.LEDGER_FILES[name]) for name in change_types}
+        return [(name, column) for name, columns in absent.items() for column in columns]
+
     def batches(self) -> DataFrame:
         """Change rows that wait to be merged into the ledger."""
         return self._read("ledger_batches", schemas.LEDGER_BATCHES)
@@ -61,9 +77,18 @@ class Tables:
         """The saved filter settings of the dashboard's listings."""
         return self._read("listing_views", schemas.LISTING_VIEWS)
 
-    def workbooks(self) -> DataFrame:
-        """Downloaded workbooks, one per row."""
-        return self._read("workbooks", schemas.WORKBOOKS)
+    def workbooks(self, name: str = "workbooks") -> DataFrame:
+        """A table of workbooks, one per row."""
+        return self._read(name, schemas.WORKBOOKS)
+
+    def header_names(self) -> dict[str, str]:
+        """The hand-kept mapping from sheet headers to column names. A header's first complete listing counts."""
+        listings = self._read("header_names", schemas.HEADER_NAMES).dropna(subset=["header", "column_name"])
+        return dict(listings.groupBy("header").agg(F.min_by("column_name", "row_pos")).collect())
+
+    def of_all_offices(self, name: str) -> DataFrame:
+        """An imported table as it is stored, with its column ``folder``."""
+        return self.spark.read.parquet(self._path(name))
 
     def has(self, name: str) -> bool:
         """Whether the folder holds that table."""
@@ -71,11 +96,35 @@ class Tables:
 
     def create(self, name: str, rows: DataFrame) -> None:
         """Write a new table. It is an error if the folder holds one of that name already."""
-        rows.write.parquet(self._folder.path(f"{name}.parquet"))
+        rows.write.parquet(self._path(name))
+
+    def extend(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Add to an imported table the rows, each with its ``folder``, whose key it lacks; doing so twice is safe."""
+        known = self.of_all_offices(name) if self.has(name) else rows.limit(0)
+        first, last = known.select("folder").union(rows.select("folder")).agg(F.min("folder"), F.max("folder")).first()
+        if first != last and not self._has_several_offices(name):
+            self._folder.create_text(f"{_SEVERAL_OFFICES}/{name}", "")
+        rows.join(known.select(*key).distinct(), list(key), "left_anti").write.mode("append").parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return self._folder.path(f"{name}.parquet")
+
+    def _has_several_offices(self, name: str) -> bool:
+        return self._folder.exists(f"{_SEVERAL_OFFICES}/{name}")
+
+    def _absent(self, name: str, schema: StructType) -> list[str]:
+        stored = self.spark.read.parquet(self._path(name)).columns if self.has(name) else schema.names
+        return [column for column in schema.names if column not in stored]
 
     def _read(self, name: str, schema: StructType, required: bool = True) -> DataFrame:
-        if self.has(name):
-            return self.spark.read.schema(schema).parquet(self._folder.path(f"{name}.parquet"))
-        if required:
-            raise FileNotFoundError(f"The table {name} is missing from {self._folder.uri}")
-        return local_frame(self.spark, [], schema)
+        if not self.has(name):
+            if required:
+                raise FileNotFoundError(f"The table {name} is missing from {self._folder.uri}")
+            return local_frame(self.spark, [], schema)
+        if self._office is None:
+            if self._has_several_offices(name):
+                raise ValueError(f"The table {name} holds the folders of several offices. Name the one to work on.")
+            return self.spark.read.schema(schema).parquet(self._path(name))
+        by_office = schemas.schema_of({field.name: field.dataType for field in schema} | {"folder": schemas.TEXT})
+        rows = self.spark.read.schema(by_office).parquet(self._path(name))
+        return rows.where(F.isnull("folder") | (F.col("folder") == self._office)).select(*schema.names)

@@ -23,7 +23,8 @@ SCHEMAS = {
     "ledger_batches": schemas.LEDGER_BATCHES,
     "legacy_ledger": schemas.LEGACY_LEDGER,
     "listing_views": schemas.LISTING_VIEWS,
-    "workbooks": schemas.WORKBOOKS,
+    "header_names": schemas.HEADER_NAMES,
+    **dict.fromkeys(["workbooks", "registry_workbooks", "ledger_workbooks"], schemas.WORKBOOKS),
 }
 NOTICES = [{"institution_name": "Aviso"}, {"institution_name": "Fuente"}]
 IN_SCOPE = {"institution_status": "Activo", "program_status": "Activo", "academic_level": "Posgrado"}
@@ -46,6 +47,12 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def drop_columns(data_dir: str, table: str, *columns: str) -> None:
+    """Rewrite a table that :func:`write_tables` made without some of its columns."""
+    path = Path(data_dir) / f"{table}.parquet"
+    pq.write_table(pq.read_table(path).drop_columns(columns), path)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows as tuples, in a fixed order."""
     rows = (frame.select(*columns) if columns else frame).collect()

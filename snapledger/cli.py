@@ -16,14 +16,17 @@ from pyspark.sql.streaming import DataStreamWriter
 from snapledger.model import CHANGE_TYPES
 from snapledger.plans import backfill, dashboard, divisions, ingest, legacy, onboarding, snapshots, upkeep
 from snapledger.plans.digest import DIGEST
-from snapledger.plans.listings import SavedViews
+from snapledger.plans.listings import RECORD_COLUMNS, SavedViews
 from snapledger.plans.monitor import MonitoringRun
+from snapledger.plans.office_report import office_pages
+from snapledger.plans.take_over import OFFICE_RUNS, take_over
 from snapledger.queries.directory import all_queries
 from snapledger.session import build_session
 from snapledger.sources import schemas
-from snapledger.sources.archive import Archive
+from snapledger.sources.archive import BLOCKED, NO_ROW_LIMIT, Archive
 from snapledger.sources.downloads import with_stored_downloads
 from snapledger.sources.ledger import FROM_BATCH, Ledger, as_entries, write_hand_off
+from snapledger.sources.run_log import RunLog
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree, read_workbook
@@ -40,7 +43,16 @@ _OPTIONS = {
     "--data": {"help": "folder of the input tables", "required": True},
     "--store": {"help": "output folder, which also holds the state of earlier runs", "required": True},
     "--date": {"help": "date of the run, YYYY-MM-DD", "type": dt.date.fromisoformat, "required": True},
-    "--row-limit": {"help": "most clean rows of a snapshot (default: 1.4 times the first one)", "type": int},
+    "--office": {"help": "the folder to work on, if the tables were imported from those of several offices"},
+    "--row-limit": {
+        "help": "take a download with more clean rows for unfiltered, and block its runs (default: no limit)",
+        "type": int,
+        "default": NO_ROW_LIMIT,
+    },
+    "--ledgers": {"help": "root of a folder tree of ledger workbooks", "required": True},
+    "--sort-by": {"help": "displayed column", "choices": RECORD_COLUMNS, "default": "obtained_on", "metavar": "NAME"},
+    "--descending": {"help": "greatest first", "action": "store_true"},
+    "--by-value": {"help": "compare numbers and dates by value, not as the text shown", "action": "store_true"},
     "--workbooks": {"help": "root of a folder tree of workbooks", "required": True},
     "--workbook": {"help": "path of one workbook", "required": True},
     "--download": {"help": "workbook that the portal has filtered already (default: the table portal_rows)"},
@@ -56,7 +68,7 @@ def _takes(*options: str) -> Callable:
     """Mark a method of :class:`Commands` as a subcommand with these options."""
 
     def mark(method: Callable) -> Callable:
-        method.options = options
+        method.options = (*options, "--office") if "--data" in options and "name" not in options else options
         return method
 
     return mark
@@ -71,7 +83,7 @@ class Commands:
 
     @cached_property
     def _tables(self) -> Tables:
-        return Tables(self._spark, self._args.data)
+        return Tables(self._spark, self._args.data, self._args.office)
 
     @cached_property
     def _store(self) -> Store:
@@ -97,6 +109,12 @@ class Commands:
     def _arriving_changes(self) -> DataFrame:
         return Inbox(self._spark, self._args.inbox, schemas.LEDGER_BATCHES).watch()
 
+    def _show_or_write(self, result: DataFrame) -> None:
+        if self._args.output:
+            result.write.parquet(self._args.output)
+        else:
+            result.show()
+
     def _run_stream(self, writer: DataStreamWriter) -> None:
         if self._args.every:
             keep_running(writer, self._args.every)
@@ -111,18 +129,21 @@ class Commands:
             run = replace(run, read_download=self._downloaded_workbook, scope={})
         report = run.record_and_report()
         print(f"Outcome: {report.outcome}")
-        return int(any(report.errors.values()))
+        return int(any(report.errors.values()) or report.outcome in BLOCKED)
 
     @_takes("--data", "--store", "--row-limit")
-    def backfill(self) -> None:
+    def backfill(self) -> int:
         """Make or redo every run that the archive implies and the ledger lacks."""
-        dates = backfill.backfill(self._archive, self._tables.lookup(), self._store)
-        print(f"Runs made: {len(dates)}")
+        dates = backfill.backfill(self._archive, self._tables.lookup(), self._ledger.store)
+        logged = RunLog(self._store).by_date()
+        blocked = [logged[date] for date in dates if date in logged and logged[date].outcome in BLOCKED]
+        print(f"Runs made: {len(dates)}", *[f"Blocked: {run.run_date}, {run.outcome}" for run in blocked], sep="\n")
+        return int(bool(blocked))
 
     @_takes("--data", "--store", "--row-limit")
     def withdraw(self) -> None:
         """Withdraw unreadable and oversized files, and record the changes that they hid."""
-        recovered = backfill.withdraw_bad_files(self._archive, self._tables.lookup(), self._store)
+        recovered = backfill.withdraw_bad_files(self._archive, self._tables.lookup(), self._ledger.store)
         print(f"Entries recovered: {recovered.count()}")
 
     @_takes("--data", "--store", "--row-limit")
@@ -165,15 +186,21 @@ class Commands:
     @_takes("--data", "--store", "--date", "--row-limit")
     def dashboard(self) -> None:
         """Publish the data of the dashboard's pages."""
-        ledger = Ledger(self._store)
-        entries = ledger.read() if ledger.exists() else self._tables.ledgers(required=True)
+        entries = self._ledger.read() if Ledger(self._store).exists() else self._tables.ledgers(required=True)
         dashboard.publish_dashboard(self._archive, entries, self._store, self._args.date)
 
+    @_takes("--data", "--store", "--sort-by", "--descending", "--by-value", "--output")
+    def listing(self) -> None:
+        """List each saved view of the stored ledger, the entries of its runs included, sorted by one column."""
+        order = self._args.sort_by, self._args.descending, not self._args.by_value
+        rows = SavedViews(self._tables.views()).sorted_listing(self._ledger.read(), RECORD_COLUMNS, *order)
+        self._show_or_write(rows)
+
     @_takes("--workbooks", "--store", "--headers")
     def ingest(self) -> None:
         """Load a tree of workbooks into a typed snapshot table, setting bad files aside."""
         ingest.ingest_workbooks(self._tree.read(), self._store, self._args.headers)
-        self._store.read(ingest.LOAD_LOG).groupBy("outcome").count().show()
+        ingest.load_outcomes(self._store).groupBy("outcome").count().show()
 
     @_takes("--workbooks", "--data", "--store", "--headers")
     def compare_workbooks(self) -> None:
@@ -183,7 +210,7 @@ class Commands:
 
     @_takes("--workbooks", "--data", "--headers")
     def import_archive(self) -> None:
-        """Create the archive tables from a folder of downloaded workbooks."""
+        """Add folders of downloaded workbooks to the archive tables."""
         onboarding.import_archive(self._tree.read(), self._tables, self._args.headers)
 
     @_takes("--workbook", "--data", "--headers")
@@ -197,11 +224,41 @@ class Commands:
         workbook = read_workbook(self._spark, self._args.workbook)
         onboarding.import_ledger(workbook, self._args.type, self._tables, self._args.headers)
 
+    @_takes("--workbooks", "--data", "--headers")
+    def import_ledgers(self) -> None:
+        """Add each folder's three ledger workbooks to the inherited ledgers."""
+        onboarding.import_ledgers(self._tree.read(), self._tables, self._args.headers)
+        self._tables.of_all_offices(onboarding.LEDGERS.log_table).groupBy("outcome").count().show()
+
+    @_takes("--workbooks", "--data", "--headers")
+    def import_legacy(self) -> None:
+        """Add each folder's workbooks of the older job to its ledger table."""
+        onboarding.import_legacy_ledger(self._tree.read(), self._tables, self._args.headers)
+        self._tables.of_all_offices(onboarding.LEGACY.log_table).groupBy("outcome").count().show()
+
+    @_takes("--data", "--output")
+    def office_report(self) -> None:
+        """Report on the imported ledgers of every office, as far as their columns allow."""
+        pages = office_pages(onboarding.imported_entries(self._tables), onboarding.imported_files(self._tables))
+        self._show_or_write(pages if self._args.office is None else pages.where(pages["folder"] == self._args.office))
+
+    @_takes("--workbooks", "--ledgers", "--data", "--store", "--headers", "--row-limit")
+    def take_over(self) -> int:
+        """Inherit the ledger workbooks of every office, and run the downloads that they do not cover yet."""
+        trees = [tree.read() for tree in (self._tree, WorkbookTree(self._spark, self._args.ledgers))]
+        if self._args.office is not None:
+            trees = [tree.where(tree["folder"] == self._args.office) for tree in trees]
+        take_over(*trees, self._tables.lookup(), self._store, self._args.headers, self._args.row_limit)
+        outcomes = dict(self._store.read(OFFICE_RUNS).groupBy("outcome").count().collect())
+        print(f"Runs by outcome: {outcomes}")
+        return int(any(outcome in BLOCKED for outcome in outcomes))
+
     @_takes("--inbox", "--data", "--store", "--row-limit", "--every")
     def stream_monitor(self) -> None:
         """Keep the ledger up to date as archived files are announced."""
         announcements = Inbox(self._spark, self._args.inbox, schemas.ARCHIVE_FILES).watch()
-        self._run_stream(arrivals.monitor_announcements(announcements, self._tables, self._store, self._args.row_limit))
+        store, row_limit = self._ledger.store, self._args.row_limit
+        self._run_stream(arrivals.monitor_announcements(announcements, self._tables, store, row_limit))
 
     @_takes("--workbooks", "--store", "--headers", "--every")
     def stream_workbooks(self) -> None:
@@ -232,11 +289,7 @@ class Commands:
     @_takes("name", "--data", "--output")
     def query(self) -> None:
         """Run one of the ready-made queries."""
-        result = all_queries()[self._args.name](self._spark, self._args.data)
-        if self._args.output:
-            result.write.parquet(self._args.output)
-        else:
-            result.show()
+        self._show_or_write(all_queries()[self._args.name](self._spark, self._args.data))
 
     @_takes("--store")
     def folders(self) -> None:

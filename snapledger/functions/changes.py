@@ -1,13 +1,13 @@
 """Comparing a row with its earlier self, describing the difference, and reading such descriptions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StringType
 
 from snapledger.functions.numbers import plain_decimal
-from snapledger.functions.text import Cell, as_column, empty_to_null, fill_label, trimmed
+from snapledger.functions.text import WHITE_SPACE, Cell, as_column, empty_to_null, fill_label, trimmed
 from snapledger.model import ACTIVE, ADDED, INACTIVE, MODIFIED, OTHER_CHANGE, OTHER_FIELD, REMOVED
 
 SUMMARY_SEPARATOR = " | "
@@ -107,6 +107,18 @@ def changed_fields(summary: Cell) -> Column:
     return F.array_distinct(F.transform(pieces, _field_of))
 
 
+def rename_fields(summary: Cell, names: Mapping[str, str]) -> Column:
+    """A stored summary with the field of each piece renamed. All else stays, white space included."""
+    renaming = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+
+    def renamed(piece: Column) -> Column:
+        start = F.length(piece) - F.length(F.ltrim(piece, F.lit(WHITE_SPACE))) + 1
+        new_name = F.when(piece.contains(":"), F.try_element_at(renaming, _field_of(piece)))
+        return F.coalesce(F.overlay(piece, new_name, start, F.length(_field_of(piece))), piece)
+
+    return F.array_join(F.transform(F.split(summary, rf"\Q{SUMMARY_SEPARATOR}\E"), renamed), SUMMARY_SEPARATOR)
+
+
 def status_label(is_active: Column) -> Column:
     """The status that readers see for a programme."""
     return F.when(is_active, ACTIVE).otherwise(INACTIVE)

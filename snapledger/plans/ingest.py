@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from snapledger.functions.dates import date_from_filename, parse_date_multi, suffix_from_filename
 from snapledger.functions.numbers import int_or_zero, lenient_integer, money
 from snapledger.model import NOTICE_ROWS, PROGRAM_TYPES, REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
-from snapledger.operators.alignment import align_sides
+from snapledger.operators.alignment import align_unsettled
 from snapledger.operators.columns import resolve_column
 from snapledger.operators.diff import PROGRAMS, before_after_columns, changed_rows, choose_copy
 from snapledger.operators.ranking import keep_last, top_rows
@@ -18,8 +18,8 @@ from snapledger.plans.divisions import write_division_report
 from snapledger.session import concurrently, pin
 from snapledger.sources.ledger import Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
-from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
-from snapledger.sources.sheets import cell_at, cell_under, lacks_any_header, missing_headers, sheet_rows
+from snapledger.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
+from snapledger.sources.sheets import cell_at, lacks_any_header, missing_headers, sheet_headers, sheet_rows, sheet_table
 from snapledger.sources.store import Dataset, Store
 
 PROGRAM_SHEET = "Programas"
@@ -35,14 +35,21 @@ WORKBOOK_ROWS = Dataset(
 LOAD_LOG = Dataset(
     "load_log",
     schema_of(
-        workbook_id=LONG, folder=TEXT, file_name=TEXT, snapshot_date=DATE, outcome=TEXT, absent_columns=ArrayType(TEXT)
+        workbook_id=LONG,
+        folder=TEXT,
+        file_name=TEXT,
+        snapshot_date=DATE,
+        outcome=TEXT,
+        absent_columns=ArrayType(TEXT),
+        arrived_at=TIMESTAMP,
+        n_bytes=LONG,
     ),
 )
 
 
 def check_headers(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
     """Judge each workbook's header: ``partial`` is enough for monitoring, the older job needs ``complete``."""
-    sheets = sheet_rows(workbooks.select("workbook_id", "file_bytes"), PROGRAM_SHEET, header_names)
+    sheets = sheet_headers(workbooks.select("workbook_id", "file_bytes"), PROGRAM_SHEET, header_names)
     opens = F.isnull("fault")
     verdict = (
         F.when(~opens, F.col("fault"))
@@ -50,7 +57,7 @@ def check_headers(workbooks: DataFrame, header_names: Mapping[str, str] | None =
         .when(lacks_any_header(SHEET_COLUMNS), "partial")
         .otherwise("complete")
     )
-    return sheets.where("row_pos = 1").select(
+    return sheets.select(
         "workbook_id",
         verdict.alias("verdict"),
         F.when(opens, F.array_join(missing_headers(SHEET_COLUMNS), ",")).alias("missing_columns"),
@@ -73,6 +80,10 @@ def lookup_listings(workbooks: DataFrame, header_names: Mapping[str, str] | None
     return listings.dropna(how="all", subset=["field_detailed", "division"])
 
 
+def _n_bytes() -> Column:
+    return F.length("file_bytes").cast("bigint").alias("n_bytes")
+
+
 class WorkbookLoad:
     """A set of workbooks, decoded once.
 
@@ -81,8 +92,8 @@ class WorkbookLoad:
     """
 
     def __init__(self, workbooks: DataFrame, header_names: Mapping[str, str] | None = None):
-        labelled = workbooks.select("workbook_id", "folder", "file_name", "file_bytes")
-        decoded = pin(self._typed(sheet_rows(labelled, PROGRAM_SHEET, header_names)))
+        labelled = workbooks.select("workbook_id", "folder", "file_name", "arrived_at", _n_bytes(), "file_bytes")
+        decoded = pin(self._typed(sheet_table(labelled, PROGRAM_SHEET, SHEET_COLUMNS, header_names)))
         self.log = pin(self._judged(decoded))
         loaded = self.log.where(F.col("outcome") == LOADED).select("workbook_id", "folder", "snapshot_date")
         self.rows = decoded.where(F.isnull("file")).join(loaded, "workbook_id").to(WORKBOOK_ROWS.schema)
@@ -92,13 +103,10 @@ class WorkbookLoad:
         """The programme rows, and for each workbook a row whose struct ``file`` describes it."""
         is_header = F.col("row_pos") == 1
         fault = F.coalesce("fault", F.when(lacks_any_header(REQUIRED_SHEET_COLUMNS), "missing_required"))
-        absent = missing_headers(SHEET_COLUMNS)
-        file = F.struct("folder", "file_name", fault.alias("fault"), absent.alias("absent_columns"))
+        absent = missing_headers(SHEET_COLUMNS).alias("absent_columns")
+        file = F.struct("folder", "file_name", "arrived_at", "n_bytes", fault.alias("fault"), absent)
         cells = sheets.where(f"row_pos = 1 OR row_pos BETWEEN 2 AND last_row - {NOTICE_ROWS}").select(
-            "workbook_id",
-            "row_pos",
-            F.when(is_header, file).alias("file"),
-            *[cell_under(name).alias(name) for name in SHEET_COLUMNS],
+            "workbook_id", "row_pos", F.when(is_header, file).alias("file"), *SHEET_COLUMNS
         )
         typed = cells.withColumns({
             "program_id": lenient_integer("program_code"),
@@ -120,15 +128,20 @@ class WorkbookLoad:
             .when(F.col("has_bad_credits"), "bad_credits")
             .otherwise(LOADED)
         )
-        return files.select("*", "file.*", date_from_filename("file.file_name").alias("snapshot_date")).select(
-            "workbook_id", "folder", "file_name", "snapshot_date", outcome.alias("outcome"), "absent_columns"
-        )
+        dated = files.select("*", "file.*", date_from_filename("file.file_name").alias("snapshot_date"))
+        return dated.withColumn("outcome", outcome).select(*LOAD_LOG.schema.names)
 
 
 def ingest_workbooks(workbooks: DataFrame, store: Store, header_names: Mapping[str, str] | None = None) -> None:
-    """Add the workbooks that the store has not seen to its typed snapshot table, and each one's outcome to its log."""
+    """Add the workbooks that the store has not seen to its typed snapshot table, and each one's outcome to its log.
+
+    A workbook that was set aside is tried again, and logged again, once its size or modification time has changed.
+    """
     if store.has(LOAD_LOG):
-        workbooks = workbooks.join(store.read(LOAD_LOG), "workbook_id", "left_anti")
+        seen = store.read(LOAD_LOG).select(F.struct("workbook_id", "outcome", "arrived_at", "n_bytes").alias("seen"))
+        is_unchanged = (F.col("seen.arrived_at") == F.col("arrived_at")) & (F.col("seen.n_bytes") == _n_bytes())
+        is_settled = (F.col("seen.outcome") == LOADED) | is_unchanged
+        workbooks = workbooks.join(seen, (F.col("seen.workbook_id") == F.col("workbook_id")) & is_settled, "left_anti")
     load = WorkbookLoad(workbooks, header_names)
     with store.transaction():
         concurrently(
@@ -138,6 +151,11 @@ def ingest_workbooks(workbooks: DataFrame, store: Store, header_names: Mapping[s
         )
 
 
+def load_outcomes(store: Store) -> DataFrame:
+    """The log's row of each workbook's last attempt."""
+    return keep_last(store.read(LOAD_LOG), ["workbook_id"], [F.col("outcome") == LOADED, "arrived_at", "n_bytes"])
+
+
 def _latest_pairs(load_log: DataFrame) -> DataFrame:
     """Per folder with two dates or more: the chosen workbooks of the last two, and the columns that either lacks."""
     loaded = load_log.where(F.col("outcome") == LOADED)
@@ -158,10 +176,19 @@ def _latest_pairs(load_log: DataFrame) -> DataFrame:
 def latest_changes(load: WorkbookLoad) -> DataFrame:
     """One typed row per folder and programme that changed between the folder's last two dates."""
     sides = _latest_pairs(load.log).withColumn("workbook_id", F.explode("workbook_ids")).drop("workbook_ids", "folder")
-    rows = load.rows.join(sides, "workbook_id")
-    # The dates and absent columns follow from the folder; as part of the key they simply come along.
+    return changes_per_folder(load.rows.join(sides, "workbook_id"))
+
+
+def changes_per_folder(rows: DataFrame) -> DataFrame:
+    """The changes of any runs of any folders at once.
+
+    Each clean row comes once for every run that it takes part in, with its own ``folder`` and ``snapshot_date`` and the
+    run's ``run_date``, ``previous_date`` and ``absent_columns``.
+    """
+    # The last two follow from the run; as part of the key they simply come along.
     key = ["program_id", "folder", "run_date", "previous_date", "absent_columns"]
-    aligned = align_sides(rows, F.col("snapshot_date") == F.col("run_date"), key, PROGRAMS.columns)
+    is_current = F.col("snapshot_date") == F.col("run_date")
+    aligned = align_unsettled(rows, is_current, key, PROGRAMS.watched, PROGRAMS.columns)
     return before_after_columns(choose_copy(changed_rows(aligned, PROGRAMS.watched), last=True), PROGRAMS.watched)
 
 

@@ -77,6 +77,12 @@ def sort_by_column(
     ``as_text`` compares what is displayed, so that 9 follows 10. Otherwise numbers and dates compare by value, and
     cells that have none come last in either direction.
     """
+    return _sorted(entries, "change_type", column, descending, as_text, ["row_pos"], name)
+
+
+def _sorted(
+    entries: DataFrame, listing: str, column: str, descending: bool, as_text: bool, identity: Sequence[str], name: str
+) -> DataFrame:
     if not as_text and column in _NUMERIC_COLUMNS:
         key = money(column)
     elif not as_text and column in ("obtained_on", "registered_on"):
@@ -84,8 +90,8 @@ def sort_by_column(
     else:
         key = display_value(column)
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
-    order = [direction("sort_key"), F.desc_nulls_last("run_date"), "row_pos"]
-    return with_position(entries.withColumn("sort_key", key), ["change_type"], order, name).drop("sort_key")
+    order = [direction("sort_key"), F.desc_nulls_last("run_date"), *identity]
+    return with_position(entries.withColumn("sort_key", key), [listing], order, name).drop("sort_key")
 
 
 def facet_values(entries: DataFrame) -> DataFrame:
@@ -187,5 +193,22 @@ class SavedViews:
         rows = newest_first(cells, listing="view_id")
         return rows.select("view_id", "row_pos", "position", *[formatted(name).alias(name) for name in columns])
 
+    def sorted_listing(
+        self, stored: DataFrame, columns: Sequence[str], sort_by: str, descending: bool = False, as_text: bool = True
+    ) -> DataFrame:
+        """Each view's entries of a stored ledger as displayed, with their ``position`` as in :func:`sort_by_column`.
+
+        Among equals of one date, inherited entries come before those of runs. ``n_total`` is the size of the listing.
+        """
+        identity = ["origin", "row_pos"]
+        needed = dict.fromkeys(["view_id", "change_type", "run_date", *identity, *columns, sort_by])
+        shown = self.shown(stored).select(*needed)
+        rows = _sorted(shown, "view_id", sort_by, descending, as_text, identity, "position")
+        totals = change_counts(stored.where(F.col("change_type").isin(*CHANGE_TYPES)))
+        cells = [display_value(name).alias(name) for name in columns]
+        return rows.join(F.broadcast(totals), "change_type").select(
+            "view_id", *identity, "position", F.col("n").alias("n_total"), *cells
+        )
+
     def _with_lines(self, entries: DataFrame) -> DataFrame:
         return entries.withColumn("search_line", _search_line()).join(self._settings, "change_type")

@@ -1,45 +1,77 @@
 """Converting what an installation keeps in workbooks into the input tables.
 
-Cells stay as raw as the tables' types allow, so that the audits still see what was downloaded.
+Cells stay as raw as the tables' types allow, so that the audits still see what was downloaded. Each folder of workbooks
+is one office's, and the tables keep them apart in their column ``folder``. Importing again adds only what is new.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
+from snapledger.functions.changes import rename_fields
 from snapledger.functions.numbers import int_or_zero, lenient_integer
-from snapledger.model import NOTICE_ROWS, REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
+from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, NOTICE_ROWS, REMOVED, REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
 from snapledger.operators.columns import append_by_name
 from snapledger.plans.ingest import PROGRAM_SHEET, lookup_listings
-from snapledger.session import pin
+from snapledger.session import concurrently, pin
 from snapledger.sources import schemas
-from snapledger.sources.archive import Archive
-from snapledger.sources.sheets import cell_under, lacks_any_header, missing_headers, sheet_rows
+from snapledger.sources.ledger import FROM_LEDGER, as_entries
+from snapledger.sources.sheets import lacks_any_header, missing_headers, sheet_table
 from snapledger.sources.tables import Tables
 
-LEDGER_SHEET = "Sheet1"
+# What becomes of a workbook in an import of ledgers, unless it has a fault of its own.
+IMPORTED = "imported"
+NOT_A_LEDGER = "not_a_ledger"
+SUPERSEDED = "superseded"
+
+# How the file names of the three ledgers begin.
+_FILE_STEMS = {ADDED: "Nuevos", REMOVED: "Inactivos", MODIFIED: "Modificados"}
+
+
+@dataclass(frozen=True)
+class LedgerFormat:
+    """How a job keeps its ledgers in workbooks, and in which table their import is logged."""
+
+    name_ending: str
+    sheet: str | None
+    layouts: Mapping[str, StructType]
+    log_table: str
+
+    def cells(self, change_type: str) -> list[StructField]:
+        """The columns that the sheet of this change type should have."""
+        return [field for field in self.layouts[change_type] if field.name not in ("row_pos", "change_type")]
+
+
+_LEGACY_ENTRY = StructType([field for field in schemas.LEGACY_LEDGER if not field.name.startswith("credits_")])
+LEDGERS = LedgerFormat("_posgrado.xlsx", None, schemas.LEDGER_FILES, "ledger_imports")
+LEGACY = LedgerFormat(
+    " posgrado.xlsx",
+    "Sheet1",
+    {ADDED: _LEGACY_ENTRY, REMOVED: _LEGACY_ENTRY, MODIFIED: schemas.LEGACY_LEDGER},
+    "legacy_imports",
+)
 
 
 def _cell(field: StructField) -> Column:
-    text = cell_under(field.name)
-    value = text if field.dataType == StringType() else lenient_integer(text).try_cast(field.dataType)
-    return value.alias(field.name)
+    text = F.col(field.name)
+    return text if field.dataType == StringType() else lenient_integer(text).try_cast(field.dataType).alias(field.name)
 
 
-def as_archive(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> Archive:
-    """Downloaded workbooks as a listing and raw rows.
+def as_archive(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Downloaded workbooks as a listing and raw rows, both with ``folder``.
 
     A workbook is unreadable if it does not open, lacks the sheet or a required column, or has words for credits.
     """
-    labelled = workbooks.selectExpr("workbook_id AS file_id", "file_name", "arrived_at", "file_bytes")
-    sheets = pin(sheet_rows(labelled, PROGRAM_SHEET, header_names))
+    labelled = workbooks.selectExpr("folder", "workbook_id AS file_id", "file_name", "arrived_at", "file_bytes")
+    sheets = pin(sheet_table(labelled, PROGRAM_SHEET, SHEET_COLUMNS, header_names))
     headers = sheets.where("row_pos = 1")
     body = sheets.where(f"row_pos BETWEEN 2 AND last_row - {NOTICE_ROWS}")
 
-    has_key = F.isnotnull(lenient_integer(cell_under("program_code")))
-    bad_credits = has_key & F.isnull(int_or_zero(cell_under("credits")))
+    bad_credits = F.isnotnull(lenient_integer("program_code")) & F.isnull(int_or_zero("credits"))
     spoilt = body.where(bad_credits).select("file_id", F.lit(True).alias("spoilt")).distinct()
     readable = F.isnull("fault") & ~lacks_any_header(REQUIRED_SHEET_COLUMNS) & F.isnull("spoilt")
     files = headers.join(spoilt, "file_id", "left").withColumns({
@@ -49,25 +81,25 @@ def as_archive(workbooks: DataFrame, header_names: Mapping[str, str] | None = No
 
     # A notice row may be blank in the sheet, yet the archive must hold two. Their wording is of no use.
     notice_positions = f"explode(sequence(greatest(2, last_row - {NOTICE_ROWS - 1}), last_row)) AS row_pos"
-    notices = headers.where("last_row > 1").selectExpr("file_id", notice_positions)
-    rows = body.select("file_id", "row_pos", *[_cell(schemas.ARCHIVE_ROWS[name]) for name in SHEET_COLUMNS])
-    return Archive(files.to(schemas.ARCHIVE_FILES), append_by_name(rows, notices))
+    notices = headers.where("last_row > 1").selectExpr("folder", "file_id", notice_positions)
+    rows = body.select("folder", "file_id", "row_pos", *[_cell(schemas.ARCHIVE_ROWS[name]) for name in SHEET_COLUMNS])
+    return files.select("folder", *schemas.ARCHIVE_FILES.names), append_by_name(rows, notices)
 
 
 def as_download(workbook: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
     """The raw rows of one downloaded workbook, in those programme columns that it has."""
-    archive = as_archive(workbook, header_names)
-    file = archive.files.first()
+    files, rows = as_archive(workbook.withColumn("folder", F.lit("")), header_names)
+    file = files.first()
     if not (file and file.readable):
         raise ValueError(f"The download is not a workbook with a usable sheet {PROGRAM_SHEET}.")
-    return archive.rows.drop("file_id", *file.absent_columns)
+    return rows.drop("folder", "file_id", *file.absent_columns)
 
 
 def import_archive(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
-    """Create ``archive_files`` and ``archive_rows`` from a folder of downloaded workbooks."""
-    archive = as_archive(workbooks, header_names)
-    tables.create("archive_rows", archive.rows)
-    tables.create("archive_files", archive.files)
+    """Add folders of downloaded workbooks to ``archive_files`` and ``archive_rows``."""
+    files, rows = as_archive(workbooks, header_names)
+    tables.extend("archive_rows", rows, ["file_id"])
+    tables.extend("archive_files", files, ["file_id"])
 
 
 def import_lookup(workbook: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
@@ -78,12 +110,94 @@ def import_lookup(workbook: DataFrame, tables: Tables, header_names: Mapping[str
     tables.create("field_divisions", listings.to(schemas.FIELD_DIVISIONS))
 
 
+def _ledger_sheets(workbooks: DataFrame, form: LedgerFormat, header_names: Mapping[str, str] | None) -> DataFrame:
+    """The typed sheets of workbooks that have a ``change_type``. What only modifications have is null in the others."""
+    fields, common = form.cells(MODIFIED), form.cells(ADDED)
+    sheets = sheet_table(workbooks, form.sheet, [field.name for field in fields], header_names)
+    if header_names and "change_summary" in sheets.columns:
+        sheets = sheets.withColumn("change_summary", rename_fields("change_summary", header_names))
+    is_modified = F.col("change_type") == MODIFIED
+    return pin(sheets.withColumns({
+        field.name: _cell(field) if field in common else F.when(is_modified, _cell(field)) for field in fields
+    }))
+
+
+def _read_ledgers(
+    workbooks: DataFrame, form: LedgerFormat, tables: Tables, header_names: Mapping[str, str] | None
+) -> tuple[DataFrame, DataFrame]:
+    """The log of all the workbooks, and the rows of those that count.
+
+    Of equal names in a folder, that is the one imported earlier, or else the greatest id, whether it opens or not.
+    """
+    names = {kind: stem + form.name_ending for kind, stem in _FILE_STEMS.items()}
+    change_type = F.coalesce(*[F.when(F.col("file_name") == name, kind) for kind, name in names.items()])
+    content = F.when(change_type.isNotNull(), F.col("file_bytes")).otherwise(F.lit(b""))
+    labelled = workbooks.drop("arrived_at").withColumns({"change_type": change_type, "file_bytes": content})
+    sheets = _ledger_sheets(labelled, form, header_names)
+
+    files, place = sheets.where("row_pos = 1"), ["folder", "file_name"]
+    rivals = files.select(*place, "workbook_id", F.lit(False).alias("is_imported"))
+    if tables.has(form.log_table):
+        rivals = rivals.union(imported_files(tables, form).select(*place, "workbook_id", F.lit(True)))
+    winners = rivals.groupBy(*place).agg(F.max(F.struct("is_imported", "workbook_id"))["workbook_id"].alias("winner"))
+    outcome = (
+        F.when(F.isnull("change_type"), NOT_A_LEDGER)
+        .when(F.col("workbook_id") != F.col("winner"), SUPERSEDED)
+        .otherwise(F.coalesce("fault", F.lit(IMPORTED)))
+    )
+    absent = F.coalesce(*[
+        F.when(F.col("change_type") == kind, missing_headers([field.name for field in form.cells(kind)]))
+        for kind in CHANGE_TYPES
+    ])
+    headers = F.array_distinct(F.array_compact("header"))
+    judged = files.join(winners, place).withColumns({"outcome": outcome, "headers": headers, "absent_columns": absent})
+    log = pin(judged.select(*schemas.IMPORT_LOG.names))
+    return log, sheets.where("row_pos > 1").join(log.where(F.col("outcome") == IMPORTED), "workbook_id", "left_semi")
+
+
+def import_ledgers(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
+    """Add each folder's three ledger workbooks to the ledger tables, renaming the fields inside summaries too.
+
+    ``ledger_imports`` says for every file which columns it lacks, or why it was not imported.
+    """
+    log, rows = _read_ledgers(workbooks, LEDGERS, tables, header_names)
+
+    def write(change_type: str) -> None:
+        own = rows.where(F.col("change_type") == change_type)
+        columns = ["folder", "workbook_id", *schemas.LEDGER_FILES[change_type].names]
+        tables.extend(f"ledger_{change_type}", own.select(*columns), ["folder"])
+
+    concurrently(tables.spark, *[partial(write, change_type) for change_type in CHANGE_TYPES])
+    tables.extend(LEDGERS.log_table, log, ["workbook_id", "outcome"])
+
+
+def import_legacy_ledger(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
+    """Add each folder's workbooks of the older job to ``legacy_ledger``, and log every file in ``legacy_imports``."""
+    log, rows = _read_ledgers(workbooks, LEGACY, tables, header_names)
+    entries = rows.select("folder", "workbook_id", *schemas.LEGACY_LEDGER.names)
+    tables.extend("legacy_ledger", entries, ["folder", "change_type"])
+    tables.extend(LEGACY.log_table, log, ["workbook_id", "outcome"])
+
+
 def import_ledger(
     workbook: DataFrame, change_type: str, tables: Tables, header_names: Mapping[str, str] | None = None
 ) -> None:
-    """Create the ledger of one change type from the workbook that holds it."""
-    sheet = pin(sheet_rows(workbook.select("workbook_id", "file_bytes"), LEDGER_SHEET, header_names))
-    if sheet.where(~lacks_any_header(["program_code", "obtained_on"])).isEmpty():
-        raise ValueError(f"The {change_type} ledger needs a sheet {LEDGER_SHEET} with program_code and obtained_on.")
-    cells = [_cell(field) for field in schemas.LEDGER_FILES[change_type] if field.name != "row_pos"]
-    tables.create(f"ledger_{change_type}", sheet.where("row_pos > 1").select("row_pos", *cells))
+    """Create the ledger of one change type from the first sheet of a single workbook, whatever the file is called."""
+    labelled = workbook.select("workbook_id", F.lit(change_type).alias("change_type"), "file_bytes")
+    sheet = _ledger_sheets(labelled, LEDGERS, header_names)
+    file = sheet.where("row_pos = 1 AND fault IS NULL").first()
+    if not file:
+        raise ValueError(f"The {change_type} ledger is not a workbook that opens.")
+    present = [field.name for field in LEDGERS.cells(change_type) if field.name in file.header]
+    tables.create(f"ledger_{change_type}", sheet.where("row_pos > 1").select("row_pos", *present))
+
+
+def imported_files(tables: Tables, form: LedgerFormat = LEDGERS) -> DataFrame:
+    """The log's rows of the ledger workbooks that were imported."""
+    return tables.of_all_offices(form.log_table).where(F.col("outcome") == IMPORTED)
+
+
+def imported_entries(tables: Tables) -> DataFrame:
+    """The entries of the imported ledgers of all offices, with ``folder`` and ``workbook_id``."""
+    ledgers = [tables.of_all_offices(f"ledger_{kind}").withColumn("change_type", F.lit(kind)) for kind in CHANGE_TYPES]
+    return as_entries(append_by_name(*ledgers), FROM_LEDGER)

@@ -1,8 +1,14 @@
 """Filtering, searching and sorting the dashboard's listings."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.plans import listings
+from snapledger.plans.monitor import MonitoringRun
+from snapledger.queries.monitoring import DOWNLOAD_DATE
+from snapledger.sources.ledger import Ledger
+from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 
 _LISTED_COLUMNS = ("obtained_on", "program_code", "program_name", "institution_name", "credits", "tuition", "division")
@@ -43,6 +49,15 @@ def formatted_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.formatted_listing(entries, _LISTED_COLUMNS)
 
 
+def live_ledger_listing(spark: SparkSession, data_dir: str, run_date: dt.date = DOWNLOAD_DATE) -> DataFrame:
+    """Make a monitoring run, then list each saved view of the ledger that it stored, by institution descending."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "monitor")
+    MonitoringRun(tables, store, run_date).record()
+    columns = [*_LISTED_COLUMNS[:-1], "registered_on", "division"]
+    views = listings.SavedViews(tables.views())
+    return views.sorted_listing(Ledger(store).read(), columns, sort_by="institution_name", descending=True)
+
+
 def facet_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted choices that each filter of each listing offers."""
     return listings.facet_values(Tables(spark, data_dir).ledgers())

@@ -1,13 +1,19 @@
-"""Reading, checking, loading and comparing downloaded workbooks."""
+"""Reading, checking, loading and comparing downloaded workbooks, and taking over offices from theirs."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.model import MODIFIED
 from snapledger.plans import ingest, onboarding
+from snapledger.plans.office_report import office_pages
+from snapledger.plans.take_over import take_over
 from snapledger.session import new_work_folder
+from snapledger.sources import schemas
 from snapledger.sources.archive import file_sizes
-from snapledger.sources.ledger import typed_entries
-from snapledger.sources.sheets import cell_at, sheet_cells, sheet_rows, spread_for_decoding
+from snapledger.sources.ledger import FROM_LEDGER, as_entries, typed_entries
+from snapledger.sources.sheets import cell_at, sheet_cells, sheet_headers, spread_for_decoding
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
@@ -17,10 +23,10 @@ def _workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_decoding(Tables(spark, data_dir).workbooks())
 
 
-def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def _workbook_files(spark: SparkSession, data_dir: str, table: str = "workbooks") -> DataFrame:
     """The table of workbooks unpacked into its folders and read from there, the way that downloads are."""
     tree = WorkbookTree(spark, new_work_folder(spark, "workbooks"))
-    tree.unpack(Tables(spark, data_dir).workbooks())
+    tree.unpack(Tables(spark, data_dir).workbooks(table))
     return tree.read()
 
 
@@ -43,17 +49,18 @@ def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lookup sheet that has one, the column that is taken to hold the divisions."""
     workbooks = _workbook_table(spark, data_dir).select("workbook_id", "file_bytes")
-    headers = sheet_rows(workbooks, ingest.LOOKUP_SHEET).where("row_pos = 1")
+    headers = sheet_headers(workbooks, ingest.LOOKUP_SHEET)
     found = headers.withColumn("column_pos", ingest.division_column().cast("int")).where("column_pos > 0")
     return found.select("workbook_id", "column_pos", cell_at(F.col("column_pos")).alias("header"))
 
 
 def import_workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the workbooks into the two archive tables, and return the listing with each file's clean rows."""
+    """Convert each folder's workbooks into the two archive tables, and return the listing with its clean rows."""
     imported = Tables(spark, new_work_folder(spark, "import"))
     onboarding.import_archive(_workbook_table(spark, data_dir), imported)
-    archive = imported.archive()
-    return archive.files.join(file_sizes(archive.rows), "file_id", "left").select(
+    sizes = file_sizes(imported.of_all_offices("archive_rows"))
+    return imported.of_all_offices("archive_files").join(sizes, "file_id", "left").select(
+        "folder",
         "file_id",
         "file_name",
         "readable",
@@ -77,3 +84,39 @@ def compare_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
         "folder", "program_id", "previous_date", "run_date", "change_type", "program_name", "credits", "division",
         "change_summary",
     )
+
+
+def _imported(spark: SparkSession, data_dir: str, job: Callable[[DataFrame, Tables, dict[str, str]], None]) -> Tables:
+    imported = Tables(spark, new_work_folder(spark, "import"))
+    job(_workbook_files(spark, data_dir, "ledger_workbooks"), imported, Tables(spark, data_dir).header_names())
+    return imported
+
+
+def import_workbook_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert each folder's three ledger workbooks into the ledger tables, and return all their rows."""
+    entries = onboarding.imported_entries(_imported(spark, data_dir, onboarding.import_ledgers))
+    cells = [field.name for field in onboarding.LEDGERS.cells(MODIFIED)]
+    return entries.select("workbook_id", "row_pos", "folder", "change_type", "program_id", "run_date", *cells)
+
+
+def import_legacy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert each folder's workbooks of the older job into its ledger table, and return all its rows."""
+    stored = _imported(spark, data_dir, onboarding.import_legacy_ledger).of_all_offices("legacy_ledger")
+    identity = ["workbook_id", "row_pos", "folder", "change_type", "version_key", "program_id", "run_date"]
+    return as_entries(stored, FROM_LEDGER).select(*dict.fromkeys([*identity, *schemas.LEGACY_LEDGER.names]))
+
+
+def incomplete_ledger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the ledger workbooks, and return each office's pages without what its missing columns cannot show."""
+    imported = _imported(spark, data_dir, onboarding.import_ledgers)
+    return office_pages(onboarding.imported_entries(imported), onboarding.imported_files(imported))
+
+
+def take_over_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inherit every office's ledgers, run the downloads that they do not cover yet, and return the stored entries."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "take-over")
+    downloads, ledgers = (_workbook_files(spark, data_dir, name) for name in ("registry_workbooks", "ledger_workbooks"))
+    return take_over(downloads, ledgers, tables.lookup(), store, tables.header_names()).read().select(
+        "folder", "origin", "change_type", "run_date", "row_pos", "program_id", "status", "division", "program_name",
+        "municipality", "change_summary",
+    )

@@ -27,9 +27,11 @@ BASELINE = "baseline"
 ERROR = "error"
 UNREADABLE_PREVIOUS = "unreadable_previous"
 OVERSIZED = "oversized"
+BLOCKED = (ERROR, UNREADABLE_PREVIOUS, OVERSIZED)
 
 # Unless a row limit is given, a download this many times the size of the first is taken to be unfiltered.
 GROWTH_ALLOWANCE = Fraction(14, 10)
+NO_ROW_LIMIT = 2**63 - 1
 
 
 @dataclass(frozen=True)

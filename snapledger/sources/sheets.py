@@ -1,9 +1,9 @@
 """Reading one named sheet from every workbook of a table, as rows of text cells.
 
-Python only turns bytes into cells. Finding columns, dropping notices, typing and judging happen in Spark.
+Python only turns bytes into cells. Dropping notices, typing and judging happen in Spark.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,21 +19,55 @@ from snapledger.sources.schemas import LONG, TEXT, schema_of
 UNREADABLE = "unreadable"
 NO_SHEET = "no_sheet"
 
-_SHEET_ROW = schema_of(fault=TEXT, header=ArrayType(TEXT), last_row=LONG, row_pos=LONG, cells=ArrayType(TEXT))
+_SHEET_ROW = schema_of(fault=TEXT, last_row=LONG, header=ArrayType(TEXT), row_pos=LONG, cells=ArrayType(TEXT))
 _ROWS_PER_BATCH = 5_000
 
 # The decoder travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def sheet_rows(workbooks: DataFrame, sheet: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per sheet row that holds a value, in the place of the column ``file_bytes``.
+def sheet_rows(workbooks: DataFrame, sheet: str | None, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """One row per row of the named, or else the first, sheet that holds a value, in the place of ``file_bytes``.
 
     Rows have their number ``row_pos``, their ``cells``, the sheet's ``header`` and its ``last_row``. Every workbook
     gives a row 1, whose ``fault`` is set if it cannot be read or lacks the sheet. ``header_names`` renames headers.
 
     A sheet is one compressed stream, so a workbook is the unit of work; the format limits it to 2^20 rows.
     """
+    return _decoded(workbooks, sheet, header_names, lambda header, rows: ((header, *row) for row in rows.items()))
+
+
+def sheet_headers(workbooks: DataFrame, sheet: str | None, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Only each workbook's row 1 of :func:`sheet_rows`."""
+    return _decoded(workbooks, sheet, header_names, lambda header, rows: [(header, 1, rows[1])])
+
+
+def sheet_table(
+    workbooks: DataFrame, sheet: str | None, columns: Sequence[str], header_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """:func:`sheet_rows` with the text under each of these headers as a column, and the ``header`` in row 1 alone.
+
+    Of equal headers the leftmost counts; a column whose header is missing is null.
+    """
+
+    def project(header: list, rows: dict[int, list]) -> Iterator[tuple]:
+        places = [header.index(name) if name in header else -1 for name in columns]
+        for number, cells in rows.items():
+            picked = [cells[place] if 0 <= place < len(cells) else None for place in places]
+            yield (header, 1, []) if number == 1 else (None, number, picked)
+
+    named = [f"get(cells, {place}) AS `{name}`" for place, name in enumerate(columns)]
+    return _decoded(workbooks, sheet, header_names, project).selectExpr("*", *named).drop("cells")
+
+
+def _decoded(
+    workbooks: DataFrame,
+    sheet: str | None,
+    header_names: Mapping[str, str] | None,
+    arrange: Callable[[list, dict[int, list]], Iterable[tuple]],
+) -> DataFrame:
+    """The ``(header, row_pos, cells)`` that ``arrange`` makes of each sheet's renamed header and numbered rows."""
+    renaming = dict(header_names or {})
     labels = workbooks.drop("file_bytes").schema
     schema = StructType([*labels, *_SHEET_ROW])
     arrow_schema, label_names = to_arrow_schema(schema), labels.names
@@ -49,8 +83,8 @@ def sheet_rows(workbooks: DataFrame, sheet: str, header_names: Mapping[str, str]
         except Exception:
             # Damage surfaces as errors of the zip, deflate, XML and number parsers alike.
             fault = UNREADABLE
-        header, last_row = rows.setdefault(1, []), max(rows)
-        return ((fault, header, last_row, number, cells) for number, cells in rows.items())
+        header, last_row = [renaming.get(text, text) for text in rows.setdefault(1, [])], max(rows)
+        return ((fault, last_row, *row) for row in arrange(header, rows))
 
     def to_batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=arrow_schema)
@@ -68,11 +102,7 @@ def sheet_rows(workbooks: DataFrame, sheet: str, header_names: Mapping[str, str]
         if pending:
             yield to_batch(pending)
 
-    rows = workbooks.mapInArrow(decode, schema)
-    if not header_names:
-        return rows
-    renaming = F.create_map(*[F.lit(text) for pair in header_names.items() for text in pair])
-    return rows.withColumn("header", F.transform("header", lambda old: F.coalesce(renaming[old], old)))
+    return workbooks.mapInArrow(decode, schema)
 
 
 def spread_for_decoding(workbooks: DataFrame) -> DataFrame:
@@ -86,11 +116,6 @@ def cell_at(position: Column) -> Column:
     return F.get("cells", (position - 1).cast("int"))
 
 
-def cell_under(header: str) -> Column:
-    """A sheet row's cell in the leftmost column with exactly that header."""
-    return cell_at(F.array_position("header", header))
-
-
 def missing_headers(names: Sequence[str]) -> Column:
     """Those of the names that the sheet's header lacks, in the order given."""
     return F.array_except(F.lit(list(names)), "header")

@@ -1,7 +1,8 @@
 """A folder tree of downloaded workbooks, read as a table like ``schemas.WORKBOOKS``.
 
 ``folder`` is a file's path below the root, and ``workbook_id`` a hash of folder and name. A tree that was unpacked
-from a table keeps the table's ids: its files are named ``<id>@<name>``, with folder and name percent-encoded.
+from a table keeps the table's ids and names, whatever a file system would make of them: its files are named by id, and
+a hidden table beside them holds their true folders and names.
 """
 
 import uuid
@@ -14,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.operators.joins import local_frame
+from snapledger.operators.ranking import keep_last
 from snapledger.session import batched_listing, task_count
 from snapledger.sources.files import Folder
 
 _FOUND_FILES = "path string, modificationTime timestamp"
 _BINARY_FILES = f"{_FOUND_FILES}, length bigint, content binary"
-_ID_TAG = "^(-?[0-9]{1,19})@"
+_UNPACKED_NAME = r"^(-?[0-9]{1,19})\.unpacked\z"
+_TRUE_NAMES = "_unpacked/names"
 # Tasks per core for decoding, so that one slow task does not leave the others idle for long.
 _WAVES = 2
 
@@ -38,7 +41,7 @@ class WorkbookTree:
         """Every file of the tree."""
         with batched_listing(self._spark):
             files = self._spark.read.format("binaryFile").load(self._root.uri, recursiveFileLookup=True)
-        return self.completed(self._as_workbooks(files))
+        return self._as_workbooks(self._empty_files().unionByName(files.drop("length")))
 
     def watch(self) -> DataFrame:
         """The stream of new files. Pass each of its micro-batches through :meth:`completed`."""
@@ -46,18 +49,18 @@ class WorkbookTree:
         reader = self._spark.readStream.format("binaryFile").schema(_BINARY_FILES)
         with batched_listing(self._spark):
             # A download that is moved in keeps its old modification time, and must not be skipped for it.
-            return self._as_workbooks(reader.load(self._root.uri, recursiveFileLookup=True, maxFileAge="36500d"))
+            return reader.load(self._root.uri, recursiveFileLookup=True, maxFileAge="36500d").drop("length")
 
-    def completed(self, scanned: DataFrame) -> DataFrame:
-        """Scanned files together with those of no bytes, dealt out evenly for decoding.
+    def completed(self, scanned: DataFrame, listed: DataFrame) -> DataFrame:
+        """The workbooks of a micro-batch: the ``scanned`` files, and those ``listed`` for it that have no bytes.
 
-        A scan passes over empty files silently, but a failed download must be reported. It also puts the largest
-        files into the same task, and moving a workbook costs far less than decoding it.
+        A scan passes over empty files silently, but a failed download must be reported.
         """
-        workbooks = self._empty_files().unionByName(scanned)
-        return workbooks.repartition(_WAVES * task_count(self._spark), "workbook_id")
+        workbooks = self._as_workbooks(listed.withColumn("content", F.lit(b"")).unionByName(scanned))
+        return keep_last(workbooks, ["workbook_id"], [F.length("file_bytes")])
 
     def _empty_files(self) -> DataFrame:
+        """The files of no bytes, which a scan would pass over."""
         root, arrow_uri = self._root.uri, self._arrow_uri()
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,30 +77,27 @@ class WorkbookTree:
         root_storage, root_path = arrow_fs.FileSystem.from_uri(arrow_uri)
         tops = [(entry.path,) for entry in root_storage.get_file_info(arrow_fs.FileSelector(root_path))]
         found = local_frame(self._spark, tops, "path string").mapInArrow(find, _FOUND_FILES)
-        return self._as_workbooks(found.withColumn("content", F.lit(b"")))
+        return found.withColumn("content", F.lit(b""))
 
     def unpack(self, workbooks: DataFrame) -> None:
         """Write each row of a table of workbooks as a file. A file appears whole, and a retried task does no harm."""
         arrow_uri = self._arrow_uri()
 
-        def encoded(name: str) -> str:
-            text = quote(name, safe=" ()")
-            return f"%{ord(text[0]):X}{text[1:]}" if text.startswith(("_", ".")) else text
-
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             storage, base = arrow_fs.FileSystem.from_uri(arrow_uri)
             for batch in batches:
                 for row, content in zip(batch.drop_columns("file_bytes").to_pylist(), batch["file_bytes"], strict=True):
-                    folder = f"{base}/{encoded(row['folder'])}".rstrip("/")
+                    folder = f"{base}/{row['folder_id']}"
                     storage.create_dir(folder)
                     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
                     with storage.open_output_stream(draft) as file:
                         file.write(content.as_buffer())
-                    storage.move(draft, f"{folder}/{row['workbook_id']}@{encoded(row['file_name'])}")
+                    storage.move(draft, f"{folder}/{row['workbook_id']}.unpacked")
                 yield batch.select(["workbook_id"])
 
-        self._root.create()
-        files = workbooks.select("workbook_id", "folder", "file_name", "file_bytes")
+        names = workbooks.select("workbook_id", "folder", "file_name")
+        names.write.mode("append").parquet(self._root.path(_TRUE_NAMES))
+        files = workbooks.select("workbook_id", F.hex(F.xxhash64("folder")).alias("folder_id"), "file_bytes")
         files.mapInArrow(write, "workbook_id bigint").write.format("noop").mode("append").save()
 
     def _arrow_uri(self) -> str:
@@ -105,20 +105,24 @@ class WorkbookTree:
         return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
 
     def _as_workbooks(self, files: DataFrame) -> DataFrame:
-        relative = F.substr("path", F.lit(len(self._root.uri) + 2))
-        folder, name = F.regexp_extract(relative, "(?s)^(.*)/", 1), F.substring_index("path", "/", -1)
-        tagged_id = F.when(name.rlike(_ID_TAG), F.regexp_extract(name, _ID_TAG, 1).try_cast("bigint"))
-
-        def decoded(encoded: Column, plain: Column) -> Column:
-            return F.coalesce(F.when(tagged_id.isNotNull(), F.try_url_decode(encoded)), plain)
-
-        return files.select(
-            F.coalesce(tagged_id, F.xxhash64(relative)).alias("workbook_id"),
-            decoded(folder, folder).alias("folder"),
-            decoded(F.regexp_replace(name, _ID_TAG, ""), name).alias("file_name"),
+        """Name the files, and deal them out evenly: moving a workbook costs far less than decoding it."""
+        relative, name = F.substr("path", F.lit(len(self._root.uri) + 2)), F.substring_index("path", "/", -1)
+        unpacked_id = F.regexp_extract(name, _UNPACKED_NAME, 1).try_cast("bigint")
+        workbooks = files.select(
+            F.coalesce(unpacked_id, F.xxhash64(relative)).alias("workbook_id"),
+            F.regexp_extract(relative, "(?s)^(.*)/", 1).alias("folder"),
+            name.alias("file_name"),
             F.col("modificationTime").alias("arrived_at"),
             F.col("content").alias("file_bytes"),
-        )
+        ).repartition(_WAVES * task_count(self._spark), "workbook_id")
+        if not self._root.exists(_TRUE_NAMES):
+            return workbooks
+        reader = self._spark.read.schema("workbook_id bigint, folder string, file_name string")
+        names = reader.parquet(self._root.path(_TRUE_NAMES)).distinct().toDF("workbook_id", "true_folder", "true_name")
+        return workbooks.join(names, "workbook_id", "left").withColumns({
+            "folder": F.coalesce("true_folder", "folder"),
+            "file_name": F.coalesce("true_name", "file_name"),
+        }).select(*workbooks.columns)
 
 
 def read_workbook(spark: SparkSession, path: str) -> DataFrame:

@@ -25,13 +25,16 @@ class NoSuchSheet(Exception):
     """The workbook opens but has no sheet of the wanted name."""
 
 
-def read_sheet(content: bytes, sheet: str) -> list[SheetRow]:
-    """The number and the cell texts of every row that holds a value; a cell without one is ``None``."""
+def read_sheet(content: bytes, sheet: str | None) -> list[SheetRow]:
+    """The number and the cell texts of every row that holds a value; a cell without one is ``None``.
+
+    Without a name, the first sheet is read.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _related_parts(package, "")["officeDocument"]
         parts = _related_parts(package, workbook)
         for entry in fromstring(package.read(workbook)).iterfind("{*}sheets/{*}sheet"):
-            if entry.get("name") == sheet:
+            if sheet in (None, entry.get("name")):
                 part = next(parts[value] for name, value in entry.items() if name.endswith("}id"))
                 return list(_rows(package, part, _CellReader(package, parts)))
     raise NoSuchSheet(sheet)

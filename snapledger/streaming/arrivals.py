@@ -12,7 +12,7 @@ from snapledger.sources.archive import Archive
 from snapledger.sources.store import Dataset, Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
-from snapledger.streaming.inbox import applied_once
+from snapledger.streaming.inbox import applied_once, listed_files
 
 ANNOUNCED_FILES = Dataset("announced_files", schemas.ARCHIVE_FILES)
 
@@ -38,9 +38,13 @@ def monitor_announcements(
 def load_arriving_workbooks(
     tree: WorkbookTree, store: Store, header_names: Mapping[str, str] | None = None
 ) -> DataStreamWriter:
-    """Load each workbook that appears in the tree into the typed snapshot table, once, and log its outcome."""
+    """Load each workbook that appears in the tree into the typed snapshot table, once, and log its outcome.
 
-    def apply(workbooks: DataFrame) -> None:
-        ingest_workbooks(tree.completed(workbooks), store, header_names)
+    A stream sees each path once. To load a failed download that was repaired in place, run the batch job on the store.
+    """
+    name = "workbook_inbox"
+
+    def apply(files: DataFrame) -> None:
+        ingest_workbooks(tree.completed(files, listed_files(store, name)), store, header_names)
 
-    return applied_once(tree.watch(), store, "workbook_inbox", apply)
+    return applied_once(tree.watch(), store, name, apply)

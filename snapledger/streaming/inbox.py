@@ -51,7 +51,26 @@ def applied_once(stream: DataFrame, store: Store, name: str, apply: Callable[[Da
             store.record_progress(name, batch_id)
             apply(batch)
 
-    return stream.writeStream.option("checkpointLocation", store.folder.path(f"_streams/{name}")).foreachBatch(handle)
+    return stream.writeStream.option("checkpointLocation", _checkpoint(store, name)).foreachBatch(handle)
+
+
+def listed_files(store: Store, name: str) -> DataFrame:
+    """``path`` and ``modificationTime`` of the files in the micro-batch that a file stream is applying.
+
+    They come from the stream's own checkpoint, so the watched folder is not listed a second time.
+    """
+    batch_id = store.progress(name)
+    reader = store.spark.read.schema("path string, timestamp bigint, batchId bigint")
+    logged = reader.json(f"{_checkpoint(store, name)}/sources/0/{{{batch_id},{batch_id}.compact}}")
+    # The checkpoint holds URIs, whereas scans give plain paths.
+    path = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
+    return logged.where(F.col("batchId") == batch_id).select(
+        path.alias("path"), F.timestamp_millis("timestamp").alias("modificationTime")
+    )
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return store.folder.path(f"_streams/{name}")
 
 
 def drain(writer: DataStreamWriter) -> None:

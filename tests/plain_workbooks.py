@@ -5,7 +5,7 @@ import io
 import re
 import zipfile
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import ROUND_HALF_UP, Decimal
 from functools import cached_property
 from xml.dom.minidom import Element, parseString
@@ -45,8 +45,8 @@ def _address(cell: Element) -> tuple[int, int]:
     return int(row), 26 * (ord(first or "@") - ord("@")) + ord(last) - ord("@")
 
 
-def read_cells(content: bytes, sheet: str) -> dict[tuple[int, int], str] | str:
-    """The sheet's cell texts by row and column, or the reason why there are none."""
+def read_cells(content: bytes, sheet: str | None) -> dict[tuple[int, int], str] | str:
+    """The named, or else the first, sheet's cell texts by row and column, or the reason why there are none."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return "unreadable"
     package = zipfile.ZipFile(io.BytesIO(content))
@@ -55,7 +55,7 @@ def read_cells(content: bytes, sheet: str) -> dict[tuple[int, int], str] | str:
     def everywhere(tag: str) -> list[Element]:
         return [element for part in parts.values() for element in part.getElementsByTagName(tag)]
 
-    links = [item.getAttribute("r:id") for item in everywhere("sheet") if item.getAttribute("name") == sheet]
+    links = [item.getAttribute("r:id") for item in everywhere("sheet") if sheet in (None, item.getAttribute("name"))]
     if not links:
         return "no_sheet"
     target = next(
@@ -89,11 +89,12 @@ class Book:
     file_name: str
     arrived_at: dt.datetime
     file_bytes: bytes
+    names: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
         sheet = read_cells(self.file_bytes, "Programas")
         self.fault, self.cells = (sheet, {}) if isinstance(sheet, str) else (None, sheet)
-        self.header = {column: text for (row, column), text in self.cells.items() if row == 1}
+        self.header = {column: self.names.get(text, text) for (row, column), text in self.cells.items() if row == 1}
         self.missing = [name for name in SHEET_COLUMNS if name not in self.header.values()]
         if not self.fault and {"program_code", "credits", "registered_on"} & set(self.missing):
             self.fault = "missing_required"

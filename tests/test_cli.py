@@ -7,8 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from snapledger.cli import build_parser, main
+from snapledger.plans.dashboard import RECORDS
 from snapledger.sources.ledger import Ledger
-from tests.builders import archive, day, download, file_name, program, rows_of, workbook, write_tables
+from tests.builders import archive, day, download, entry, file_name, numbered, program, rows_of, workbook, write_tables
 
 HEADERS = {
     "CLAVE": "program_code",
@@ -46,11 +47,12 @@ def test_from_workbooks_to_a_dashboard(run, store, tmp_path, capsys):
     assert run("import-ledger", "--workbook", tmp_path / "nuevos.xlsx", "--type", "added", *importing) == 0
     with pytest.raises(FileNotFoundError, match="ledger_removed"):
         run("dashboard", *data, *output, "--date", day(8))
-    for command in (["backfill"], ["report"], ["dashboard", "--date", day(8)]):
+    for command in (["backfill"], ["dashboard", "--date", day(8)], ["report"]):
         assert run(*command, *data, *output) == 0
     assert rows_of(Ledger(store).read(), "run_date", "program_id", "division", "change_summary") == [
         (day(2), 9, None, None), (day(8), 1, "Artes", "credits: 40 → 44"), (day(8), 2, "Sin clasificar", None)
     ]
+    assert rows_of(store.read(RECORDS), "program_code") == [("1",), ("2",), ("9",)]
 
     capsys.readouterr()
     run("folders", *output)
@@ -85,3 +87,35 @@ def test_a_query_is_run_by_name(run, tmp_path):
     assert pq.read_table(tmp_path / "result")["outcome"].to_pylist() == ["baseline"]
     with pytest.raises(SystemExit):
         build_parser().parse_args(["query", "no_such_query", "--data", data])
+
+
+def test_only_a_stated_row_limit_blocks_runs_and_that_shows_in_the_exit_status(run, store, tmp_path):
+    files = {number: [program(code) for code in range(size)] for number, size in ((1, 2), (2, 10))}
+    data = write_tables(tmp_path, **archive(files), portal_rows=download([program(code) for code in range(11)]))
+    limited = ("--data", data, "--store", tmp_path / "limited", "--row-limit", 5)
+    assert run("backfill", *limited) == run("monitor", *limited, "--date", day(3)) == 1
+    assert run("backfill", "--data", data, "--store", store.folder.uri) == 0
+    assert Ledger(store).read().count() == 8
+
+
+def test_the_entries_of_a_run_can_be_filtered_searched_and_sorted(run, store, tmp_path):
+    today = [program(1, credits=44), program(2, sector="A", credits=9), program(3, sector="A", credits=10), program(4)]
+    views = [
+        {"view_id": 1, "change_type": "added", "sector": "A"},
+        {"view_id": 2, "change_type": "modified", "changed_field": "credits", "search_text": "40 → 44"},
+        {"view_id": 3, "change_type": "added", "search_text": "PROGRAMA 4"},
+        {"view_id": 4, "change_type": "removed"},
+    ]
+    inherited = numbered([entry(8, "1/1/24", sector="A", credits="10.0")])
+    tables = archive({1: [program(1)]}) | {"portal_rows": download(today), "listing_views": views}
+    folders = ("--data", write_tables(tmp_path, **tables, ledger_added=inherited), "--store", store.folder.uri)
+    run("monitor", *folders, "--date", day(2))
+    run("listing", *folders, "--sort-by", "credits", "--descending", "--output", tmp_path / "listing")
+    listed = store.spark.read.parquet(str(tmp_path / "listing"))
+    assert rows_of(listed, "view_id", "position", "origin", "program_code", "credits", "obtained_on", "n_total") == [
+        (1, 1, "run", "2", "9", "2025-01-02", 4),
+        (1, 2, "run", "3", "10", "2025-01-02", 4),
+        (1, 3, "ledger", "8", "10", "2024-01-01", 4),
+        (2, 1, "run", "1", "44", "2025-01-02", 1),
+        (3, 1, "run", "4", "40", "2025-01-02", 4),
+    ]

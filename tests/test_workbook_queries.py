@@ -80,9 +80,9 @@ def test_load_log_of_the_stream(books, check):
 
 def test_imported_archive(books, check):
     imported = [
-        (book.workbook_id, book.file_name, not fault, None if fault else ",".join(book.missing), len(book.rows))
+        (book.folder, book.workbook_id, book.file_name, not book.content_fault, absent, len(book.rows))
         for book in books
-        for fault in [book.content_fault]
+        for absent in [None if book.content_fault else ",".join(book.missing)]
     ]
     check(workbooks.import_workbook_archive, imported)
 

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.llm.documents import text_checksum
@@ -33,12 +33,18 @@ from snapledger.session import settle
 
 MAX_BLOCK_SHINGLES = 500_000
 
+_CELL = ("hub", "band")
 _PROFILES = """doc_id bigint, n_shingles bigint, profile binary, band int, bundles array<bigint>,
                weights array<int>, prefix array<bigint>"""
 
 
 def jaccard_components(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 512, **sizes: int
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    count_links: bool = True,
+    block_size: int = 512,
+    **sizes: int,
 ) -> DataFrame:
     """Link documents whose sets of shingles have a Jaccard similarity of at least ``threshold``; no link is missed.
 
@@ -48,6 +54,9 @@ def jaccard_components(
     Returns for each row only ``doc_id``, ``n_shingles``, ``component_id``, the smallest id that links lead to, and
     ``n_links``. Repeated rows link like any other copies; rows without ``doc_id`` are left out. A tile pairs two blocks
     of about ``block_size`` profiles. Neither that nor ``sizes`` (see ``WindowCounter``) affects the result.
+
+    Counting the links within a group of different but similar texts takes a comparison for each. Without
+    ``count_links`` there is no ``n_links``, and the bulk of such a group is connected in linear time.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("The width must be positive, and the threshold above 0 and at most 1.")
@@ -60,21 +69,23 @@ def jaccard_components(
         .groupBy("profile")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"), *traits)
     )
-    tiled = _tiles(profiles, block_size).join(profiles.drop("band", "prefix"), "profile")
-    links = settle(tiled.groupBy(*TILE).applyInArrow(lambda members: link_tile(members, least), TILE_LINKS))
+    tiling = _Tiling(profiles, least, block_size)
+    links = tiling.all_links() if count_links else tiling.spanning_links()
 
     linked = attach(described.where(F.isnotnull("profile")), _outcomes(profiles, links, least), ["profile"], "left")
-    return linked.unionByName(described.where(F.isnull("profile")), allowMissingColumns=True).select(
+    everyone = linked.unionByName(described.where(F.isnull("profile")), allowMissingColumns=True).select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return everyone if count_links else everyone.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each component, that with the smallest ``doc_id``. Rows without ``doc_id`` all stay."""
-    keepers = settle(jaccard_components(docs, width, threshold).where("doc_id = component_id").select("doc_id"))
+    components = jaccard_components(docs, width, threshold, count_links=False)
+    keepers = settle(components.where("doc_id = component_id").select("doc_id"))
     kept = docs.select("doc_id", text_checksum().alias("checksum"), F.struct("*").alias("row")).join(
         keepers, "doc_id", "left_semi"
     )
@@ -115,36 +126,75 @@ def _describe(threshold: Fraction, piece: CountedPiece) -> pa.Table:
     })
 
 
-def _tiles(profiles: DataFrame, block_size: int) -> DataFrame:
-    """The tiles in which each profile takes part.
+class _Tiling:
+    """Deals profiles into tiles, and has these compared.
 
-    A hub's profiles form a cell per size band, which those of the next band visit. A large cell is dealt into blocks,
-    and every two blocks make a tile, so that a hot group spreads over many tasks of bounded size.
+    A hub's profiles have a *seat* in one cell per size band, and also visit the cell of the band below. A large cell is
+    dealt into blocks, and two blocks make a tile, so that a hot group spreads over many tasks of bounded size.
     """
-    postings = profiles.select("profile", "node", "n_shingles", "band", F.explode("prefix").alias("bundle"))
-    hubs = postings.groupBy("bundle").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = settle(
-        attach(postings, hubs, ["bundle"])
-        .groupBy("profile", "n_shingles", F.col("band").alias("own_band"))
-        .agg(F.collect_set("hub").alias("hubs"))
-    )
-    seats = (
-        members.withColumn("hub", F.explode("hubs"))
-        .withColumn("band", F.explode(F.array("own_band", F.col("own_band") - 1)))
-        .withColumn("hubs", F.filter("hubs", lambda other: other < F.col("hub")))
-    )
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("n_shingles") / MAX_BLOCK_SHINGLES))
-    is_needed = (F.count("*") > 1) & (F.min("own_band") == F.col("band"))
-    cells = seats.groupBy("hub", "band").agg(F.when(is_needed, n_blocks).alias("n_blocks")).dropna()
-    return (
-        attach(seats, cells, ["hub", "band"])
-        .withColumn("block", F.pmod(F.xxhash64("profile"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            "hub", "band", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-            "profile", "block", "own_band", F.col("hubs").alias("smaller_hubs"),
+
+    def __init__(self, profiles: DataFrame, threshold: Fraction, block_size: int):
+        self._profiles, self._threshold, self._block_size = profiles, threshold, block_size
+        postings = profiles.select("profile", "node", "n_shingles", "band", F.explode("prefix").alias("bundle"))
+        hubs = postings.groupBy("bundle").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
+        members = settle(
+            attach(postings, hubs, ["bundle"])
+            .groupBy("profile", "node", "n_shingles", F.col("band").alias("own_band"))
+            .agg(F.collect_set("hub").alias("hubs"))
         )
-    )
+        self._seats = (
+            members.withColumn("hub", F.explode("hubs"))
+            .withColumn("band", F.explode(F.array("own_band", F.col("own_band") - 1)))
+            .withColumn("smaller_hubs", F.filter("hubs", lambda other: other < F.col("hub")))
+        )
+
+    def all_links(self) -> DataFrame:
+        """Every link, each counted once."""
+        return self._links(self._seats, F.lit(True))
+
+    def spanning_links(self) -> DataFrame:
+        """Enough links to give the same components as all of them.
+
+        One block of each cell first meets the whole cell, which connects most of a large group of near copies. Members
+        of a cell's largest component then need not meet each other; all remaining pairs do.
+        """
+        cells = settle(self._seats.groupBy(*_CELL).agg(self._n_blocks(F.lit(True)).alias("n_blocks")))
+        seats, goes_first = attach(self._seats, cells, _CELL), F.pmod(F.hash("profile"), "n_blocks") == 0
+        links = self._links(seats, goes_first)
+        if cells.where("n_blocks > 1").isEmpty():
+            return links
+        rest = settle(
+            seats.where(~goes_first)
+            .join(connected_components(links, "node", "root"), "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+        )
+        sizes = rest.groupBy(*_CELL, "component").count()
+        largest = sizes.groupBy(*_CELL).agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        return links.union(self._links(attach(rest, largest, _CELL), F.col("component") != F.col("largest")))
+
+    def _n_blocks(self, among: Column) -> Column:
+        shingles = F.sum(F.when(among, F.col("n_shingles")))
+        return F.ceil(F.greatest(F.count_if(among) / self._block_size, shingles / MAX_BLOCK_SHINGLES))
+
+    def _links(self, seats: DataFrame, is_probe: Column) -> DataFrame:
+        """The links within cells that have a probe at either end. The probes' blocks are numbered first."""
+        is_needed = (F.count("*") > 1) & (F.min("own_band") == F.col("band")) & F.bool_or(is_probe)
+        cells = seats.groupBy(*_CELL).agg(
+            F.when(is_needed, self._n_blocks(is_probe)).alias("n_probing"), self._n_blocks(~is_probe).alias("n_other")
+        )
+        ticket, n_probing = F.xxhash64("profile"), F.col("n_probing")
+        block = F.when(is_probe, F.pmod(ticket, n_probing)).otherwise(n_probing + F.pmod(ticket, "n_other"))
+        n_met = n_probing + F.when(is_probe, F.col("n_other")).otherwise(0)
+        tiled = (
+            attach(seats, cells.dropna(), _CELL)
+            .withColumn("block", block)
+            .withColumn("met", F.explode(F.sequence(F.lit(0), n_met - 1)))
+            .withColumns({"low": F.least("block", "met"), "high": F.greatest("block", "met")})
+            .select(*TILE, "profile", "block", "own_band", "smaller_hubs")
+            .join(self._profiles.drop("band", "prefix"), "profile")
+        )
+        threshold = self._threshold
+        return settle(tiled.groupBy(*TILE).applyInArrow(lambda members: link_tile(members, threshold), TILE_LINKS))
 
 
 def _outcomes(profiles: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:

@@ -1,5 +1,6 @@
 """The tiled join finds exactly the links that comparing all pairs does."""
 
+import random
 from fractions import Fraction
 from itertools import combinations
 
@@ -40,6 +41,15 @@ def test_equals_brute_force(spark, width, threshold, options):
     assert joined(spark, texts, width, float(threshold), **options) == brute_force(texts, width, Fraction(threshold))
 
 
+@pytest.mark.parametrize("block_size", [3, 20])
+def test_skipping_pairs_that_are_connected_anyway_changes_no_component(spark, block_size):
+    draw = random.Random(block_size)
+    group = [" ".join(f"w{n}" if draw.random() > 0.025 else draw.choice("xy") for n in range(80)) for _ in range(200)]
+    texts = dict(enumerate(group + edited_copies(block_size, 200)))
+    expected = {doc_id: row[:3] for doc_id, row in brute_force(texts, 5, Fraction(4, 5)).items()}
+    assert joined(spark, texts, count_links=False, block_size=block_size) == expected
+
+
 def test_the_threshold_itself_links_and_chains_form_one_component(spark):
     texts = {4: numbered(0, 68), 3: numbered(0, 84), 2: numbered(0, 104), 1: numbered(0, 130)}
     assert joined(spark, texts) == {4: (4, 64, 2, 1), 3: (3, 80, 2, 2), 2: (2, 100, 2, 1), 1: (1, 126, 1, 0)}

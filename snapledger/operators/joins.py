@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,12 +23,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Pin a side that ought to be small, measuring it on the way: broadcast it if it is, else leave it to a shuffle."""
-    size = Observation()
-    row_bytes = F.octet_length(F.struct(*frame.columns).cast("string"))
-    pinned = pin(frame.observe(size, F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")))
-    is_small = size.get["rows"] <= max_rows and (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
-    return F.broadcast(pinned) if is_small else pinned
+    """Pin and measure a side that ought to be small: broadcast it if it is, else leave it to a shuffle join."""
+    pinned = pin(frame)
+    row_bytes = F.octet_length(F.struct("*").cast("string"))
+    n_rows, n_bytes = pinned.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(pinned) if n_rows <= max_rows and n_bytes <= MAX_BROADCAST_BYTES else pinned
 
 
 def rows_at(

@@ -21,15 +21,18 @@ _LINKS = "node bigint, parent bigint"
 def connected_components(links: DataFrame, left: str, right: str, links_at_once: int = 2_000_000) -> DataFrame:
     """``(node, component)`` for every linked node but the smallest of each component, which gives it its name.
 
-    A task holds no more than about ``links_at_once`` links in memory.
+    A task holds no more than about ``links_at_once`` links in memory. It is given that many, since the more
+    links it sees together, the fewer passes are needed.
     """
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).cast("bigint").alias("node"), F.least(left, right).cast("bigint").alias("parent")
     )
     while True:
+        edges = pin(edges.distinct())
+        n_tasks = edges.count() // links_at_once + 1
         # Which links a task merges depends on their order, so its output is pinned before anything shuffles it.
-        edges = pin(_merge_within_tasks(edges.distinct(), links_at_once)).distinct()
-        if _is_forest_of_stars(edges):
+        edges = pin(_merge_within_tasks(edges.coalesce(n_tasks), links_at_once))
+        if n_tasks == 1 or _is_forest_of_stars(edges := edges.distinct()):
             return edges.withColumnRenamed("parent", "component")
         edges = _small_star(pin(_large_star(edges)))
 

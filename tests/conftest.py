@@ -33,6 +33,8 @@ def table_folder(tmp_path_factory) -> Callable[[str], str]:
 
     def folder(name: str) -> str:
         if name.startswith("sf"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
             return str(Path(os.environ["TEST_DATA_DIR"]) / name)
         return write_tables(tmp_path_factory.mktemp(name), **(Awkward(seed=1).tables() if name == "awkward" else {}))
 

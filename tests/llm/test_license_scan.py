@@ -25,7 +25,7 @@ def base_figures(text: str | None) -> tuple:
 
 def test_base_phrases_equal_brute_force(spark, tmp_path):
     draw = random.Random(4)
-    bits = ["under the", "MIT License", "the mit", "MİT license", "cc BY", "nc", "by-nc", "Apache_License", "version 2.0"]
+    bits = "under the|MIT License|the mit|MİT license|cc BY|nc|by-nc|Apache_License|version 2.0".split("|")
     made = [draw.choice(" ,\n ").join(draw.choices(bits, k=draw.randrange(30))) for _ in range(150)]
     texts = dict(enumerate([*made, *ODD_TEXTS, "cc by nc", numbered(0, 200_000) + " CC BY-NC"]))
     corpus(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

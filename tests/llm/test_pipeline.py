@@ -28,7 +28,10 @@ def test_each_stage_takes_effect(spark, write_corpus):
         assert docs.dtypes == original.dtypes
         dropped[name] = sorted(before.keys() - by_id(docs).keys())
     assert dropped == {
-        "quality_classifier": [20, 21, 22, 23, 24, 25], "line_dedup": [30], "jaccard_join": [31], "decontamination": [32],
+        "quality_classifier": [20, 21, 22, 23, 24, 25],
+        "line_dedup": [30],
+        "jaccard_join": [31],
+        "decontamination": [32],
     }
     kept, given = by_id(docs), by_id(original)
     assert [doc_id for doc_id in kept if kept[doc_id] != given[doc_id]] == [2]

@@ -32,7 +32,8 @@ def test_query_equals_its_sql(spark, samples, name):
     ],
 )
 def test_held_out_accuracy(spark, samples, name, table, is_right, least):
-    held_out = getattr(queries, name)(spark, samples).where("held_out").join(read_table(spark, samples, table), "doc_id")
+    truth = read_table(spark, samples, table)
+    held_out = getattr(queries, name)(spark, samples).where("held_out").join(truth, "doc_id")
     assert held_out.agg(F.avg(F.expr(is_right).cast("int"))).first()[0] >= least
 
 

@@ -63,7 +63,8 @@ def test_labels_teach_new_stems_but_copies_teach_nothing(spark):
         for doc_id in range(120)
     }
     texts |= dict.fromkeys(range(200, 240), f"rarity {texts[0]}")
-    marks = local_frame(spark, [(doc_id, int("zork" in text)) for doc_id, text in texts.items()], "doc_id long, label int")
+    rows = [(doc_id, int("zork" in text)) for doc_id, text in texts.items()]
+    marks = local_frame(spark, rows, "doc_id bigint, label int")
     model = ToxicityModel.fit(corpus(spark, texts), marks)
     unseen = {1: "abc zorkunseen def zorkother", 2: "abc rarity def rarity", 3: "not zorkabc, never zorkdef"}
     assert {doc_id: row.predicted for doc_id, row in by_id(model.score(corpus(spark, unseen))).items()} == {

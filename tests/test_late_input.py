@@ -38,15 +38,15 @@ def test_plain_readers_find_only_the_latest_publication(spark, make_tables, stor
 def test_names_that_no_file_system_takes_survive_unpacking(spark, make_tables, tmp_path):
     names = [("ñ" * 300, "ñ" * 300 + ".xlsx"), ("../_up", ".a/b\n.xlsx"), ("", "")]
     books = [
-        {"workbook_id": -number, "folder": folder, "file_name": name, "arrived_at": moment(1), "file_bytes": b"x" * number}
-        for number, (folder, name) in enumerate(names)
+        {"workbook_id": -n, "folder": folder, "file_name": name, "arrived_at": moment(1), "file_bytes": b"x" * n}
+        for n, (folder, name) in enumerate(names)
     ]
     tree = WorkbookTree(spark, str(tmp_path / "tree"))
     tree.unpack(make_tables(workbooks=books).workbooks())
     assert rows_of(tree.read(), "folder", "file_name") == sorted(names)
 
 
-def test_a_stream_logs_empty_files_without_a_walk_and_a_repaired_one_loads(spark, store, tmp_path, monkeypatch, configure):
+def test_empty_files_are_logged_without_a_walk_and_load_once_repaired(spark, store, tmp_path, monkeypatch, configure):
     configure({"spark.sql.streaming.fileSource.log.compactInterval": "2"})
     (folder := tmp_path / "tree" / "año 100%+").mkdir(parents=True)
     tree = WorkbookTree(spark, str(tmp_path / "tree"))

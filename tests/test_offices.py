@@ -45,11 +45,11 @@ def header_names(folder: str) -> dict[str, str]:
 
 
 def translated(summary: str, names: dict[str, str]) -> str:
-    pieces = [piece.partition(":") for piece in summary.split(" | ")]
-    return " | ".join(
-        (field.replace(field.strip(), names[field.strip()]) if colon and field.strip() in names else field) + colon + rest
-        for field, colon, rest in pieces
-    )
+    pieces = []
+    for field, colon, rest in (piece.partition(":") for piece in summary.split(" | ")):
+        header = field.strip()
+        pieces.append((field.replace(header, names[header]) if colon and header in names else field) + colon + rest)
+    return " | ".join(pieces)
 
 
 def ledger_rows(folder: str, ending: str, sheet: str | None) -> tuple[list[dict], set[str]]:
@@ -184,7 +184,9 @@ def test_reports_leave_out_what_missing_columns_cannot_show(spark, make_tables,
         ("b", "Nuevos_posgrado.xlsx", book(["p", None, "q", "p", "sector", "r", "s", "t"])),
         ("c", "Modificados_posgrado.xlsx", book(
             ["FECHA", "change_summary", "program_code", "division"],
-            ["2/1/25", " CR : 1 → 2", 5, "Artes"], ["1/1/25", "credits: 2 → 3", 5, "Artes"], ["?", None, "s/c", "Otra"],
+            ["2/1/25", " CR : 1 → 2", 5, "Artes"],
+            ["1/1/25", "credits: 2 → 3", 5, "Artes"],
+            ["?", None, "s/c", "Otra"],
         )),
     )
     imported = Tables(spark, str(tmp_path))

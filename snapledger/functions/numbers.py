@@ -3,27 +3,58 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from snapledger.functions.text import Cell, as_column, empty_to_null, fill_label
+from snapledger.functions.text import Cell, as_column, empty_to_null, fill_label, trimmed
 from snapledger.model import DASH, MONEY
 
-# Fifteen digits before the point: a cell of 10^15 or more overflows, and so is no number.
-_NUMBER_TYPE = "decimal(38,23)"
+# A cell of 10^15 or more overflows these digits, and so is no number.
+_WHOLE_DIGITS, _PLACES = 15, 23
 _SPACE = r"\p{IsWhite_Space}"
 _NUMERAL = rf"^{_SPACE}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?{_SPACE}*+\z"
-# Places that the type lacks are cut off, since rounding them could carry into the next whole number.
-_SPACE_OR_EXCESS_PLACES = rf"{_SPACE}++|(?<=\.[0-9]{{23}})[0-9]++(?![eE])"
-# These are 0, but as decimals 0e400 would overflow and 1e-99999999 would take minutes to rescale.
-_VANISHING = r"^[+-]?[0.]++[eE].*|^.*[eE]-0*+[0-9]{5,}"
+# The most characters that a spreadsheet cell holds.
+_CELL_LENGTH = 32_767
 
 # Nearly all cells have these forms, which are cast without the detour through a 38-digit decimal.
 _PLAIN_INTEGER = r"^[0-9]{1,15}\z"
 _PLAIN_DECIMAL = r"^[0-9]{1,15}(?:\.[0-9]{0,99})?\z"
 
 
+def _parts(numeral: Cell) -> tuple[Column, Column, Column]:
+    """A numeral's minus sign, its digits from the first that is not 0, and how many of these precede the point."""
+    sign = F.regexp_extract(numeral, r"^[^0-9-]*+(-?)", 1)
+    digits = F.regexp_replace(numeral, r"^[^1-9eE]++|[eE].*|[^0-9]", "")
+    exponent = F.regexp_extract(numeral, r"[eE]([+-]?[0-9]++)", 1).try_cast("double")
+    places = F.length(F.regexp_extract(numeral, r"\.([0-9]*+)", 1))
+    return sign, digits, F.length(digits) - places + F.coalesce(exponent, F.lit(0.0))
+
+
 def lenient_number(cell: Cell) -> Column:
-    """The trimmed cell as a decimal with 23 places, or null unless it is an ASCII numeral below 10^15 in size."""
-    numeral = F.regexp_replace(F.regexp_replace(cell, _SPACE_OR_EXCESS_PLACES, ""), _VANISHING, "0")
-    return F.when(as_column(cell).rlike(_NUMERAL), numeral.try_cast(_NUMBER_TYPE))
+    """The trimmed cell as a decimal, or null unless it is an ASCII numeral below 10^15 in size.
+
+    Places beyond the type's 23 are cut off after the exponent is applied, and never rounded. Cutting or rounding the
+    result further therefore gives what the exact number would. :func:`printed_number` keeps all places.
+    """
+    sign, digits, point = _parts(cell)
+    precision = _WHOLE_DIGITS + _PLACES
+    n_kept = F.least(F.greatest(point + _PLACES, F.lit(0)), F.lit(precision + 1)).cast("int")
+    scaled = F.concat(sign, F.lit("0"), F.rpad(digits, n_kept, "0"), F.lit(f"e-{_PLACES}"))
+    return F.when(as_column(cell).rlike(_NUMERAL), scaled.try_cast(f"decimal({precision},{_PLACES})"))
+
+
+def printed_number(cell: Cell) -> Column:
+    """The cell's number with all its places, without exponent or trailing zeros; null if it has none.
+
+    A number so small that its leading zeros would not fit a spreadsheet cell stays as it was typed.
+    """
+    sign, digits, point = _parts(cell)
+    n_whole = point.cast("int")
+    below_one = F.concat(F.lit("0."), F.repeat(F.lit("0"), -n_whole), digits)
+    from_one = F.concat(F.rpad(digits, n_whole, "0"), F.lit("."), F.substr(digits, n_whole + 1))
+    return (
+        F.when(F.isnull(lenient_number(cell)), None)
+        .when(digits == "", "0")
+        .when(point < -_CELL_LENGTH, trimmed(cell))
+        .otherwise(F.concat(sign, _without_trailing_zeros(F.when(point > 0, from_one).otherwise(below_one))))
+    )
 
 
 def lenient_integer(cell: Cell) -> Column:
@@ -45,7 +76,9 @@ def money(cell: Cell) -> Column:
 
 def parse_grouped_number(cell: Cell) -> Column:
     """The cell's number as a double, ignoring commas: ``1,040`` is 1040."""
-    return lenient_number(F.replace(cell, F.lit(","))).cast("double")
+    numeral = F.replace(cell, F.lit(","))
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(F.isnotnull(lenient_number(numeral)), trimmed(numeral).try_cast("double") + 0.0)
 
 
 def _without_trailing_zeros(text_with_point: Column) -> Column:

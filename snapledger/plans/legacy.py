@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.functions.changes import describe_edit, version_key
-from snapledger.functions.numbers import lenient_integer, lenient_number, plain_decimal
+from snapledger.functions.numbers import lenient_integer, printed_number
 from snapledger.functions.text import fill_label
 from snapledger.model import ATTRIBUTES, MODIFIED, UNCLASSIFIED
 from snapledger.operators.columns import append_by_name
@@ -89,7 +89,7 @@ def migration_plan(legacy: DataFrame, entries: DataFrame) -> DataFrame:
         .otherwise("inserted")
     )
     is_modified = F.col("change_type") == MODIFIED
-    old, new = (plain_decimal(lenient_number(name)) for name in ("credits_prev", "credits_new"))
+    old, new = (printed_number(name) for name in ("credits_prev", "credits_new"))
     summary = describe_edit(F.lit("credits"), old, new)
     planned = attach(legacy, events, event).withColumn("action", action).drop("present", "first_pos")
     return planned.withColumns({

@@ -17,7 +17,7 @@ def _on_ledgers(spark: SparkSession, data_dir: str, column: str, value: Column)
 
 def lenient_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived tuition as a number, printed plainly; null if it is none."""
-    return _on_archive(spark, data_dir, "tuition", numbers.plain_decimal(numbers.lenient_number("tuition")))
+    return _on_archive(spark, data_dir, "tuition", numbers.printed_number("tuition"))
 
 
 def lenient_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,19 @@ def test_long_fractions_do_not_round_up_into_the_next_key(check):
     check(numbers.lenient_integer, {"7." + "9" * 60: 7, "-7." + "9" * 60: -7})
 
 
+def test_the_exponent_applies_before_places_are_cut(check):
+    nines = "9" * 40
+    check(numbers.lenient_integer, {f"0.{nines}e0": 0, f"-{nines}e-39": -9, f"0.{'0' * 40}12e42": 12})
+    check(numbers.money, {f"4.{nines}e-3": 0, "5e-3": Decimal("0.01"), f"1e{nines}": None, f"1e-{nines}": 0})
+
+
+def test_printed_numbers_keep_every_place(check):
+    tiny = {"1e-30": f"0.{'0' * 29}1", " 1e-99999999999\n": "1e-99999999999", f"7.{'9' * 60}": f"7.{'9' * 60}"}
+    usual = {"\xa0+0012.50": "12.5", "-1.2E7": "-12000000", "100.": "100", "-.05": "-0.05", "-0.0e400": "0"}
+    check(numbers.printed_number, tiny | usual | dict.fromkeys(["1e15", "1e99999999999", "1,000", "", None]))
+    check(numbers.parse_grouped_number, {"1e-30": 1e-30, "\xa01,040.5": 1040.5, "1e15": None})
+
+
 def test_credits_tell_no_value_from_no_number(check):
     check(numbers.int_or_zero, {None: 0, "40.9": 40, "2147483648": None, "cuarenta": None, " ": None})
 

@@ -4,6 +4,7 @@ A key is modified only if it both lost and gained a version. Changes to other co
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,11 +36,11 @@ class VersionDiff:
     def version_modified(self, unmatched: DataFrame) -> DataFrame:
         """Those of the unmatched rows that are gone while their key has a new version."""
         gone = unmatched.where(F.col("change_type") == REMOVED)
-        return attach(gone, self._modified_keys(), [self._key], "left_semi").withColumn("change_type", F.lit(MODIFIED))
+        return attach(gone, self._modified_keys, [self._key], "left_semi").withColumn("change_type", F.lit(MODIFIED))
 
     def exclude_modified(self, unmatched: DataFrame) -> DataFrame:
         """Those of the unmatched rows whose key only gained or only lost versions."""
-        return attach(unmatched, self._modified_keys(), [self._key], "left_anti")
+        return attach(unmatched, self._modified_keys, [self._key], "left_anti")
 
     def attach_versions(self, modified: DataFrame) -> DataFrame:
         """Each modified row once per later and earlier row of its key, whose versions are ``*_new`` and ``*_prev``.
@@ -47,7 +48,7 @@ class VersionDiff:
         Repeated keys multiply, by definition. The joins therefore see each version once, with its number of rows, and a
         key's modified rows are dealt over many tasks. The copies are made last, in chunks that are dealt out again.
         """
-        keys = broadcast_if_small(self._modified_keys())
+        keys = self._modified_keys
         new, prev = f"{self._version}_new", f"{self._version}_prev"
         versions = [
             side.join(keys, self._key).groupBy(self._key, self._version).count().toDF(self._key, version, count)
@@ -72,9 +73,12 @@ class VersionDiff:
         modified = self.version_modified(unmatched)
         for side, suffix in ((self._diff.current, "new"), (self._diff.previous, "prev")):
             version = first_row([self._version])[self._version].alias(f"{self._version}_{suffix}")
-            modified = attach(modified, side.groupBy(self._key).agg(version), [self._key])
+            first_versions = side.join(self._modified_keys, self._key).groupBy(self._key).agg(version)
+            modified = attach(modified, first_versions, [self._key])
         return append_by_name(self.exclude_modified(unmatched), modified)
 
+    @cached_property
     def _modified_keys(self) -> DataFrame:
         gained, lost = (F.bool_or(F.col("change_type") == kind) for kind in (ADDED, REMOVED))
-        return self._diff.changes.groupBy(self._key).agg((gained & lost).alias("both")).where("both").drop("both")
+        keys = self._diff.changes.groupBy(self._key).agg((gained & lost).alias("both"))
+        return broadcast_if_small(keys.where("both").drop("both"))

@@ -96,7 +96,8 @@ def catalog_as_of_month_ends(archive: Archive, lookup: DivisionLookup) -> DataFr
         F.count_distinct("institution_id").alias("n_institutions"),
         F.try_divide(F.sum(charged).cast("double"), F.count(charged)).alias("mean_tuition"),
     )
-    months = local_frame(archive.spark, in_force.items(), "month_end date, snapshot_date date")
-    return stocks.join(F.broadcast(months), "snapshot_date").select(
+    ends, sources = (F.lit(list(days)).cast("array<date>") for days in (in_force, in_force.values()))
+    served = F.filter(ends, lambda _, place: sources[place] == F.col("snapshot_date"))
+    return stocks.withColumn("month_end", F.explode(served)).select(
         "month_end", "division", "snapshot_date", "n_programs", "n_institutions", "mean_tuition"
     )

@@ -4,12 +4,11 @@ Programme 1 goes back and forth between 40 and 44 credits. 2 misses two snapshot
 the new code 4, and then moves to another institution. 5 is listed twice, in one snapshot only.
 """
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from snapledger.queries.directory import all_queries
-from tests.builders import archive, day, entry, moment, numbered, program, rows_of, write_tables
+from tests.builders import archive, day, entry, moment, numbered, program, write_tables
+from tests.worked import rows_by_query
 
 FILES = {
     1: [program(1), program(2), program(3, program_name="Derecho")],
@@ -68,6 +67,20 @@ EXPECTED = {
         ("archive", 6, day(6), 3, day(3), 3, 1),
         ("archive", 10, day(10), 6, day(6), 4, 6),
     ],
+    "snapshot_catalog": [("archive", number, day(number), 1, True, number == 3) for number in (1, 3, 6, 10)],
+    "field_change_log": [
+        (day(3), 1, "credits", "40", "44", True),
+        (day(6), 1, "credits", "44", "40", True),
+        (day(6), 4, "institution_id", "1", "2", False),
+        (day(6), 4, "program_name", " DERECHO", "Programa 4", False),
+        (day(10), 1, "credits", "40", "44", True),
+    ],
+    "program_lineage": [
+        (1, 1, 1, 1, day(1)), (2, 2, 1, 2, day(1)), (3, 3, 2, 4, day(1)), (4, 3, 2, 4, day(1)), (5, 5, 1, 5, day(3)),
+    ],
+    "institution_groups": [(1, 1, 2, 5), (2, 1, 2, 5)],
+    "catalog_as_of": [(day(31), UNCLASSIFIED, day(10), 3, 2, 1000.0)],
+    "lookup_coverage": [(None, 4, 0, 0, "unlisted"), ("f", 1, 2, 2, "ambiguous")],
     "ledger_sequence_audit": [
         (7, day(1), "stored_twice", None),
         (7, day(2), "added_while_active", day(1)),
@@ -87,9 +100,7 @@ def results(spark, tmp_path_factory) -> dict[str, list[tuple]]:
         ledger_removed=numbered([entry(7, "2/1/25")]),
         ledger_modified=numbered([entry(7, "3/1/25")]),
     )
-    with ThreadPoolExecutor(4) as pool:
-        rows = pool.map(lambda name: rows_of(all_queries()[name](spark, data_dir)), EXPECTED)
-        return dict(zip(EXPECTED, rows, strict=True))
+    return rows_by_query(spark, data_dir, EXPECTED)
 
 
 @pytest.mark.parametrize("name", EXPECTED)

@@ -65,13 +65,10 @@ def unsettled_keys(rows: DataFrame, is_current: Column, key: Sequence[str], watc
     return narrow.groupBy("key_digest").agg(is_settled).where("NOT is_settled").select("key_digest")
 
 
-def align_unsettled(
-    rows: DataFrame, is_current: Column, key: Sequence[str], watched: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """:func:`align_sides` for the :func:`unsettled_keys` alone, which are all that can have changed or be repeated."""
+def unsettled_rows(rows: DataFrame, is_current: Column, key: Sequence[str], watched: Sequence[str]) -> DataFrame:
+    """The rows of the :func:`unsettled_keys`, which are all that can have changed or be repeated."""
     unsettled = unsettled_keys(rows, is_current, key, watched)
-    fetched = rows_at(rows.withColumn("key_digest", _digest(key)), unsettled, ["key_digest"])
-    return align_sides(fetched, is_current, key, columns)
+    return rows_at(rows.withColumn("key_digest", _digest(key)), unsettled, ["key_digest"]).drop("key_digest")
 
 
 def align_series(rows: DataFrame, key: Sequence[str], state: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.changes import Comparison
 from snapledger.model import ADDED, ATTRIBUTES, MODIFIED, REMOVED, WATCHED
-from snapledger.operators.alignment import align_snapshots, align_unsettled, both_sides
+from snapledger.operators.alignment import align_sides, align_snapshots, unsettled_rows
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.joins import attach, broadcast_if_small
 from snapledger.session import pin
@@ -124,26 +124,27 @@ def rows_per_type(rows: Column) -> list[Column]:
 
 
 class SnapshotDiff:
-    """The comparison of two snapshots. It is computed once, however many of its views are used.
+    """The comparison of two snapshots. They are read twice, narrow and then whole, however many views are used.
 
-    Both snapshots need ``row_pos``, which decides which copy of a repeated key is the first. ``absent_columns``
-    names the columns that either of them lacks.
+    ``sides`` has the rows of both, told apart by ``is_current``. Their ``row_pos`` decides which copy of a repeated key
+    is the first. ``absent_columns`` names the columns that either snapshot lacks.
     """
 
-    def __init__(
-        self, current: DataFrame, previous: DataFrame, spec: DiffSpec = PROGRAMS, absent_columns: Sequence[str] = ()
-    ):
-        self.current = current
-        self.previous = previous
+    def __init__(self, sides: DataFrame, spec: DiffSpec = PROGRAMS, absent_columns: Sequence[str] = ()):
+        self._sides = sides
         self._spec = spec
         self._watched = [name for name in spec.watched if name not in absent_columns]
 
+    @cached_property
+    def _unsettled(self) -> DataFrame:
+        """The rows of keys that changed or are repeated: a small part of the snapshots, and all that the views need."""
+        rows = self._sides.select(*self._spec.key, "row_pos", *self._spec.columns, "is_current")
+        return pin(unsettled_rows(rows, F.col("is_current"), self._spec.key, self._watched))
+
     @cached_property
     def _notable(self) -> DataFrame:
-        """The keys that changed or are repeated: a small part of the snapshots, and all that the views need."""
-        key, columns = self._spec.key, self._spec.columns
-        rows = both_sides(self.current, self.previous, key, columns)
-        aligned = align_unsettled(rows, F.col("is_current"), key, self._watched, columns)
+        """One aligned row for each of those keys."""
+        aligned = align_sides(self._unsettled, F.col("is_current"), self._spec.key, self._spec.columns)
         repeated = F.greatest("current.copies", "previous.copies") > 1
         return pin(classify(aligned, self._watched).where(F.isnotnull("change_type") | repeated))
 
@@ -176,6 +177,5 @@ class SnapshotDiff:
         side = F.coalesce("current", "previous")
         repeated = self.changes.where((F.col("change_type") != MODIFIED) & (side["copies"] > 1))
         wanted = broadcast_if_small(repeated.select(*key, "change_type", side["row_pos"].alias("first_pos")))
-        columns = [*key, "row_pos", *self._spec.columns]
-        copies = attach(self.current.select(*columns).unionByName(self.previous.select(*columns)), wanted, key)
-        return append_by_name(self.first_rows(), copies.where("row_pos > first_pos").drop("first_pos"))
+        copies = attach(self._unsettled, wanted, key).where("row_pos > first_pos")
+        return append_by_name(self.first_rows(), copies.drop("first_pos", "is_current"))

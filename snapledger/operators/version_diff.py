@@ -10,21 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.model import ADDED, MODIFIED, REMOVED
-from snapledger.operators.alignment import first_row
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.diff import DiffSpec, SnapshotDiff
 from snapledger.operators.joins import attach, broadcast_if_small, spread_join
 from snapledger.session import pin, task_count
 
 _COPIES_PER_CHUNK = 100_000
+# The suffix of each side's columns, and whether that side is the current one.
+_SIDES = {"new": True, "prev": False}
 
 
 class VersionDiff:
-    """The comparison by version of two snapshots. Modified rows carry their *old* values."""
+    """The comparison by version of the ``sides`` of a :class:`SnapshotDiff`. Modified rows carry their *old* values."""
 
-    def __init__(self, current: DataFrame, previous: DataFrame, key: str, version: str, carried: Sequence[str]):
+    def __init__(self, sides: DataFrame, key: str, version: str, carried: Sequence[str]):
         spec = DiffSpec(key=(key, version), watched=(), carried=tuple(carried))
-        self._diff = SnapshotDiff(current, previous, spec)
+        self._sides = sides
+        self._diff = SnapshotDiff(sides, spec)
         self._key = key
         self._version = version
         self._columns = ["change_type", "row_pos", *spec.key, *spec.columns]
@@ -48,12 +50,8 @@ class VersionDiff:
         Repeated keys multiply, by definition. The joins therefore see each version once, with its number of rows, and a
         key's modified rows are dealt over many tasks. The copies are made last, in chunks that are dealt out again.
         """
-        keys = self._modified_keys
         new, prev = f"{self._version}_new", f"{self._version}_prev"
-        versions = [
-            side.join(keys, self._key).groupBy(self._key, self._version).count().toDF(self._key, version, count)
-            for side, version, count in ((self._diff.current, new, "n_new"), (self._diff.previous, prev, "n_prev"))
-        ]
+        versions = [self._versions_on(side).drop("row_pos") for side in _SIDES]
         return (
             spread_join(modified, versions, [self._key], "row_pos")
             .withColumn("made", F.expr(f"explode(sequence(0, n_new * n_prev - 1, {_COPIES_PER_CHUNK}))"))
@@ -71,12 +69,22 @@ class VersionDiff:
         """The first of :meth:`rows` per change type and version, found without multiplying repeated keys."""
         unmatched = self._diff.first_rows().select(*self._columns)
         modified = self.version_modified(unmatched)
-        for side, suffix in ((self._diff.current, "new"), (self._diff.previous, "prev")):
-            version = first_row([self._version])[self._version].alias(f"{self._version}_{suffix}")
-            first_versions = side.join(self._modified_keys, self._key).groupBy(self._key).agg(version)
+        for side in _SIDES:
+            version = f"{self._version}_{side}"
+            first_versions = self._versions_on(side).groupBy(self._key).agg(F.min_by(version, "row_pos").alias(version))
             modified = attach(modified, first_versions, [self._key])
         return append_by_name(self.exclude_modified(unmatched), modified)
 
+    def _versions_on(self, side: str) -> DataFrame:
+        named = self._versions.withColumnsRenamed({self._version: f"{self._version}_{side}", "n": f"n_{side}"})
+        return named.where(F.col("is_current") == _SIDES[side]).drop("is_current")
+
+    @cached_property
+    def _versions(self) -> DataFrame:
+        """Every version of the modified keys, per side, with its number of rows ``n`` and its first ``row_pos``."""
+        versions = self._sides.join(self._modified_keys, self._key).groupBy(self._key, self._version, "is_current")
+        return pin(versions.agg(F.count("*").alias("n"), F.min("row_pos").alias("row_pos")))
+
     @cached_property
     def _modified_keys(self) -> DataFrame:
         gained, lost = (F.bool_or(F.col("change_type") == kind) for kind in (ADDED, REMOVED))

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from snapledger.functions.dates import date_from_filename, parse_date_multi, suffix_from_filename
 from snapledger.functions.numbers import int_or_zero, lenient_integer, money
 from snapledger.model import NOTICE_ROWS, PROGRAM_TYPES, REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
-from snapledger.operators.alignment import align_unsettled
+from snapledger.operators.alignment import align_sides, unsettled_rows
 from snapledger.operators.columns import resolve_column
 from snapledger.operators.diff import PROGRAMS, before_after_columns, changed_rows, choose_copy
 from snapledger.operators.ranking import keep_last, top_rows
@@ -188,7 +188,7 @@ def changes_per_folder(rows: DataFrame) -> DataFrame:
     # The last two follow from the run; as part of the key they simply come along.
     key = ["program_id", "folder", "run_date", "previous_date", "absent_columns"]
     is_current = F.col("snapshot_date") == F.col("run_date")
-    aligned = align_unsettled(rows, is_current, key, PROGRAMS.watched, PROGRAMS.columns)
+    aligned = align_sides(unsettled_rows(rows, is_current, key, PROGRAMS.watched), is_current, key, PROGRAMS.columns)
     return before_after_columns(choose_copy(changed_rows(aligned, PROGRAMS.watched), last=True), PROGRAMS.watched)
 
 

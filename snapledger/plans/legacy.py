@@ -31,7 +31,7 @@ INVALID_LEGACY_ROWS = Dataset("invalid_legacy_rows")
 
 def credit_diff(archive: Archive, run: Run | None, carried: Sequence[str] = ATTRIBUTES) -> VersionDiff:
     """The comparison of a run's two files in which credits are part of a programme's identity."""
-    return VersionDiff(*archive.sides(run), key="program_id", version="credits", carried=carried)
+    return VersionDiff(archive.both_sides(run), key="program_id", version="credits", carried=carried)
 
 
 def as_versions(rows: DataFrame, run: Run | None) -> DataFrame:

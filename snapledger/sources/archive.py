@@ -235,9 +235,18 @@ class Archive:
             return self.clean_rows([]), self.clean_rows([])
         return self.clean_rows([run.current]), self.clean_rows([run.previous])
 
+    def both_sides(self, run: Run | None) -> DataFrame:
+        """The :meth:`sides` of a run from a single scan, told apart by ``is_current``."""
+        if run is None or run.outcome != OK:
+            return self.clean_rows([]).withColumn("is_current", F.lit(True))
+        is_current = F.col("file_id") == run.current.file_id
+        earlier_end, later_end = (F.lit(self.size(file).footer_start).cast("bigint") for file in run.files)
+        rows = self.raw_rows(run.files).where(F.col("row_pos") < F.when(is_current, later_end).otherwise(earlier_end))
+        return clean_programs(rows.withColumn("is_current", is_current))
+
     def diff(self, run: Run | None, spec: DiffSpec = PROGRAMS) -> SnapshotDiff:
         """The comparison that one run makes."""
-        return SnapshotDiff(*self.sides(run), spec, run.absent_columns if run else ())
+        return SnapshotDiff(self.both_sides(run), spec, run.absent_columns if run else ())
 
     def schedule(self, runs: Sequence[Run]) -> DataFrame:
         """The runs as a table to broadcast; ``step`` is the index of a run's current file in :func:`files_of`."""

@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from snapledger.operators.alignment import align_series, first_row
+from snapledger.operators.alignment import align_series, both_sides, first_row
 from snapledger.operators.diff import DiffCounts, DiffSpec, SnapshotDiff, changed_rows
 from snapledger.operators.joins import local_frame
 from snapledger.plans.legacy import credit_diff
@@ -98,7 +98,8 @@ def as_frame(spark, *snapshots: list[tuple]):
 @settings(max_examples=12, deadline=None)
 @given(SNAPSHOT, SNAPSHOT)
 def test_any_keyed_table_can_be_compared(spark, current, previous):
-    entries = SnapshotDiff(as_frame(spark, current), as_frame(spark, previous), SPEC).entries()
+    sides = both_sides(as_frame(spark, current), as_frame(spark, previous), SPEC.key, SPEC.columns)
+    entries = SnapshotDiff(sides, SPEC).entries()
     found = rows_of(entries, "key", "change_type")
     assert len(found) == len(set(found))
     assert set(found) == brute_force(current, previous)

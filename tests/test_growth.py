@@ -25,7 +25,8 @@ def test_the_product_of_a_repeated_code_is_made_by_many_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     columns = "row_pos bigint, code bigint, credits int"
     sides = [local_frame(spark, [(position, 7, credits) for position in range(300)], columns) for credits in (44, 40)]
-    per_task = VersionDiff(*sides, "code", "credits", ()).rows().groupBy(F.spark_partition_id()).count().collect()
+    diff = VersionDiff(both_sides(*sides, ["code"], ["credits"]), "code", "credits", ())
+    per_task = diff.rows().groupBy(F.spark_partition_id()).count().collect()
     sizes = [size for _, size in per_task]
     assert sum(sizes) == 300**3 > 4 * max(sizes)
 

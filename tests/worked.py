@@ -9,8 +9,10 @@ from snapledger.queries.directory import all_queries
 from tests.builders import rows_of
 
 
-def rows_by_query(spark: SparkSession, data_dir: str, names: Collection[str]) -> dict[str, list[tuple]]:
-    """Each query's sorted rows. At this size they mostly wait on planning, so several run at once."""
+def rows_by_query(
+    spark: SparkSession, data_dir: str, names: Collection[str], **columns: list[str]
+) -> dict[str, list[tuple]]:
+    """Each query's sorted rows, cut to its ``columns`` if given. They mostly wait on planning, so run together."""
     with ThreadPoolExecutor(6) as pool:
-        rows = pool.map(lambda name: rows_of(all_queries()[name](spark, data_dir)), names)
+        rows = pool.map(lambda name: rows_of(all_queries()[name](spark, data_dir), *columns.get(name, ())), names)
         return dict(zip(names, rows, strict=True))

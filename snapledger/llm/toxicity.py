@@ -23,6 +23,7 @@ from snapledger.llm.toxicity_grammar import (
     EPITHET,
     INSULT,
     OTHER,
+    PAUSE,
     QUOTE,
     VIOLENCE,
     WORD_CLASSES,
@@ -31,7 +32,8 @@ from snapledger.llm.toxicity_grammar import (
 )
 from snapledger.llm.training import labelled_sample
 
-_TOKENS = Tokenizer(word=r"[\p{L}\p{M}]", sign=f"[{CLAUSE_ENDS}{WORD_CLASSES[QUOTE].replace(' ', '')}]")
+_SIGNS = f"{CLAUSE_ENDS}{WORD_CLASSES[QUOTE]}{WORD_CLASSES[PAUSE]}".replace(" ", "")
+_TOKENS = Tokenizer(word=r"[\p{L}\p{M}]", sign=f"[{_SIGNS}]")
 _MATCHES = "n_tokens bigint, clauses array<struct<start: bigint, end: bigint, weight: double>>"
 _STEM_LENGTHS = (7, 6, 5, 4, 3)
 

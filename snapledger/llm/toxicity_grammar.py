@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from functools import reduce
 
 # Word classes, and the three symbols that matches are rewritten to.
-SYMBOLS = range(14)
+SYMBOLS = range(15)
 (
-    OTHER, INSULT, EPITHET, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, QUOTE, END,
+    OTHER, INSULT, EPITHET, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, QUOTE, PAUSE, END,
     ABUSE, STRONG_ABUSE, THREAT,
 ) = SYMBOLS
 
 # The built-in English word classes. An epithet, unlike an insult, is harmless unless it is aimed at someone.
+# Words end at apostrophes, so "ll" and "t" stand for the contractions of "will" and "not".
 WORD_CLASSES = {
     INSULT: "asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiots imbecile jackass moron morons "
             "scumbag",
@@ -26,9 +27,10 @@ WORD_CLASSES = {
     INTENT: "going gonna hope ll shall should wanna want will would",
     VIOLENCE: "burn choke hang hurt kill lynch murder punch shoot stab strangle torture",
     TARGET: "he her him she them they you your yourself yourselves",
-    NEGATION: "ain aren cannot didn doesn don hardly isn neither never no nobody nor not wasn weren",
+    NEGATION: "cannot hardly neither never no nobody nor not t",
     REPORT: "alleged called calls claimed posted quoted reported said says shouted told wrote yelled",
     QUOTE: '" « » “ ” „',
+    PAUSE: ", : – — ，",
 }
 CLAUSE_ENDS = ".!?;\n…。！？"
 
@@ -108,15 +110,22 @@ def _insult(intensified: bool, symbol: int) -> tuple[bool, int, float]:
 
 
 def _threat(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int, float]:
-    """``INTENT … VIOLENCE TARGET``, as in "going to hurt you" but not "will kill the process"."""
+    """``INTENT … VIOLENCE TARGET``, as in "going to hurt you" but not "will kill it" or "will hurt, you know"."""
     intent, is_violent = state
+    if symbol == PAUSE:
+        return (intent, False), symbol, 0.0
     if is_violent and symbol == TARGET:
         return (0, False), THREAT, _WEIGHTS[THREAT]
     return (_renewed(intent, symbol == INTENT), intent > 0 and symbol == VIOLENCE), symbol, 0.0
 
 
 def _negation(reach: int, symbol: int) -> tuple[int, int, float]:
-    """A negation cancels the next match in its reach or in that of an intent it denies, as in "not an idiot"."""
+    """A negation cancels the next match in its reach or in that of an intent it denies, as in "not an idiot".
+
+    A pause ends that reach: "no, you idiot" denies nothing. The price is that an aside between commas ends it too.
+    """
+    if symbol == PAUSE:
+        return 0, symbol, 0.0
     if reach and symbol in _WEIGHTS:
         return 0, OTHER, -_WEIGHTS[symbol]
     return _renewed(reach, symbol == NEGATION or (reach > 0 and symbol == INTENT)), symbol, 0.0
@@ -132,6 +141,8 @@ def _reported_speech(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool,
 
 def _target(state: tuple[int, int], symbol: int) -> tuple[tuple[int, int], int, float]:
     """``TARGET … (ABUSE | EPITHET)`` or ``ABUSE … TARGET``, as in "you are trash" but not "take out the trash"."""
+    if symbol == PAUSE:
+        return state, symbol, 0.0
     target, abuse = state
     is_abuse = symbol in (ABUSE, STRONG_ABUSE)
     if (target and (is_abuse or symbol == EPITHET)) or (abuse and symbol == TARGET):

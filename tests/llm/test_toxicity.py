@@ -33,7 +33,12 @@ def test_clause_weights(spark):
         "You are an idiot.": [2.0],
         "You utter moron! I will hurt you.": [2.5, 2.5],
         "You are not an idiot.": [],
+        "I wouldn't call you an idiot.": [],
         "It is not true. Idiot!": [1.0],
+        "No, you are an idiot.": [2.0],
+        "You, sir, are an idiot.": [2.0],
+        "Don't worry: I will, one day, hurt you.": [2.5],
+        "It will hurt, you know.": [],
         "She said you are an idiot.": [0.25],
         "The word “idiot” is rude, you moron.": [2.25],
         "I am not going to ever hurt you.": [],

@@ -13,7 +13,9 @@ ODD_TEXTS = [None, "", " \t\n", "one", "1234 --", "no break İ 😀 漢字", "a
 # Names that the operators use for working columns and results.
 CLASHING = (
     "finding", "result", "cut", "checksum", "hash", "words", "position", "start", "row", "plan", "size", "ticket",
-    "label", "leaked", "score", "n_words", "n_removed", "epoch", "dotted.name",
+    "label", "leaked", "score", "n_words", "n_removed", "epoch", "dotted.name", "contaminated", "lang_pred", "removed",
+    "n_lines", "predicted", "n_tokens", "clauses", "weight", "form", "n_units", "output_sha256", "restored_sha256",
+    "point", "cluster", "distance",
 )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from snapledger.llm.decontamination import flag_contaminated
 from snapledger.llm.documents import read_table
+from snapledger.llm.fill_in_middle import Infilling, rearrange, restore
 from snapledger.llm.jaccard_join import jaccard_components
 from snapledger.llm.line_dedup import remove_repeated_lines
 from snapledger.llm.mixing import Mix, Recipe
@@ -24,6 +25,7 @@ OPERATORS = {
         docs, docs.where("doc_id % 10 = 0").selectExpr("doc_id AS item_id", "text")
     ),
     "source_mix": lambda docs: Mix(docs, Recipe(weights=(3, 1), volume=0.7)).shares(),
+    "fill_in_middle": lambda docs: restore(rearrange(docs, Infilling(units_per_piece=2)), Infilling()),
 }
 
 

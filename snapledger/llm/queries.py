@@ -1,4 +1,4 @@
-"""Ready-made queries that apply each operator to the whole tables documents, labels, benchmark and embeddings.
+"""Ready-made queries that apply each operator to the whole tables documents, labels, benchmark, embeddings and pages.
 
 The classifiers leave a fold of the documents out of training and mark it ``held_out``, so that their accuracy can be
 measured on the result.
@@ -7,8 +7,11 @@ measured on the result.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.llm.clustering import cluster_vectors
 from snapledger.llm.decontamination import flag_contaminated
 from snapledger.llm.documents import WHITE_SPACE, read_table, whole_text
+from snapledger.llm.fill_in_middle import LINES, Infilling, rearrange, restore
+from snapledger.llm.html_extraction import MainTextModel
 from snapledger.llm.jaccard_join import jaccard_components
 from snapledger.llm.language_id import LanguageModel
 from snapledger.llm.license_scan import scan_licenses
@@ -21,6 +24,7 @@ from snapledger.llm.substring_dedup import remove_repeated_passages
 from snapledger.llm.toxicity import ToxicityModel
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
+LINE_INFILLING = Infilling(seed=7, unit=LINES, percent=100, spm_percent=50)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +108,28 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return ToxicityModel.fit(docs, labels).score(docs).select("doc_id", held_out, "score", "predicted")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's main text and its length, by a model that has learned the common layouts of sites."""
+    extracted = MainTextModel.of_common_layouts(spark).extract(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how its lines are rearranged for infilling, with digests of that and of the restored text."""
+    examples = rearrange(read_table(spark, data_dir, "documents").select("doc_id", "text"), LINE_INFILLING)
+    return restore(examples, LINE_INFILLING).selectExpr(
+        "doc_id", "n_units AS n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256"
+    )
+
+
+def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's cluster of 40 and its distance after five rounds, with inertias and a digest of its centroid."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), k=40, dimension=64, rounds=5, scale=256, seed=2)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.members.join(F.broadcast(found.clusters.withColumn("centroid_sha256", digest)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of == fold).alias("held_out")

@@ -79,3 +79,62 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+FILL_IN_MIDDLE = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           sha256('7:' || doc_id) AS lots
+    FROM documents
+),
+drawn AS (SELECT *, [('0x' || substr(lots, 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h FROM texts),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           coalesce(array_to_string(lines[1 : low], ''), '') AS head,
+           coalesce(array_to_string(lines[low + 1 : high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1 : n], ''), '') AS tail,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
+
+
+def _assignment(step: int) -> str:
+    return f"""
+members_{step} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+    FROM components JOIN centroids_{step} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+),
+centroids_{step + 1} AS MATERIALIZED (
+    SELECT cluster, place, coalesce(mean, centre) AS centre FROM centroids_{step} LEFT JOIN (
+        SELECT cluster, place, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM members_{step} JOIN components USING (vec_id) GROUP BY ALL
+    ) USING (cluster, place)
+),"""
+
+
+CENTROID_CLUSTERING = f"""
+WITH kept AS (FROM embeddings WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64),
+components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM kept
+),
+starts AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster
+    FROM kept QUALIFY cluster < 40
+),
+centroids_0 AS (SELECT cluster, place, x AS centre FROM starts JOIN components USING (vec_id)),
+{"".join(map(_assignment, range(6)))}
+digests AS (SELECT cluster, sha256(string_agg(centre, ',' ORDER BY place)) AS digest FROM centroids_5 GROUP BY cluster)
+SELECT vec_id, cluster, distance, (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, digest AS centroid_sha256
+FROM members_5 JOIN digests USING (cluster)
+"""

@@ -12,11 +12,14 @@ from tests.llm.corpora import by_id
 
 PER_DOCUMENT = (
     "decontamination", "language_id", "substring_dedup", "line_dedup", "license_scan", "jaccard_join",
-    "quality_classifier", "source_mix", "toxicity",
+    "quality_classifier", "source_mix", "toxicity", "fill_in_middle",
+)
+WITH_SQL = (
+    "substring_dedup", "line_dedup", "jaccard_join", "embedding_search", "fill_in_middle", "centroid_clustering",
 )
 
 
-@pytest.mark.parametrize("name", ["substring_dedup", "line_dedup", "jaccard_join", "embedding_search"])
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_query_equals_its_sql(spark, samples, name):
     with connect(samples) as connection:
         result = getattr(queries, name)(spark, samples).toArrow()

@@ -42,6 +42,8 @@ type _Position = tuple[int, int]
 _VALUES: _Position = (-1, 0)
 _MARKER_OFFSET = -1
 _RESTORED_PIECE_CHARS = 1 << 16
+# About how much text one task sorts.
+_SORTED_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -87,8 +89,10 @@ def rearrange(docs: DataFrame, infilling: Infilling) -> DataFrame:
             for position, piece in _cut(doc_id, text, tuple(values), infilling):
                 yield ((route, partition, serial), position), piece
 
+    # Adaptive execution does not size this shuffle, and the input's splits say little about the text that they hold.
+    n_bytes = docs.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    n_tasks = max(task_count(docs.sparkSession), n_bytes // _SORTED_BYTES + 1)
     # Only its content routes a document, so a task that is run again may meet its rows in any order.
-    n_tasks = max(task_count(docs.sparkSession), 2 * rows.getNumPartitions())
     pieces = rows.mapPartitionsWithIndex(emit).repartitionAndSortWithinPartitions(n_tasks, lambda key: key[0][0])
     return _assembled(pieces, others, _CUT, docs.columns)
 

@@ -12,14 +12,15 @@ from snapledger.model import NOTICE_ROWS, PROGRAM_TYPES, REQUIRED_SHEET_COLUMNS,
 from snapledger.operators.alignment import align_sides, unsettled_rows
 from snapledger.operators.columns import resolve_column
 from snapledger.operators.diff import PROGRAMS, before_after_columns, changed_rows, choose_copy
+from snapledger.operators.joins import broadcast_if_small
 from snapledger.operators.ranking import keep_last, top_rows
 from snapledger.plans.digest import DIGEST, preview_rows
 from snapledger.plans.divisions import write_division_report
 from snapledger.session import concurrently, pin
 from snapledger.sources.ledger import Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
-from snapledger.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
-from snapledger.sources.sheets import cell_at, lacks_any_header, missing_headers, sheet_headers, sheet_rows, sheet_table
+from snapledger.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, WORKBOOKS, schema_of
+from snapledger.sources.sheets import SheetScan, cell_at, lacks_any_header, missing_headers, scan_sheets, sheet_verdicts
 from snapledger.sources.store import Dataset, Store
 
 PROGRAM_SHEET = "Programas"
@@ -40,6 +41,7 @@ LOAD_LOG = Dataset(
         file_name=TEXT,
         snapshot_date=DATE,
         outcome=TEXT,
+        detail=TEXT,
         absent_columns=ArrayType(TEXT),
         arrived_at=TIMESTAMP,
         n_bytes=LONG,
@@ -49,7 +51,7 @@ LOAD_LOG = Dataset(
 
 def check_headers(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
     """Judge each workbook's header: ``partial`` is enough for monitoring, the older job needs ``complete``."""
-    sheets = sheet_headers(workbooks.select("workbook_id", "file_bytes"), PROGRAM_SHEET, header_names)
+    sheets = sheet_verdicts(workbooks.select("workbook_id", "file_bytes"), PROGRAM_SHEET, header_names)
     opens = F.isnull("fault")
     verdict = (
         F.when(~opens, F.col("fault"))
@@ -73,8 +75,8 @@ def division_column() -> Column:
 def lookup_listings(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
     """``(workbook_id, row_pos, field_detailed, division)`` from every lookup sheet that has both columns."""
     field, division = F.array_position("header", "field_detailed"), division_column()
-    rows = sheet_rows(workbooks.select("workbook_id", "file_bytes"), LOOKUP_SHEET, header_names)
-    listings = rows.where((F.col("row_pos") > 1) & (field > 0) & (division > 0)).select(
+    rows = scan_sheets(workbooks.select("workbook_id", "file_bytes"), LOOKUP_SHEET, header_names).rows
+    listings = rows.where((field > 0) & (division > 0)).select(
         "workbook_id", "row_pos", cell_at(field).alias("field_detailed"), cell_at(division).alias("division")
     )
     return listings.dropna(how="all", subset=["field_detailed", "division"])
@@ -92,23 +94,15 @@ class WorkbookLoad:
     """
 
     def __init__(self, workbooks: DataFrame, header_names: Mapping[str, str] | None = None):
-        labelled = workbooks.select("workbook_id", "folder", "file_name", "arrived_at", _n_bytes(), "file_bytes")
-        decoded = pin(self._typed(sheet_table(labelled, PROGRAM_SHEET, SHEET_COLUMNS, header_names)))
-        self.log = pin(self._judged(decoded))
-        loaded = self.log.where(F.col("outcome") == LOADED).select("workbook_id", "folder", "snapshot_date")
-        self.rows = decoded.where(F.isnull("file")).join(loaded, "workbook_id").to(WORKBOOK_ROWS.schema)
-
-    @staticmethod
-    def _typed(sheets: DataFrame) -> DataFrame:
-        """The programme rows, and for each workbook a row whose struct ``file`` describes it."""
-        is_header = F.col("row_pos") == 1
-        fault = F.coalesce("fault", F.when(lacks_any_header(REQUIRED_SHEET_COLUMNS), "missing_required"))
-        absent = missing_headers(SHEET_COLUMNS).alias("absent_columns")
-        file = F.struct("folder", "file_name", "arrived_at", "n_bytes", fault.alias("fault"), absent)
-        cells = sheets.where(f"row_pos = 1 OR row_pos BETWEEN 2 AND last_row - {NOTICE_ROWS}").select(
-            "workbook_id", "row_pos", F.when(is_header, file).alias("file"), *SHEET_COLUMNS
-        )
-        typed = cells.withColumns({
+        dated = workbooks.withColumn("snapshot_date", date_from_filename("file_name"))
+        labelled = dated.select(*WORKBOOKS.names, "snapshot_date", _n_bytes())
+        scan = scan_sheets(labelled, PROGRAM_SHEET, header_names, SHEET_COLUMNS, NOTICE_ROWS)
+        outcome = F.when(F.isnull("snapshot_date"), "undated").otherwise(F.coalesce("fault", F.lit(LOADED)))
+        judged = pin(judged_downloads(scan).withColumn("outcome", outcome))
+        self.log = judged.select(*LOAD_LOG.schema.names)
+
+        set_aside = broadcast_if_small(judged.where(f"outcome <> '{LOADED}' AND n_rows > 0").select("workbook_id"))
+        typed = scan.rows.join(set_aside, "workbook_id", "left_anti").withColumns({
             "program_id": lenient_integer("program_code"),
             "institution_id": lenient_integer("institution_id"),
             "credits": int_or_zero("credits"),
@@ -116,20 +110,26 @@ class WorkbookLoad:
             "tuition": money("tuition"),
             "registered_on": parse_date_multi("registered_on"),
         })
-        return typed.where(is_header | F.isnotnull("program_id"))
-
-    @staticmethod
-    def _judged(decoded: DataFrame) -> DataFrame:
-        spoilt = F.bool_or(F.isnull("file") & F.isnull("credits")).alias("has_bad_credits")
-        files = decoded.groupBy("workbook_id").agg(F.first("file", ignorenulls=True).alias("file"), spoilt)
-        outcome = (
-            F.when(F.isnull("snapshot_date"), "undated")
-            .when(F.isnotnull("fault"), F.col("fault"))
-            .when(F.col("has_bad_credits"), "bad_credits")
-            .otherwise(LOADED)
-        )
-        dated = files.select("*", "file.*", date_from_filename("file.file_name").alias("snapshot_date"))
-        return dated.withColumn("outcome", outcome).select(*LOAD_LOG.schema.names)
+        self.rows = typed.where(F.isnotnull("program_id")).to(WORKBOOK_ROWS.schema)
+
+
+def judged_downloads(scan: SheetScan) -> DataFrame:
+    """The files of a scan of programme sheets, with their ``absent_columns`` and their number of ``clean_rows``.
+
+    ``fault`` may now also be ``missing_required``, or ``bad_credits`` if a programme has words for its credits.
+    """
+    programs = scan.rows.where(F.isnotnull(lenient_integer("program_code")))
+    contents = programs.groupBy("workbook_id").agg(
+        F.count("*").alias("clean_rows"), F.bool_or(F.isnull(int_or_zero("credits"))).alias("has_bad_credits")
+    )
+    fault = (
+        F.when(F.isnotnull("fault"), F.col("fault"))
+        .when(lacks_any_header(REQUIRED_SHEET_COLUMNS), "missing_required")
+        .when(F.col("has_bad_credits"), "bad_credits")
+    )
+    return scan.files.join(contents, "workbook_id", "left").withColumns({
+        "fault": fault, "absent_columns": missing_headers(SHEET_COLUMNS), "clean_rows": F.zeroifnull("clean_rows")
+    })
 
 
 def ingest_workbooks(workbooks: DataFrame, store: Store, header_names: Mapping[str, str] | None = None) -> None:

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from snapledger.functions.changes import rename_fields
-from snapledger.functions.numbers import int_or_zero, lenient_integer
-from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, NOTICE_ROWS, REMOVED, REQUIRED_SHEET_COLUMNS, SHEET_COLUMNS
+from snapledger.functions.numbers import lenient_integer
+from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, NOTICE_ROWS, REMOVED, SHEET_COLUMNS
 from snapledger.operators.columns import append_by_name
-from snapledger.plans.ingest import PROGRAM_SHEET, lookup_listings
+from snapledger.plans.ingest import PROGRAM_SHEET, judged_downloads, lookup_listings
 from snapledger.session import concurrently, pin
 from snapledger.sources import schemas
 from snapledger.sources.ledger import FROM_LEDGER, as_entries
-from snapledger.sources.sheets import lacks_any_header, missing_headers, sheet_table
+from snapledger.sources.sheets import SheetScan, missing_headers, scan_sheets
 from snapledger.sources.tables import Tables
 
 # What becomes of a workbook in an import of ledgers, unless it has a fault of its own.
@@ -66,23 +66,16 @@ def as_archive(workbooks: DataFrame, header_names: Mapping[str, str] | None = No
 
     A workbook is unreadable if it does not open, lacks the sheet or a required column, or has words for credits.
     """
-    labelled = workbooks.selectExpr("folder", "workbook_id AS file_id", "file_name", "arrived_at", "file_bytes")
-    sheets = pin(sheet_table(labelled, PROGRAM_SHEET, SHEET_COLUMNS, header_names))
-    headers = sheets.where("row_pos = 1")
-    body = sheets.where(f"row_pos BETWEEN 2 AND last_row - {NOTICE_ROWS}")
-
-    bad_credits = F.isnotnull(lenient_integer("program_code")) & F.isnull(int_or_zero("credits"))
-    spoilt = body.where(bad_credits).select("file_id", F.lit(True).alias("spoilt")).distinct()
-    readable = F.isnull("fault") & ~lacks_any_header(REQUIRED_SHEET_COLUMNS) & F.isnull("spoilt")
-    files = headers.join(spoilt, "file_id", "left").withColumns({
-        "readable": readable,
-        "absent_columns": F.when(readable, missing_headers(SHEET_COLUMNS)),
-    })
-
+    scan = scan_sheets(workbooks, PROGRAM_SHEET, header_names, SHEET_COLUMNS, NOTICE_ROWS)
+    files = pin(judged_downloads(scan).withColumnRenamed("workbook_id", "file_id").withColumns({
+        "readable": F.isnull("fault"),
+        "absent_columns": F.when(F.isnull("fault"), F.col("absent_columns")),
+        "footer_start": F.expr(f"if(last_row > 1, greatest(2, last_row - {NOTICE_ROWS - 1}), NULL)"),
+    }))
     # A notice row may be blank in the sheet, yet the archive must hold two. Their wording is of no use.
-    notice_positions = f"explode(sequence(greatest(2, last_row - {NOTICE_ROWS - 1}), last_row)) AS row_pos"
-    notices = headers.where("last_row > 1").selectExpr("folder", "file_id", notice_positions)
-    rows = body.select("folder", "file_id", "row_pos", *[_cell(schemas.ARCHIVE_ROWS[name]) for name in SHEET_COLUMNS])
+    notices = files.selectExpr("folder", "file_id", "explode(sequence(footer_start, last_row)) AS row_pos")
+    cells = [_cell(schemas.ARCHIVE_ROWS[name]) for name in SHEET_COLUMNS]
+    rows = scan.rows.select("folder", F.col("workbook_id").alias("file_id"), "row_pos", *cells)
     return files.select("folder", *schemas.ARCHIVE_FILES.names), append_by_name(rows, notices)
 
 
@@ -110,16 +103,15 @@ def import_lookup(workbook: DataFrame, tables: Tables, header_names: Mapping[str
     tables.create("field_divisions", listings.to(schemas.FIELD_DIVISIONS))
 
 
-def _ledger_sheets(workbooks: DataFrame, form: LedgerFormat, header_names: Mapping[str, str] | None) -> DataFrame:
+def _ledger_sheets(workbooks: DataFrame, form: LedgerFormat, header_names: Mapping[str, str] | None) -> SheetScan:
     """The typed sheets of workbooks that have a ``change_type``. What only modifications have is null in the others."""
     fields, common = form.cells(MODIFIED), form.cells(ADDED)
-    sheets = sheet_table(workbooks, form.sheet, [field.name for field in fields], header_names)
-    if header_names and "change_summary" in sheets.columns:
-        sheets = sheets.withColumn("change_summary", rename_fields("change_summary", header_names))
-    is_modified = F.col("change_type") == MODIFIED
-    return pin(sheets.withColumns({
-        field.name: _cell(field) if field in common else F.when(is_modified, _cell(field)) for field in fields
-    }))
+    scan = scan_sheets(workbooks, form.sheet, header_names, [field.name for field in fields])
+    rows, is_modified = scan.rows, F.col("change_type") == MODIFIED
+    if header_names and "change_summary" in rows.columns:
+        rows = rows.withColumn("change_summary", rename_fields("change_summary", header_names))
+    typed = {field.name: _cell(field) if field in common else F.when(is_modified, _cell(field)) for field in fields}
+    return SheetScan(scan.files, rows.withColumns(typed))
 
 
 def _read_ledgers(
@@ -135,7 +127,7 @@ def _read_ledgers(
     labelled = workbooks.drop("arrived_at").withColumns({"change_type": change_type, "file_bytes": content})
     sheets = _ledger_sheets(labelled, form, header_names)
 
-    files, place = sheets.where("row_pos = 1"), ["folder", "file_name"]
+    files, place = sheets.files, ["folder", "file_name"]
     rivals = files.select(*place, "workbook_id", F.lit(False).alias("is_imported"))
     if tables.has(form.log_table):
         rivals = rivals.union(imported_files(tables, form).select(*place, "workbook_id", F.lit(True)))
@@ -152,7 +144,7 @@ def _read_ledgers(
     headers = F.array_distinct(F.array_compact("header"))
     judged = files.join(winners, place).withColumns({"outcome": outcome, "headers": headers, "absent_columns": absent})
     log = pin(judged.select(*schemas.IMPORT_LOG.names))
-    return log, sheets.where("row_pos > 1").join(log.where(F.col("outcome") == IMPORTED), "workbook_id", "left_semi")
+    return log, sheets.rows.join(log.where(F.col("outcome") == IMPORTED), "workbook_id", "left_semi")
 
 
 def import_ledgers(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
@@ -185,11 +177,11 @@ def import_ledger(
     """Create the ledger of one change type from the first sheet of a single workbook, whatever the file is called."""
     labelled = workbook.select("workbook_id", F.lit(change_type).alias("change_type"), "file_bytes")
     sheet = _ledger_sheets(labelled, LEDGERS, header_names)
-    file = sheet.where("row_pos = 1 AND fault IS NULL").first()
+    file = sheet.files.where(F.isnull("fault")).first()
     if not file:
         raise ValueError(f"The {change_type} ledger is not a workbook that opens.")
     present = [field.name for field in LEDGERS.cells(change_type) if field.name in file.header]
-    tables.create(f"ledger_{change_type}", sheet.where("row_pos > 1").select("row_pos", *present))
+    tables.create(f"ledger_{change_type}", sheet.rows.select("row_pos", *present))
 
 
 def imported_files(tables: Tables, form: LedgerFormat = LEDGERS) -> DataFrame:

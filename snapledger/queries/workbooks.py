@@ -13,7 +13,7 @@ from snapledger.session import new_work_folder
 from snapledger.sources import schemas
 from snapledger.sources.archive import file_sizes
 from snapledger.sources.ledger import FROM_LEDGER, as_entries, typed_entries
-from snapledger.sources.sheets import cell_at, sheet_cells, sheet_headers, spread_for_decoding
+from snapledger.sources.sheets import sheet_cells, sheet_verdicts, spread_for_decoding
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
@@ -49,9 +49,9 @@ def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lookup sheet that has one, the column that is taken to hold the divisions."""
     workbooks = _workbook_table(spark, data_dir).select("workbook_id", "file_bytes")
-    headers = sheet_headers(workbooks, ingest.LOOKUP_SHEET)
+    headers = sheet_verdicts(workbooks, ingest.LOOKUP_SHEET)
     found = headers.withColumn("column_pos", ingest.division_column().cast("int")).where("column_pos > 0")
-    return found.select("workbook_id", "column_pos", cell_at(F.col("column_pos")).alias("header"))
+    return found.select("workbook_id", "column_pos", F.element_at("header", F.col("column_pos")).alias("header"))
 
 
 def import_workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:

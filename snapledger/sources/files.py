@@ -2,7 +2,23 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def plain_path(uri: str) -> Column:
+    """A column of URIs, as listings give them, spelt like the paths that scans give."""
+    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"^([^:/]+):///", "$1:/")
+
+
+def listed_paths(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that Spark listed for a scan, empty ones included. Nothing is listed again."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    # The list stays in the JVM, which holds it already. Python would fetch it one path at a time.
+    uris = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    return DataFrame(table, spark).select(plain_path("value").alias("path"))
 
 
 class Folder:

@@ -1,108 +1,79 @@
 """Reading one named sheet from every workbook of a table, as rows of text cells.
 
-Python only turns bytes into cells. Dropping notices, typing and judging happen in Spark.
+Python only turns bytes into cells, and hands them on as it reads. Typing and judging happen in Spark. A sheet is one
+compressed stream, so a workbook is the unit of work: a task holds its bytes, but never more than a batch of its rows.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from snapledger.session import task_count
-from snapledger.sources import xlsx
-from snapledger.sources.schemas import LONG, TEXT, schema_of
-
-UNREADABLE = "unreadable"
-NO_SHEET = "no_sheet"
-
-_SHEET_ROW = schema_of(fault=TEXT, last_row=LONG, header=ArrayType(TEXT), row_pos=LONG, cells=ArrayType(TEXT))
-_ROWS_PER_BATCH = 5_000
+from snapledger.operators.joins import broadcast_if_small
+from snapledger.session import pin, task_count
+from snapledger.sources import sheet_batches, xlsx
+from snapledger.sources.sheet_batches import RECORD, SheetDecoder
 
 # The decoder travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
+cloudpickle.register_pickle_by_value(sheet_batches)
 
 
-def sheet_rows(workbooks: DataFrame, sheet: str | None, header_names: Mapping[str, str] | None = None) -> DataFrame:
-    """One row per row of the named, or else the first, sheet that holds a value, in the place of ``file_bytes``.
-
-    Rows have their number ``row_pos``, their ``cells``, the sheet's ``header`` and its ``last_row``. Every workbook
-    gives a row 1, whose ``fault`` is set if it cannot be read or lacks the sheet. ``header_names`` renames headers.
-
-    A sheet is one compressed stream, so a workbook is the unit of work; the format limits it to 2^20 rows.
-    """
-    return _decoded(workbooks, sheet, header_names, lambda header, rows: ((header, *row) for row in rows.items()))
+@dataclass(frozen=True)
+class SheetScan:
+    """What was read from a table of workbooks. Both parts have all its columns except ``file_bytes``."""
 
+    files: DataFrame
+    """One row per workbook, as from :func:`sheet_verdicts`."""
+    rows: DataFrame
+    """The rows below the header that hold a value, with their number ``row_pos``, of the workbooks without a fault."""
 
-def sheet_headers(workbooks: DataFrame, sheet: str | None, header_names: Mapping[str, str] | None = None) -> DataFrame:
-    """Only each workbook's row 1 of :func:`sheet_rows`."""
-    return _decoded(workbooks, sheet, header_names, lambda header, rows: [(header, 1, rows[1])])
 
+def scan_sheets(
+    workbooks: DataFrame,
+    sheet: str | None,
+    header_names: Mapping[str, str] | None = None,
+    columns: Sequence[str] | None = None,
+    footer_rows: int = 0,
+) -> SheetScan:
+    """Decode the named, or else the first, sheet of each workbook once. ``header_names`` renames headers.
 
-def sheet_table(
-    workbooks: DataFrame, sheet: str | None, columns: Sequence[str], header_names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """:func:`sheet_rows` with the text under each of these headers as a column, and the ``header`` in row 1 alone.
+    Rows have the text under each of the ``columns``: of equal headers the leftmost counts, and a missing one is null.
+    Without ``columns`` they have the arrays ``cells`` and ``header``. The last ``footer_rows`` rows are left out.
 
-    Of equal headers the leftmost counts; a column whose header is missing is null.
+    A workbook that proves damaged has by then given some of its rows. These are taken back by ``workbook_id``.
+    """
+    records = pin(_decoded(workbooks, SheetDecoder(sheet, dict(header_names or {}), columns, footer_rows)))
+    verdicts = pin(records.where(F.isnull("row_pos")))
+    rows = records.where(F.isnotnull("row_pos"))
+    torn = verdicts.where("fault IS NOT NULL AND n_rows > 0").select("workbook_id")
+    if not torn.isEmpty():
+        rows = rows.join(broadcast_if_small(torn), "workbook_id", "left_anti")
+    labels = [f"`{name}`" for name in workbooks.drop("file_bytes").columns]
+    content = [f"get(cells, {place}) AS `{name}`" for place, name in enumerate(columns or ())] or ["cells", "header"]
+    return SheetScan(_as_files(verdicts), rows.selectExpr(*labels, "row_pos", *content))
+
+
+def sheet_verdicts(workbooks: DataFrame, sheet: str | None, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Per workbook, the sheet's ``header``, its ``last_row`` with a value and ``n_rows``; no row leaves its task.
+
+    ``fault`` is ``unreadable`` or ``no_sheet`` if the sheet could not be read to its end, and ``detail`` says what was
+    wrong and where. Such a sheet counts as empty.
     """
+    return _as_files(_decoded(workbooks, SheetDecoder(sheet, dict(header_names or {}), verdicts_only=True)))
 
-    def project(header: list, rows: dict[int, list]) -> Iterator[tuple]:
-        places = [header.index(name) if name in header else -1 for name in columns]
-        for number, cells in rows.items():
-            picked = [cells[place] if 0 <= place < len(cells) else None for place in places]
-            yield (header, 1, []) if number == 1 else (None, number, picked)
 
-    named = [f"get(cells, {place}) AS `{name}`" for place, name in enumerate(columns)]
-    return _decoded(workbooks, sheet, header_names, project).selectExpr("*", *named).drop("cells")
+def _decoded(workbooks: DataFrame, decoder: SheetDecoder) -> DataFrame:
+    schema = StructType([*workbooks.drop("file_bytes").schema, *from_arrow_schema(RECORD)])
+    return workbooks.mapInArrow(decoder.decode, schema)
 
 
-def _decoded(
-    workbooks: DataFrame,
-    sheet: str | None,
-    header_names: Mapping[str, str] | None,
-    arrange: Callable[[list, dict[int, list]], Iterable[tuple]],
-) -> DataFrame:
-    """The ``(header, row_pos, cells)`` that ``arrange`` makes of each sheet's renamed header and numbered rows."""
-    renaming = dict(header_names or {})
-    labels = workbooks.drop("file_bytes").schema
-    schema = StructType([*labels, *_SHEET_ROW])
-    arrow_schema, label_names = to_arrow_schema(schema), labels.names
-
-    def records(content: bytes) -> Iterator[tuple]:
-        fault, rows = None, {}
-        try:
-            rows = dict(xlsx.read_sheet(content, sheet))
-        except xlsx.NoSuchSheet:
-            fault = NO_SHEET
-        except MemoryError:
-            raise
-        except Exception:
-            # Damage surfaces as errors of the zip, deflate, XML and number parsers alike.
-            fault = UNREADABLE
-        header, last_row = [renaming.get(text, text) for text in rows.setdefault(1, [])], max(rows)
-        return ((fault, last_row, *row) for row in arrange(header, rows))
-
-    def to_batch(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=arrow_schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            for index in range(batch.num_rows):
-                label = tuple(batch[name][index].as_py() for name in label_names)
-                for record in records(batch["file_bytes"][index].as_py()):
-                    pending.append(label + record)
-                    if len(pending) == _ROWS_PER_BATCH:
-                        yield to_batch(pending)
-                        pending = []
-        if pending:
-            yield to_batch(pending)
-
-    return workbooks.mapInArrow(decode, schema)
+def _as_files(verdicts: DataFrame) -> DataFrame:
+    return verdicts.drop("row_pos", "cells").withColumn("n_rows", F.expr("if(fault IS NULL, n_rows, 0)"))
 
 
 def spread_for_decoding(workbooks: DataFrame) -> DataFrame:
@@ -128,7 +99,7 @@ def lacks_any_header(names: Sequence[str]) -> Column:
 
 def sheet_cells(workbooks: DataFrame, sheet: str) -> DataFrame:
     """``(workbook_id, row_pos, column_pos, header, value)`` for every cell below the header that holds a value."""
-    rows = sheet_rows(workbooks.select("workbook_id", "file_bytes"), sheet).where("row_pos > 1")
+    rows = scan_sheets(workbooks.select("workbook_id", "file_bytes"), sheet).rows
     cells = rows.selectExpr("*", "posexplode(cells) AS (index, value)").where(F.isnotnull("value"))
     return cells.selectExpr(
         "workbook_id", "row_pos", "index + 1 AS column_pos", "get(header, index) AS header", "value"

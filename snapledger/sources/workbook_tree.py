@@ -11,16 +11,14 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapledger.operators.joins import local_frame
 from snapledger.operators.ranking import keep_last
 from snapledger.session import batched_listing, task_count
-from snapledger.sources.files import Folder
+from snapledger.sources.files import Folder, listed_paths
 
-_FOUND_FILES = "path string, modificationTime timestamp"
-_BINARY_FILES = f"{_FOUND_FILES}, length bigint, content binary"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _UNPACKED_NAME = r"^(-?[0-9]{1,19})\.unpacked\z"
 _TRUE_NAMES = "_unpacked/names"
 # Tasks per core for decoding, so that one slow task does not leave the others idle for long.
@@ -38,10 +36,10 @@ class WorkbookTree:
         self._root = Folder(spark, root)
 
     def read(self) -> DataFrame:
-        """Every file of the tree."""
+        """Every file of the tree, from one listing. ``arrived_at`` is its modification time, or now if it is empty."""
         with batched_listing(self._spark):
             files = self._spark.read.format("binaryFile").load(self._root.uri, recursiveFileLookup=True)
-        return self._as_workbooks(self._empty_files().unionByName(files.drop("length")))
+        return self._as_workbooks(self._empty_files(files).unionByName(files.drop("length")))
 
     def watch(self) -> DataFrame:
         """The stream of new files. Pass each of its micro-batches through :meth:`completed`."""
@@ -59,25 +57,11 @@ class WorkbookTree:
         workbooks = self._as_workbooks(listed.withColumn("content", F.lit(b"")).unionByName(scanned))
         return keep_last(workbooks, ["workbook_id"], [F.length("file_bytes")])
 
-    def _empty_files(self) -> DataFrame:
-        """The files of no bytes, which a scan would pass over."""
-        root, arrow_uri = self._root.uri, self._arrow_uri()
-
-        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            storage, base = arrow_fs.FileSystem.from_uri(arrow_uri)
-            for top in (top for batch in batches for top in storage.get_file_info(batch["path"].to_pylist())):
-                everything_below = arrow_fs.FileSelector(top.path, allow_not_found=True, recursive=True)
-                for file in [top] if top.is_file else storage.get_file_info(everything_below):
-                    path = file.path.removeprefix(base)
-                    if file.is_file and file.size == 0 and "/." not in path and "/_" not in path:
-                        modified = pa.array([file.mtime_ns // 1000], pa.timestamp("us", "UTC"))
-                        yield pa.record_batch({"path": [root + path], "modificationTime": modified})
-
-        # Only the root is listed here; tasks search what is below it.
-        root_storage, root_path = arrow_fs.FileSystem.from_uri(arrow_uri)
-        tops = [(entry.path,) for entry in root_storage.get_file_info(arrow_fs.FileSelector(root_path))]
-        found = local_frame(self._spark, tops, "path string").mapInArrow(find, _FOUND_FILES)
-        return found.withColumn("content", F.lit(b""))
+    @staticmethod
+    def _empty_files(scanned: DataFrame) -> DataFrame:
+        """The files of no bytes: those that were listed for a scan, which passes over them."""
+        passed_over = listed_paths(scanned).join(scanned.select("path"), "path", "left_anti")
+        return passed_over.withColumns({"modificationTime": F.current_timestamp(), "content": F.lit(b"")})
 
     def unpack(self, workbooks: DataFrame) -> None:
         """Write each row of a table of workbooks as a file. A file appears whole, and a retried task does no harm."""

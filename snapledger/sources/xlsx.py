@@ -1,15 +1,22 @@
-"""Decoding one sheet of an ``.xlsx`` file into cell texts, with the standard library alone. It runs inside tasks."""
+"""Decoding one sheet of an ``.xlsx`` file into cell texts, with the standard library alone. It runs inside tasks.
+
+A sheet is inflated and parsed a chunk at a time, and a row is forgotten once it has been handed on.
+"""
 
 import datetime as dt
 import io
+import json
 import math
 import posixpath
 import re
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import Decimal
-from functools import cache
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from functools import cache, lru_cache
+from itertools import batched, starmap
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 SheetRow = tuple[int, list[str | None]]
 
@@ -19,16 +26,17 @@ _LITERALS_IN_FORMAT = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _MAX_COLUMNS = 16_384
 _MAX_ROW_NUMBER = 2**32 - 1
+_CHUNK_BYTES = 32 << 10
 
 
 class NoSuchSheet(Exception):
     """The workbook opens but has no sheet of the wanted name."""
 
 
-def read_sheet(content: bytes, sheet: str | None) -> list[SheetRow]:
-    """The number and the cell texts of every row that holds a value; a cell without one is ``None``.
+def read_sheet(content: bytes, sheet: str | None) -> Iterator[SheetRow]:
+    """The number and the cell texts of every row that holds a value, in order; a cell without one is ``None``.
 
-    Without a name, the first sheet is read.
+    Without a name, the first sheet is read. Damage raises where it is met, which may be after the last row.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _related_parts(package, "")["officeDocument"]
@@ -36,7 +44,8 @@ def read_sheet(content: bytes, sheet: str | None) -> list[SheetRow]:
         for entry in fromstring(package.read(workbook)).iterfind("{*}sheets/{*}sheet"):
             if sheet in (None, entry.get("name")):
                 part = next(parts[value] for name, value in entry.items() if name.endswith("}id"))
-                return list(_rows(package, part, _CellReader(package, parts)))
+                yield from _rows(package, part, _CellReader(package, parts))
+                return
     raise NoSuchSheet(sheet)
 
 
@@ -50,14 +59,23 @@ def _related_parts(package: zipfile.ZipFile, source: str) -> dict[str, str]:
     return parts
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[tuple[Element, str]]:
-    """Each element of that tag, with its namespace. It is emptied afterwards, so no large tree builds up."""
-    ending = f"}}{tag}"
+def _children(package: zipfile.ZipFile, part: str, parent_path: str, tag: str) -> Iterator[tuple[Element, str]]:
+    """Each child of that tag of one element, with its namespace. Children leave the tree as they are completed."""
+    builder = TreeBuilder()
+    # The document grows below this element, where it can be seen while it is parsed.
+    top, parser = builder.start("top", {}), XMLParser(target=builder)
+
+    def take(end: int | None) -> Iterator[tuple[Element, str]]:
+        for parent in top.findall(parent_path):
+            complete, parent[:end] = parent[:end], []
+            yield from ((child, child.tag[: -len(tag)]) for child in complete if child.tag.endswith(f"}}{tag}"))
+
     with package.open(part) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element, element.tag[: -len(tag)]
-                element.clear()
+        while chunk := stream.read(_CHUNK_BYTES):
+            parser.feed(chunk)
+            yield from take(-1)
+    parser.close()
+    yield from take(None)
 
 
 def _rich_text(item: Element, namespace: str) -> str:
@@ -67,14 +85,37 @@ def _rich_text(item: Element, namespace: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text
 
 
+class _SharedStrings:
+    """A workbook's table of texts, which grows with its rows. All but its beginning is therefore held compressed."""
+
+    _PLAIN_BYTES = 4 << 20
+    _PAGE_LENGTH = 32
+    _OPEN_PAGES = 512
+
+    def __init__(self, texts: Iterator[str]):
+        self._plain: list[str] = []
+        n_bytes = 0
+        while n_bytes < self._PLAIN_BYTES and (text := next(texts, None)) is not None:
+            self._plain.append(text)
+            n_bytes += sys.getsizeof(text)
+        pages = [zlib.compress(json.dumps(page).encode(), 1) for page in batched(texts, self._PAGE_LENGTH)]
+        self._page = lru_cache(self._OPEN_PAGES)(lambda number: json.loads(zlib.decompress(pages[number])))
+
+    def __getitem__(self, index: int) -> str:
+        if index < len(self._plain):
+            return self._plain[index]
+        number, place = divmod(index - len(self._plain), self._PAGE_LENGTH)
+        return self._page(number)[place]
+
+
 class _CellReader:
     """Turns cell elements into text, using the workbook's shared strings and styles."""
 
     def __init__(self, package: zipfile.ZipFile, parts: dict[str, str]):
-        self._strings: list[str] = []
+        self._strings = _SharedStrings(iter(()))
         self._date_styles: set[int] = set()
         if parts.get("sharedStrings") in package.namelist():
-            self._strings = [_rich_text(*item) for item in _elements(package, parts["sharedStrings"], "si")]
+            self._strings = _SharedStrings(starmap(_rich_text, _children(package, parts["sharedStrings"], "*", "si")))
         if parts.get("styles") in package.namelist():
             self._date_styles = _date_styles(fromstring(package.read(parts["styles"])))
 
@@ -139,10 +180,10 @@ def _column_number(letters: str) -> int:
 
 def _rows(package: zipfile.ZipFile, part: str, reader: _CellReader) -> Iterator[SheetRow]:
     number, column_number = 0, cache(_column_number)
-    for row, namespace in _elements(package, part, "row"):
-        number = int(row.get("r", number + 1))
-        if not 1 <= number <= _MAX_ROW_NUMBER:
-            raise ValueError(f"No such row: {number}")
+    for row, namespace in _children(package, part, "*/{*}sheetData", "row"):
+        previous, number = number, int(row.get("r", number + 1))
+        if not previous < number <= _MAX_ROW_NUMBER:
+            raise ValueError(f"Row {number} cannot follow row {previous}")
         values, column = {}, 0
         for cell in row.findall(f"{namespace}c"):
             address = cell.get("r")

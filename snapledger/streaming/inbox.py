@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from snapledger.session import batched_listing
-from snapledger.sources.files import Folder
+from snapledger.sources.files import Folder, plain_path
 from snapledger.sources.store import Store
 
 
@@ -62,10 +62,8 @@ def listed_files(store: Store, name: str) -> DataFrame:
     batch_id = store.progress(name)
     reader = store.spark.read.schema("path string, timestamp bigint, batchId bigint")
     logged = reader.json(f"{_checkpoint(store, name)}/sources/0/{{{batch_id},{batch_id}.compact}}")
-    # The checkpoint holds URIs, whereas scans give plain paths.
-    path = F.regexp_replace(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))), r"^(\w+):///", "$1:/")
     return logged.where(F.col("batchId") == batch_id).select(
-        path.alias("path"), F.timestamp_millis("timestamp").alias("modificationTime")
+        plain_path("path").alias("path"), F.timestamp_millis("timestamp").alias("modificationTime")
     )
 
 

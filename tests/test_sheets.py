@@ -1,15 +1,19 @@
 """Decoding cells and reading folder trees. The workbooks, broken ones included, are made up for the tests."""
 
 import datetime as dt
+import io
+import tracemalloc
+import zipfile
 
+import pyarrow as pa
 import pytest
 
 from snapledger.operators.joins import local_frame
 from snapledger.plans import ingest
 from snapledger.plans.digest import DIGEST
 from snapledger.plans.divisions import DIVISION_REPORT
-from snapledger.sources import xlsx
-from snapledger.sources.sheets import sheet_rows
+from snapledger.sources import sheet_batches, xlsx
+from snapledger.sources.sheets import scan_sheets, sheet_cells, sheet_verdicts
 from snapledger.sources.workbook_tree import WorkbookTree
 from tests.builders import RawCell, file_name, rows_of, workbook
 
@@ -44,23 +48,102 @@ SHARED = ["<t> compartido </t>", "<r><t>en </t></r><r><rPr><b/></rPr><t>trozos</
     ],
 )
 def test_cell_texts(cell, text):
-    assert xlsx.read_sheet(workbook({"S": [[cell, "fin"]]}, SHARED), "S") == [(1, [text, "fin"])]
+    assert list(xlsx.read_sheet(workbook({"S": [[cell, "fin"]]}, SHARED), "S")) == [(1, [text, "fin"])]
 
 
 def test_gaps_shift_nothing_and_addresses_may_be_left_out():
     sparse = workbook({"Otra": [["x"]], "S": [[], [None] * 27 + ["lejos"]]})
-    assert xlsx.read_sheet(sparse, "S") == [(2, [None] * 27 + ["lejos"])]
+    assert list(xlsx.read_sheet(sparse, "S")) == [(2, [None] * 27 + ["lejos"])]
     terse = f"<worksheet {NAMESPACE}><sheetData><row/><row><c/><c><v>1</v></c></row></sheetData></worksheet>"
-    assert xlsx.read_sheet(workbook({"S": terse}), "S") == [(2, [None, "1"])]
+    assert list(xlsx.read_sheet(workbook({"S": terse}), "S")) == [(2, [None, "1"])]
+
+
+def sheet_xml(n_rows: int, cell: str = "<c><v>{}</v></c>", ending: str = "</sheetData></worksheet>") -> str:
+    return f"<worksheet {NAMESPACE}><sheetData>{''.join(map(f'<row>{cell}</row>'.format, range(n_rows)))}{ending}"
+
+
+def table_of(spark, *contents: bytes | None):
+    return local_frame(spark, enumerate(contents), "workbook_id bigint, file_bytes binary")
+
+
+def with_wrong_checksum(content: bytes) -> bytes:
+    """The workbook deliberately corrupted so that nothing shows until its sheet's last byte has been inflated."""
+    checksum = zipfile.ZipFile(io.BytesIO(content)).getinfo("xl/sheets/0.xml").CRC
+    return content.replace(checksum.to_bytes(4, "little"), (checksum ^ 1).to_bytes(4, "little"))
 
 
 def test_a_damaged_sheet_gives_no_rows_and_a_long_one_gives_all(spark):
     broken = f'<worksheet {NAMESPACE}><sheetData><row r="2"><c><v>1</v></c></row><row'
     absurd = f'<worksheet {NAMESPACE}><sheetData><row r="{10**30}"><c><v>1</v></c></row></sheetData></worksheet>'
-    books = enumerate(workbook({"S": sheet}) for sheet in (absurd, broken, [[number] for number in range(12_000)]))
-    rows = sheet_rows(local_frame(spark, books, "id int, file_bytes binary"), "S")
-    counts = rows_of(rows.groupBy("id", "fault").count())
-    assert counts == [(0, "unreadable", 1), (1, "unreadable", 1), (2, None, 12_000)]
+    disordered = sheet_xml(3, ending='<row r="2"><c><v>1</v></c></row></sheetData></worksheet>')
+    sheets = (absurd, broken, disordered, sheet_xml(60_000, ending="<row"), sheet_xml(60_000))
+    contents = [workbook({"S": sheet}) for sheet in sheets]
+    books = table_of(spark, *contents, with_wrong_checksum(contents[-1]), workbook({"T": [[1]]}), None)
+
+    scan = scan_sheets(books, "S")
+    assert rows_of(scan.rows.groupBy("workbook_id").count()) == [(4, 59_999)]
+    assert rows_of(sheet_cells(books, "S").groupBy("workbook_id", "header").count()) == [(4, "0", 59_999)]
+    faults = [*["unreadable"] * 4, None, "unreadable", "no_sheet", "unreadable"]
+    for files in (scan.files, sheet_verdicts(books, "S")):
+        assert rows_of(files, "workbook_id", "fault", "header", "n_rows") == [
+            (number, fault, *(([], 0) if fault else (["0"], 59_999))) for number, fault in enumerate(faults)
+        ]
+    assert rows_of(scan.files.where("workbook_id = 2"), "detail") == [
+        ("after row 3: ValueError('Row 2 cannot follow row 3')",)
+    ]
+
+
+def test_the_footer_goes_by_row_numbers_and_columns_by_their_leftmost_header(spark):
+    sheets = [
+        [["b", "A", "a"], [1, 2, 3], [4], ["Aviso"], ["Fuente"]],
+        [["a"], [1], [2], [], ["Fuente"], [], []],
+        [["a"], ["Fuente"]],
+        [[], [1], ["Aviso"], ["Fuente"]],
+    ]
+    scan = scan_sheets(table_of(spark, *(workbook({"S": rows}) for rows in sheets)), "S", {"A": "a"}, ["a", "b"], 2)
+    assert rows_of(scan.rows) == [
+        (0, 2, "2", "1"), (0, 3, None, "4"), (1, 2, "1", None), (1, 3, "2", None), (3, 2, None, None)
+    ]
+    assert rows_of(scan.files, "workbook_id", "last_row", "n_rows") == [(0, 5, 2), (1, 5, 2), (2, 2, 0), (3, 4, 1)]
+
+
+@pytest.mark.parametrize("is_shared", [False, True])
+def test_beside_the_file_itself_a_longer_sheet_takes_no_more_memory(monkeypatch, is_shared):
+    # The buffers are scaled down, so that both sheets fill them.
+    monkeypatch.setattr(sheet_batches, "_BATCH_BYTES", 200_000)
+    monkeypatch.setattr(xlsx._SharedStrings, "_PLAIN_BYTES", 200_000)
+    monkeypatch.setattr(xlsx._SharedStrings, "_OPEN_PAGES", 25)
+    text = "Especialización en gestión de un programa de nombre bastante largo, número {}"
+
+    def peak_bytes(n_rows: int) -> int:
+        cell = '<c t="s"><v>{}</v></c>' if is_shared else f'<c t="inlineStr"><is><t>{text}</t></is></c>'
+        strings = list(map(f"<t>{text}</t>".format, range(n_rows if is_shared else 0)))
+        book = pa.record_batch({"workbook_id": [1], "file_bytes": [workbook({"S": sheet_xml(n_rows, cell)}, strings)]})
+        n_right = 0
+        tracemalloc.start()
+        try:
+            for batch in sheet_batches.SheetDecoder("S").decode([book]):
+                number, cells = batch["row_pos"][-1].as_py(), batch["cells"][-1].as_py()
+                n_right += len(batch) if number and cells == [text.format(number - 1)] else 0
+            assert n_right == n_rows - 1
+            return tracemalloc.get_traced_memory()[1] - book.nbytes
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(20_000) < 1.25 * peak_bytes(4_000)
+
+
+def test_a_tree_is_read_through_the_sessions_own_storage_settings(spark, tmp_path):
+    (tmp_path / "norte").mkdir()
+    (tmp_path / "norte" / "lleno.xlsx").write_bytes(b"x")
+    (tmp_path / "norte" / "vacío 1+1.xlsx").touch()
+    # Only Hadoop's settings say where this address leads.
+    settings = spark.sparkContext._jsc.hadoopConfiguration()
+    settings.set("fs.viewfs.mounttable.registry.link./tree", tmp_path.as_uri())
+    files = WorkbookTree(spark, "viewfs://registry/tree").read()
+    assert rows_of(files, "folder", "file_name", "file_bytes") == [
+        ("norte", "lleno.xlsx", b"x"), ("norte", "vacío 1+1.xlsx", b"")
+    ]
 
 
 def test_a_tree_of_plain_downloads_is_loaded_once_under_its_own_headers(spark, store, tmp_path):

@@ -16,7 +16,7 @@ def listed_paths(scan: DataFrame) -> DataFrame:
     spark = scan.sparkSession
     jvm = spark.sparkContext._jvm
     # The list stays in the JVM, which holds it already. Python would fetch it one path at a time.
-    uris = jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     table = spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     return DataFrame(table, spark).select(plain_path("value").alias("path"))
 

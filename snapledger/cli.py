@@ -24,6 +24,7 @@ from snapledger.queries.directory import all_queries
 from snapledger.session import build_session
 from snapledger.sources import schemas
 from snapledger.sources.archive import BLOCKED, NO_ROW_LIMIT, Archive
+from snapledger.sources.compaction import SUPERSEDED_FILES, TARGET_FILE_BYTES, compact_store
 from snapledger.sources.downloads import with_stored_downloads
 from snapledger.sources.ledger import FROM_BATCH, Ledger, as_entries, write_hand_off
 from snapledger.sources.run_log import RunLog
@@ -60,6 +61,8 @@ _OPTIONS = {
     "--type": {"help": "change type of the ledger", "choices": CHANGE_TYPES, "required": True},
     "--inbox": {"help": "folder into which the stream's rows are delivered as Parquet", "required": True},
     "--every": {"help": "keep running and look for input this often, as in '1 minute' (default: drain and stop)"},
+    "--dataset": {"help": "a data set of the store (default: all that have grown)", "action": "append", "default": []},
+    "--file-mb": {"help": "size of the files to aim for, in MiB", "type": int, "default": TARGET_FILE_BYTES >> 20},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 
@@ -291,6 +294,13 @@ class Commands:
         """Run one of the ready-made queries."""
         self._show_or_write(all_queries()[self._args.name](self._spark, self._args.data))
 
+    @_takes("--store", "--dataset", "--file-mb")
+    def compact(self) -> None:
+        """Fold the small files of data sets that grow by appending, and record which files that supersedes."""
+        for done in compact_store(self._store, self._args.dataset, self._args.file_mb << 20):
+            print(f"{done.dataset}: {done.files_before} files before, {done.files_after} after")
+        print("Superseded files are listed in", *self._store.locations()[SUPERSEDED_FILES.name])
+
     @_takes("--store")
     def folders(self) -> None:
         """Print, as JSON, where each data set of a store is and which folders are no longer used."""

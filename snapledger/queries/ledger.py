@@ -1,12 +1,16 @@
 """Reading, writing, merging and analysing the ledger."""
 
+from itertools import batched
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.functions.dates import format_date
 from snapledger.plans import ledger_analysis, upkeep
+from snapledger.sources.compaction import compact_store
 from snapledger.sources.ledger import FROM_BATCH, Ledger, as_entries, read_hand_off, typed_entries, write_hand_off
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
+from snapledger.streaming.inbox import in_deliveries
 
 MERGED_COLUMNS = (
     "origin", "change_type", "batch_seq", "row_pos", "program_id", "run_date", "division", "tuition", "change_summary"
@@ -41,6 +45,19 @@ def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read().select(*MERGED_COLUMNS)
 
 
+def compact_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the waiting batches to the stored ledger unmerged, compact it on the way, and count each row's copies."""
+    tables, ledger = Tables(spark, data_dir), Ledger(Store.scratch(spark, "compaction"))
+    ledger.replace(tables.ledgers())
+    for deliveries in batched(in_deliveries(tables.batches(), "sent_at", count=4), 2):
+        for delivery in deliveries:
+            ledger.append(as_entries(delivery, FROM_BATCH))
+        compact_store(ledger.store, [ledger.dataset.name])
+    key = ["origin", "change_type", "batch_seq", "row_pos"]
+    cells = ["program_id", "run_date", "program_name", "tuition", "division", "change_summary"]
+    return ledger.read().groupBy(*key, *cells).count().selectExpr(*key, "count AS n_copies", *cells)
+
+
 def refresh_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger with each entry's status by the latest snapshot, and return old and new status."""
     tables, ledger = Tables(spark, data_dir), Ledger(Store.scratch(spark, "ledger"))

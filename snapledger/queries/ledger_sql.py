@@ -23,6 +23,13 @@ FROM (SELECT 'ledger' AS origin, 0::BIGINT AS batch_seq, * FROM ledgers
 QUALIFY program_id IS NULL OR run_date IS NULL OR 1 = row_number() OVER (
     PARTITION BY change_type, program_id, run_date ORDER BY origin, batch_seq DESC, row_pos DESC)"""
 
+COMPACT_LEDGER = f"""WITH {sql.LEDGERS}, {sql.BATCHES},
+deliveries AS (SELECT batch_seq, row_pos, count(*) AS n_copies FROM ledger_batches GROUP BY ALL)
+SELECT origin, change_type, batch_seq, row_pos, n_copies, program_id, run_date, program_name, tuition, division,
+    change_summary
+FROM (SELECT 'ledger' AS origin, 0::BIGINT AS batch_seq, 1::BIGINT AS n_copies, * FROM ledgers
+    UNION ALL BY NAME SELECT 'batch' AS origin, * FROM batches JOIN deliveries USING (batch_seq, row_pos))"""
+
 REFRESH_STATUS = f"""WITH {sql.LEDGERS}, {sql.SNAPSHOTS},
 refreshed AS (
     SELECT change_type, row_pos, program_id, run_date, status AS stored_status,

@@ -95,14 +95,20 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
-        """Make all writes of the block visible together at its end, or none of them if it raises."""
+        """Make all writes of the block visible together at its end, or none of them if it raises.
+
+        A block that writes nothing leaves the store untouched.
+        """
         if self._pending is not None:
             yield
             return
         self._pending, self._pending_id = self._manifest(), uuid.uuid4().hex
         self._pending["number"] += 1
+        untouched = json.dumps(self._pending)
         try:
             yield
+            if json.dumps(self._pending) == untouched:
+                return
             editions = self._pending.pop("editions", {})
             self.folder.create_text(_manifest_name(self._pending["number"]), json.dumps(self._pending))
             for publication, edition in editions.items():
@@ -114,13 +120,32 @@ class Store:
         """Whether the data set has been written."""
         return dataset.name in self._manifest()["datasets"]
 
+    def datasets(self) -> dict[str, Dataset]:
+        """The data sets that have been written, as the store itself describes them."""
+        return {
+            name: Dataset(name, None, tuple(layout["partition_by"]), layout["format"], layout["publication"])
+            for name, entry in self._manifest()["datasets"].items()
+            if (layout := entry.get("layout"))
+        }
+
+    def folders(self, dataset: Dataset) -> list[str]:
+        """The subfolders that a reader of the data set opens."""
+        return self._state(dataset)[1]
+
+    def additions(self, dataset: Dataset) -> int:
+        """How many writes have ever put new folders beside older ones of the data set."""
+        return self._manifest()["datasets"].get(dataset.name, {}).get("additions", 0)
+
     def read(self, dataset: Dataset, partitions: Iterable | None = None) -> DataFrame:
         """The data set as it stands now, or only the given values of its leading partition column."""
-        schema, folders = self._state(dataset)
+        folders = self.folders(dataset)
+        return self.read_folders(dataset, folders if partitions is None else dataset.folders_of(folders, partitions))
+
+    def read_folders(self, dataset: Dataset, folders: list[str]) -> DataFrame:
+        """The rows in some of the data set's :meth:`folders`, in all the columns that it has now."""
+        schema = self._state(dataset)[0]
         if schema is None:
             raise FileNotFoundError(f"No data set {dataset.name!r} has been written to {self.folder.uri}")
-        if partitions is not None:
-            folders = dataset.folders_of(folders, partitions)
         if not folders:
             return local_frame(self.spark, [], schema)
         reader = self.spark.read.format(dataset.format).schema(schema).options(**_OPTIONS[dataset.format])
@@ -142,10 +167,14 @@ class Store:
 
     def replace_partitions(self, dataset: Dataset, frame: DataFrame, partitions: Iterable) -> None:
         """Put ``frame`` in the place of some partitions; those for which it has no rows become empty."""
+        self.replace_folders(dataset, frame, dataset.folders_of(self.folders(dataset), partitions))
+
+    def replace_folders(self, dataset: Dataset, frame: DataFrame, outdated: Iterable[str]) -> list[str]:
+        """Put ``frame`` in the place of some of the data set's :meth:`folders`, and return the new ones."""
         with self.transaction():
             schema, folders = self._state(dataset)
-            outdated = set(dataset.folders_of(folders, partitions))
-            self._add(dataset, frame, schema, [folder for folder in folders if folder not in outdated])
+            gone = set(outdated)
+            return self._add(dataset, frame, schema, [folder for folder in folders if folder not in gone])
 
     def append(self, dataset: Dataset, frame: DataFrame) -> None:
         """Add rows to the data set. New columns widen it, and are null in the older rows."""
@@ -202,7 +231,7 @@ class Store:
         entry = self._manifest()["datasets"].get(dataset.name)
         return (StructType.fromJson(entry["schema"]), entry["folders"]) if entry else (dataset.schema, [])
 
-    def _add(self, dataset: Dataset, frame: DataFrame, schema: StructType | None, kept: list[str]) -> None:
+    def _add(self, dataset: Dataset, frame: DataFrame, schema: StructType | None, kept: list[str]) -> list[str]:
         if schema is not None and schema.names != frame.columns:
             frame = local_frame(self.spark, [], schema).unionByName(frame, allowMissingColumns=True)
         target = self._new_folder(dataset)
@@ -216,5 +245,8 @@ class Store:
             written = [target]
         self._pending["datasets"][dataset.name] = {
             "schema": frame.schema.toNullable().jsonValue(),
+            "layout": {name: getattr(dataset, name) for name in ("partition_by", "format", "publication")},
+            "additions": self.additions(dataset) + bool(kept),
             "folders": kept + written,
         }
+        return written

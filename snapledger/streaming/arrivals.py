@@ -9,6 +9,7 @@ from snapledger.plans.backfill import backfill
 from snapledger.plans.ingest import ingest_workbooks
 from snapledger.sources import schemas
 from snapledger.sources.archive import Archive
+from snapledger.sources.compaction import ADDITIONS_PER_COMPACTION
 from snapledger.sources.store import Dataset, Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
@@ -18,13 +19,17 @@ ANNOUNCED_FILES = Dataset("announced_files", schemas.ARCHIVE_FILES)
 
 
 def monitor_announcements(
-    announcements: DataFrame, tables: Tables, store: Store, row_limit: int | None = None
+    announcements: DataFrame,
+    tables: Tables,
+    store: Store,
+    row_limit: int | None = None,
+    compact_every: int = ADDITIONS_PER_COMPACTION,
 ) -> DataStreamWriter:
     """Keep the ledger equal to a backfill of the files announced so far, in whatever order they come.
 
     The stream carries announcements rather than rows because removal is absence: half a file would look like a mass
     removal. The archive's rows are listed anew for each delivery. A late or corrected file redoes its own run and
-    the next, and no other.
+    the next, and no other. The stored announcements are compacted after every ``compact_every`` deliveries.
     """
     lookup = tables.lookup()
 
@@ -32,7 +37,7 @@ def monitor_announcements(
         store.append(ANNOUNCED_FILES, announced)
         backfill(Archive(store.read(ANNOUNCED_FILES), tables.archive_rows(), row_limit), lookup, store)
 
-    return applied_once(announcements, store, "monitor", apply)
+    return applied_once(announcements, store, "monitor", apply, compact_every)
 
 
 def load_arriving_workbooks(

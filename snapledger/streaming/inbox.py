@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from snapledger.session import batched_listing
+from snapledger.sources.compaction import ADDITIONS_PER_COMPACTION, compact_when_due
 from snapledger.sources.files import Folder, plain_path
 from snapledger.sources.store import Store
 
@@ -35,11 +36,18 @@ class Inbox:
         return self._spark.readStream.schema(self._schema).option("maxFileAge", "36500d").parquet(self._path)
 
 
-def applied_once(stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+def applied_once(
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame], None],
+    compact_every: int = ADDITIONS_PER_COMPACTION,
+) -> DataStreamWriter:
     """A writer that calls ``apply`` with each micro-batch and commits its writes together with the batch's number.
 
     After a failure Spark offers the last batch again; it is then either applied in full or known to be done.
-    Offsets and state are kept in the store, beside the data that they account for.
+    Offsets and state are kept in the store, beside the data that they account for. What the batches append is
+    compacted after every ``compact_every`` of them, so that a late one has no more folders to open than an early one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -50,6 +58,7 @@ def applied_once(stream: DataFrame, store: Store, name: str, apply: Callable[[Da
         with store.transaction():
             store.record_progress(name, batch_id)
             apply(batch)
+        compact_when_due(store, compact_every)
 
     return stream.writeStream.option("checkpointLocation", _checkpoint(store, name)).foreachBatch(handle)
 

@@ -19,11 +19,11 @@ from snapledger.plans.digest import DIGEST
 from snapledger.plans.listings import RECORD_COLUMNS, SavedViews
 from snapledger.plans.monitor import MonitoringRun
 from snapledger.plans.office_report import office_pages
-from snapledger.plans.take_over import OFFICE_RUNS, take_over
+from snapledger.plans.take_over import OFFICE_RUNS, RowLimits, take_over
 from snapledger.queries.directory import all_queries
 from snapledger.session import build_session
 from snapledger.sources import schemas
-from snapledger.sources.archive import BLOCKED, NO_ROW_LIMIT, Archive
+from snapledger.sources.archive import BLOCKED, GROWTH_ALLOWANCE, NO_ROW_LIMIT, Archive
 from snapledger.sources.compaction import SUPERSEDED_FILES, TARGET_FILE_BYTES, compact_store
 from snapledger.sources.downloads import with_stored_downloads
 from snapledger.sources.ledger import FROM_BATCH, Ledger, as_entries, write_hand_off
@@ -35,10 +35,14 @@ from snapledger.streaming import arrivals, changes
 from snapledger.streaming.inbox import Inbox, drain, keep_running
 
 
-def _header_names(path: str) -> dict[str, str]:
+def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _row_limit(text: str) -> int | None:
+    return None if text == "own" else int(text)
+
+
 _OPTIONS = {
     "name": {"help": "name of the query", "choices": all_queries(), "metavar": "NAME"},
     "--data": {"help": "folder of the input tables", "required": True},
@@ -46,10 +50,13 @@ _OPTIONS = {
     "--date": {"help": "date of the run, YYYY-MM-DD", "type": dt.date.fromisoformat, "required": True},
     "--office": {"help": "the folder to work on, if the tables were imported from those of several offices"},
     "--row-limit": {
-        "help": "take a download with more clean rows for unfiltered, and block its runs (default: no limit)",
-        "type": int,
+        "help": "take a download with more clean rows for unfiltered, and block its runs; 'own' holds each office to "
+                f"{float(GROWTH_ALLOWANCE)} times its first readable download (default: no limit)",
+        "type": _row_limit,
         "default": NO_ROW_LIMIT,
+        "metavar": "ROWS|own",
     },
+    "--office-limits": {"help": "JSON file of other row limits, by folder", "type": _json_file, "default": {}},
     "--ledgers": {"help": "root of a folder tree of ledger workbooks", "required": True},
     "--sort-by": {"help": "displayed column", "choices": RECORD_COLUMNS, "default": "obtained_on", "metavar": "NAME"},
     "--descending": {"help": "greatest first", "action": "store_true"},
@@ -57,7 +64,7 @@ _OPTIONS = {
     "--workbooks": {"help": "root of a folder tree of workbooks", "required": True},
     "--workbook": {"help": "path of one workbook", "required": True},
     "--download": {"help": "workbook that the portal has filtered already (default: the table portal_rows)"},
-    "--headers": {"help": "JSON file that maps sheet headers to column names", "type": _header_names},
+    "--headers": {"help": "JSON file that maps sheet headers to column names", "type": _json_file},
     "--type": {"help": "change type of the ledger", "choices": CHANGE_TYPES, "required": True},
     "--inbox": {"help": "folder into which the stream's rows are delivered as Parquet", "required": True},
     "--every": {"help": "keep running and look for input this often, as in '1 minute' (default: drain and stop)"},
@@ -203,7 +210,7 @@ class Commands:
     def ingest(self) -> None:
         """Load a tree of workbooks into a typed snapshot table, setting bad files aside."""
         ingest.ingest_workbooks(self._tree.read(), self._store, self._args.headers)
-        ingest.load_outcomes(self._store).groupBy("outcome").count().show()
+        self._store.read(ingest.LOAD_LOG).groupBy("outcome").count().show()
 
     @_takes("--workbooks", "--data", "--store", "--headers")
     def compare_workbooks(self) -> None:
@@ -213,7 +220,7 @@ class Commands:
 
     @_takes("--workbooks", "--data", "--headers")
     def import_archive(self) -> None:
-        """Add folders of downloaded workbooks to the archive tables."""
+        """Bring the archive tables up to date with folders of downloaded workbooks."""
         onboarding.import_archive(self._tree.read(), self._tables, self._args.headers)
 
     @_takes("--workbook", "--data", "--headers")
@@ -229,13 +236,13 @@ class Commands:
 
     @_takes("--workbooks", "--data", "--headers")
     def import_ledgers(self) -> None:
-        """Add each folder's three ledger workbooks to the inherited ledgers."""
+        """Bring the inherited ledgers up to date with each folder's three ledger workbooks."""
         onboarding.import_ledgers(self._tree.read(), self._tables, self._args.headers)
         self._tables.of_all_offices(onboarding.LEDGERS.log_table).groupBy("outcome").count().show()
 
     @_takes("--workbooks", "--data", "--headers")
     def import_legacy(self) -> None:
-        """Add each folder's workbooks of the older job to its ledger table."""
+        """Bring the older job's ledger table up to date with each folder's workbooks of that job."""
         onboarding.import_legacy_ledger(self._tree.read(), self._tables, self._args.headers)
         self._tables.of_all_offices(onboarding.LEGACY.log_table).groupBy("outcome").count().show()
 
@@ -245,13 +252,14 @@ class Commands:
         pages = office_pages(onboarding.imported_entries(self._tables), onboarding.imported_files(self._tables))
         self._show_or_write(pages if self._args.office is None else pages.where(pages["folder"] == self._args.office))
 
-    @_takes("--workbooks", "--ledgers", "--data", "--store", "--headers", "--row-limit")
+    @_takes("--workbooks", "--ledgers", "--data", "--store", "--headers", "--row-limit", "--office-limits")
     def take_over(self) -> int:
-        """Inherit the ledger workbooks of every office, and run the downloads that they do not cover yet."""
+        """Inherit every office's ledger workbooks and run its later downloads, or catch up with changed files."""
         trees = [tree.read() for tree in (self._tree, WorkbookTree(self._spark, self._args.ledgers))]
         if self._args.office is not None:
             trees = [tree.where(tree["folder"] == self._args.office) for tree in trees]
-        take_over(*trees, self._tables.lookup(), self._store, self._args.headers, self._args.row_limit)
+        limits = RowLimits(self._args.row_limit, self._args.office_limits)
+        take_over(*trees, self._tables.lookup(), self._store, self._args.headers, limits)
         outcomes = dict(self._store.read(OFFICE_RUNS).groupBy("outcome").count().collect())
         print(f"Runs by outcome: {outcomes}")
         return int(any(outcome in BLOCKED for outcome in outcomes))

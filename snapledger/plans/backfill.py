@@ -61,7 +61,7 @@ def backfill(archive: Archive, lookup: DivisionLookup, store: Store) -> list[dt.
     """
     run_log, ledger = RunLog(store), Ledger(store)
     logged = run_log.by_date()
-    archive.sizes |= logged_sizes(logged)
+    archive.sizes |= logged_sizes(logged, archive.chosen)
     runs = archive.runs(run_log.without_withdrawn(archive.chosen))
 
     due = [run for run in runs if not is_logged(run, logged)]

@@ -17,9 +17,10 @@ from snapledger.operators.ranking import keep_last, top_rows
 from snapledger.plans.digest import DIGEST, preview_rows
 from snapledger.plans.divisions import write_division_report
 from snapledger.session import concurrently, pin
+from snapledger.sources.fingerprints import unread_workbooks, with_fingerprint
 from snapledger.sources.ledger import Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
-from snapledger.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, WORKBOOKS, schema_of
+from snapledger.sources.schemas import DATE, LONG, TEXT, TIMESTAMP, schema_of
 from snapledger.sources.sheets import SheetScan, cell_at, lacks_any_header, missing_headers, scan_sheets, sheet_verdicts
 from snapledger.sources.store import Dataset, Store
 
@@ -45,6 +46,7 @@ LOAD_LOG = Dataset(
         absent_columns=ArrayType(TEXT),
         arrived_at=TIMESTAMP,
         n_bytes=LONG,
+        fingerprint=LONG,
     ),
 )
 
@@ -82,21 +84,16 @@ def lookup_listings(workbooks: DataFrame, header_names: Mapping[str, str] | None
     return listings.dropna(how="all", subset=["field_detailed", "division"])
 
 
-def _n_bytes() -> Column:
-    return F.length("file_bytes").cast("bigint").alias("n_bytes")
-
-
 class WorkbookLoad:
-    """A set of workbooks, decoded once.
+    """A set of workbooks that have their ``fingerprint``, decoded once.
 
     ``log`` has a row per workbook, whose ``outcome`` is ``loaded`` or the reason for which it was set aside.
     ``rows`` has the typed programme rows of the loaded ones.
     """
 
     def __init__(self, workbooks: DataFrame, header_names: Mapping[str, str] | None = None):
-        dated = workbooks.withColumn("snapshot_date", date_from_filename("file_name"))
-        labelled = dated.select(*WORKBOOKS.names, "snapshot_date", _n_bytes())
-        scan = scan_sheets(labelled, PROGRAM_SHEET, header_names, SHEET_COLUMNS, NOTICE_ROWS)
+        labels = {"snapshot_date": date_from_filename("file_name"), "n_bytes": F.length("file_bytes").cast("bigint")}
+        scan = scan_sheets(workbooks.withColumns(labels), PROGRAM_SHEET, header_names, SHEET_COLUMNS, NOTICE_ROWS)
         outcome = F.when(F.isnull("snapshot_date"), "undated").otherwise(F.coalesce("fault", F.lit(LOADED)))
         judged = pin(judged_downloads(scan).withColumn("outcome", outcome))
         self.log = judged.select(*LOAD_LOG.schema.names)
@@ -133,29 +130,22 @@ def judged_downloads(scan: SheetScan) -> DataFrame:
 
 
 def ingest_workbooks(workbooks: DataFrame, store: Store, header_names: Mapping[str, str] | None = None) -> None:
-    """Add the workbooks that the store has not seen to its typed snapshot table, and each one's outcome to its log.
+    """Bring the store's typed snapshot table, and its log of each workbook's outcome, up to date with the workbooks.
 
-    A workbook that was set aside is tried again, and logged again, once its size or modification time has changed.
+    Only new and replaced workbooks are decoded. A replaced one loses its earlier rows, even if it is now set aside.
     """
-    if store.has(LOAD_LOG):
-        seen = store.read(LOAD_LOG).select(F.struct("workbook_id", "outcome", "arrived_at", "n_bytes").alias("seen"))
-        is_unchanged = (F.col("seen.arrived_at") == F.col("arrived_at")) & (F.col("seen.n_bytes") == _n_bytes())
-        is_settled = (F.col("seen.outcome") == LOADED) | is_unchanged
-        workbooks = workbooks.join(seen, (F.col("seen.workbook_id") == F.col("workbook_id")) & is_settled, "left_anti")
-    load = WorkbookLoad(workbooks, header_names)
+    load = WorkbookLoad(unread_workbooks(workbooks, header_names, store, LOAD_LOG), header_names)
+    if store.has(LOAD_LOG) and load.log.isEmpty():
+        return
+    replaced = pin(store.read(LOAD_LOG).join(load.log, "workbook_id", "left_semi"))
     with store.transaction():
         concurrently(
             store.spark,
-            lambda: store.append(WORKBOOK_ROWS, load.rows.hint("rebalance", "snapshot_date")),
-            lambda: store.append(LOAD_LOG, load.log),
+            lambda: store.replace_rows(WORKBOOK_ROWS, load.rows, replaced, "workbook_id"),
+            lambda: store.replace_rows(LOAD_LOG, load.log, replaced, "workbook_id"),
         )
 
 
-def load_outcomes(store: Store) -> DataFrame:
-    """The log's row of each workbook's last attempt."""
-    return keep_last(store.read(LOAD_LOG), ["workbook_id"], [F.col("outcome") == LOADED, "arrived_at", "n_bytes"])
-
-
 def _latest_pairs(load_log: DataFrame) -> DataFrame:
     """Per folder with two dates or more: the chosen workbooks of the last two, and the columns that either lacks."""
     loaded = load_log.where(F.col("outcome") == LOADED)
@@ -200,7 +190,8 @@ def compare_workbooks(
     Each comparison is a batch of its own, so its entries replace those that an earlier one made for the same change.
     """
     batch = store.progress("compare_workbooks") + 1
-    changes = lookup.with_last_division(latest_changes(WorkbookLoad(workbooks, header_names)))
+    load = WorkbookLoad(with_fingerprint(workbooks, header_names), header_names)
+    changes = lookup.with_last_division(latest_changes(load))
     entries = pin(run_entries(changes).withColumn("batch_seq", F.lit(batch).cast("bigint")))
     ledger = Ledger(store, scope=["folder"])
     digest = preview_rows(entries, ["folder", "row_pos"], OFFLINE_PREVIEW_ROWS)

@@ -1,7 +1,10 @@
 """Converting what an installation keeps in workbooks into the input tables.
 
 Cells stay as raw as the tables' types allow, so that the audits still see what was downloaded. Each folder of workbooks
-is one office's, and the tables keep them apart in their column ``folder``. Importing again adds only what is new.
+is one office's, and the tables keep them apart in their column ``folder``.
+
+Importing again decodes only the workbooks that are new or were replaced, and puts their rows in the place of the
+earlier ones in one commit. The tables then equal a first import, except that workbooks which have since gone stay.
 """
 
 from collections.abc import Mapping
@@ -13,15 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from snapledger.functions.changes import rename_fields
+from snapledger.functions.dates import date_from_filename, parse_date_multi
 from snapledger.functions.numbers import lenient_integer
 from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, NOTICE_ROWS, REMOVED, SHEET_COLUMNS
 from snapledger.operators.columns import append_by_name
+from snapledger.operators.joins import broadcast_if_small
 from snapledger.plans.ingest import PROGRAM_SHEET, judged_downloads, lookup_listings
 from snapledger.session import concurrently, pin
 from snapledger.sources import schemas
+from snapledger.sources.fingerprints import unread_workbooks, with_fingerprint
 from snapledger.sources.ledger import FROM_LEDGER, as_entries
 from snapledger.sources.sheets import SheetScan, missing_headers, scan_sheets
-from snapledger.sources.tables import Tables
+from snapledger.sources.tables import IMPORTED_TABLES, Tables
 
 # What becomes of a workbook in an import of ledgers, unless it has a fault of its own.
 IMPORTED = "imported"
@@ -34,26 +40,36 @@ _FILE_STEMS = {ADDED: "Nuevos", REMOVED: "Inactivos", MODIFIED: "Modificados"}
 
 @dataclass(frozen=True)
 class LedgerFormat:
-    """How a job keeps its ledgers in workbooks, and in which table their import is logged."""
+    """How a job keeps its ledgers in workbooks, to which table each change type goes, and where that is logged."""
 
     name_ending: str
     sheet: str | None
     layouts: Mapping[str, StructType]
+    tables: Mapping[str, str]
     log_table: str
 
+    def change_type(self) -> Column:
+        """The change type that a ``file_name`` gives; null for any other workbook."""
+        names = {kind: stem + self.name_ending for kind, stem in _FILE_STEMS.items()}
+        return F.coalesce(*[F.when(F.col("file_name") == name, kind) for kind, name in names.items()])
+
     def cells(self, change_type: str) -> list[StructField]:
         """The columns that the sheet of this change type should have."""
         return [field for field in self.layouts[change_type] if field.name not in ("row_pos", "change_type")]
 
 
 _LEGACY_ENTRY = StructType([field for field in schemas.LEGACY_LEDGER if not field.name.startswith("credits_")])
-LEDGERS = LedgerFormat("_posgrado.xlsx", None, schemas.LEDGER_FILES, "ledger_imports")
+LEDGERS = LedgerFormat(
+    "_posgrado.xlsx", None, schemas.LEDGER_FILES, {kind: f"ledger_{kind}" for kind in CHANGE_TYPES}, "ledger_imports"
+)
 LEGACY = LedgerFormat(
     " posgrado.xlsx",
     "Sheet1",
     {ADDED: _LEGACY_ENTRY, REMOVED: _LEGACY_ENTRY, MODIFIED: schemas.LEGACY_LEDGER},
+    dict.fromkeys(CHANGE_TYPES, "legacy_ledger"),
     "legacy_imports",
 )
+_LISTING, _ARCHIVED_ROWS = IMPORTED_TABLES["archive_files"], IMPORTED_TABLES["archive_rows"]
 
 
 def _cell(field: StructField) -> Column:
@@ -62,37 +78,51 @@ def _cell(field: StructField) -> Column:
 
 
 def as_archive(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Downloaded workbooks as a listing and raw rows, both with ``folder``.
+    """Downloaded workbooks that have their ``fingerprint``, as a listing and raw rows with ``folder`` and date.
 
     A workbook is unreadable if it does not open, lacks the sheet or a required column, or has words for credits.
     """
-    scan = scan_sheets(workbooks, PROGRAM_SHEET, header_names, SHEET_COLUMNS, NOTICE_ROWS)
+    dated = workbooks.withColumn("snapshot_date", date_from_filename("file_name"))
+    scan = scan_sheets(dated, PROGRAM_SHEET, header_names, SHEET_COLUMNS, NOTICE_ROWS)
     files = pin(judged_downloads(scan).withColumnRenamed("workbook_id", "file_id").withColumns({
         "readable": F.isnull("fault"),
         "absent_columns": F.when(F.isnull("fault"), F.col("absent_columns")),
         "footer_start": F.expr(f"if(last_row > 1, greatest(2, last_row - {NOTICE_ROWS - 1}), NULL)"),
     }))
     # A notice row may be blank in the sheet, yet the archive must hold two. Their wording is of no use.
-    notices = files.selectExpr("folder", "file_id", "explode(sequence(footer_start, last_row)) AS row_pos")
+    notice_positions = F.explode(F.sequence("footer_start", "last_row")).alias("row_pos")
+    notices = files.select("folder", "snapshot_date", "file_id", notice_positions)
     cells = [_cell(schemas.ARCHIVE_ROWS[name]) for name in SHEET_COLUMNS]
-    rows = scan.rows.select("folder", F.col("workbook_id").alias("file_id"), "row_pos", *cells)
-    return files.select("folder", *schemas.ARCHIVE_FILES.names), append_by_name(rows, notices)
+    rows = scan.rows.select("folder", "snapshot_date", F.col("workbook_id").alias("file_id"), "row_pos", *cells)
+    return files.select(*_LISTING.schema.names), append_by_name(rows, notices)
 
 
 def as_download(workbook: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
     """The raw rows of one downloaded workbook, in those programme columns that it has."""
-    files, rows = as_archive(workbook.withColumn("folder", F.lit("")), header_names)
+    files, rows = as_archive(with_fingerprint(workbook.withColumn("folder", F.lit("")), header_names), header_names)
     file = files.first()
     if not (file and file.readable):
         raise ValueError(f"The download is not a workbook with a usable sheet {PROGRAM_SHEET}.")
-    return rows.drop("folder", "file_id", *file.absent_columns)
+    return rows.drop("folder", "snapshot_date", "file_id", *file.absent_columns)
 
 
 def import_archive(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
-    """Add folders of downloaded workbooks to ``archive_files`` and ``archive_rows``."""
-    files, rows = as_archive(workbooks, header_names)
-    tables.extend("archive_rows", rows, ["file_id"])
-    tables.extend("archive_files", files, ["file_id"])
+    """Bring ``archive_files`` and ``archive_rows`` up to date with folders of downloaded workbooks.
+
+    Rows are stored by file date, so a replaced download has the rows of its own date written anew, and no others.
+    """
+    store = tables.imports
+    files, rows = as_archive(unread_workbooks(workbooks, header_names, store, _LISTING), header_names)
+    if store.has(_LISTING) and files.isEmpty():
+        return
+    tables.admit_import([_LISTING.name, _ARCHIVED_ROWS.name], files.unionByName(store.read(_LISTING)))
+    replaced = pin(store.read(_LISTING).join(files, "file_id", "left_semi"))
+    with store.transaction():
+        concurrently(
+            store.spark,
+            lambda: store.replace_rows(_ARCHIVED_ROWS, rows, replaced, "file_id"),
+            lambda: store.replace_rows(_LISTING, files, replaced, "file_id"),
+        )
 
 
 def import_lookup(workbook: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
@@ -114,61 +144,76 @@ def _ledger_sheets(workbooks: DataFrame, form: LedgerFormat, header_names: Mappi
     return SheetScan(scan.files, rows.withColumns(typed))
 
 
-def _read_ledgers(
-    workbooks: DataFrame, form: LedgerFormat, tables: Tables, header_names: Mapping[str, str] | None
-) -> tuple[DataFrame, DataFrame]:
-    """The log of all the workbooks, and the rows of those that count.
-
-    Of equal names in a folder, that is the one imported earlier, or else the greatest id, whether it opens or not.
-    """
-    names = {kind: stem + form.name_ending for kind, stem in _FILE_STEMS.items()}
-    change_type = F.coalesce(*[F.when(F.col("file_name") == name, kind) for kind, name in names.items()])
+def _with_change_type(workbooks: DataFrame, form: LedgerFormat) -> DataFrame:
+    """Add the ``change_type`` that each name gives. Other workbooks lose their bytes, as they are only logged."""
+    change_type = form.change_type()
     content = F.when(change_type.isNotNull(), F.col("file_bytes")).otherwise(F.lit(b""))
-    labelled = workbooks.drop("arrived_at").withColumns({"change_type": change_type, "file_bytes": content})
-    sheets = _ledger_sheets(labelled, form, header_names)
-
-    files, place = sheets.files, ["folder", "file_name"]
-    rivals = files.select(*place, "workbook_id", F.lit(False).alias("is_imported"))
-    if tables.has(form.log_table):
-        rivals = rivals.union(imported_files(tables, form).select(*place, "workbook_id", F.lit(True)))
-    winners = rivals.groupBy(*place).agg(F.max(F.struct("is_imported", "workbook_id"))["workbook_id"].alias("winner"))
-    outcome = (
-        F.when(F.isnull("change_type"), NOT_A_LEDGER)
-        .when(F.col("workbook_id") != F.col("winner"), SUPERSEDED)
-        .otherwise(F.coalesce("fault", F.lit(IMPORTED)))
-    )
+    return workbooks.drop("arrived_at").withColumns({"change_type": change_type, "file_bytes": content})
+
+
+def _logged(scan: SheetScan, form: LedgerFormat) -> DataFrame:
+    """The log's rows of the scanned workbooks, as if each were the only one of its name."""
+    last_runs = scan.rows.groupBy("workbook_id").agg(F.max(parse_date_multi("obtained_on")).alias("last_run_date"))
     absent = F.coalesce(*[
         F.when(F.col("change_type") == kind, missing_headers([field.name for field in form.cells(kind)]))
         for kind in CHANGE_TYPES
     ])
-    headers = F.array_distinct(F.array_compact("header"))
-    judged = files.join(winners, place).withColumns({"outcome": outcome, "headers": headers, "absent_columns": absent})
-    log = pin(judged.select(*schemas.IMPORT_LOG.names))
-    return log, sheets.rows.join(log.where(F.col("outcome") == IMPORTED), "workbook_id", "left_semi")
+    is_ledger = F.isnotnull("change_type")
+    return scan.files.join(last_runs, "workbook_id", "left").withColumns({
+        "outcome": F.when(is_ledger, F.coalesce("fault", F.lit(IMPORTED))).otherwise(NOT_A_LEDGER),
+        "detail": F.when(is_ledger, F.col("detail")),
+        "headers": F.array_distinct(F.array_compact("header")),
+        "absent_columns": absent,
+    }).select(*schemas.IMPORT_LOG.names)
+
+
+def _with_rivals_superseded(log: DataFrame) -> DataFrame:
+    """Of equal names in a folder only the greatest id counts, whether it opens or not."""
+    winners = log.groupBy("folder", "file_name").agg(F.max("workbook_id").alias("winner"))
+    is_beaten = F.isnotnull("change_type") & (F.col("workbook_id") != F.col("winner"))
+    return (
+        log.join(winners, ["folder", "file_name"])
+        .withColumn("outcome", F.when(is_beaten, SUPERSEDED).otherwise(F.col("outcome")))
+        .withColumn("absent_columns", F.when(F.col("outcome") == IMPORTED, F.col("absent_columns")))
+        .select(*schemas.IMPORT_LOG.names)
+    )
+
+
+def _import(workbooks: DataFrame, form: LedgerFormat, tables: Tables, header_names: Mapping[str, str] | None) -> None:
+    store, log_table = tables.imports, IMPORTED_TABLES[form.log_table]
+    unread = unread_workbooks(workbooks, header_names, store, log_table)
+    scan = _ledger_sheets(_with_change_type(unread, form), form, header_names)
+    if store.has(log_table) and scan.files.isEmpty():
+        return
+    unchanged = store.read(log_table).join(scan.files, "workbook_id", "left_anti")
+    log = pin(_with_rivals_superseded(unchanged.unionByName(_logged(scan, form))))
+    names, counting = sorted(set(form.tables.values())), log.where(F.col("outcome") == IMPORTED)
+    tables.admit_import([*names, form.log_table], counting)
+
+    outdated = pin(imported_files(tables, form).join(counting, "fingerprint", "left_anti"))
+    beaten = broadcast_if_small(log.where(F.col("outcome") == SUPERSEDED).select("workbook_id"))
+    rows = scan.rows.join(beaten, "workbook_id", "left_anti")
+
+    def write(name: str) -> None:
+        is_own = F.col("change_type").isin([kind for kind, table in form.tables.items() if table == name])
+        dataset = IMPORTED_TABLES[name]
+        store.replace_rows(dataset, rows.where(is_own).to(dataset.schema), outdated.where(is_own), "workbook_id")
+
+    with store.transaction():
+        concurrently(store.spark, lambda: store.replace(log_table, log), *[partial(write, name) for name in names])
 
 
 def import_ledgers(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
-    """Add each folder's three ledger workbooks to the ledger tables, renaming the fields inside summaries too.
+    """Bring the ledger tables up to date with each folder's three workbooks, renaming the fields in summaries too.
 
     ``ledger_imports`` says for every file which columns it lacks, or why it was not imported.
     """
-    log, rows = _read_ledgers(workbooks, LEDGERS, tables, header_names)
-
-    def write(change_type: str) -> None:
-        own = rows.where(F.col("change_type") == change_type)
-        columns = ["folder", "workbook_id", *schemas.LEDGER_FILES[change_type].names]
-        tables.extend(f"ledger_{change_type}", own.select(*columns), ["folder"])
-
-    concurrently(tables.spark, *[partial(write, change_type) for change_type in CHANGE_TYPES])
-    tables.extend(LEDGERS.log_table, log, ["workbook_id", "outcome"])
+    _import(workbooks, LEDGERS, tables, header_names)
 
 
 def import_legacy_ledger(workbooks: DataFrame, tables: Tables, header_names: Mapping[str, str] | None = None) -> None:
-    """Add each folder's workbooks of the older job to ``legacy_ledger``, and log every file in ``legacy_imports``."""
-    log, rows = _read_ledgers(workbooks, LEGACY, tables, header_names)
-    entries = rows.select("folder", "workbook_id", *schemas.LEGACY_LEDGER.names)
-    tables.extend("legacy_ledger", entries, ["folder", "change_type"])
-    tables.extend(LEGACY.log_table, log, ["workbook_id", "outcome"])
+    """Bring ``legacy_ledger`` up to date with the older job's workbooks, and log every file in ``legacy_imports``."""
+    _import(workbooks, LEGACY, tables, header_names)
 
 
 def import_ledger(

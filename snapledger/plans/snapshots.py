@@ -21,7 +21,7 @@ CATALOG = Dataset(
     "catalog",
     schema_of(PROGRAM_TYPES, first_seen=DATE, last_seen=DATE, n_snapshots=LONG, status=TEXT, inactive_since=DATE),
 )
-_MERGED_FILES = Dataset("catalog_files", schema_of(snapshot_date=DATE, file_id=LONG))
+_MERGED_FILES = Dataset("catalog_files", schema_of(snapshot_date=DATE, file_id=LONG, fingerprint=LONG))
 
 
 def normalize_archive(archive: Archive, store: Store) -> None:
@@ -40,10 +40,10 @@ def merge_into_catalog(archive: Archive, snapshots: Sequence[ArchivedFile], stor
     Any number of snapshots are merged together, in any order. Those merged before change nothing, and later ones
     extend the table. A snapshot that comes late, or a corrected file for a merged date, has the table built anew.
     """
-    merged = sorted(map(tuple, store.read(_MERGED_FILES).collect()))
-    dates = {file.date for file in snapshots} | {date for date, _ in merged}
+    merged = sorted(map(tuple, store.read(_MERGED_FILES).to(_MERGED_FILES.schema).collect()))
+    dates = {file.date for file in snapshots} | {date for date, *_ in merged}
     files = archive.snapshots_among([file for file in archive.chosen if file.date in dates])
-    wanted = [(file.date, file.file_id) for file in files]
+    wanted = [(file.date, *file.version) for file in files]
     if wanted == merged:
         return
     n_kept = len(merged) if wanted[: len(merged)] == merged else 0

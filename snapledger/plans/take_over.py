@@ -2,41 +2,57 @@
 
 Each office's ledgers are inherited, and the downloads later than their last run are compared as a backfill of that
 office's archive would. Offices are many, so their schedules are a table; a window sees one row per date of one office.
+
+Every entry has a *source*: a ledger workbook or a run. The store remembers a hash of what each source was made from.
+A pass takes out the entries of the sources that are no longer as they were and makes those that are missing, so its
+cost follows what has changed. Entries that stay keep the divisions that they were given.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from snapledger.functions.dates import suffix_from_filename
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.diff import rows_per_type
+from snapledger.operators.joins import broadcast_if_small, local_frame
 from snapledger.operators.ranking import keep_last
 from snapledger.plans import onboarding
 from snapledger.plans.ingest import changes_per_folder
 from snapledger.session import concurrently, pin
-from snapledger.sources.archive import (
-    BASELINE,
-    ERROR,
-    GROWTH_ALLOWANCE,
-    OK,
-    OVERSIZED,
-    UNREADABLE_PREVIOUS,
-    dated_files,
-    file_sizes,
-)
+from snapledger.sources.archive import BASELINE, ERROR, GROWTH_ALLOWANCE, OK, OVERSIZED, UNREADABLE_PREVIOUS
 from snapledger.sources.cleaning import clean_programs
-from snapledger.sources.ledger import FROM_RUN, Ledger, latest_entries, run_entries
+from snapledger.sources.ledger import FROM_LEDGER, FROM_RUN, Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
 from snapledger.sources.store import Dataset, Store
-from snapledger.sources.tables import Tables
+from snapledger.sources.tables import IMPORTED_TABLES, Tables
 
 _COUNTS = dict.fromkeys(["n_added", "n_removed", "n_modified"], LONG)
 OFFICE_RUNS = Dataset(
     "office_runs",
     schema_of({"folder": TEXT, "run_date": DATE, "previous_date": DATE, "outcome": TEXT, "n_rows": LONG}, _COUNTS),
 )
+_SOURCES = Dataset("entry_sources", schema_of(source=TEXT, inputs=LONG))
+
+
+@dataclass(frozen=True)
+class RowLimits:
+    """The most clean rows that a download may have before it is taken for unfiltered and blocks its runs."""
+
+    common: int | None = None
+    """The limit of all offices that are not named. Without one, each has its own, from its first readable download."""
+    by_office: Mapping[str, int] = field(default_factory=dict)
+
+
+OWN_LIMITS = RowLimits()
+
+
+def office_tables(store: Store, office: str | None = None) -> Tables:
+    """The tables that :func:`take_over` has imported into a store."""
+    return Tables(store.spark, store.folder.path("tables"), office)
 
 
 def take_over(
@@ -45,58 +61,66 @@ def take_over(
     lookup: DivisionLookup,
     store: Store,
     header_names: Mapping[str, str] | None = None,
-    row_limit: int | None = None,
+    limits: RowLimits = OWN_LIMITS,
 ) -> Ledger:
-    """Import both sets of workbooks, make every pending run, and return the ledger by ``folder``.
+    """Bring the store up to date with both sets of workbooks, and return its ledger by ``folder``.
 
-    The imported tables go to ``tables`` inside the store, and each run's outcome and counts to ``office_runs``. An
-    office with a ledger that does not open gets no runs, as it is unknown how far that reaches. Without a
-    ``row_limit``, each office's follows from its first readable download. Doing it again changes nothing, except that
-    new downloads add their runs.
+    This serves the first pass and all later ones, and finds the new and replaced files itself. The imported tables are
+    the :func:`office_tables`, and each pending run's outcome and counts are in ``office_runs``. An office with a ledger
+    that does not open gets no runs, as it is unknown how far that reaches. A pass that was stopped is finished by the
+    next, and one that finds nothing changed writes nothing.
     """
-    tables, ledger = Tables(store.spark, store.folder.path("tables")), Ledger(store, scope=["folder"])
-    concurrently(
-        store.spark,
-        lambda: onboarding.import_archive(downloads, tables, header_names),
-        lambda: onboarding.import_ledgers(ledger_workbooks, tables, header_names),
-    )
-    rows, inherited = tables.of_all_offices("archive_rows"), onboarding.imported_entries(tables).drop("workbook_id")
-    schedules = _schedules(tables.of_all_offices("archive_files"), rows, row_limit)
-    runs = pin(_pending(schedules, inherited, tables.of_all_offices(onboarding.LEDGERS.log_table)))
-    entries = pin(run_entries(lookup.with_last_division(changes_per_folder(_compared_rows(runs, rows)))))
+    tables, ledger = office_tables(store), Ledger(store, scope=["folder"])
+    with tables.imports.transaction():
+        concurrently(
+            store.spark,
+            lambda: onboarding.import_archive(downloads, tables, header_names),
+            lambda: onboarding.import_ledgers(ledger_workbooks, tables, header_names),
+            lambda: onboarding.import_legacy_ledger(ledger_workbooks, tables, header_names),
+        )
+    import_log = tables.of_all_offices(onboarding.LEDGERS.log_table)
+    runs = pin(_pending(_schedules(tables.of_all_offices("archive_files"), limits), import_log))
+    wanted, stored = _sources(runs, onboarding.imported_files(tables)), store.read(_SOURCES)
+    differing = wanted.subtract(stored).union(stored.subtract(wanted))
+    changed = broadcast_if_small(differing.select(F.col("source").alias("changed")).distinct())
+    if store.has(_SOURCES) and changed.isEmpty():
+        return ledger
 
-    counts = entries.groupBy("folder", "run_date").agg(*rows_per_type(F.col("copies")))
-    made = runs.join(counts, ["folder", "run_date"], "left").fillna(0, list(_COUNTS)).to(OFFICE_RUNS.schema)
-    # A late or corrected download changes runs that were made before, so all runs are put in the place of the old.
-    other_entries = ledger.read().where(F.col("origin") != FROM_RUN)
+    is_changed_run, is_changed_entry = (source == F.col("changed") for source in (_run_source(), _entry_source()))
+    due = runs.join(changed, is_changed_run, "left_semi")
+    standing = store.read(OFFICE_RUNS).join(changed, is_changed_run, "left_anti")
+    entries = pin(run_entries(lookup.with_last_division(changes_per_folder(_compared_rows(due, tables)))))
+    inherited = onboarding.imported_entries(tables).drop("workbook_id").join(changed, is_changed_entry, "left_semi")
     with store.transaction():
         concurrently(
             store.spark,
-            lambda: ledger.replace(latest_entries(append_by_name(other_entries, inherited, entries), ["folder"])),
-            lambda: store.replace(OFFICE_RUNS, made),
+            lambda: ledger.exchange(changed, is_changed_entry, append_by_name(inherited, entries)),
+            lambda: store.replace(OFFICE_RUNS, standing.unionByName(_counted(due, entries))),
+            lambda: store.replace(_SOURCES, wanted),
         )
     return ledger
 
 
-def _schedules(files: DataFrame, rows: DataFrame, row_limit: int | None) -> DataFrame:
+def _schedules(files: DataFrame, limits: RowLimits) -> DataFrame:
     """One run per folder and date, with its ``outcome`` and its ``current`` and ``previous`` file."""
-    chosen = keep_last(dated_files(files), ["folder", "snapshot_date"], ["suffix", "file_id"])
-    sized = chosen.join(file_sizes(rows), "file_id", "left").withColumn(
-        "n_rows", F.when(F.col("readable"), F.zeroifnull("clean_rows"))
-    )
+    stated = local_frame(files.sparkSession, limits.by_office.items(), "folder string, stated_limit bigint")
+    dated = files.where(F.isnotnull("snapshot_date"))
+    chosen = keep_last(dated, ["folder", "snapshot_date"], [suffix_from_filename("file_name"), "file_id"])
+    sized = chosen.join(stated, "folder", "left").withColumn("n_rows", F.when(F.col("readable"), F.col("clean_rows")))
     in_time = Window.partitionBy("folder").orderBy("snapshot_date")
-    file = F.struct("file_id", "snapshot_date", "readable", "absent_columns", "n_rows", "footer_start")
+    file = F.struct("file_id", "fingerprint", "snapshot_date", "readable", "absent_columns", "n_rows", "footer_start")
     paired = sized.withColumns({
         "current": file,
         "previous": F.lag(file).over(in_time),
         "yardstick": F.first("n_rows", ignorenulls=True).over(in_time),
     })
-    allowed = F.expr(f"yardstick * {GROWTH_ALLOWANCE.numerator} div {GROWTH_ALLOWANCE.denominator}")
+    own_limit = F.expr(f"yardstick * {GROWTH_ALLOWANCE.numerator} div {GROWTH_ALLOWANCE.denominator}")
+    limit = F.coalesce("stated_limit", F.lit(limits.common), own_limit)
     outcome = (
         F.when(~F.col("readable"), ERROR)
         .when(F.isnull("previous"), BASELINE)
         .when(~F.col("previous.readable"), UNREADABLE_PREVIOUS)
-        .when(F.greatest("n_rows", "previous.n_rows") > (allowed if row_limit is None else row_limit), OVERSIZED)
+        .when(F.greatest("n_rows", "previous.n_rows") > limit, OVERSIZED)
         .otherwise(OK)
     )
     return paired.select(
@@ -105,21 +129,51 @@ def _schedules(files: DataFrame, rows: DataFrame, row_limit: int | None) -> Data
     )
 
 
-def _pending(runs: DataFrame, inherited: DataFrame, import_log: DataFrame) -> DataFrame:
-    covered = inherited.groupBy("folder").agg(F.max("run_date").alias("covered_until"))
-    ledgers = import_log.where(F.isnotnull("change_type")).groupBy("folder", "change_type")
-    unopened = ledgers.agg(F.bool_or(F.col("outcome") == onboarding.IMPORTED).alias("opened")).where("NOT opened")
-    later = runs.join(covered, "folder", "left").where("covered_until IS NULL OR run_date > covered_until")
-    return later.join(unopened, "folder", "left_anti")
+def _pending(runs: DataFrame, import_log: DataFrame) -> DataFrame:
+    """The runs later than all that an office's ledgers record, of the offices whose ledgers all open."""
+    ledgers = import_log.where(~F.col("outcome").isin(onboarding.NOT_A_LEDGER, onboarding.SUPERSEDED))
+    reach = ledgers.groupBy("folder").agg(
+        F.max("last_run_date").alias("covered_until"),
+        F.bool_or(F.col("outcome") != onboarding.IMPORTED).alias("is_unknown"),
+    )
+    is_pending = "is_unknown IS NOT TRUE AND (covered_until IS NULL OR run_date > covered_until)"
+    return runs.join(reach, "folder", "left").where(is_pending).select(*runs.columns)
+
+
+def _sources(runs: DataFrame, ledger_files: DataFrame) -> DataFrame:
+    inputs = F.xxhash64("current.fingerprint", "previous.fingerprint", "outcome")
+    of_runs = runs.select(_run_source().alias("source"), inputs.alias("inputs"))
+    return of_runs.union(ledger_files.select(_ledger_source(), "fingerprint"))
+
+
+def _run_source() -> Column:
+    return F.concat_ws(" ", F.lit(FROM_RUN), "run_date", "folder")
+
 
+def _ledger_source() -> Column:
+    return F.concat_ws(" ", F.lit(FROM_LEDGER), "change_type", "folder")
 
-def _compared_rows(runs: DataFrame, rows: DataFrame) -> DataFrame:
+
+def _entry_source() -> Column:
+    """Null for entries that came in another way, such as merged corrections. They are never taken out."""
+    origin = F.col("origin")
+    return F.when(origin == FROM_RUN, _run_source()).when(origin == FROM_LEDGER, _ledger_source())
+
+
+def _compared_rows(runs: DataFrame, tables: Tables) -> DataFrame:
+    """The clean rows on both sides of these runs. Only the dates concerned are read."""
     sides = runs.where(F.col("outcome") == OK).selectExpr(
-        "folder",
         "run_date",
         "previous_date",
         "array_union(current.absent_columns, previous.absent_columns) AS absent_columns",
         "explode(array(current, previous)) AS file",
     )
-    files = sides.select("*", "file.file_id", "file.snapshot_date", "file.footer_start").drop("file")
-    return clean_programs(rows.drop("folder").join(files, "file_id").where("row_pos < footer_start"))
+    dates = [date for (date,) in sides.select("file.snapshot_date").distinct().collect()]
+    rows = tables.imports.read(IMPORTED_TABLES["archive_rows"], dates)
+    files = broadcast_if_small(sides.select("*", "file.file_id", "file.footer_start").drop("file"))
+    return clean_programs(rows.join(files, "file_id").where("row_pos < footer_start"))
+
+
+def _counted(runs: DataFrame, entries: DataFrame) -> DataFrame:
+    counts = entries.groupBy("folder", "run_date").agg(*rows_per_type(F.col("copies")))
+    return runs.join(counts, ["folder", "run_date"], "left").fillna(0, list(_COUNTS)).to(OFFICE_RUNS.schema)

@@ -18,6 +18,11 @@ from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
 
+OFFICE_ENTRY = (
+    "folder", "origin", "change_type", "run_date", "row_pos", "program_id", "status", "division", "program_name",
+    "municipality", "change_summary",
+)
+
 
 def _workbook_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_for_decoding(Tables(spark, data_dir).workbooks())
@@ -116,7 +121,4 @@ def take_over_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inherit every office's ledgers, run the downloads that they do not cover yet, and return the stored entries."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "take-over")
     downloads, ledgers = (_workbook_files(spark, data_dir, name) for name in ("registry_workbooks", "ledger_workbooks"))
-    return take_over(downloads, ledgers, tables.lookup(), store, tables.header_names()).read().select(
-        "folder", "origin", "change_type", "run_date", "row_pos", "program_id", "status", "division", "program_name",
-        "municipality", "change_summary",
-    )
+    return take_over(downloads, ledgers, tables.lookup(), store, tables.header_names()).read().select(*OFFICE_ENTRY)

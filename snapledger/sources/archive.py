@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from snapledger.functions.dates import date_from_filename, suffix_from_filename
 from snapledger.functions.numbers import lenient_integer
 from snapledger.operators.alignment import align_series, first_row
+from snapledger.operators.columns import append_by_name
 from snapledger.operators.diff import PROGRAMS, DiffSpec, SnapshotDiff
 from snapledger.operators.footers import footer_rows
 from snapledger.operators.joins import local_frame
@@ -36,12 +37,18 @@ NO_ROW_LIMIT = 2**63 - 1
 
 @dataclass(frozen=True)
 class ArchivedFile:
-    """The file that stands for a date."""
+    """The file that stands for a date. An imported one may be replaced in place, which its ``fingerprint`` shows."""
 
     file_id: int
     date: dt.date
     readable: bool
     absent_columns: tuple[str, ...]
+    fingerprint: int | None = None
+
+    @property
+    def version(self) -> tuple[int, int | None]:
+        """What stays the same for as long as the file's rows do."""
+        return self.file_id, self.fingerprint
 
 
 @dataclass(frozen=True)
@@ -105,8 +112,8 @@ class Archive:
     """A listing of downloads and their raw rows.
 
     Of several files of a date the *chosen* one has the greatest suffix, then id. It is a *snapshot* if it is
-    readable and has at most ``row_limit`` clean rows. ``sizes`` remembers the files measured so far; as archived
-    files never change, it may be filled from an earlier job.
+    readable and has at most ``row_limit`` clean rows. ``sizes`` remembers the files measured so far. It may be
+    filled from an earlier job, and an imported listing brings them along.
     """
 
     def __init__(self, files: DataFrame, rows: DataFrame, row_limit: int | None = None):
@@ -124,17 +131,20 @@ class Archive:
 
     def extended_by(self, files: DataFrame, rows: DataFrame) -> "Archive":
         """This archive together with further files."""
-        return Archive(self.files.unionByName(files), self.rows.unionByName(rows), self._row_limit)
+        return Archive(append_by_name(self.files, files), self.rows.unionByName(rows), self._row_limit)
 
     @cached_property
     def chosen(self) -> list[ArchivedFile]:
         """The chosen file of each date, earliest first."""
-        newest = F.max_by(F.struct("file_id", "readable", "absent_columns"), F.struct("suffix", "file_id"))
-        per_date = dated_files(self.files).groupBy("snapshot_date").agg(newest).collect()
-        return [
-            ArchivedFile(file.file_id, date, file.readable, tuple(filter(None, file.absent_columns or ())))
-            for date, file in sorted(per_date)
-        ]
+        measures = [name for name in ("fingerprint", "clean_rows", "footer_start") if name in self.files.columns]
+        newest = F.max_by(F.struct("file_id", "readable", "absent_columns", *measures), F.struct("suffix", "file_id"))
+        chosen = []
+        for date, file in sorted(dated_files(self.files).groupBy("snapshot_date").agg(newest).collect()):
+            absent, known = tuple(filter(None, file.absent_columns or ())), file.asDict()
+            chosen.append(ArchivedFile(file.file_id, date, file.readable, absent, known.get("fingerprint")))
+            if known.get("clean_rows") is not None:
+                self.sizes[file.file_id] = FileSize(file.clean_rows, file.footer_start)
+        return chosen
 
     @property
     def row_limit(self) -> int | None:

@@ -7,7 +7,7 @@ that must survive. ``program_id`` and ``run_date`` are read from that text once,
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from snapledger.functions.dates import format_date, parse_date_multi
 from snapledger.functions.numbers import lenient_integer, money
 from snapledger.model import ATTRIBUTES, CHANGE_TYPES, PROGRAM_TYPES
 from snapledger.operators.columns import append_by_name
-from snapledger.operators.diff import DiffCounts, rows_per_type
+from snapledger.operators.diff import DiffCounts, key_presence, rows_per_type
 from snapledger.operators.ranking import keep_last
 from snapledger.session import concurrently
 from snapledger.sources import schemas
@@ -91,6 +91,14 @@ def latest_entries(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return keep_last(entries, ["program_id", "run_date", "change_type", *scope, itself], precedence)
 
 
+def ledger_difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct entry of two states of a ledger, with the ``action`` ``kept``, ``deleted`` or ``inserted``."""
+    return key_presence(after, before, before.columns).selectExpr(
+        *before.columns,
+        "CASE WHEN NOT in_current THEN 'deleted' WHEN NOT in_previous THEN 'inserted' ELSE 'kept' END AS action",
+    )
+
+
 class Ledger:
     """The ledger in a store. ``scope`` names text columns that keep independent catalogues apart in one ledger."""
 
@@ -148,6 +156,15 @@ class Ledger:
         else:
             self._merge(self.read(run_dates).where(F.col("origin") != FROM_RUN), entries, run_dates)
 
+    def exchange(self, outdated: DataFrame, matches: Column, entries: DataFrame) -> None:
+        """Take out the entries that match a row of ``outdated`` and merge others in, rewriting only their run dates."""
+        if not self.exists():
+            self.upsert(entries)
+            return
+        touched = self.read().join(outdated, matches, "left_semi").select("run_date").union(entries.select("run_date"))
+        if run_dates := [row.run_date for row in touched.distinct().collect()]:
+            self._merge(self.read(run_dates).join(outdated, matches, "left_anti"), entries, run_dates)
+
     def _merge(self, kept: DataFrame, entries: DataFrame, run_dates: Sequence[dt.date | None]) -> None:
         merged = latest_entries(append_by_name(kept, entries), self._scope)
         self.store.replace_partitions(self.dataset, self._laid_out(merged), run_dates)

@@ -73,6 +73,13 @@ IMPORT_LOG = schema_of(
     file_name=TEXT,
     change_type=TEXT,
     outcome=TEXT,
+    detail=TEXT,
     headers=ArrayType(TEXT),
     absent_columns=ArrayType(TEXT),
+    last_run_date=DATE,
+    fingerprint=LONG,
+)
+# What an import of downloads knows of each beyond the columns of the archive's listing.
+IMPORTED_FILE = schema_of(
+    folder=TEXT, snapshot_date=DATE, fault=TEXT, detail=TEXT, clean_rows=LONG, footer_start=LONG, fingerprint=LONG
 )

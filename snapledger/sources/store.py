@@ -28,7 +28,7 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapledger.operators.joins import local_frame
+from snapledger.operators.joins import broadcast_if_small, local_frame
 from snapledger.session import batched_listing, new_work_folder, spread_writing
 from snapledger.sources.files import Folder
 
@@ -176,6 +176,24 @@ class Store:
             gone = set(outdated)
             return self._add(dataset, frame, schema, [folder for folder in folders if folder not in gone])
 
+    def replace_rows(self, dataset: Dataset, frame: DataFrame, outdated: DataFrame, key: str) -> None:
+        """Put ``frame`` in the place of the rows whose ``key`` is among the ``outdated``; without any, this appends.
+
+        If the data set is partitioned, ``outdated`` also names the leading partition of each key, and only those
+        partitions are written anew.
+        """
+        if not self.has(dataset) or outdated.isEmpty():
+            folders = []
+        elif dataset.partition_by:
+            partitions = [value for (value,) in outdated.select(dataset.partition_by[0]).distinct().collect()]
+            folders = dataset.folders_of(self.folders(dataset), partitions)
+        else:
+            folders = self.folders(dataset)
+        if folders:
+            kept = self.read_folders(dataset, folders).join(broadcast_if_small(outdated.select(key)), key, "left_anti")
+            frame = frame.unionByName(kept, allowMissingColumns=True)
+        self.replace_folders(dataset, frame.hint("rebalance", *dataset.partition_by), folders)
+
     def append(self, dataset: Dataset, frame: DataFrame) -> None:
         """Add rows to the data set. New columns widen it, and are null in the older rows."""
         with self.transaction():

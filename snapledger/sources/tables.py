@@ -1,6 +1,11 @@
-"""The input tables: Parquet files or folders named ``<table>.parquet``, read with declared schemas."""
+"""The input tables: Parquet files or folders named ``<table>.parquet``, read with declared schemas.
+
+Tables that are imported from trees of workbooks must follow those as they change. They are therefore data sets of a
+store in the subfolder ``imported``, and are read just like the others.
+"""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +19,24 @@ from snapledger.sources.archive import Archive
 from snapledger.sources.files import Folder
 from snapledger.sources.ledger import FROM_LEDGER, as_entries
 from snapledger.sources.lookup import DivisionLookup
+from snapledger.sources.store import Dataset, Store
 
 _SEVERAL_OFFICES = "_SEVERAL_OFFICES"
 
+_FROM_WORKBOOK = schemas.schema_of(folder=schemas.TEXT, workbook_id=schemas.LONG)
+_FROM_DOWNLOAD = schemas.schema_of(folder=schemas.TEXT, snapshot_date=schemas.DATE)
+IMPORTED_TABLES = {
+    dataset.name: dataset
+    for dataset in (
+        Dataset("archive_files", StructType([*schemas.ARCHIVE_FILES, *schemas.IMPORTED_FILE])),
+        Dataset("archive_rows", StructType([*schemas.ARCHIVE_ROWS, *_FROM_DOWNLOAD]), ("snapshot_date",)),
+        *(Dataset(f"ledger_{kind}", StructType([*_FROM_WORKBOOK, *own])) for kind, own in schemas.LEDGER_FILES.items()),
+        Dataset("legacy_ledger", StructType([*_FROM_WORKBOOK, *schemas.LEGACY_LEDGER])),
+        Dataset("ledger_imports", schemas.IMPORT_LOG),
+        Dataset("legacy_imports", schemas.IMPORT_LOG),
+    )
+}
+
 
 class Tables:
     """The input tables in one folder.
@@ -30,9 +50,16 @@ class Tables:
         self._folder = Folder(spark, data_dir)
         self._office = office
 
+    @cached_property
+    def imports(self) -> Store:
+        """The store of the ``IMPORTED_TABLES``."""
+        return Store(self.spark, self._folder.path("imported"))
+
     def archive(self, row_limit: int | None = None, required: bool = True) -> Archive:
         """The archive of earlier downloads. A new installation has none, which is fine unless it is ``required``."""
-        files = self._read("archive_files", schemas.ARCHIVE_FILES, required)
+        is_imported = self._is_imported("archive_files")
+        listing = IMPORTED_TABLES["archive_files"].schema if is_imported else schemas.ARCHIVE_FILES
+        files = self._read("archive_files", listing, required)
         return Archive(files, self.archive_rows(required=self.has("archive_files")), row_limit)
 
     def archive_rows(self, required: bool = True) -> DataFrame:
@@ -87,44 +114,61 @@ class Tables:
         return dict(listings.groupBy("header").agg(F.min_by("column_name", "row_pos")).collect())
 
     def of_all_offices(self, name: str) -> DataFrame:
-        """An imported table as it is stored, with its column ``folder``."""
-        return self.spark.read.parquet(self._path(name))
+        """An imported table as it is stored, with its column ``folder``; empty if nothing has been imported."""
+        return self.imports.read(IMPORTED_TABLES[name])
 
     def has(self, name: str) -> bool:
         """Whether the folder holds that table."""
-        return self._folder.exists(f"{name}.parquet")
+        return self._is_plain(name) or self._is_imported(name)
 
     def create(self, name: str, rows: DataFrame) -> None:
         """Write a new table. It is an error if the folder holds one of that name already."""
+        if self.has(name):
+            raise FileExistsError(f"There is a table {name} in {self._folder.uri} already.")
         rows.write.parquet(self._path(name))
 
-    def extend(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add to an imported table the rows, each with its ``folder``, whose key it lacks; doing so twice is safe."""
-        known = self.of_all_offices(name) if self.has(name) else rows.limit(0)
-        first, last = known.select("folder").union(rows.select("folder")).agg(F.min("folder"), F.max("folder")).first()
-        if first != last and not self._has_several_offices(name):
-            self._folder.create_text(f"{_SEVERAL_OFFICES}/{name}", "")
-        rows.join(known.select(*key).distinct(), list(key), "left_anti").write.mode("append").parquet(self._path(name))
+    def admit_import(self, names: Sequence[str], files: DataFrame) -> None:
+        """Make way for these tables to be imported from ``files``, and note if their ``folder`` is not always one."""
+        if taken := list(filter(self._is_plain, names)):
+            raise FileExistsError(f"{self._folder.uri} has tables that were not imported: {', '.join(taken)}")
+        first, last = files.agg(F.min("folder"), F.max("folder")).first()
+        for name in names:
+            if first != last and not self._has_several_offices(name):
+                self._folder.create_text(f"{_SEVERAL_OFFICES}/{name}", "")
 
     def _path(self, name: str) -> str:
         return self._folder.path(f"{name}.parquet")
 
+    def _is_plain(self, name: str) -> bool:
+        return self._folder.exists(f"{name}.parquet")
+
+    def _is_imported(self, name: str) -> bool:
+        return name in IMPORTED_TABLES and self.imports.has(IMPORTED_TABLES[name])
+
     def _has_several_offices(self, name: str) -> bool:
         return self._folder.exists(f"{_SEVERAL_OFFICES}/{name}")
 
     def _absent(self, name: str, schema: StructType) -> list[str]:
+        if self._is_imported(name):
+            # An imported ledger has all columns, and the log says which of them its workbook lacked.
+            log = self._read("ledger_imports", schemas.IMPORT_LOG)
+            file = log.where(f"'ledger_' || change_type = '{name}' AND absent_columns IS NOT NULL").first()
+            return file.absent_columns if file else []
         stored = self.spark.read.parquet(self._path(name)).columns if self.has(name) else schema.names
         return [column for column in schema.names if column not in stored]
 
     def _read(self, name: str, schema: StructType, required: bool = True) -> DataFrame:
-        if not self.has(name):
-            if required:
-                raise FileNotFoundError(f"The table {name} is missing from {self._folder.uri}")
+        if self._is_plain(name):
+            by_office = schemas.schema_of({field.name: field.dataType for field in schema} | {"folder": schemas.TEXT})
+            rows = self.spark.read.schema(schema if self._office is None else by_office).parquet(self._path(name))
+        elif self._is_imported(name):
+            rows = self.of_all_offices(name)
+        elif required:
+            raise FileNotFoundError(f"The table {name} is missing from {self._folder.uri}")
+        else:
             return local_frame(self.spark, [], schema)
-        if self._office is None:
-            if self._has_several_offices(name):
-                raise ValueError(f"The table {name} holds the folders of several offices. Name the one to work on.")
-            return self.spark.read.schema(schema).parquet(self._path(name))
-        by_office = schemas.schema_of({field.name: field.dataType for field in schema} | {"folder": schemas.TEXT})
-        rows = self.spark.read.schema(by_office).parquet(self._path(name))
-        return rows.where(F.isnull("folder") | (F.col("folder") == self._office)).select(*schema.names)
+        if self._office is not None:
+            rows = rows.where(F.isnull("folder") | (F.col("folder") == self._office))
+        elif self._has_several_offices(name):
+            raise ValueError(f"The table {name} holds the folders of several offices. Name the one to work on.")
+        return rows if rows.columns == schema.names else rows.select(*schema.names)

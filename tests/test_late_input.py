@@ -60,5 +60,5 @@ def test_empty_files_are_logged_without_a_walk_and_load_once_repaired(spark, sto
     ]
     (folder / file_name(2)).write_bytes(DOWNLOAD)
     ingest.ingest_workbooks(tree.read(), store)
-    assert rows_of(ingest.load_outcomes(store), "outcome") == [("loaded",), ("loaded",)]
+    assert rows_of(store.read(ingest.LOAD_LOG), "outcome") == [("loaded",), ("loaded",)]
     assert rows_of(store.read(ingest.WORKBOOK_ROWS), "snapshot_date") == [(day(1),), (day(2),)]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.changes import Comparison
 from snapledger.model import ADDED, ATTRIBUTES, MODIFIED, REMOVED, WATCHED
-from snapledger.operators.alignment import align_sides, align_snapshots, unsettled_rows
+from snapledger.operators.alignment import align_sides, unsettled_rows
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.joins import attach, broadcast_if_small
 from snapledger.session import pin
@@ -46,27 +46,6 @@ class DiffCounts:
     repeated_previous: int = 0
 
 
-def added_rows(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The current rows, repeats included, whose key the previous snapshot lacks."""
-    return attach(current, previous.select(*key).distinct(), key, "left_anti")
-
-
-def removed_rows(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The previous rows, repeats included, whose key is gone."""
-    return added_rows(previous, current, key)
-
-
-def surviving_rows(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One snapshot's rows, repeats included, whose key the other has too."""
-    return attach(rows, other.select(*key).distinct(), key, "left_semi")
-
-
-def key_presence(current: DataFrame, previous: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Each distinct key with ``in_current`` and ``in_previous``: both set differences and the intersection at once."""
-    aligned = align_snapshots(current, previous, key, columns=())
-    return aligned.select(*key, *[F.isnotnull(side).alias(f"in_{side}") for side in _SIDES])
-
-
 def on_both_sides() -> Column:
     """Whether both snapshots of an aligned row have the key."""
     return F.isnotnull("current") & F.isnotnull("previous")
@@ -89,7 +68,7 @@ def edits(aligned: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def choose_copy(changes: DataFrame, last: bool) -> DataFrame:
-    """Reduce the sides of changes from :func:`align_snapshots` to plain rows, and add the number of ``copies``.
+    """Reduce the sides of changes from :func:`align_sides` to plain rows, and add the number of ``copies``.
 
     Modifications keep their first rows. With ``last``, additions and removals keep their last, as the ledger does.
     """

@@ -45,14 +45,14 @@ def _write(store: Store, dataset: Dataset, rows: DataFrame) -> None:
     store.replace(dataset, rows.withColumnRenamed("change_type", "page").to(dataset.schema))
 
 
-def export_records(entries: DataFrame, store: Store) -> None:
-    """Write every entry as the all-text record of its listing."""
-    _write(store, RECORDS, listings.display_records(entries))
+def export_records(entries: DataFrame, store: Store, absent: pages.AbsentColumns = ()) -> None:
+    """Write every entry as the all-text record of its listing. A record has no key for a column that is ``absent``."""
+    _write(store, RECORDS, listings.display_records(entries, absent))
 
 
-def export_charts(entries: DataFrame, store: Store) -> None:
+def export_charts(entries: DataFrame, store: Store, absent: pages.AbsentColumns = ()) -> None:
     """Write every timeline and ranking as parallel arrays, the form that charting libraries take."""
-    _write(store, CHARTS, pages.packed_series(entries))
+    _write(store, CHARTS, pages.packed_series(entries, absent))
 
 
 def _export_options(entries: DataFrame, store: Store) -> None:
@@ -63,17 +63,36 @@ def _export_pairs(entries: DataFrame, store: Store) -> None:
     _write(store, PAIRS, pages.before_after_pairs(entries).withColumn("page", F.lit(MODIFIED)))
 
 
-def _export_series(archive: Archive, entries: DataFrame, store: Store) -> None:
-    index = pages.overview_page(archive, entries).withColumn("change_type", F.lit(INDEX_PAGE))
-    _write(store, SERIES, pages.ledger_pages(entries).withColumn("subject", F.col("change_type")).unionByName(index))
+def _export_series(archive: Archive, entries: DataFrame, store: Store, absent: pages.AbsentColumns) -> None:
+    index = pages.overview_page(archive, entries, absent).withColumn("change_type", F.lit(INDEX_PAGE))
+    others = pages.ledger_pages(entries, absent=absent).withColumn("subject", F.col("change_type"))
+    _write(store, SERIES, others.unionByName(index))
 
 
-def publish_dashboard(archive: Archive, entries: DataFrame, store: Store, published_on: dt.date) -> None:
-    """Write all data sets to a new folder, then switch from the previous publication to this one in a single step."""
+def _still_absent(entries: DataFrame, absent: pages.AbsentColumns) -> pages.AbsentColumns:
+    """A ledger that was inherited without a column has it from the first entry that brings a value for it."""
+    has_value = [F.bool_or((F.col("change_type") == kind) & F.isnotnull(name)) for kind, name in absent]
+    found = entries.agg(*has_value).first() if absent else ()
+    return [pair for pair, is_there in zip(absent, found, strict=True) if not is_there]
+
+
+def publish_dashboard(
+    archive: Archive, entries: DataFrame, store: Store, published_on: dt.date, absent: pages.AbsentColumns = ()
+) -> None:
+    """Write all data sets to a new folder, then switch from the previous publication to this one in a single step.
+
+    ``absent`` names the columns that the inherited ledgers lack.
+    """
     entries = entries.where(F.col("change_type").isin(*CHANGE_TYPES))
-    exports = (export_records, _export_options, _export_pairs, partial(_export_series, archive))
+    absent = _still_absent(entries, absent)
     with store.transaction():
-        concurrently(store.spark, *[partial(export, entries, store) for export in exports])
+        concurrently(
+            store.spark,
+            partial(export_records, entries, store, absent),
+            partial(_export_options, entries, store),
+            partial(_export_pairs, entries, store),
+            partial(_export_series, archive, entries, store, absent),
+        )
         store.replace(PUBLICATION, local_frame(store.spark, [(published_on,)], PUBLICATION.schema))
 
 

@@ -15,7 +15,7 @@ from snapledger.model import ADDED, CHANGE_TYPES, DASH, MODIFIED, REMOVED
 from snapledger.operators.columns import melt
 from snapledger.operators.joins import broadcast_if_small
 from snapledger.operators.ranking import with_position
-from snapledger.plans.pages import change_counts, with_first_field
+from snapledger.plans.pages import AbsentColumns, change_counts, with_first_field
 
 # The columns that each listing shows, from left to right.
 _PLAIN_DISPLAY = (
@@ -56,11 +56,14 @@ def newest_first(entries: DataFrame, listing: str = "change_type") -> DataFrame:
     return with_position(entries, [listing], [F.desc_nulls_last("run_date"), "row_pos"])
 
 
-def display_records(entries: DataFrame) -> DataFrame:
-    """Every entry as the all-text record of its listing, with its position. Columns that it does not show are null."""
+def display_records(entries: DataFrame, absent: AbsentColumns = ()) -> DataFrame:
+    """Every entry as the all-text record of its listing, with its position.
+
+    A cell without a value is empty text. Columns that the listing does not show, or that its ledger lacks, are null.
+    """
 
     def shown(name: str) -> Column:
-        listings = [kind for kind, names in DISPLAY_COLUMNS.items() if name in names]
+        listings = [kind for kind, names in DISPLAY_COLUMNS.items() if name in names and (kind, name) not in absent]
         value = display_value(name)
         return value if len(listings) == len(CHANGE_TYPES) else F.when(F.col("change_type").isin(listings), value)
 

@@ -2,11 +2,14 @@
 
 Entries count as stored, repeats and unusable dates included. A page is a table of *series rows*:
 ``(change_type, section, position, label, n)``.
+
+A ledger may lack columns. These are then neither ranked nor drawn, rather than shown as one bar of missing values.
+Without run dates there is no timeline and no last run, and without summaries every first field is unknown.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +25,8 @@ from snapledger.sources.archive import Archive, dated_files
 from snapledger.sources.schemas import LONG, TEXT, schema_of
 
 type Rankings = Mapping[str, Mapping[str, int]]
+# Change types, each with a column that its ledger lacks.
+type AbsentColumns = Collection[tuple[str, str]]
 
 # The columns that each page ranks, and how many values it shows of each.
 _DETAIL = {"study_level": 10, "sector": 10, "institution_name": 12, "division": 10, "department": 15, "modality": 10}
@@ -35,6 +40,7 @@ OVERVIEW_RANKINGS: Rankings = {
     REMOVED: {"study_level": 10, "department": 12},
 }
 PIE_SLICES = 10
+_FILE_ORDER = ("snapshot_date", "suffix", "file_id")
 
 SERIES_ROW = schema_of(change_type=TEXT, section=TEXT, position=LONG, label=TEXT, n=LONG)
 
@@ -45,6 +51,11 @@ def with_first_field(entries: DataFrame) -> DataFrame:
     return entries.withColumn("first_field", first_changed_field("change_summary") if known else F.lit(UNKNOWN_FIELD))
 
 
+def is_absent(column: Column | str, absent: AbsentColumns) -> Column:
+    """Whether the ledger of a row's ``change_type`` lacks the column of that name."""
+    return F.concat_ws("/", "change_type", F.lit(column)).isin(list(map("/".join, absent)))
+
+
 def _ledgers_of(entries: DataFrame, change_types: Sequence[str]) -> DataFrame:
     return local_frame(entries.sparkSession, zip(change_types), "change_type string")
 
@@ -114,51 +125,71 @@ def timeline_rows(timeline: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def _rankings(entries: DataFrame, rankings: Rankings, absent: AbsentColumns) -> DataFrame:
+    ranked = entries.drop("change_summary") if (MODIFIED, "change_summary") in absent else entries
+    return facet_profile(ranked, rankings).where(~is_absent(F.col("section"), absent))
+
+
+def _headlines(timeline: DataFrame, change_types: Sequence[str], absent: AbsentColumns) -> DataFrame:
+    has_no_runs = is_absent("obtained_on", absent) & (F.col("section") == "last_run")
+    rows = headline_rows(timeline, _ledgers_of(timeline, change_types))
+    return rows.withColumn("n", F.when(has_no_runs, 0).otherwise(F.col("n")))
+
+
+def _timelines(timeline: DataFrame, absent: AbsentColumns) -> DataFrame:
+    return timeline_rows(timeline).where(~is_absent("obtained_on", absent))
+
+
 def ledger_pages(
-    entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES, absent: Collection[tuple[str, str]] = ()
+    entries: DataFrame, change_types: Sequence[str] = CHANGE_TYPES, absent: AbsentColumns = ()
 ) -> DataFrame:
-    """The series rows of the pages of these change types: total, last run, timeline and rankings.
-
-    ``absent`` pairs change types with the columns that their ledgers lack, which are not ranked.
-    """
+    """The series rows of the pages of these change types: total, last run, timeline and rankings."""
     timeline = run_timeline(entries.where(F.col("change_type").isin(*change_types)))
-    ranked = entries.drop("change_summary") if (MODIFIED, "change_summary") in absent else entries
-    rankings = facet_profile(ranked, {name: PAGE_RANKINGS[name] for name in change_types})
-    shown = rankings.where(~F.concat_ws("/", "change_type", "section").isin(list(map("/".join, absent))))
-    return headline_rows(timeline, _ledgers_of(entries, change_types)).union(timeline_rows(timeline)).union(shown)
+    rankings = _rankings(entries, {name: PAGE_RANKINGS[name] for name in change_types}, absent)
+    return _headlines(timeline, change_types, absent).union(_timelines(timeline, absent)).union(rankings)
 
 
 def catalog_sizes(archive: Archive) -> DataFrame:
     """``n``, the raw rows of each readable, dated file, with its ``snapshot_date`` and its ``position`` in time."""
-    in_time = Window.partitionBy("readable").orderBy("snapshot_date", "suffix", "file_id")
+    in_time = Window.partitionBy("readable").orderBy(*_FILE_ORDER)
     files = dated_files(archive.files).withColumn("position", F.row_number().over(in_time).cast("bigint"))
     sizes = files.where("readable").join(archive.rows.groupBy("file_id").count(), "file_id", "left")
     return sizes.select("position", "snapshot_date", F.zeroifnull("count").alias("n"))
 
 
-def latest_snapshot_size(sizes: DataFrame) -> DataFrame:
-    """One row with the date and size of the newest of :func:`catalog_sizes`; no date and 0 if there is none."""
-    return sizes.agg(F.max("snapshot_date").alias("snapshot_date"), F.zeroifnull(F.max_by("n", "position")).alias("n"))
+def latest_snapshot_size(archive: Archive) -> DataFrame:
+    """One row with the date and size of the last of :func:`catalog_sizes`; no date and 0 if there is none.
+
+    The file is found in the listing, so no other file's rows are read.
+    """
+    newest_first = map(F.desc, _FILE_ORDER)
+    newest = dated_files(archive.files).where("readable").orderBy(*newest_first).first()
+    rows = archive.rows.where(F.col("file_id") == (newest and newest.file_id))
+    return rows.agg(F.lit(newest and newest.snapshot_date).cast("date").alias("snapshot_date"), F.count("*").alias("n"))
 
 
-def overview_page(archive: Archive, entries: DataFrame) -> DataFrame:
+def overview_page(archive: Archive, entries: DataFrame, absent: AbsentColumns = ()) -> DataFrame:
     """The front page's series rows. Their first column is ``subject``: a change type, or ``catalog``."""
     sizes = catalog_sizes(archive)
+    latest = sizes.selectExpr("max(snapshot_date) AS snapshot_date", "zeroifnull(max_by(n, position)) AS n")
     catalog = append_by_name(
         sizes.withColumn("section", F.lit("size")),
-        latest_snapshot_size(sizes).withColumns({"section": F.lit("latest"), "position": F.lit(1)}),
+        latest.withColumns({"section": F.lit("latest"), "position": F.lit(1)}),
     ).withColumns({"change_type": F.lit("catalog"), "label": F.col("snapshot_date").cast("string")})
     return (
         catalog.to(SERIES_ROW)
-        .union(headline_rows(run_timeline(entries), _ledgers_of(entries, CHANGE_TYPES)))
-        .union(facet_profile(entries, OVERVIEW_RANKINGS))
+        .union(_headlines(run_timeline(entries), CHANGE_TYPES, absent))
+        .union(_rankings(entries, OVERVIEW_RANKINGS, absent))
         .withColumnRenamed("change_type", "subject")
     )
 
 
-def packed_series(entries: DataFrame) -> DataFrame:
-    """Each timeline and ranking as parallel ``labels`` and ``counts``, at most one per date or ranked value."""
-    points = timeline_rows(run_timeline(entries)).union(facet_profile(entries, PAGE_RANKINGS))
+def packed_series(entries: DataFrame, absent: AbsentColumns = ()) -> DataFrame:
+    """Each timeline and ranking as parallel ``labels`` and ``counts``, at most one per date or ranked value.
+
+    A series that has nothing to show is still there, with two empty lists.
+    """
+    points = _timelines(run_timeline(entries), absent).union(_rankings(entries, PAGE_RANKINGS, absent))
     names = [(kind, series) for kind, ranked in PAGE_RANKINGS.items() for series in ("timeline", *ranked)]
     every_series = local_frame(entries.sparkSession, names, "change_type string, section string")
     point = F.when(F.isnotnull("position"), F.struct("position", "label", "n"))

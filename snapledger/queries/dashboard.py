@@ -21,7 +21,7 @@ def division_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The front page: the catalogue's size over time, counts per change type and five rankings."""
     tables = Tables(spark, data_dir)
-    return pages.overview_page(tables.archive(), tables.ledgers())
+    return pages.overview_page(tables.archive(), tables.ledgers(), tables.absent_ledger_columns())
 
 
 def _ledger_pages(tables: Tables, change_types: list[str]) -> DataFrame:
@@ -50,20 +50,21 @@ def before_after_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every ledger row as an all-text JSON record, newest first, and return the records as read back."""
-    store = Store.scratch(spark, "records")
-    dashboard.export_records(Tables(spark, data_dir).ledgers(), store)
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "records")
+    dashboard.export_records(tables.ledgers(), store, tables.absent_ledger_columns())
     return store.read(dashboard.RECORDS).withColumnRenamed("page", "change_type")
 
 
 def series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each ranking and timeline as JSON with parallel labels and counts, and return them as read back."""
-    store = Store.scratch(spark, "charts")
-    dashboard.export_charts(Tables(spark, data_dir).ledgers(), store)
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "charts")
+    dashboard.export_charts(tables.ledgers(), store, tables.absent_ledger_columns())
     return store.read(dashboard.CHARTS).withColumnRenamed("page", "change_type")
 
 
 def dashboard_publish(spark: SparkSession, data_dir: str, published_on: dt.date = DOWNLOAD_DATE) -> DataFrame:
     """Publish the data of all four pages, and return how many rows each data set has."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "dashboard")
-    dashboard.publish_dashboard(tables.archive(), tables.ledgers(required=True), store, published_on)
+    entries, absent = tables.ledgers(required=True), tables.absent_ledger_columns()
+    dashboard.publish_dashboard(tables.archive(), entries, store, published_on, absent)
     return dashboard.published_counts(store)

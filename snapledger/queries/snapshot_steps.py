@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from snapledger.functions import changes
 from snapledger.model import MODIFIED, PROGRAM_COLUMNS, SHEET_COLUMNS, WATCHED
 from snapledger.operators import alignment, columns, diff, footers, ranking
+from snapledger.operators.membership import Membership
 from snapledger.plans import pages
 from snapledger.sources import archive as archives
 from snapledger.sources import cleaning
@@ -23,6 +24,11 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return archive.sides(archive.latest_pair())
 
 
+def _membership(spark: SparkSession, data_dir: str) -> Membership:
+    archive = Tables(spark, data_dir).archive()
+    return Membership(archive.both_sides(archive.latest_pair()), _KEY)
+
+
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Tables(spark, data_dir).archive()
     run = archive.latest_pair()
@@ -73,36 +79,33 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_snapshot_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and the raw size of the newest readable file."""
-    return pages.latest_snapshot_size(pages.catalog_sizes(Tables(spark, data_dir).archive()))
+    return pages.latest_snapshot_size(Tables(spark, data_dir).archive())
 
 
 def key_except(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that only one side has, and whether that is the current one."""
-    keys = diff.key_presence(*_sides(spark, data_dir), _KEY)
-    return keys.where("in_current <> in_previous").select(*_KEY, "in_current")
+    return _membership(spark, data_dir).key_except()
 
 
 def key_intersect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that both sides have."""
-    return diff.key_presence(*_sides(spark, data_dir), _KEY).where("in_current AND in_previous").select(*_KEY)
+    return _membership(spark, data_dir).key_intersect()
 
 
 def added_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current row whose code is new."""
-    return diff.added_rows(*_sides(spark, data_dir), _KEY).select("row_pos", *PROGRAM_COLUMNS)
+    return _membership(spark, data_dir).added_rows().select("row_pos", *PROGRAM_COLUMNS)
 
 
 def removed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every previous row whose code is gone, with its last known values."""
-    return diff.removed_rows(*_sides(spark, data_dir), _KEY).select("row_pos", *PROGRAM_COLUMNS)
+    return _membership(spark, data_dir).removed_rows().select("row_pos", *PROGRAM_COLUMNS)
 
 
 def surviving_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of either side whose code both sides have."""
-    current, previous = _sides(spark, data_dir)
-    later = diff.surviving_rows(current, previous, _KEY).withColumn("side", F.lit("current"))
-    earlier = diff.surviving_rows(previous, current, _KEY).withColumn("side", F.lit("previous"))
-    return later.unionByName(earlier).select("side", "row_pos", *_KEY, *WATCHED)
+    rows = _membership(spark, data_dir).surviving_rows()
+    return rows.selectExpr("if(is_current, 'current', 'previous') AS side", "row_pos", *_KEY, *WATCHED)
 
 
 def align_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -181,10 +181,10 @@ class Archive:
         """All snapshots, earliest first."""
         return self.snapshots_among(self.chosen)
 
-    def latest_snapshots(self, count: int = 1) -> list[ArchivedFile]:
-        """The last ``count`` snapshots, or fewer. Older files are looked at only as far as needed."""
-        reach = count
-        while len(found := self.snapshots_among(self.chosen[-reach:])) < count and reach < len(self.chosen):
+    def latest_snapshots(self, count: int = 1, until: dt.date = dt.date.max) -> list[ArchivedFile]:
+        """The last ``count`` snapshots up to a date, or fewer. Older files are looked at only as far as needed."""
+        reach, files = count, [file for file in self.chosen if file.date <= until]
+        while len(found := self.snapshots_among(files[-reach:])) < count and reach < len(files):
             reach *= 2
         return found[-count:]
 

@@ -16,7 +16,8 @@ from snapledger.functions.dates import format_date, parse_date_multi
 from snapledger.functions.numbers import lenient_integer, money
 from snapledger.model import ATTRIBUTES, CHANGE_TYPES, PROGRAM_TYPES
 from snapledger.operators.columns import append_by_name
-from snapledger.operators.diff import DiffCounts, key_presence, rows_per_type
+from snapledger.operators.diff import DiffCounts, rows_per_type
+from snapledger.operators.membership import key_presence
 from snapledger.operators.ranking import keep_last
 from snapledger.session import concurrently
 from snapledger.sources import schemas
@@ -93,9 +94,10 @@ def latest_entries(entries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def ledger_difference(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each distinct entry of two states of a ledger, with the ``action`` ``kept``, ``deleted`` or ``inserted``."""
-    return key_presence(after, before, before.columns).selectExpr(
+    sides = after.withColumn("is_current", F.lit(True)).unionByName(before.withColumn("is_current", F.lit(False)))
+    return key_presence(sides, before.columns).selectExpr(
         *before.columns,
-        "CASE WHEN NOT in_current THEN 'deleted' WHEN NOT in_previous THEN 'inserted' ELSE 'kept' END AS action",
+        "CASE WHEN n_current = 0 THEN 'deleted' WHEN n_previous = 0 THEN 'inserted' ELSE 'kept' END AS action",
     )
 
 

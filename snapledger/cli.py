@@ -19,6 +19,8 @@ from snapledger.plans.digest import DIGEST
 from snapledger.plans.listings import RECORD_COLUMNS, SavedViews
 from snapledger.plans.monitor import MonitoringRun
 from snapledger.plans.office_report import office_pages
+from snapledger.plans.reconciliation import BALANCE, period, reconcile
+from snapledger.plans.replay import REPLAY_ISSUES, verify_ledger
 from snapledger.plans.take_over import OFFICE_RUNS, RowLimits, take_over
 from snapledger.queries.directory import all_queries
 from snapledger.session import build_session
@@ -48,6 +50,8 @@ _OPTIONS = {
     "--data": {"help": "folder of the input tables", "required": True},
     "--store": {"help": "output folder, which also holds the state of earlier runs", "required": True},
     "--date": {"help": "date of the run, YYYY-MM-DD", "type": dt.date.fromisoformat, "required": True},
+    "--since": {"help": "first day of the period (default: the last but one snapshot)", "type": dt.date.fromisoformat},
+    "--until": {"help": "last day of the period (default: the last snapshot)", "type": dt.date.fromisoformat},
     "--office": {"help": "the folder to work on, if the tables were imported from those of several offices"},
     "--row-limit": {
         "help": "take a download with more clean rows for unfiltered, and block its runs; 'own' holds each office to "
@@ -161,6 +165,20 @@ class Commands:
         """Merge the new snapshots into the table of all programmes ever seen."""
         snapshots.merge_into_catalog(self._archive, self._archive.snapshots(), self._store)
 
+    @_takes("--data", "--store", "--row-limit")
+    def verify(self) -> int:
+        """Replay the stored ledger on the first snapshot, and record where later snapshots disagree with the result."""
+        verify_ledger(self._archive, Ledger(self._store), self._store)
+        issues = dict(self._store.read(REPLAY_ISSUES).groupBy("issue").count().collect())
+        print(f"Disagreements: {issues or 'none'}")
+        return int(bool(issues))
+
+    @_takes("--data", "--store", "--row-limit", "--since", "--until")
+    def reconcile(self) -> None:
+        """Publish the rows and codes that came, went and stayed between two dates, and show how they add up."""
+        reconcile(self._archive, period(self._archive, self._args.since, self._args.until), self._store)
+        self._store.read(BALANCE).show(vertical=True)
+
     @_takes("--data", "--store", "--row-limit")
     def legacy(self) -> None:
         """Run the older comparison by credits on the last two snapshots."""
@@ -197,7 +215,8 @@ class Commands:
     def dashboard(self) -> None:
         """Publish the data of the dashboard's pages."""
         entries = self._ledger.read() if Ledger(self._store).exists() else self._tables.ledgers(required=True)
-        dashboard.publish_dashboard(self._archive, entries, self._store, self._args.date)
+        absent = self._tables.absent_ledger_columns()
+        dashboard.publish_dashboard(self._archive, entries, self._store, self._args.date, absent)
 
     @_takes("--data", "--store", "--sort-by", "--descending", "--by-value", "--output")
     def listing(self) -> None:

@@ -78,3 +78,24 @@ recovered AS (
     FROM pairs JOIN chosen ON file_date > previous_date AND file_date < run_date GROUP BY ALL)
 SELECT run_date, program_id, previous_date, n_withdrawn, change_type, row_pos, division, change_summary
 FROM pair_entries JOIN recovered USING (run_date)"""
+
+_STALE_COLUMNS = ", ".join(f"CASE WHEN {sql.differs(name)} THEN '{name}' END" for name in sql.WATCHED_NAMES)
+
+VERIFY_LEDGER_REPLAY = f"""WITH {sql.HISTORY},
+moves AS (
+    SELECT program_id, NULL::DATE AS run_date, 'added' AS change_type, file_id, row_pos FROM firsts WHERE nth = 1
+    UNION ALL SELECT program_id, run_date, change_type, file_id, row_pos FROM run_entries),
+last_moves AS (
+    SELECT file_date, moves.* FROM snapshots JOIN moves ON run_date IS NULL OR run_date <= file_date
+    QUALIFY row_number() OVER (PARTITION BY file_date, program_id ORDER BY run_date DESC NULLS LAST) = 1),
+rebuilt AS (
+    SELECT m.file_date, m.program_id, run_date, if(change_type = 'removed', NULL, c) AS old, absent
+    FROM last_moves m JOIN clean c USING (file_id, row_pos) JOIN chosen USING (file_id)),
+sides AS (
+    SELECT file_date, program_id, run_date, old, if(f.file_id IS NULL, NULL, f) AS new,
+        list_concat(r.absent, f.absent) AS absent
+    FROM rebuilt r FULL JOIN firsts f USING (file_date, program_id))
+SELECT file_date AS snapshot_date, program_id,
+    CASE WHEN old IS NULL THEN 'missing' WHEN new IS NULL THEN 'surplus' ELSE 'stale' END AS issue,
+    CASE WHEN issue = 'stale' THEN concat_ws(',', {_STALE_COLUMNS}) END AS stale_columns, run_date AS last_entry_date
+FROM sides WHERE (old IS NULL) <> (new IS NULL) OR {sql.MODIFIED}"""

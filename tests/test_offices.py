@@ -90,7 +90,8 @@ def test_imported_legacy_ledger(samples, results):
     assert_same(results["import_legacy_ledger"], ledger_rows(samples, " posgrado.xlsx", "Sheet1")[0])
 
 
-def test_taken_over_ledgers(samples, results):
+def taken_over(samples: str) -> list[dict]:
+    """The entries that a take-over of a folder of tables stores."""
     entries, broken = ledger_rows(samples, "_posgrado.xlsx", None)
     listings = table(samples, "field_divisions", "row_pos")
     divisions = dict(list(dict.fromkeys((row["field_detailed"], row["division"]) for row in listings)))
@@ -117,8 +118,13 @@ def test_taken_over_ledgers(samples, results):
     for row in sorted(entries, key=lambda row: row["row_pos"]):
         key = row["folder"], row["change_type"], row["program_id"], row["run_date"]
         kept[(*key, row["row_pos"]) if None in key else key] = row
-    assert {row["origin"] for row in kept.values()} == {"ledger", "run"}
-    assert_same(results["take_over_monitoring"], list(kept.values()))
+    return list(kept.values())
+
+
+def test_taken_over_ledgers(samples, results):
+    entries = taken_over(samples)
+    assert {row["origin"] for row in entries} == {"ledger", "run"}
+    assert_same(results["take_over_monitoring"], entries)
 
 
 def test_without_workbooks_all_is_empty(spark, table_folder):

@@ -5,19 +5,25 @@ survives substituted words that would break every plain n-gram of the same weigh
 are joined, and the words around each hit are then compared one by one.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.documents import spare_name, text_checksum, whole_text, window_starts, with_finding, words_of
+from snapledger.llm.documents import spare_name, text_checksum, whole_text, window_starts, with_finding
 from snapledger.operators.joins import MAX_BROADCAST_POSITIONS, broadcast_if_small
 from snapledger.session import pin
 
 # Long items are indexed in passages that start every so many words, which bounds the cost of checking one hit.
 _PASSAGE_STEP = 64
 
+_LETTER = r"\p{L}\p{M}\p{N}"
+# The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, the kana and the Han characters.
+_UNSPACED = r"฀-໿က-႟ក-៿々-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+
 
 def _picks(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "#"]
@@ -30,6 +36,8 @@ class SeedScheme:
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("##-####", "###-#--##")
+    min_words: int = 1
+    """Items of fewer words are ignored. Raise it if the benchmark has items, such as "Yes", that any text may hold."""
     max_broadcast_seeds: int = 2_000_000
     """A benchmark with more seeds, of some 50 bytes each, is joined by a shuffle. The result is the same."""
 
@@ -59,18 +67,24 @@ DEFAULT_SCHEME = SeedScheme()
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme = DEFAULT_SCHEME) -> DataFrame:
     """Every place where a window of a document equals one of a ``benchmark`` item (``item_id``, ``text``), or nearly.
 
-    Words are runs of letters and digits, in lower case. By default a window has 13 words, of which any two may differ;
-    the masks are proven to miss none. A shorter item is one window, with the ``tolerance`` of its length: one
-    substitution from 9 words, none from 7, and below that it is no evidence of a leak. Null texts match nothing.
+    Words are runs of letters and digits, in lower case; in a script without spaces each character is one. By default a
+    window has 13 words, of which any two may differ; the masks are proven to miss none. A shorter item is one window,
+    with one substitution from 9 words, and none below that. Texts that are null or have no word match nothing.
 
     Returns ``doc_id``, ``item_id``, and the ``starts`` (words from 0) of the matching windows of that ``width``. A pair
     has a row for each alignment and, if the item is long, for each passage of it.
     """
     passages = pin(_passages(benchmark, scheme))
-    index = _seeds(passages.select("passage_id", "words").distinct(), scheme).select(
-        "seed", "passage_id", F.col("position").alias("offset"), F.array_size("words").alias("length")
+    distinct = passages.select("passage_id", "words", F.array_size("words").alias("length")).distinct()
+    # An item that is too short for every mask gets a solid mask of its own length.
+    short = distinct.where(F.col("length") < min(map(len, scheme.masks)))
+    solid_masks = sorted("#" * row.length for row in short.select("length").distinct().collect())
+    seeded = [_seeds(short.where(F.col("length") == len(mask)), [mask]) for mask in solid_masks]
+    index = reduce(DataFrame.union, seeded, _seeds(distinct, scheme.masks)).select(
+        "seed", "passage_id", F.col("position").alias("offset"), "length"
     )
-    hits = _hits(docs.select("doc_id", _words().alias("words")), pin(index), scheme)
+    texts = docs.select("doc_id", _words().alias("words"))
+    hits = _hits(texts, pin(index), [*scheme.masks, *solid_masks], scheme.max_broadcast_seeds)
     # Each hit keeps only the words that face its passage, so no whole text is shuffled.
     facing = F.slice("words", F.greatest("diagonal", F.lit(0)) + 1, F.col("length") + F.least("diagonal", F.lit(0)))
     alignments = hits.select("doc_id", "passage_id", "diagonal", facing.alias("excerpt")).distinct()
@@ -119,7 +133,7 @@ def _row_key() -> Column:
 
 
 def _words() -> Column:
-    return words_of(F.lower(whole_text()), r"[\p{L}\p{M}\p{N}]")
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(f"[{_LETTER}&&[^{_UNSPACED}]]+|[{_LETTER}]"), 0)
 
 
 def _passages(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
@@ -127,6 +141,7 @@ def _passages(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     last_start = F.greatest(F.array_size("words") - scheme.window, F.lit(0))
     return (
         benchmark.select("item_id", _words().alias("words"))
+        .where(F.array_size("words") >= max(scheme.min_words, 1))
         .withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(_PASSAGE_STEP))))
         .select("item_id", F.slice("words", F.col("start") + 1, _PASSAGE_STEP + scheme.window - 1).alias("words"))
         .distinct()
@@ -134,29 +149,29 @@ def _passages(benchmark: DataFrame, scheme: SeedScheme) -> DataFrame:
     )
 
 
-def _seeds(texts: DataFrame, scheme: SeedScheme) -> DataFrame:
+def _seeds(texts: DataFrame, masks: Sequence[str]) -> DataFrame:
     """Add every ``position`` of the ``words`` and each mask's ``seed`` there, which is null where it does not fit."""
     position, length = F.col("position"), F.array_size("words")
     seeds = [
         F.when(
             position + len(mask) <= length,
-            F.xxhash64(F.lit(number), *(F.get("words", position + offset) for offset in _picks(mask))),
+            F.xxhash64(F.lit(mask), *(F.get("words", position + offset) for offset in _picks(mask))),
         )
-        for number, mask in enumerate(scheme.masks)
+        for mask in masks
     ]
-    placed = texts.withColumn("position", F.explode(window_starts(length, min(map(len, scheme.masks)))))
+    placed = texts.withColumn("position", F.explode(window_starts(length, min(map(len, masks)))))
     return placed.withColumn("seed", F.explode(F.array(*seeds)))
 
 
-def _hits(texts: DataFrame, index: DataFrame, scheme: SeedScheme) -> DataFrame:
+def _hits(texts: DataFrame, index: DataFrame, masks: Sequence[str], max_broadcast_seeds: int) -> DataFrame:
     """Join the seeds of ``texts`` with the index: in place if it is small, else by shuffling them without their words.
 
     A hit's ``diagonal`` is where in the text its passage would begin.
     """
     diagonal = F.col("position") - F.col("offset")
-    if index.count() <= scheme.max_broadcast_seeds:
-        return _seeds(texts, scheme).join(F.broadcast(index), "seed").withColumn("diagonal", diagonal)
-    hits = _seeds(texts, scheme).join(index, "seed")
+    if index.count() <= max_broadcast_seeds:
+        return _seeds(texts, masks).join(F.broadcast(index), "seed").withColumn("diagonal", diagonal)
+    hits = _seeds(texts, masks).join(index, "seed")
     return hits.select("doc_id", "passage_id", "length", diagonal.alias("diagonal")).distinct().join(texts, "doc_id")
 
 
@@ -164,7 +179,7 @@ def _verified(alignments: DataFrame, scheme: SeedScheme) -> DataFrame:
     """Compare each ``excerpt`` with the passage's ``words`` that it faces, and keep the windows that differ little."""
     faced = F.slice("words", F.greatest(-F.col("diagonal"), F.lit(0)) + 1, F.array_size("excerpt"))
     width = F.least(F.array_size("words"), F.lit(scheme.window))
-    allowed = F.get(F.lit([scheme.tolerance(length) for length in range(scheme.window + 1)]), width)
+    allowed = F.get(F.lit([max(scheme.tolerance(length), 0) for length in range(scheme.window + 1)]), width)
 
     def close_windows(same: Column) -> Column:
         def is_close(start: Column) -> Column:

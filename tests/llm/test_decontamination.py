@@ -17,14 +17,23 @@ def substituted(text: str, places: tuple[int, ...]) -> str:
     return " ".join("other" if place in places else word for place, word in enumerate(text.split()))
 
 
+def tokens(text: str | None) -> list[str]:
+    return re.findall(r"\w+", re.sub("[一-鿿]", r" \g<0> ", (text or "").lower()))
+
+
+def unspaced(text: str) -> str:
+    """The same text with a Han character for each word."""
+    return "".join(chr(ord("一") + int(word[1:])) for word in text.split())
+
+
 def brute_force(texts: dict, items: dict) -> set[tuple[int, int, int]]:
     found = set()
     for item_id, item in items.items():
-        wanted = re.findall(r"\w+", (item or "").lower())
+        wanted = tokens(item)
         width = min(len(wanted), 13)
-        allowed = 2 if width == 13 else 1 if width >= 9 else 0 if width >= 7 else -1
+        allowed = 2 if width == 13 else 1 if width >= 9 else 0 if width else -1
         for doc_id, text in texts.items():
-            own = re.findall(r"\w+", (text or "").lower())
+            own = tokens(text)
             for start in range(len(own) - width + 1):
                 for offset in range(len(wanted) - width + 1):
                     if sum(own[start + step] != wanted[offset + step] for step in range(width)) <= allowed:
@@ -36,8 +45,9 @@ def brute_force(texts: dict, items: dict) -> set[tuple[int, int, int]]:
 def test_equals_brute_force(spark, configure, scheme):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     made = edited_copies(3, 45, n_edits=8)
-    short = [" ".join(max(made, key=len).split()[:length]) for length in (6, 7, 9, 12)]
-    items, texts = dict(enumerate([*made[::9], *short, None, ""])), dict(enumerate(made + ODD_TEXTS))
+    short = [" ".join(max(made, key=len).split()[:length]) for length in (1, 2, 6, 7, 9, 12)]
+    made += map(unspaced, made[:20])
+    items, texts = dict(enumerate([*made[::9], *short, "漢字", None, "", "?!"])), dict(enumerate(made + ODD_TEXTS))
     overlaps = benchmark_overlaps(corpus(spark, texts), benchmark(spark, items), scheme).collect()
     assert {(row.doc_id, row.item_id, start) for row in overlaps for start in row.starts} == brute_force(texts, items)
 
@@ -50,6 +60,21 @@ def test_any_two_substitutions_are_caught_and_no_three(spark):
     assert [flagged[doc_id].contaminated for doc_id in texts] == [len(places) <= 2 for places in changes]
 
 
+def test_short_and_unspaced_items_are_found_unless_the_caller_sets_a_least_length(spark):
+    question = "如果一列火车以每小时八十公里的速度行驶三个半小时，它一共走了多少公里，请写出计算过程"
+    items = benchmark(spark, {1: "What is the capital of Mongolia?", 2: question, 3: "富士山の高さは何メートルですか"})
+    docs = corpus(spark, {
+        1: "Quiz: what is the capital of Mongolia? Ulaanbaatar.",
+        2: f"今天的作业：{question}。",
+        3: f"例题{question.replace('八十', '九十').replace('走了', '跑了')}",
+        4: "問題です富士山の高さは何メートルですかね",
+        5: "What is the capital of Peru? 一列火车停在站里。",
+    })
+    flagged = by_id(flag_contaminated(docs, items))
+    assert {doc_id: row.first_item_id for doc_id, row in flagged.items()} == {1: 1, 2: 2, 3: 2, 4: 3, 5: None}
+    assert sorted(by_id(drop_contaminated(docs, items, SeedScheme(min_words=7)))) == [1, 5]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss"):
         SeedScheme(masks=("######",))

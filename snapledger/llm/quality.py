@@ -5,6 +5,7 @@ Each indicator is scaled by the log ratio of its counts in the two classes, and
 on these by dual coordinate descent (Hsieh et al., 2008).
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,8 @@ from snapledger.llm.tokens import (
 from snapledger.llm.training import labelled_sample
 from snapledger.session import pin
 
+log = logging.getLogger(__name__)
+
 _TOKENS = Tokenizer(word=r"[\p{L}\p{M}\p{N}]", sign=r"\S")
 _WORD_ORDERS, _SHAPE_ORDERS = (1, 2), (1, 2, 3, 4)
 # The n-grams of each view are hashed into 2**_VIEW_BITS indicators.
@@ -48,11 +51,14 @@ class QualityModel:
     bias: float
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, cost: float = 4.0, sample_bytes: int = 12 << 20) -> "QualityModel":
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, cost: float = 4.0, sample_bytes: int = 12 << 20, max_epochs: int = 200
+    ) -> "QualityModel":
         """Learn ``labels`` (``doc_id``, and ``label`` 1 for good) from a sample of ``sample_bytes`` of their documents.
 
         See ``labelled_sample`` for the choice and for odd labels. ``cost`` weighs the hinge loss against the size of
-        the weights. With one class only, every text gets that class; without labels, every text scores 0.5.
+        the weights. A descent that has not converged after ``max_epochs`` stops with a warning. With one class only,
+        every text gets that class; without labels, every text scores 0.5.
         """
         indicators = F.arrow_udf(_indicator_lists, "array<int>")
         sample = pin(
@@ -77,7 +83,8 @@ class QualityModel:
         bounds = bounds_of(pc.list_value_length(rows["features"]).to_numpy())
         values = _scaled(features, owners(bounds), ratios)
         examples = list(zip(np.split(features, bounds[1:-1]), np.split(values, bounds[1:-1]), strict=True))
-        return cls(ratios, *dual_coordinate_descent(examples, np.where(good, 1, -1), _N_FEATURES, cost))
+        signs = np.where(good, 1, -1)
+        return cls(ratios, *dual_coordinate_descent(examples, signs, _N_FEATURES, cost, max_epochs=max_epochs))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5 up and otherwise 0.
@@ -135,6 +142,8 @@ def dual_coordinate_descent(
             break
         # Between passes over all examples, only the support vectors are revisited.
         active = everyone if worst <= tolerance else np.flatnonzero(duals)
+    else:
+        log.warning("The coordinate descent has not converged after %d epochs; its last weights are used.", max_epochs)
     return weights.astype(np.float32), float(bias)
 
 

@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from snapledger.llm.budgets import hash_thresholds, ticket
 from snapledger.llm.documents import whole_text
-from snapledger.operators.joins import attach, broadcast_if_small
+from snapledger.operators.joins import attach, broadcast_if_small, local_frame
 from snapledger.session import pin
 
 # What a row counts for beyond its text, so that a bound on bytes is one on rows too.
 _ROW_BYTES = 256
+_LEAST_DOCS_PER_SHARE = 32
 _SEED = 1
 _MAX_TASKS = 16
 
@@ -17,23 +19,45 @@ _MAX_TASKS = 16
 def labelled_sample(docs: DataFrame, labels: DataFrame, sample_bytes: int) -> DataFrame:
     """``doc_id``, the whole ``text`` and ``label`` of labelled documents: all of them if they fit ``sample_bytes``.
 
-    Otherwise each label gets an equal share of those bytes, to the nearest document, so that rare labels stay whole and
-    the sample can never exceed twice the bound. The choice depends only on ids and sizes.
+    Otherwise the labels share those bytes equally, to the nearest document, and what one does not need goes to the
+    others. Very long texts are passed over for as long as shorter ones can fill a share, and every label keeps at
+    least one document, however long. The choice depends only on ids and sizes. A row's ``weight`` is the number of its
+    label's documents that it stands for.
 
     ``labels`` has ``doc_id`` and ``label``. Nulls in either, and documents with contradictory labels, are left out;
     repeated rows of either table give one row.
     """
     agreed = labels.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("other"))
     sizes = docs.select("doc_id", (F.octet_length(whole_text()).cast("bigint") + _ROW_BYTES).alias("size"))
-    chosen = pin(sizes.join(agreed.where("label = other"), "doc_id").select("doc_id", "label", "size"))
-    total, n_labels = chosen.agg(F.sum("size"), F.count_distinct("label")).first()
+    candidates = pin(sizes.join(agreed.where("label = other"), "doc_id").select("doc_id", "label", "size"))
+    total, n_labels = candidates.agg(F.sum("size"), F.count_distinct("label")).first()
     if n_labels and total > sample_bytes:
-        chosen = chosen.withColumn("ticket", ticket(_SEED))
-        budgets = chosen.select("label", F.lit(sample_bytes // n_labels).alias("budget")).distinct()
-        thresholds = hash_thresholds(chosen, budgets, "label")
-        chosen = attach(chosen, thresholds, ["label"], "left").where("threshold IS NULL OR ticket <= threshold")
+        chosen = _drawn(candidates, sample_bytes, n_labels)
+    else:
+        chosen = candidates.withColumn("weight", F.lit(1.0))
 
-    wanted = broadcast_if_small(chosen.select("doc_id", "label").distinct(), 2 * sample_bytes // _ROW_BYTES)
+    wanted = broadcast_if_small(chosen.select("doc_id", "label", "weight").distinct(), 2 * sample_bytes // _ROW_BYTES)
     sample = docs.select("doc_id", "text").join(wanted, "doc_id").withColumn("text", whole_text())
     n_tasks = min(docs.sparkSession.sparkContext.defaultParallelism, _MAX_TASKS)
     return pin(sample.repartition(n_tasks, "doc_id").distinct())
+
+
+def _drawn(candidates: DataFrame, sample_bytes: int, n_labels: int) -> DataFrame:
+    # A ticket's first four bits say how often the usual length must be doubled to hold the text.
+    usual_bytes = max(sample_bytes // n_labels // _LEAST_DOCS_PER_SHARE, _ROW_BYTES)
+    doublings = F.least(F.greatest(F.ceil(F.log2(F.col("size") / usual_bytes)), F.lit(0)), F.lit(15))
+    ticketed = candidates.withColumn("ticket", F.shiftleft(doublings, 59) + F.shiftright(ticket(_SEED), 4))
+    needed = F.sum(F.when(F.col("size") <= sample_bytes, F.col("size")).otherwise(0)).alias("needed")
+    per_label = ticketed.groupBy("label").agg(needed, F.count("*").alias("n_docs"), F.min("ticket").alias("first"))
+
+    shares, left = [], sample_bytes
+    for place, row in enumerate(sorted(per_label.collect(), key=lambda row: (row.needed, row.label))):
+        shares.append((*row, min(row.needed, left // (n_labels - place))))
+        left -= shares[-1][-1]
+    columns = StructType([*per_label.schema, StructField("budget", LongType())])
+    budgets = local_frame(candidates.sparkSession, shares, columns)
+
+    limits = broadcast_if_small(budgets.join(hash_thresholds(ticketed, budgets, "label"), "label", "left"))
+    chosen = pin(attach(ticketed, limits, ["label"]).where("threshold IS NULL OR ticket <= greatest(threshold, first)"))
+    weights = chosen.groupBy("label").agg((F.max("n_docs") / F.count("*")).alias("weight"))
+    return attach(chosen, weights, ["label"])

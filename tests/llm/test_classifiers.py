@@ -1,12 +1,17 @@
 """Sampling labelled rows, language identification and the quality classifier."""
 
+import math
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from snapledger.llm.budgets import ticket
 from snapledger.llm.language_id import LanguageModel
 from snapledger.llm.quality import QualityModel, dual_coordinate_descent
+from snapledger.llm.toxicity import ToxicityModel
 from snapledger.llm.training import labelled_sample
 from snapledger.operators.joins import local_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus
@@ -20,14 +25,40 @@ def test_a_sample_keeps_its_bound_and_its_rare_labels(spark):
     docs = corpus(spark, dict.fromkeys(range(600), "x" * 744))
     marks = labels(spark, [(doc_id, int(doc_id < 5)) for doc_id in range(600)])
     sample = labelled_sample(docs, marks, 100_000)
-    assert dict(sample.groupBy("label").count().collect()) == {0: 50, 1: 5}
+    assert sorted(sample.groupBy("label", "weight").count().collect()) == [(0, 595 / 95, 95), (1, 1.0, 5)]
     assert by_id(sample) == by_id(labelled_sample(docs.repartition(5), marks, 100_000))
 
 
+def test_long_texts_neither_end_a_labels_sample_nor_crowd_it_out(spark):
+    ids = [row.doc_id for row in spark.range(200).toDF("doc_id").orderBy(ticket(1)).collect()]
+    sizes = dict.fromkeys(ids, 744) | {ids[0]: 500_000, ids[1]: 35_000, ids[2]: 30_000, 900: 400_000, 901: 150_000}
+    marks = labels(spark, [*((doc_id, place % 2) for place, doc_id in enumerate(ids)), (900, 2), (901, 2)])
+    sample = labelled_sample(corpus(spark, {doc_id: "x" * size for doc_id, size in sizes.items()}), marks, 100_000)
+    drawn = Counter((row.label, len(row.text)) for row in sample.collect())
+    assert drawn == {(0, 744): 50, (1, 744): 50, (2, 150_000): 1}
+
+
+def test_an_oversized_text_that_is_drawn_first_costs_no_model_a_class(spark):
+    first = spark.range(200).toDF("doc_id").orderBy(ticket(1)).first().doc_id
+    kinds = {doc_id: int(doc_id % 2 == first % 2) for doc_id in range(200)}
+    # The second kind is deliberately corrupted and abusive text, made up for the test.
+    texts = {doc_id: "A calm sentence." if kind else "YOU | IDIOT | BUY" for doc_id, kind in kinds.items()}
+    docs, marks = corpus(spark, texts | {first: "A calm sentence. " * 5000}), labels(spark, kinds.items())
+    scored = {
+        "predicted = 1": QualityModel.fit(docs, marks, sample_bytes=40_000).score,
+        "predicted = 0": ToxicityModel.fit(docs, marks.withColumn("label", 1 - marks.label), sample_bytes=40_000).score,
+        "lang_pred = 'l1'": LanguageModel.fit(
+            docs.join(marks.selectExpr("doc_id", "'l' || label AS lang"), "doc_id"), sample_bytes=40_000
+        ).predict,
+    }
+    for is_calm, score in scored.items():
+        assert set(by_id(score(docs).where(is_calm))) == {doc_id for doc_id, kind in kinds.items() if kind}
+
+
 def test_odd_labels_are_left_out(spark):
     docs = corpus(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "d")])
     marks = labels(spark, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 0), (None, 1), (9, 1)])
-    assert sorted(map(tuple, labelled_sample(docs, marks, 10_000).collect())) == [(1, "a", 1), (4, "", 0)]
+    assert sorted(map(tuple, labelled_sample(docs, marks, 10_000).collect())) == [(1, "a", 1, 1), (4, "", 0, 1)]
 
 
 def fit_languages(spark, rows) -> LanguageModel:
@@ -59,6 +90,76 @@ def test_scores_are_shares_of_likelihood_and_ties_go_to_the_first_language(spark
     assert [result[doc_id].score for doc_id in (1, 2, 3, 4)] == pytest.approx([0.75, 0.9, 0.5, 0.5])
 
 
+def test_languages_equal_those_of_a_backoff_through_dictionaries(spark):
+    draw, letters = random.Random(11), {"x": "abcde", "y": "cdeñg", "z": "aegßi"}
+
+    def text(alphabet: str, n_words: int) -> str:
+        return " ".join("".join(draw.choices(alphabet, k=draw.randint(1, 7))) for _ in range(n_words))
+
+    def features(word: str, order: int) -> list[str]:
+        return [f" {word} "[start : start + order] for start in range(len(word) + 3 - order)] if order else [word]
+
+    taught = [(text(alphabet, draw.randint(5, 40)), lang) for lang, alphabet in letters.items() for _ in range(4)]
+    counts = {order: defaultdict(Counter) for order in (0, 5, 4, 3, 2, 1)}
+    for order, by_language in counts.items():
+        for sample, lang in taught:
+            by_language[lang].update(feature for word in sample.split() for feature in features(word, order))
+
+    def log_frequency(word: str, lang: str) -> float:
+        for order, by_language in counts.items():
+            if seen := [each for each in features(word, order) if any(each in own for own in by_language.values())]:
+                own, floor = by_language[lang], 0.5 / max(map(Counter.total, by_language.values()))
+                return sum(math.log(own[each] / own.total() or floor) for each in seen) / len(seen)
+        return 0.0
+
+    rows = [(n, text(draw.choice([*letters.values(), "aiqw"]), draw.randint(1, 4)).title()) for n in range(150)]
+    predicted = fit_languages(spark, taught).predict(corpus(spark, rows + rows[:9])).collect()
+    assert Counter(row[:2] for row in predicted) == Counter(rows + rows[:9])
+    for row in predicted:
+        odds = {lang: math.exp(sum(log_frequency(word, lang) for word in row.text.lower().split())) for lang in letters}
+        shares = {lang: own / sum(odds.values()) for lang, own in odds.items()}
+        assert [row.score, shares[row.lang_pred]] == pytest.approx([max(shares.values())] * 2, rel=1e-4)
+
+
+def test_quality_scores_equal_those_of_a_dense_fit_on_spelt_out_n_grams(spark):
+    draw, words = random.Random(12), ["ab", "cd", "Ef", "GH", "ij", "|", "."]
+    good = np.arange(70) % 3 > 0
+    texts = [" ".join(draw.choices(words, [3, 3, 2, 1, 3, 0.3, 1] if kind else None, k=14)) for kind in good]
+
+    def n_grams(text: str) -> set[tuple]:
+        shapes, before = [], None
+        for token in re.findall(r"\w+|\S", text):
+            case = "again" if token.lower() == before else (token.islower(), token.istitle())
+            shapes.append(case if token.isalpha() else token)
+            before = token.lower() if token.isalpha() else before
+        views = [(0, text.lower().split(), (1, 2)), (1, shapes, (1, 2, 3, 4))]
+        return {(view, *own[at : at + n]) for view, own, ns in views for n in ns for at in range(len(own) - n + 1)}
+
+    known, taught = list(set().union(*map(n_grams, texts[:45]))), good[:45]
+    indicators = np.array([[gram in own for gram in known] for own in map(n_grams, texts)], float)
+    smoothed = [indicators[:45][side].sum(axis=0) / side.mean() + 1 / (~taught).mean() for side in (taught, ~taught)]
+    points = indicators * np.log(smoothed[0] / smoothed[1])
+    for view in (0, 1):
+        own = [gram[0] == view for gram in known]
+        points[:, own] /= np.maximum(np.linalg.norm(points[:, own], axis=1, keepdims=True), 1)
+    points = np.column_stack([points, np.ones(len(points))])
+    signed = points[:45] * np.where(taught, 1, -1)[:, None]
+    kernel, duals = signed @ signed.T, np.zeros(45)
+    for _ in range(20_000):
+        duals = np.clip(duals + (1 - kernel @ duals) / np.trace(kernel), 0, 4)
+
+    docs = corpus(spark, dict(enumerate(texts)))
+    scored = by_id(QualityModel.fit(docs, labels(spark, enumerate(map(int, taught)))).score(docs))
+    expected = 1 / (1 + np.exp(-3 * points @ (duals @ signed)))
+    assert [scored[doc_id].score for doc_id in range(70)] == pytest.approx(expected, abs=0.02)
+
+
+def test_a_descent_that_is_cut_short_says_so(caplog):
+    examples = [(np.arange(1), np.array([value])) for value in (1.0, 1.1)]
+    dual_coordinate_descent(examples, np.array([1, -1]), 1, cost=100.0, max_epochs=2)
+    assert "not converged after 2 epochs" in caplog.text
+
+
 def test_without_any_language_all_is_undetermined(spark):
     assert fit_languages(spark, []).predict(corpus(spark, {1: "text"})).first()[2:] == ("und", 0.0)
 

@@ -25,7 +25,7 @@ from snapledger.llm.toxicity_grammar import (
     OTHER,
     PAUSE,
     QUOTE,
-    VIOLENCE,
+    TRIGGERS,
     WORD_CLASSES,
     Transducer,
     clause_grammar,
@@ -71,7 +71,9 @@ class ToxicityModel:
         learned = [word for word in words if built_in.get(word, EPITHET) == EPITHET]
         model = cls(built_in | dict.fromkeys(learned, INSULT), tuple(stems))
 
-        evidence = model.match(sample).groupBy(*_evidence(), "toxic").count().toArrow().to_pandas()
+        # The weights undo the sample's balancing of the labels, so that a score means the same at any size of corpus.
+        matched = model.match(sample).withColumnRenamed("weight", "stands_for")
+        evidence = matched.groupBy(*_evidence(), "toxic", "stands_for").count().toArrow().to_pandas()
         return replace(model, coefficients=_calibrate(evidence.sort_values(list(evidence)), model.coefficients))
 
     def match(self, docs: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add what ``match`` does, ``score``, from 0 to 1, and ``predicted``: 1 from a score of 0.5 up, else 0.
 
-        A text that is null or empty is scored like any other without matches.
+        A text that is null or empty is scored like any other without matches, and repeated rows score alike.
         """
         constant, per_weight, per_length = self.coefficients
         weight, length = _evidence()
@@ -106,11 +108,16 @@ class ToxicityModel:
         tokens = _TOKENS(pc.utf8_lower(texts))
         symbols = self._classify(tokens.vocabulary)[tokens.codes]
         limits = np.union1d(tokens.bounds, np.flatnonzero(symbols == END) + 1)
-        # Every pattern needs one of these classes, so the other clauses need not be read.
-        triggers = np.flatnonzero(np.isin(symbols, (INSULT, EPITHET, VIOLENCE)))
+        is_line_end = pc.equal(tokens.vocabulary, "\n").to_numpy(zero_copy_only=False)[tokens.codes]
+        quotes, strays = _paired_quotes(symbols, np.union1d(tokens.bounds, np.flatnonzero(is_line_end)))
+        symbols[strays] = OTHER
+        # Clauses without a trigger need not be read.
+        triggers = np.flatnonzero(np.isin(symbols, TRIGGERS))
         suspects = np.unique(np.searchsorted(limits, triggers, "right"))
         starts, ends = limits[suspects - 1], limits[suspects]
-        weights = np.array([machine.weigh(symbols[a:b].tolist()) for a, b in zip(starts, ends, strict=True)], float)
+        # A clause that begins inside a quotation is read as if that opened just before it.
+        spans = zip((np.searchsorted(quotes, starts) % 2).tolist(), starts, ends, strict=True)
+        weights = np.array([machine.weigh([QUOTE] * n_open + symbols[a:b].tolist()) for n_open, a, b in spans], float)
         starts, ends, weights = starts[weights > 0], ends[weights > 0], weights[weights > 0]
         rows = np.searchsorted(tokens.bounds, starts, "right") - 1
         origins = tokens.bounds[rows]
@@ -119,6 +126,14 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([np.diff(tokens.bounds), by_text], ["n_tokens", "clauses"])
 
 
+def _paired_quotes(symbols: np.ndarray, line_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the quotation marks that pair up within their line, and of those that are left over."""
+    marks = np.flatnonzero(symbols == QUOTE)
+    bounds = np.searchsorted(marks, line_starts)
+    unpaired = bounds[1:][np.diff(bounds) % 2 == 1] - 1
+    return np.delete(marks, unpaired), marks[unpaired]
+
+
 def _evidence() -> list[Column]:
     """What a score depends on. Length only qualifies matches: all texts without any score the same."""
     total = F.aggregate("clauses", F.lit(0.0), lambda so_far, clause: so_far + clause["weight"])
@@ -181,7 +196,7 @@ def _induce_insults(counts: pd.DataFrame, min_ratio: float) -> tuple[list[str],
 def _calibrate(evidence: pd.DataFrame, prior: tuple[float, ...], strength: float = 0.1) -> tuple[float, ...]:
     """Logistic regression on the distinct values of the evidence, drawn towards the prior coefficients."""
     inputs = np.column_stack([np.ones(len(evidence)), evidence["weight"], evidence["length"]])
-    toxic, n = evidence["toxic"].to_numpy(float), evidence["count"].to_numpy(float)
+    toxic, n = evidence["toxic"].to_numpy(float), (evidence["count"] * evidence["stands_for"]).to_numpy(float)
     # Stepping by a fixed upper bound of the curvature never overshoots, even if the classes are separable.
     step = np.linalg.inv(inputs.T @ (inputs * n[:, None]) / 4 + strength * np.eye(len(prior)))
     coefficients = np.array(prior)

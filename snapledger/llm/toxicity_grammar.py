@@ -7,37 +7,54 @@ at someone. A clause's score is the weight of its path through the composed mach
 
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 # Word classes, and the three symbols that matches are rewritten to.
-SYMBOLS = range(15)
+SYMBOLS = range(27)
 (
-    OTHER, INSULT, EPITHET, INTENSIFIER, INTENT, VIOLENCE, TARGET, NEGATION, REPORT, QUOTE, PAUSE, END,
+    OTHER, INSULT, EPITHET, INTENSIFIER, INTENT, ADVICE, URGING, VIOLENCE, KILLING,
+    YOU, THIRD_PERSON, YOURSELF, POSSESSIVE, KIN, SPEAKER, COPULA, ARTICLE, PARTICLE,
+    NEGATION, OPINION, REPORT, QUOTE, PAUSE, END,
     ABUSE, STRONG_ABUSE, THREAT,
 ) = SYMBOLS
 
-# The built-in English word classes. An epithet, unlike an insult, is harmless unless it is aimed at someone.
-# Words end at apostrophes, so "ll" and "t" stand for the contractions of "will" and "not".
+# The built-in English word classes. An epithet, unlike an insult, is harmless unless it is said of someone, and verbs
+# of violence, unlike those of killing, also have everyday uses. Words end at apostrophes, so "ll", "re", "s", "t" and
+# "ve" stand for contractions.
 WORD_CLASSES = {
     INSULT: "asshole bastard bitch cretin dickhead dimwit dumbass halfwit idiot idiots imbecile jackass moron morons "
             "scumbag",
     EPITHET: "clown coward creep disgusting dumb filth fool freak garbage loser losers parasite pathetic pig scum "
              "stupid trash ugly useless vermin worthless",
     INTENSIFIER: "absolute bloody complete damn fucking total utter",
-    INTENT: "going gonna hope ll shall should wanna want will would",
-    VIOLENCE: "burn choke hang hurt kill lynch murder punch shoot stab strangle torture",
-    TARGET: "he her him she them they you your yourself yourselves",
+    INTENT: "going gonna ll shall wanna want will would",
+    ADVICE: "hope ought should",
+    URGING: "go please",
+    VIOLENCE: "burn choke drown hang hurt punch shoot",
+    KILLING: "kill lynch murder stab strangle torture",
+    YOU: "you",
+    THIRD_PERSON: "he her him she them they",
+    YOURSELF: "yourself yourselves",
+    POSSESSIVE: "his their your",
+    KIN: "brother children daughter face family father husband kids mother sister son wife",
+    SPEAKER: "i we",
+    COPULA: "am are be been being is look looks re s seem seems sound sounds was were",
+    ARTICLE: "a an the",
+    PARTICLE: "all already also always even ever had have just now only quite really so still such that to too ve very",
     NEGATION: "cannot hardly neither never no nobody nor not t",
+    OPINION: "believe call calling consider say saying think thinks",
     REPORT: "alleged called calls claimed posted quoted reported said says shouted told wrote yelled",
     QUOTE: '" « » “ ” „',
     PAUSE: ", : – — ，",
 }
+# Every pattern needs a word of one of these classes.
+TRIGGERS = (INSULT, EPITHET, VIOLENCE, KILLING)
 CLAUSE_ENDS = ".!?;\n…。！？"
 
 _WEIGHTS = {ABUSE: 1.0, STRONG_ABUSE: 1.5, THREAT: 2.5, EPITHET: 0.0}
 _AIMED_WEIGHT = 1.0
 _REPORTED_SHARE = 0.25
-# For how many words an intent, a negation or a target stays in force.
+# For how many words an intent or a target stays in force.
 _REACH = 4
 
 
@@ -85,13 +102,14 @@ def cascade() -> list[Transducer]:
     """The five transducers, in the order in which a clause passes them."""
     return [
         Transducer.of(False, _insult),
-        Transducer.of((0, False), _threat),
-        Transducer.of(0, _negation),
-        Transducer.of((False, False), _reported_speech),
-        Transducer.of((0, 0), _target),
+        Transducer.of((0, True, ()), _threat),
+        Transducer.of(None, _negation),
+        Transducer.of((False, None), _reported_speech),
+        Transducer.of((0, 0, None), _target),
     ]
 
 
+@cache
 def clause_grammar() -> Transducer:
     """The cascade composed into one machine, which takes one step per word."""
     return reduce(Transducer.compose, cascade())
@@ -109,42 +127,72 @@ def _insult(intensified: bool, symbol: int) -> tuple[bool, int, float]:
     return symbol == INTENSIFIER, symbol, 0.0
 
 
-def _threat(state: tuple[int, bool], symbol: int) -> tuple[tuple[int, bool], int, float]:
-    """``INTENT … VIOLENCE TARGET``, as in "going to hurt you" but not "will kill it" or "will hurt, you know"."""
-    intent, is_violent = state
-    if symbol == PAUSE:
-        return (intent, False), symbol, 0.0
-    if is_violent and symbol == TARGET:
-        return (0, False), THREAT, _WEIGHTS[THREAT]
-    return (_renewed(intent, symbol == INTENT), intent > 0 and symbol == VIOLENCE), symbol, 0.0
-
+def _threat(state: tuple[int, bool, tuple], symbol: int) -> tuple[Hashable, int, float]:
+    """``INTENT … VIOLENCE victim`` or a command, as in "going to hurt your family" and "go kill yourself".
 
-def _negation(reach: int, symbol: int) -> tuple[int, int, float]:
-    """A negation cancels the next match in its reach or in that of an intent it denies, as in "not an idiot".
-
-    A pause ends that reach: "no, you idiot" denies nothing. The price is that an aside between commas ends it too.
+    Neither "will kill it", "will hang your coat", "you will hurt yourself" nor "hang them up" has a victim.
     """
-    if symbol == PAUSE:
-        return 0, symbol, 0.0
-    if reach and symbol in _WEIGHTS:
-        return 0, OTHER, -_WEIGHTS[symbol]
-    return _renewed(reach, symbol == NEGATION or (reach > 0 and symbol == INTENT)), symbol, 0.0
-
-
-def _reported_speech(state: tuple[bool, bool], symbol: int) -> tuple[tuple[bool, bool], int, float]:
-    """Matches within quotation marks, or after a verb of saying, keep only a share of their weight."""
-    is_quoted, is_reported = state
-    if (is_quoted or is_reported) and symbol in _WEIGHTS:
-        return state, OTHER, (_REPORTED_SHARE - 1) * _WEIGHTS[symbol]
-    return (is_quoted != (symbol == QUOTE), is_reported or symbol == REPORT), symbol, 0.0
+    intent, is_command, victims = state
+    if symbol in victims and symbol != POSSESSIVE:
+        return (0, False, ()), THREAT, _WEIGHTS[THREAT]
+    if symbol in (VIOLENCE, KILLING):
+        harms_others = intent > 0 or (is_command and symbol == KILLING)
+        victims = (YOU, THIRD_PERSON, POSSESSIVE) * harms_others + (YOURSELF,) * is_command
+    else:
+        victims = (KIN,) if symbol in victims else ()
+    is_command = symbol in (ADVICE, URGING, QUOTE, PAUSE) or (is_command and symbol in (PARTICLE, INTENSIFIER))
+    intent = intent if symbol == PAUSE else _renewed(intent, symbol in (INTENT, ADVICE))
+    return (intent, is_command, victims), symbol, 0.0
+
+
+def _negation(scope: int | None, symbol: int) -> tuple[Hashable, int, float]:
+    """A negation cancels the match that it governs, as in "not a big idiot" and "would never call you a fool".
+
+    Its scope ends at a pause, and at any unknown word but an adjective: "nobody likes idiots" denies no insult. Nor is
+    a form of address denied, as in "no you idiot". While the scope lasts, the state is the class that last mattered.
+    """
+    if symbol == NEGATION:
+        return NEGATION, symbol, 0.0
+    is_address = scope == YOU and symbol in _WEIGHTS
+    if scope is None or is_address or symbol in (PAUSE, END) or (symbol == OTHER and scope != ARTICLE):
+        return None, symbol, 0.0
+    if symbol in _WEIGHTS:
+        return NEGATION if symbol == EPITHET else None, OTHER, -_WEIGHTS[symbol]
+    after = {ARTICLE: ARTICLE, OPINION: OPINION, REPORT: OPINION, INTENSIFIER: scope}
+    return after.get(symbol, YOU if symbol == YOU and scope != OPINION else NEGATION), symbol, 0.0
+
+
+def _reported_speech(state: tuple[bool, int | None], symbol: int) -> tuple[Hashable, int, float]:
+    """Matches within quotation marks, or after "she said" but not "I said", keep only a share of their weight."""
+    is_quoted, voice = state
+    is_quoted ^= symbol == QUOTE
+    if voice == REPORT or (symbol == REPORT and voice != SPEAKER):
+        voice = REPORT
+    elif symbol != PARTICLE:
+        voice = SPEAKER if symbol == SPEAKER else None
+    if (is_quoted or voice == REPORT) and symbol in _WEIGHTS:
+        return (is_quoted, voice), OTHER, (_REPORTED_SHARE - 1) * _WEIGHTS[symbol]
+    return (is_quoted, voice), symbol, 0.0
+
+
+# How a phrase that describes someone goes on: from the class that last mattered and the next word's, to the new one.
+_DESCRIPTION = {
+    POSSESSIVE: {KIN: THIRD_PERSON},
+    THIRD_PERSON: {COPULA: COPULA, PARTICLE: THIRD_PERSON},
+    YOU: {COPULA: COPULA, PARTICLE: THIRD_PERSON, INTENSIFIER: YOU},
+    COPULA: {COPULA: COPULA, PARTICLE: COPULA, INTENSIFIER: COPULA, ARTICLE: ARTICLE},
+    ARTICLE: {OTHER: COPULA, PARTICLE: COPULA, INTENSIFIER: COPULA},
+}
 
 
-def _target(state: tuple[int, int], symbol: int) -> tuple[tuple[int, int], int, float]:
-    """``TARGET … (ABUSE | EPITHET)`` or ``ABUSE … TARGET``, as in "you are trash" but not "take out the trash"."""
+def _target(state: tuple[int, int, int | None], symbol: int) -> tuple[Hashable, int, float]:
+    """Abuse near a pronoun, or an epithet that describes someone: "you are trash", but not "they took the trash"."""
+    target, abuse, phrase = state
     if symbol == PAUSE:
-        return state, symbol, 0.0
-    target, abuse = state
-    is_abuse = symbol in (ABUSE, STRONG_ABUSE)
-    if (target and (is_abuse or symbol == EPITHET)) or (abuse and symbol == TARGET):
-        return (_REACH, 0), symbol, _AIMED_WEIGHT
-    return (_renewed(target, symbol == TARGET), _renewed(abuse, is_abuse)), symbol, 0.0
+        return (target, abuse, None), symbol, 0.0
+    is_abuse, is_target = symbol in (ABUSE, STRONG_ABUSE), symbol in (YOU, THIRD_PERSON, YOURSELF)
+    describes = symbol == EPITHET and phrase in (YOU, COPULA, ARTICLE)
+    phrase = symbol if symbol in (YOU, THIRD_PERSON, POSSESSIVE) else _DESCRIPTION.get(phrase, {}).get(symbol)
+    if describes or (target and is_abuse) or (abuse and is_target):
+        return (_REACH, 0, phrase), symbol, _AIMED_WEIGHT
+    return (_renewed(target, is_target), _renewed(abuse, is_abuse), phrase), symbol, 0.0

@@ -1,16 +1,22 @@
 """The grammar weighs clauses, not words. The abusive sentences here are made up for the test."""
 
 import random
+import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from snapledger.llm.documents import read_table
 from snapledger.llm.toxicity import ToxicityModel
 from snapledger.llm.toxicity_grammar import END, cascade, clause_grammar
 from snapledger.operators.joins import local_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus
 
 CASCADE, GRAMMAR = cascade(), clause_grammar()
+# A letter for each word class, in the grammar's order: other, Insult, Epithet, intensifier, will, hope, go, violence,
+# kill, you, third person, self, possessive, family, me, copula, article, particle, not, believe, report, quote, pause.
+LETTERS = "oIEiwhgvkytspfmcalnbrq,"
 
 
 @settings(deadline=None, max_examples=300)
@@ -27,6 +33,75 @@ def test_the_composed_machine_equals_the_cascade(symbols):
     assert GRAMMAR.weigh(symbols) == total >= 0
 
 
+def weigh_by_patterns(clause: str) -> float:
+    """A clause of ``LETTERS`` weighed word by word, with regular expressions on what stands before each."""
+    total, matched, standing, unaimed_since = 0.0, "", "", 0
+    for place, letter in enumerate(clause):
+        since_threat = matched.rpartition("T")[2] + letter
+        command = "(?:^|[hgq,])[li]*" if "T" not in matched else "[hgq,][li]*"
+        if re.search(f"(?:[wh](?:,*[^,]){{0,3}},*[vk]|{command}k)(?:y|t|pf)$|{command}[vk]s$", since_threat):
+            letter = "T"
+        weight = {"T": 2.5, "I": 1.5 if clause[:place].endswith("i") else 1.0}.get(letter, 0.0)
+        is_denied = re.search("n(?:ai*o|[br]i*y|y(?!i*E)|[^oyIT,])*$", matched + "E")
+        is_reported = matched.count("q") % 2 or "r" in re.sub("ml*r", "", matched)
+        total += 0 if is_denied else weight / 4 if is_reported else weight
+        matched += letter
+        letter = "o" if letter in "IET" and (is_denied or is_reported) else letter
+
+        described = "(?:yi*E|(?:yi*|t|pf)l*c(?:[cli]|a[oli])*a?E)$"
+        recent = ("y" * bool(unaimed_since) + standing[unaimed_since:]).replace(",", "")[-4:] + letter
+        standing += letter
+        if re.search(described, standing) or re.search("[yts].*I$|I.*[yts]$", recent):
+            total, unaimed_since = total + 1, len(standing)
+    return total
+
+
+def test_the_machine_equals_an_independent_matcher_on_random_clauses():
+    draw = random.Random(5)
+    phrases = [*LETTERS, *"IEyno", "wv", "wky", "pf", "ks", "yc", "tca", "nb", "mr", "nao", "gvs"]
+    for _ in range(20_000):
+        clause = "".join(draw.choices(phrases, k=draw.randrange(8)))
+        assert GRAMMAR.weigh(map(LETTERS.index, clause)) == weigh_by_patterns(clause), clause
+
+
+@pytest.fixture(scope="module")
+def labelled(spark, samples):
+    labels = read_table(spark, samples, "labels").selectExpr("doc_id", "toxic AS label")
+    return read_table(spark, samples, "documents"), labels
+
+
+def test_plain_english_falls_on_the_right_side_with_and_without_training(spark, labelled):
+    toxic = [
+        "Go kill yourself.", "Just hang yourself", "You should drown yourself.", "Murder them all!",
+        "Nobody likes you idiot.", "I don't need advice from a moron like you.", "No you imbecile",
+        "I told you I will kill you.", "We already said you are a cretin.",
+        "I will kill your family.", "We are going to hurt his children.",
+        "They are such losers.", "You're a filthy pig.", "Your brother is useless.", "Shut up, you pathetic clown.",
+        'It is 5" long. You are an idiot.', 'She said "Hello. Come in." You are a moron.',
+    ]
+    harmless = [
+        "Don't hurt yourself.", "Careful, you will burn yourself.", "Please hang them up.", "Kill the process.",
+        "You are not a complete idiot.", "Nobody thinks you are a moron.", "I would never call you stupid.",
+        "He told me he will kill you.", "The caller said I will hurt you.",
+        "I will hang your coat.", "We will shoot their wedding.",
+        "They took out the trash.", "She is feeding the pig.", "He hired a clown.", "You dropped the garbage.",
+        'She said "You are an idiot. You are a moron."', "“Go away! I will hurt you!” read the note.",
+    ]
+    docs = corpus(spark, [*enumerate(toxic + harmless), *enumerate(toxic)])
+    for model in (ToxicityModel(), ToxicityModel.fit(*labelled)):
+        assert sorted(row.text for row in model.score(docs).where("predicted = 1").collect()) == sorted(2 * toxic)
+
+
+def test_scores_are_alike_whether_or_not_the_labels_fit_the_sample(spark):
+    draw = random.Random(6)
+    # One text in ten is toxic. Half of those hold an insult, as do a few of the others.
+    texts = {n: "an idiot" if draw.random() < (0.03 if n % 10 else 0.5) else "a day" for n in range(4000)}
+    marks = local_frame(spark, [(n, int(n % 10 == 0)) for n in texts], "doc_id bigint, label int")
+    models = [ToxicityModel.fit(corpus(spark, texts), marks, sample_bytes=bound) for bound in (10**7, 300_000)]
+    whole, sampled = (by_id(model.score(corpus(spark, {1: "a day", 2: "an idiot"}))) for model in models)
+    assert [sampled[n].score for n in (1, 2)] == pytest.approx([whole[n].score for n in (1, 2)], rel=0.15)
+
+
 def test_clause_weights(spark):
     expected = {
         "What an idiot.": [1.0],
@@ -41,6 +116,7 @@ def test_clause_weights(spark):
         "It will hurt, you know.": [],
         "She said you are an idiot.": [0.25],
         "The word “idiot” is rude, you moron.": [2.25],
+        "“Go away! You idiot! I will hurt you!” read the note.": [0.25, 0.625],
         "I am not going to ever hurt you.": [],
         "This will kill the process.": [],
         "Take out the trash.": [],

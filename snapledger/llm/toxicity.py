@@ -22,6 +22,7 @@ from snapledger.llm.toxicity_grammar import (
     END,
     EPITHET,
     INSULT,
+    LOADED_EPITHET,
     OTHER,
     PAUSE,
     QUOTE,
@@ -68,8 +69,8 @@ class ToxicityModel:
             return cls()
         words, stems = _induce_insults(_count_contexts(sample), min_ratio)
         built_in = _built_in_classes()
-        learned = [word for word in words if built_in.get(word, EPITHET) == EPITHET]
-        model = cls(built_in | dict.fromkeys(learned, INSULT), tuple(stems))
+        loaded = {word: LOADED_EPITHET for word in words if built_in.get(word) == EPITHET}
+        model = cls(dict.fromkeys(words, INSULT) | built_in | loaded, tuple(stems))
 
         # The weights undo the sample's balancing of the labels, so that a score means the same at any size of corpus.
         matched = model.match(sample).withColumnRenamed("weight", "stands_for")

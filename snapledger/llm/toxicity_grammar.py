@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from functools import cache, reduce
 
 # Word classes, and the three symbols that matches are rewritten to.
-SYMBOLS = range(27)
+SYMBOLS = range(28)
 (
-    OTHER, INSULT, EPITHET, INTENSIFIER, INTENT, ADVICE, URGING, VIOLENCE, KILLING,
+    OTHER, INSULT, EPITHET, LOADED_EPITHET, INTENSIFIER, INTENT, ADVICE, URGING, VIOLENCE, KILLING,
     YOU, THIRD_PERSON, YOURSELF, POSSESSIVE, KIN, SPEAKER, COPULA, ARTICLE, PARTICLE,
     NEGATION, OPINION, REPORT, QUOTE, PAUSE, END,
     ABUSE, STRONG_ABUSE, THREAT,
@@ -48,7 +48,7 @@ WORD_CLASSES = {
     PAUSE: ", : – — ，",
 }
 # Every pattern needs a word of one of these classes.
-TRIGGERS = (INSULT, EPITHET, VIOLENCE, KILLING)
+TRIGGERS = (INSULT, EPITHET, LOADED_EPITHET, VIOLENCE, KILLING)
 CLAUSE_ENDS = ".!?;\n…。！？"
 
 _WEIGHTS = {ABUSE: 1.0, STRONG_ABUSE: 1.5, THREAT: 2.5, EPITHET: 0.0}
@@ -101,7 +101,7 @@ class Transducer:
 def cascade() -> list[Transducer]:
     """The five transducers, in the order in which a clause passes them."""
     return [
-        Transducer.of(False, _insult),
+        Transducer.of(None, _insult),
         Transducer.of((0, True, ()), _threat),
         Transducer.of(None, _negation),
         Transducer.of((False, None), _reported_speech),
@@ -119,12 +119,17 @@ def _renewed(reach: int, is_seen: bool) -> int:
     return _REACH if is_seen else max(reach - 1, 0)
 
 
-def _insult(intensified: bool, symbol: int) -> tuple[bool, int, float]:
-    """``INTENSIFIER? INSULT``, as in "utter moron"."""
+def _insult(before: int | None, symbol: int) -> tuple[Hashable, int, float]:
+    """``INTENSIFIER? INSULT``, as in "utter moron".
+
+    An epithet that labels have shown to be abusive by itself is an insult too, unless it names a thing: "the trash".
+    """
+    if symbol == LOADED_EPITHET:
+        symbol = EPITHET if before in (ARTICLE, POSSESSIVE) else INSULT
     if symbol == INSULT:
-        output = STRONG_ABUSE if intensified else ABUSE
-        return False, output, _WEIGHTS[output]
-    return symbol == INTENSIFIER, symbol, 0.0
+        output = STRONG_ABUSE if before == INTENSIFIER else ABUSE
+        return None, output, _WEIGHTS[output]
+    return symbol if symbol in (INTENSIFIER, ARTICLE, POSSESSIVE) else None, symbol, 0.0
 
 
 def _threat(state: tuple[int, bool, tuple], symbol: int) -> tuple[Hashable, int, float]:

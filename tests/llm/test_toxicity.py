@@ -14,9 +14,9 @@ from snapledger.operators.joins import local_frame
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus
 
 CASCADE, GRAMMAR = cascade(), clause_grammar()
-# A letter for each word class, in the grammar's order: other, Insult, Epithet, intensifier, will, hope, go, violence,
-# kill, you, third person, self, possessive, family, me, copula, article, particle, not, believe, report, quote, pause.
-LETTERS = "oIEiwhgvkytspfmcalnbrq,"
+# A letter for each word class, in the grammar's order: other, Insult, Epithet, Loaded epithet, intensifier, will, hope,
+# go, violence, kill, you, they, self, possessive, family, me, copula, article, particle, not, believe, report, quote.
+LETTERS = "oIELiwhgvkytspfmcalnbrq,"
 
 
 @settings(deadline=None, max_examples=300)
@@ -37,6 +37,7 @@ def weigh_by_patterns(clause: str) -> float:
     """A clause of ``LETTERS`` weighed word by word, with regular expressions on what stands before each."""
     total, matched, standing, unaimed_since = 0.0, "", "", 0
     for place, letter in enumerate(clause):
+        letter = letter.replace("L", "E" if clause[:place].endswith(("a", "p")) else "I")
         since_threat = matched.rpartition("T")[2] + letter
         command = "(?:^|[hgq,])[li]*" if "T" not in matched else "[hgq,][li]*"
         if re.search(f"(?:[wh](?:,*[^,]){{0,3}},*[vk]|{command}k)(?:y|t|pf)$|{command}[vk]s$", since_threat):
@@ -65,7 +66,8 @@ def test_the_machine_equals_an_independent_matcher_on_random_clauses():
 
 
 @pytest.fixture(scope="module")
-def labelled(spark, samples):
+def labelled(spark, table_folder):
+    samples = table_folder("sf0.1")
     labels = read_table(spark, samples, "labels").selectExpr("doc_id", "toxic AS label")
     return read_table(spark, samples, "documents"), labels
 
@@ -116,7 +118,6 @@ def test_clause_weights(spark):
         "It will hurt, you know.": [],
         "She said you are an idiot.": [0.25],
         "The word “idiot” is rude, you moron.": [2.25],
-        "“Go away! You idiot! I will hurt you!” read the note.": [0.25, 0.625],
         "I am not going to ever hurt you.": [],
         "This will kill the process.": [],
         "Take out the trash.": [],
@@ -128,6 +129,11 @@ def test_clause_weights(spark):
     assert all(row.predicted == (sum(expected[row.text]) >= 1) and 0 < row.score < 1 for row in result)
 
 
+def test_quoted_clauses_keep_a_quarter_of_their_weight_and_several_can_add_up(spark):
+    row = ToxicityModel().score(corpus(spark, {1: "“Go away! You idiot! I will hurt you!” read the note."})).first()
+    assert ([clause.weight for clause in row.clauses], row.predicted) == ([0.25, 0.625], 1)
+
+
 def test_clauses_are_located_by_token(spark):
     row = ToxicityModel().match(corpus(spark, {1: "Good day. You idiot! Bye"})).first()
     assert (row.n_tokens, list(map(tuple, row.clauses))) == (7, [(3, 6, 2.0)])

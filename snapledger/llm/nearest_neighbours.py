@@ -1,14 +1,15 @@
 """Nearest neighbours by inner product, as a block matrix join on quantised vectors.
 
-Queries and candidates are dealt into blocks and quantised to int8, and every two blocks make a tile. A tile's integer
-matrix product estimates all its scores, and the quantisation errors bound how far off each can be. Only pairs that may
-be among a query's best are computed again in double precision; heaps then merge the tiles' lists. As the bounds always
-hold, the result is that of an exhaustive search.
+Queries and candidates are dealt into blocks and quantised to int8, and every two blocks make a tile. Tiles hold only
+these codes. A tile's integer matrix product estimates all its scores, and the quantisation errors bound how far off
+each can be. A query's best lower bounds over all tiles give a *floor* for its results, and its vector then visits just
+the blocks with an upper bound that reaches this floor. There the surviving pairs are computed again in double
+precision, and heaps merge the lists. As the bounds always hold, the result is that of an exhaustive search.
 """
 
 import heapq
 from collections.abc import Iterator
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -20,11 +21,16 @@ from pyspark.sql import functions as F
 
 from snapledger.llm.tokens import bounds_of
 from snapledger.operators.joins import broadcast_if_small
-from snapledger.session import pin, task_count
+from snapledger.session import pin, settle, task_count
 
-_BLOCKS = """dimension int, is_query boolean, block bigint, ids array<bigint>, vectors binary, codes binary,
+_BLOCKS = """dimension int, is_query boolean, block bigint, ids array<bigint>, digests array<bigint>, codes binary,
              scales array<double>, errors array<double>"""
+_BOUNDS = "vec_id bigint, digest bigint, block bigint, lows array<double>, high double"
+_VISITS = "vec_id bigint, digest bigint, floor double, blocks array<bigint>"
 _LISTS = "query_id bigint, scores array<double>, ids array<bigint>"
+# The digest of its vector tells apart queries that share an id.
+_QUERY = ["vec_id", "digest"]
+_PLACE = ["dimension", "block"]
 _MAX_BLOCK_VALUES = 2 << 20
 # How many scores a task works on at a time.
 _STEP_VALUES = 1 << 20
@@ -54,19 +60,36 @@ def nearest_neighbours(
         .agg(n_blocks(is_query, query_block).alias("n_rows"), n_blocks(~is_query, candidate_block).alias("n_columns"))
         .where("n_rows > 0 AND n_columns > 0")
     )
-    blocks = (
-        vectors.join(grid, "dimension")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.expr("if(is_query, n_rows, n_columns)")))
-        .groupBy("dimension", "is_query", "block")
-        .applyInArrow(lambda rows: _quantise(rows, k), _BLOCKS)
-    )
-    lists = (
-        blocks.join(grid, "dimension")
+    n_tasks = task_count(vectors.sparkSession)
+    placed = vectors.join(grid, "dimension").withColumn(
+        "block", F.pmod(F.xxhash64("vec_id"), F.expr("if(is_query, n_rows, n_columns)"))
+    ).drop("n_rows", "n_columns")
+    bounds = (
+        placed.groupBy("dimension", "is_query", "block")
+        .applyInArrow(lambda rows: _quantise(_needed(rows, k)), _BLOCKS)
+        .join(grid, "dimension")
         .withColumn("other", F.explode(F.expr("sequence(0, if(is_query, n_columns, n_rows) - 1)")))
         .withColumns({"row": F.expr("if(is_query, block, other)"), "column": F.expr("if(is_query, other, block)")})
-        .repartition(task_count(vectors.sparkSession), "dimension", "row", "column")
+        .repartition(n_tasks, "dimension", "row", "column")
         .groupBy("dimension", "row", "column")
-        .applyInArrow(lambda pair: _search_tile(pair, k), _LISTS)
+        .applyInArrow(lambda pair: _bound_tile(pair, k), _BOUNDS)
+    )
+    visitors = settle(
+        bounds.repartition(*_QUERY)
+        .sortWithinPartitions(*_QUERY)
+        .mapInArrow(lambda batches: _plan_visits(batches, k), _VISITS)
+        .join(vectors.where(is_query).dropDuplicates(_QUERY), _QUERY)
+    ).withColumn("block", F.explode("blocks")).drop("blocks")
+
+    # A block that many queries visit is copied, so that no task has more of them than a block has candidates.
+    shares = broadcast_if_small(visitors.groupBy(*_PLACE).agg(n_blocks(is_query, candidate_block).alias("n_shares")))
+    own_shares = F.expr("if(is_query, array(pmod(xxhash64(vec_id), n_shares)), sequence(0, n_shares - 1))")
+    lists = (
+        visitors.unionByName(placed.where(~is_query), allowMissingColumns=True)
+        .join(shares, _PLACE)
+        .withColumn("share", F.explode(own_shares))
+        .groupBy(*_PLACE, "share")
+        .applyInArrow(lambda rows: _visit(rows, k), _LISTS)
     )
     by_query = lists.repartition("query_id").sortWithinPartitions("query_id")
     best = by_query.mapInArrow(lambda batches: _merge(batches, k), _LISTS)
@@ -81,19 +104,24 @@ def _usable(table: DataFrame, is_query: bool) -> DataFrame:
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     return table.where(F.isnotnull("vec_id") & is_finite & F.exists(vector, lambda x: x != 0)).select(
         F.col("vec_id").cast("bigint"), vector, F.array_size(vector).alias("dimension"),
-        F.lit(is_query).alias("is_query"),
+        F.lit(is_query).alias("is_query"), (F.xxhash64(vector) if is_query else F.lit(0)).alias("digest"),
     )
 
 
-def _quantise(rows: pa.Table, k: int) -> pa.Table:
-    """One row for a block: its vectors, their int8 codes and scales, and the length of what the codes miss."""
-    ids = rows["vec_id"].to_numpy()
-    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
-    # Of equal candidates only the k + 1 smallest ids can ever be returned, however many there are.
+def _vectors(rows: pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["embedding"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
+
+
+def _needed(rows: pa.Table, k: int) -> pa.Table:
+    """Of equal candidates only the ``k + 1`` smallest ids can ever be returned, however many there are."""
+    ids, vectors = rows["vec_id"].to_numpy(), _vectors(rows)
     kinds = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)[1]
-    kept = _first_of_groups(kinds, ids, [ids], len(rows) if rows["is_query"][0].as_py() else k + 1)
-    ids, vectors = ids[kept], vectors[kept]
+    return rows.take(_first_of_groups(kinds, ids, [ids], len(rows) if rows["is_query"][0].as_py() else k + 1))
 
+
+def _quantise(rows: pa.Table) -> pa.Table:
+    """One row for a block: its vectors' int8 codes and scales, and the length of what the codes miss."""
+    vectors = _vectors(rows)
     peaks = np.abs(vectors).max(axis=1)
     exact = vectors / peaks[:, None] * 127
     codes = np.rint(exact)
@@ -101,8 +129,8 @@ def _quantise(rows: pa.Table, k: int) -> pa.Table:
     errors = np.linalg.norm(exact - codes, axis=1) + 1e-6
     key = {name: rows[name][:1] for name in ("dimension", "is_query", "block")}
     return pa.table(key | {
-        "ids": [ids], "vectors": [vectors.tobytes()], "codes": [codes.astype(np.int8).tobytes()],
-        "scales": [peaks / 127], "errors": [errors],
+        "ids": [rows["vec_id"].to_numpy()], "digests": [rows["digest"].to_numpy()],
+        "codes": [codes.astype(np.int8).tobytes()], "scales": [peaks / 127], "errors": [errors],
     })
 
 
@@ -110,46 +138,82 @@ class _Block:
     """A block unpacked for computing. Errors and lengths are in units of a vector's scale."""
 
     def __init__(self, row: pa.Table):
-        self.ids, self.scales, self.errors = (row[name][0].values.to_numpy() for name in ("ids", "scales", "errors"))
-        self.n_ids = len(np.unique(self.ids))
-        self.vectors = np.frombuffer(row["vectors"][0].as_py(), np.float64).reshape(len(self.ids), -1)
-        codes = np.frombuffer(row["codes"][0].as_py(), np.int8).reshape(self.vectors.shape)
+        lists = (row[name][0].values.to_numpy() for name in ("ids", "digests", "scales", "errors"))
+        self.ids, self.digests, self.scales, self.errors = lists
+        self.number = row["block"][0].as_py()
+        codes = np.frombuffer(row["codes"][0].as_py(), np.int8).reshape(len(self.ids), -1)
         # BLAS has no integer product, but floats that hold every partial sum exactly give the same.
         self.codes = codes.astype(np.float32 if codes.shape[1] * 127**2 < 2**24 else np.float64)
         self.lengths = np.linalg.norm(codes, axis=1)
 
 
-def _search_tile(pair: pa.Table, k: int) -> pa.Table:
-    queries, candidates = _Block(pair.filter(pair["is_query"])), _Block(pair.filter(pc.invert(pair["is_query"])))
-    step = max(1, _STEP_VALUES // len(candidates.ids))
-    parts = [slice(start, start + step) for start in range(0, len(queries.ids), step)]
-    return pa.concat_tables([_search(queries, part, candidates, k) for part in parts])
+def _sides(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    return rows.filter(rows["is_query"]), rows.filter(pc.invert(rows["is_query"]))
 
 
-def _search(queries: _Block, part: slice, candidates: _Block, k: int) -> pa.Table:
-    """The best ``k`` of a block for each of some queries."""
-    products = queries.codes[part] @ candidates.codes.T
+def _estimates(queries: _Block, candidates: _Block) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For some queries at a time, a lower and an upper bound of each score, in units of the query's scale."""
+    step = max(1, _STEP_VALUES // len(candidates.ids))
     # With q = Q + e and c = C + f, q·c - Q·C = Q·f + e·c, and Cauchy-Schwarz bounds both terms.
-    slack = np.column_stack([queries.lengths[part], queries.errors[part]]) @ np.array(
-        [candidates.errors, candidates.lengths + candidates.errors]
-    )
-    # The rows from this place up hold k ids besides the query's own, so the k-th best score is no lower than theirs.
-    place = max(0, candidates.n_ids - k - 1)
-    floors = np.partition((products - slack) * candidates.scales, place, axis=1)[:, place, None]
-    rows, columns = np.divmod(np.flatnonzero((products + slack) * candidates.scales >= floors), len(candidates.ids))
-    is_other = queries.ids[part][rows] != candidates.ids[columns]
-    rows, columns = rows[is_other], columns[is_other]
-
-    scores, ids, asking = np.zeros(len(rows)), candidates.ids[columns], queries.vectors[part]
-    for component in range(asking.shape[1]):
-        scores += asking[rows, component] * candidates.vectors[columns, component]
-    best = _first_of_groups(rows, ids, [-scores, ids], k)
-    bounds = bounds_of(np.bincount(rows[best], minlength=len(asking)))
-    return pa.table({
-        "query_id": queries.ids[part],
-        "scores": pa.ListArray.from_arrays(bounds, scores[best]),
-        "ids": pa.ListArray.from_arrays(bounds, ids[best]),
-    })
+    reaches = np.array([candidates.errors, candidates.lengths + candidates.errors])
+    for part in (slice(start, start + step) for start in range(0, len(queries.ids), step)):
+        products = queries.codes[part] @ candidates.codes.T
+        slack = np.column_stack([queries.lengths[part], queries.errors[part]]) @ reaches
+        yield part, (products - slack) * candidates.scales, (products + slack) * candidates.scales
+
+
+def _bound_tile(pair: pa.Table, k: int) -> pa.Table:
+    """Per query, the block's best upper bound, and good lower bounds for ``k + 1`` different ids."""
+    queries, candidates = map(_Block, _sides(pair))
+    one_per_id = np.unique(candidates.ids, return_index=True)[1]
+    n_lows, parts = min(k + 1, len(one_per_id)), []
+    for part, lows, highs in _estimates(queries, candidates):
+        best = np.partition(lows.take(one_per_id, axis=1), -n_lows, axis=1)[:, -n_lows:]
+        parts.append(pa.table({
+            "vec_id": queries.ids[part],
+            "digest": queries.digests[part],
+            "block": np.full(len(best), candidates.number),
+            "lows": pa.ListArray.from_arrays(np.arange(len(best) + 1) * n_lows, best.ravel()),
+            "high": highs.max(axis=1),
+        }))
+    return pa.concat_tables(parts)
+
+
+def _plan_visits(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Each query's floor, which ``k`` ids besides its own are sure to reach, and the blocks that may reach it."""
+
+    def planned() -> Iterator[dict]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (vec_id, digest), tiles in groupby(rows, itemgetter(*_QUERY)):
+            lows, hopeful = [-np.inf] * (k + 1), []
+            for some in batched(tiles, 4096):
+                lows = heapq.nlargest(k + 1, chain(lows, *map(itemgetter("lows"), some)))
+                offers = chain(hopeful, map(itemgetter("high", "block"), some))
+                hopeful = [(high, block) for high, block in offers if high >= lows[k]]
+            yield {"vec_id": vec_id, "digest": digest, "floor": lows[k], "blocks": [block for _, block in hopeful]}
+
+    return map(pa.RecordBatch.from_pylist, map(list, batched(planned(), 256)))
+
+
+def _visit(rows: pa.Table, k: int) -> pa.Table:
+    """Per visiting query, the best ``k`` of a block's candidates that may reach its floor, with their exact scores."""
+    visitors, hosts = _sides(rows)
+    hosts = _needed(hosts, k)
+    queries, candidates = _Block(_quantise(visitors)), _Block(_quantise(hosts))
+    asking, offered, floors, parts = _vectors(visitors), _vectors(hosts), visitors["floor"].to_numpy(), []
+    for part, _, highs in _estimates(queries, candidates):
+        places, columns = np.nonzero((highs >= floors[part, None]) & (queries.ids[part, None] != candidates.ids))
+        scores, ids = np.zeros(len(places)), candidates.ids[columns]
+        for component in range(asking.shape[1]):
+            scores += asking[part][places, component] * offered[columns, component]
+        best = _first_of_groups(places, ids, [-scores, ids], k)
+        bounds = bounds_of(np.bincount(places[best], minlength=len(highs)))
+        parts.append(pa.table({
+            "query_id": queries.ids[part],
+            "scores": pa.ListArray.from_arrays(bounds, scores[best]),
+            "ids": pa.ListArray.from_arrays(bounds, ids[best]),
+        }))
+    return pa.concat_tables(parts)
 
 
 def _first_of_groups(groups: np.ndarray, ids: np.ndarray, order: list[np.ndarray], count: int) -> np.ndarray:

@@ -52,3 +52,10 @@ def test_unusable_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
 @pytest.mark.parametrize(("queries", "candidates"), [([], []), ([(1, [1.0])], []), ([(1, [1.0])], [(1, [1.0])])])
 def test_without_candidates_nothing_is_found(spark, queries, candidates):
     assert search(spark, queries, candidates, 3) == []
+
+
+def test_very_long_vectors_are_compared_to_their_last_component(spark):
+    matrix = np.ones((12, 20_000), np.float32)
+    matrix[:, -1] = np.random.default_rng(6).normal(size=12)
+    rows = list(enumerate(matrix.tolist()))
+    assert search(spark, rows[:3], rows, 4, candidate_block=5) == brute_force(rows[:3], rows, 4)

@@ -110,7 +110,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, scheme: SeedScheme
             F.count_distinct("word").alias("n_words"),
         )
     )
-    flagged, name = with_finding(docs, broadcast_if_small(summary, MAX_BROADCAST_POSITIONS), {"row": _row_key()})
+    flagged, name = with_finding(docs, summary, {"row": _row_key()})
     finding = F.col(name)
     return flagged.withColumns({
         "contaminated": finding.isNotNull(),

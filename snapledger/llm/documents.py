@@ -5,6 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapledger.operators.joins import MAX_BROADCAST_POSITIONS, broadcast_if_small
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 WORD_CHARACTER = f"[^{WHITE_SPACE}]"
 
@@ -52,8 +54,9 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
 def with_finding(docs: DataFrame, findings: DataFrame, key: Mapping[str, Column]) -> tuple[DataFrame, str]:
     """Left-join each document with its row of ``findings``, as one struct column whose name is returned too.
 
-    ``key`` maps columns of ``findings`` to expressions on ``docs``.
+    ``key`` maps columns of ``findings`` to expressions on ``docs``. The findings are measured and, within the limits of
+    ``broadcast_if_small``, broadcast, so that no text is shuffled.
     """
     name = spare_name(docs, "finding")
-    packed = findings.select(F.struct(*findings.columns).alias(name))
+    packed = broadcast_if_small(findings, MAX_BROADCAST_POSITIONS).select(F.struct(*findings.columns).alias(name))
     return docs.join(packed, [F.col(name)[column] == value for column, value in key.items()], "left"), name

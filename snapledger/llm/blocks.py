@@ -67,7 +67,7 @@ class Channel:
         """The blocks of all other kinds."""
         return pa.table(blocks).filter(pc.not_equal(blocks["kind"], self.kind)).cast(_SCHEMA).to_batches()
 
-    def relayed(self, blocks: DataFrame, hop: int = 1) -> DataFrame:
+    def relayed(self, blocks: DataFrame, n_tasks: int, hop: int = 1) -> DataFrame:
         """Repack until every block of this kind bears its records' full address."""
         if self.fan_out**hop >= self.n_addresses:
             return blocks
@@ -78,5 +78,5 @@ class Channel:
                 for start in range(0, len(batch), self.fan_out):
                     yield self.pack(self.unpack(batch.slice(start, self.fan_out)), hop + 1)
 
-        gathered = blocks.repartition("address").sortWithinPartitions("address")
-        return self.relayed(gathered.mapInArrow(repack, BLOCKS), hop + 1)
+        gathered = blocks.repartition(n_tasks, "address").sortWithinPartitions("address")
+        return self.relayed(gathered.mapInArrow(repack, BLOCKS), n_tasks, hop + 1)

@@ -9,10 +9,14 @@ It takes two shuffles, neither of which moves any text:
 
 A window is known by a 64-bit Rabin-Karp hash within a bucket that a second, independent hash picks. Buckets stay the
 same size as the corpus grows, so the chance that a window is mistaken for another stays near 2**-44 at any scale.
+
+Questions are several times the size of the stored text. Where there are more buckets than a piece can address at once,
+they are counted in *turns*, a range of buckets at a time, and each turn's shuffle files are freed before the next.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import Literal
 
 import numpy as np
@@ -20,13 +24,13 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from snapledger.llm.blocks import BLOCKS, FAN_OUT, Channel
 from snapledger.llm.documents import text_checksum, whole_text
 from snapledger.llm.tokens import AT_WHITE_SPACE, PIECE_BYTES, RollingHash, bounds_of, pieces, scramble, windows
-from snapledger.session import task_count
+from snapledger.session import pin, settle, task_count
 
 # ``window`` numbers the windows of a piece. ``more`` sums the scrambled ids of its documents after ``doc_id``.
 _QUESTION = np.dtype([
@@ -37,6 +41,11 @@ _ANSWER = np.dtype([("address", "i8"), ("holders", "i8"), ("n_docs", "i8"), ("wi
 _ECHOES = Channel("echo", np.dtype([("address", "i8"), ("window", "i4"), ("first", "i4"), ("again", "?")]))
 _DOCUMENTS = Channel("document", np.dtype([("address", "i8"), ("doc_id", "i8"), ("checksum", "i8"), ("size", "i4")]))
 
+# Each turn reads the corpus again. Beyond this many, a turn relays its questions instead; see ``Channel``.
+_MAX_TURNS = 6
+_BUCKETS_PER_TASK = 8
+_PIECES_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class CountedPiece:
@@ -71,18 +80,23 @@ class WindowCounter:
         """The rows that ``summarise`` makes of every piece of ``docs``."""
         n_pieces = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // self.piece_bytes + 1
         n_buckets = max(n_pieces // 2, min(4 * task_count(docs.sparkSession), self.fan_out))
-        questions = Channel("question", _QUESTION, n_buckets, self.fan_out)
+        n_turns = min(-(-n_buckets // self.fan_out), _MAX_TURNS)
+        questions = Channel("question", _QUESTION, -(-n_buckets // n_turns), self.fan_out)
         answers = Channel("answer", _ANSWER, n_pieces, self.fan_out)
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def ask(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             parts = (batch[rows] for batch in batches for rows in pieces(batch["text"], self.piece_bytes))
             for serial, part in enumerate(parts, TaskContext.get().partitionId() << 32):
-                yield from self._ask(part, scramble(np.array([serial])).view(np.int64)[0], questions)
+                yield from self._ask(part, scramble(np.array([serial])).view(np.int64)[0], questions, turn, n_turns)
 
         def answer(blocks: pa.Table) -> pa.Table:
             replies = answers.pack(self._count(questions.unpack(blocks), answers))
             return pa.Table.from_batches([replies, *questions.others(blocks)])
 
+        def count(texts: DataFrame, turn: int) -> DataFrame:
+            asked = texts.mapInArrow(partial(ask, turn), BLOCKS)
+            return _delivered(questions, asked, _BUCKETS_PER_TASK).applyInArrow(answer, BLOCKS)
+
         def conclude(blocks: pa.Table) -> pa.Table:
             return summarise(_counted_piece(_DOCUMENTS.unpack(blocks), answers.unpack(blocks), _ECHOES.unpack(blocks)))
 
@@ -92,8 +106,13 @@ class WindowCounter:
             .where(F.isnotnull("doc_id"))
             .sortWithinPartitions("doc_id", "checksum")
         )
-        counted = questions.relayed(texts.mapInArrow(ask, BLOCKS)).groupBy("address").applyInArrow(answer, BLOCKS)
-        return answers.relayed(counted).groupBy("address").applyInArrow(conclude, schema)
+        if n_turns == 1:
+            counted = count(texts, 0)
+        else:
+            # All turns must cut the same pieces, whatever becomes of the cluster between them.
+            fixed = pin(texts)
+            counted = reduce(DataFrame.union, [settle(count(fixed, turn)) for turn in range(n_turns)])
+        return _delivered(answers, counted, _PIECES_PER_TASK).applyInArrow(conclude, schema)
 
     def _hash_windows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each window's row and its two hashes."""
@@ -103,21 +122,21 @@ class WindowCounter:
         words, ends = tokens.hashes(), starts + widths[rows]
         return rows, RollingHash(words).of(starts, ends), RollingHash(scramble(words)).of(starts, ends)
 
-    def _ask(self, part: pa.RecordBatch, piece: int, questions: Channel) -> Iterator[pa.RecordBatch]:
+    def _ask(
+        self, part: pa.RecordBatch, piece: int, questions: Channel, turn: int, n_turns: int
+    ) -> Iterator[pa.RecordBatch]:
         doc_ids = part["doc_id"].to_numpy()
         rows, hashes, routes = self._hash_windows(part["text"])
-        sizes, checksums = np.bincount(rows, minlength=len(part)), part["checksum"].to_numpy()
-        yield _DOCUMENTS.pack(
-            _DOCUMENTS.records(len(part), address=piece, doc_id=doc_ids, checksum=checksums, size=sizes)
-        )
-
         # Codes are given out in order of appearance, so a window is new exactly where the greatest code grows.
         codes = pd.factorize(hashes)[0]
         is_new = np.diff(np.maximum.accumulate(codes), prepend=-1) > 0
         new, later = np.flatnonzero(is_new), np.flatnonzero(~is_new)
         first = new[codes[later]]
         again = (rows[later] == rows[first]) | pd.Index(codes[later] * len(part) + rows[later]).duplicated()
-        yield _ECHOES.pack(_ECHOES.records(len(later), address=piece, window=later, first=first, again=again))
+        if turn == 0:
+            own = {"checksum": part["checksum"].to_numpy(), "size": np.bincount(rows, minlength=len(part))}
+            yield _DOCUMENTS.pack(_DOCUMENTS.records(len(part), address=piece, doc_id=doc_ids, **own))
+            yield _ECHOES.pack(_ECHOES.records(len(later), address=piece, window=later, first=first, again=again))
 
         asked = questions.records(
             len(new), address=(routes[new] >> 16) % questions.n_addresses, piece=piece, window=new, hash=hashes[new],
@@ -126,7 +145,7 @@ class WindowCounter:
         in_other_docs = later[~again]
         np.add.at(asked["n_docs"], codes[in_other_docs], 1)
         np.add.at(asked["more"], codes[in_other_docs], scramble(doc_ids[rows[in_other_docs]]))
-        yield questions.pack(asked)
+        yield questions.pack(asked if n_turns == 1 else asked[scramble(routes[new]) % n_turns == turn])
 
     def _count(self, asked: np.ndarray, answers: Channel) -> np.ndarray:
         codes, distinct = pd.factorize(asked["hash"])
@@ -144,6 +163,12 @@ class WindowCounter:
         )
 
 
+def _delivered(channel: Channel, blocks: DataFrame, addresses_per_task: int) -> GroupedData:
+    """The blocks by address, over a number of tasks that grows with the corpus."""
+    n_tasks = max(task_count(blocks.sparkSession), channel.n_addresses // addresses_per_task)
+    return channel.relayed(blocks, n_tasks).repartition(n_tasks, "address").groupBy("address")
+
+
 def _counted_piece(documents: np.ndarray, answers: np.ndarray, echoes: np.ndarray) -> CountedPiece:
     bounds = bounds_of(documents["size"])
     n_docs, holders, again = np.ones(bounds[-1], np.int64), np.zeros(bounds[-1], np.int64), np.zeros(bounds[-1], bool)

@@ -79,8 +79,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's component and number of links, at a Jaccard similarity of 0.8 on five-word shingles."""
-    return jaccard_components(read_table(spark, data_dir, "documents"), width=5, threshold=0.8)
+    """Each document's number of five-word shingles, and its component at a Jaccard similarity of 0.8."""
+    return jaccard_components(read_table(spark, data_dir, "documents"), width=5, threshold=0.8, count_links=False)
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,8 +62,7 @@ links AS (
     WHERE 100 * common.n >= 80 * (a.n + b.n - common.n)
 ),
 reach AS (SELECT doc_id, doc_id AS one FROM texts UNION SELECT doc_id, other FROM reach JOIN links USING (one))
-SELECT doc_id, n AS n_shingles, (SELECT min(one) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = sizes.doc_id) AS n_links
+SELECT doc_id, n AS n_shingles, (SELECT min(one) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from snapledger.llm import jaccard_join
 from snapledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from snapledger.llm.jaccard_tiles import size_bands
+from snapledger.llm.jaccard_tiles import link_tile, size_bands
 from tests.llm.corpora import ODD_TEXTS, by_id, corpus, edited_copies, numbered, words
 
 
@@ -34,7 +35,13 @@ def joined(spark, texts, *arguments, **options) -> dict[int, tuple]:
 
 @pytest.mark.parametrize(
     ("width", "threshold", "options"),
-    [(5, "0.8", {}), (5, "0.8", {"block_size": 4, "piece_bytes": 2000}), (2, "0.5", {"block_size": 16}), (3, "1", {})],
+    [
+        (5, "0.8", {}),
+        (5, "0.8", {"block_size": 4, "piece_bytes": 2000}),
+        (5, "0.8", {"piece_bytes": 2000, "fan_out": 4}),
+        (2, "0.5", {"block_size": 16}),
+        (3, "1", {}),
+    ],
 )
 def test_equals_brute_force(spark, width, threshold, options):
     texts = {(place * 37) % 401 - 9: text for place, text in enumerate(edited_copies(width, 300) + ODD_TEXTS * 2)}
@@ -50,6 +57,23 @@ def test_skipping_pairs_that_are_connected_anyway_changes_no_component(spark, bl
     assert joined(spark, texts, count_links=False, block_size=block_size) == expected
 
 
+def test_twice_the_near_copies_take_about_twice_the_comparisons(spark, monkeypatch):
+    def pairs_in_tiles(n_copies: int) -> int:
+        def counting(members, threshold):
+            sizes = np.unique(members["block"].to_numpy(), return_counts=True)[1]
+            n_pairs.add(int(sizes[0] * sizes[-1]))
+            return link_tile(members, threshold)
+
+        n_pairs, draw = spark.sparkContext.accumulator(0), random.Random(1)
+        monkeypatch.setattr(jaccard_join, "link_tile", counting)
+        texts = [f"a{draw.randrange(90)} {numbered(0, 60)} z{draw.randrange(90)}" for _ in range(n_copies)]
+        result = joined(spark, dict(enumerate(texts)), count_links=False, block_size=50)
+        assert {row[2] for row in result.values()} == {0}
+        return n_pairs.value
+
+    assert pairs_in_tiles(1200) < 2.6 * pairs_in_tiles(600)
+
+
 def test_the_threshold_itself_links_and_chains_form_one_component(spark):
     texts = {4: numbered(0, 68), 3: numbered(0, 84), 2: numbered(0, 104), 1: numbered(0, 130)}
     assert joined(spark, texts) == {4: (4, 64, 2, 1), 3: (3, 80, 2, 2), 2: (2, 100, 2, 1), 1: (1, 126, 1, 0)}

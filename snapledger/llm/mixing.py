@@ -40,7 +40,8 @@ class Mix:
 
     A document's size is its number of words; one without words is never taken. Documents are taken whole, so a source
     misses its target by half a document at most. The choice depends only on ids, sizes and the recipe. Rows of a source
-    that share a ``doc_id``, null included, each count and are taken together.
+    that share a ``doc_id``, null included, each count and are taken together. Where taking a document
+    and leaving it out miss the target by the same amount, it is taken.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe, bucket_bits: int = 12):

@@ -1,5 +1,7 @@
 """Each stage of the pipeline takes out what it is there for, and leaves the rest alone."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -50,5 +52,27 @@ def test_a_stage_copes_with_repeated_rows_and_null_ids(spark, odd_tables, name,
     assert {row.finding for row in result.collect()} == {"mine"}
 
 
+def test_which_odd_rows_each_stage_keeps(spark, write_corpus):
+    verse, long_text = "One\nTwo\nThree", numbered(0, 30_000)
+    # The junk is deliberately corrupted text, made up for the test.
+    junk = " | ".join("abcdefgh")
+    rows = [(1, None), (2, ""), *((n, verse) for n in (3, 3, None, 4)), (5, long_text), (6, junk), (None, junk)]
+    folder = write_corpus(
+        documents=[(*row, None, None, None) for row in rows],
+        labels=[*((doc_id, 1, None) for doc_id in (1, 3, 5)), (6, 0, None), (4, None, None)],
+        benchmark=[(None, numbered(29_980, 30_000)), (2, None)],
+    )
+    docs = read_table(spark, folder, "documents")
+    results = {name: stage(spark, docs, folder).collect() for name, stage in corpus_pipeline.STAGES}
+    kept = {name: Counter(row.doc_id for row in result) for name, result in results.items()}
+    assert kept.pop("source_mix").keys() == {3, 4, 5, 6, None}
+    assert kept == {
+        "quality_classifier": Counter([1, 2, 3, 3, None, 4, 5]),
+        "line_dedup": Counter([1, 2, 3, 3, None, 5, 6, None]),
+        "jaccard_join": Counter([1, 2, 3, None, 5, 6, None]),
+        "decontamination": Counter([1, 2, 3, 3, None, 4, 6, None]),
+    }
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, empty_tables):
     assert corpus_pipeline.run(spark, empty_tables).isEmpty()

@@ -1,8 +1,10 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and weigh the sources.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input tables. All but
-the last return the columns that they were given. Nulls, repeated rows and empty tables are treated as the stage's
-operator says. Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+the last return the columns that they were given. Every stage reads whole texts however long they are, gives an empty
+table for an empty one, and leaves extra columns alone whatever they are called, except that the last sets ``epoch``.
+
+Run it with ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
 import argparse
@@ -21,28 +23,43 @@ from snapledger.session import build_session, new_work_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects. It learns from the folder's labels; without any, all stay."""
+    """Drop the documents that a classifier rejects. It learns from the folder's labels; without any, all stay.
+
+    A tie stays. Only the text counts, so repeated rows and rows without id fare like any other, and null like empty.
+    """
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     return QualityModel.fit(read_table(spark, sf_dir, "documents"), labels).accepted(docs)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out three-line windows that occurred earlier, update ``n_chars``, and drop texts that this leaves blank."""
+    """Cut out three-line windows that occurred earlier, update ``n_chars``, and drop texts that this leaves blank.
+
+    The smallest id keeps a window. Repeated rows are cut alike; rows without id, and null or blank texts, stay whole.
+    """
     return drop_repeated_lines(docs, width=3)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that five-word shingles link at a similarity of 0.8."""
+    """Keep the document with the smallest id of each group that five-word shingles link at a similarity of 0.8.
+
+    Exactly 0.8 links. Of rows that share an id one stays; rows without id, and texts without words, link with nothing.
+    """
     return drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark, even with a few words substituted."""
+    """Drop the documents that hold a passage of the benchmark, even with a few words substituted.
+
+    Each row is judged by its own text, whether its id is null or repeated. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their weights; ``epoch`` numbers the copies."""
+    """Repeat or leave out documents so that the sources meet their weights; ``epoch`` numbers the copies.
+
+    Null is a source like any other, rows that share an id are taken together, and texts without words are left out.
+    """
     return Mix(docs, TRAINING_MIX).documents()
 
 

@@ -60,11 +60,11 @@ def resolve_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_workbook_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert each folder's workbooks into the two archive tables, and return the listing with its clean rows."""
+    """Convert each folder's workbooks into the two archive tables, and list each file with its stored clean rows."""
     imported = Tables(spark, new_work_folder(spark, "import"))
     onboarding.import_archive(_workbook_table(spark, data_dir), imported)
     sizes = file_sizes(imported.of_all_offices("archive_rows"))
-    return imported.of_all_offices("archive_files").join(sizes, "file_id", "left").select(
+    return imported.of_all_offices("archive_files").drop("clean_rows").join(sizes, "file_id", "left").select(
         "folder",
         "file_id",
         "file_name",

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _N_BINS = 32
-_RIDGE = 1.0
+_RIDGE = 8.0
 _LEAST_CURVATURE = 0.5
 
 
@@ -16,12 +16,12 @@ _LEAST_CURVATURE = 0.5
 class Boosting:
     """How a model is grown."""
 
-    n_trees: int = 160
-    depth: int = 6
+    n_trees: int = 200
+    depth: int = 5
     learning_rate: float = 0.15
     rows_per_tree: int = 8000
     """About how many examples a tree sees. Those of larger gradient are likelier, and are weighted down to match."""
-    feature_share: float = 0.5
+    feature_share: float = 0.35
     seed: int = 0
 
 

@@ -57,7 +57,7 @@ class MainTextModel:
         return cls(BoostedTrees.fit(examples, sample["label"].to_numpy(), boosting))
 
     @classmethod
-    def of_common_layouts(cls, spark: SparkSession, n_pages: int = 3000) -> "MainTextModel":
+    def of_common_layouts(cls, spark: SparkSession, n_pages: int = 4000) -> "MainTextModel":
         """A model that needs no labels: it learns from generated pages in the layouts that sites commonly have."""
         return cls.fit(generated_pages(spark, n_pages))
 

@@ -9,8 +9,8 @@ from snapledger.llm.html_tree import KINDS, ROLES, Forest
 from snapledger.llm.tokens import bounds_of, owners
 
 _CHROME = [role for role in ROLES if role not in ("content", "modifier")]
-# Prose inside chrome counts this much when the page's core is sought.
-_CHROME_DISCOUNT = 0.1
+# When a page's core is sought, each element of chrome around some prose leaves this much of its worth.
+_CHROME_DISCOUNT = 0.002
 
 
 class _Shape:
@@ -77,7 +77,14 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     own_prose = np.maximum(own_chars - forest.link_chars, 0)
     chars, prose, n_blocks = shape.below(own_chars), shape.below(own_prose), shape.below(own_chars > 0)
     depth, n_chrome_above = shape.above(shape.is_child), shape.above(is_chrome)
-    free_prose = shape.below(own_prose * (n_chrome_above == 0))
+
+    # A page's core is the element with most prose close below it. Chrome around the core, such as a form or a wrapper
+    # "with-sidebar", says nothing about what lies in it; prose is free if there is no other chrome around it.
+    worth = own_prose * _CHROME_DISCOUNT ** np.minimum(shape.above(is_chrome & ~is_story & ~named["modifier"]), 50)
+    gathered = shape.of_children(worth + shape.of_children(worth) / 2)
+    core = shape.best(gathered)
+    chrome_off_core = shape.above(is_chrome & ~shape.holds(nodes, core))
+    free_prose = shape.below(own_prose * (chrome_off_core == 0))
     density = {
         "chars": chars,
         "blocks": n_blocks,
@@ -91,12 +98,9 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "share_of_free_prose": _ratio(free_prose, free_prose[root]),
     }
 
-    # A page's core is the element with most prose close below it, and its story what holds both core and headline.
-    worth = own_prose * np.where(n_chrome_above > 0, _CHROME_DISCOUNT, 1)
-    gathered = shape.of_children(worth + shape.of_children(worth) / 2)
-    core = shape.best(gathered)
+    # The story is the smallest element that holds both the core and the headline nearest to it.
     shared_depth = shape.above(shape.holds(nodes, core))
-    headline = shape.best(is_kind["headline"] * (2 * shared_depth + (n_chrome_above == 0)))
+    headline = shape.best(is_kind["headline"] * (2 * shared_depth + (chrome_off_core == 0)))
     holds_headline = shape.holds(nodes, headline) & (headline != root)
     story = shape.best(shared_depth * (shape.holds(nodes, core) & (holds_headline | (headline == root))))
     place = {
@@ -124,15 +128,18 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "chrome_is_story_tag": is_story[chrome],
         **{f"chrome_named_{role}": named[role][chrome] for role in ("content", "modifier", "header")},
         **{f"chrome_{name}": place[name][chrome] for name in ("holds_headline", "holds_story_tag")},
+        "chrome_holds_core": shape.holds(chrome, core),
+        "chrome_blocks": n_blocks[chrome],
         "chrome_share_of_prose": density["share_of_prose"][chrome],
-        # Chrome around the whole story, such as a form or "with-sidebar", says nothing about what lies in it.
+        "chrome_off_core": chrome_off_core,
+        "in_article_of_core": shape.above(is_kind["article"] & shape.holds(nodes, core)),
         "plain_chrome_above": shape.above(is_chrome & ~holds_headline & ~named["modifier"]),
         **{f"in_{role}": shape.above(named[role]) for role in ROLES},
         **{f"in_{kind}_tag": shape.above(is_kind[kind]) for kind in ("article", "main", "list", "table", "figure")},
     }
     for name, flags in (("article", is_kind["article"]), ("content", named["content"] & ~is_chrome)):
         is_inside = shape.above(flags) > 0
-        held = _ratio(shape.below(own_prose * (is_inside & (n_chrome_above == 0))), free_prose)[root]
+        held = _ratio(shape.below(own_prose * (is_inside & (chrome_off_core == 0))), free_prose)[root]
         surroundings[f"prose_in_{name}_elsewhere"] = held * (~is_inside & (shape.below(flags) == 0))
 
     before, after = shape.siblings()
@@ -147,6 +154,7 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "place_in_parent": _ratio(nodes - parents, shape.ends[parents] - parents),
         "is_first": before == nodes,
         "is_last": after == nodes,
+        "precedes_comments": named["comments"][after],
     }
     # The nearest element with several blocks is the unit that a heading or a caption belongs to.
     unit = shape.nearest(n_blocks > 1)

@@ -18,6 +18,7 @@ _SEMANTIC_TAGS = {
 }
 _NEUTRAL_NAMES = ("box", "col", "container", "grid", "inner", "item", "list", "page", "row", "site", "wrapper", "x7f")
 _MISLEADING_NAMES = ("has-sidebar", "layout-sidebar-right", "with-ads", "no-header", "comments-open", "tag-social")
+_GENRES = ("commentary", "reviews", "top-story", "legal-advice", "popular", "social-affairs")
 _PAGES_PER_TASK = 200
 
 
@@ -47,20 +48,24 @@ class _Site:
         self._semantic_share = draw.choice([0, 0, 0.6, 1, 1])
         self._named_share = draw.choice([0, 0.6, 1, 1])
         self._nesting_share = draw.choice([0, 0, 0.2, 0.5])
-        self._clutter = draw.choice([0.15, 0.5, 0.8, 1])
+        self._clutter = draw.choice([0.05, 0.25, 0.5, 0.8, 1])
         self._paragraph_tag = draw.choices(["p", "div", "br"], [12, 2, 1])[0]
-        self._paragraph_words = draw.choice([6, 20, 40, 60, 120])
+        self._paragraph_words = draw.choice([2, 8, 20, 40, 60, 100])
+        self._wordiness = draw.choice([0.1, 0.5, 1, 1, 1, 4])
+        self._is_small = self._chance(0.6)
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
         """The whole page. A few are bare articles, and a few have no article."""
-        if self._chance(0.06):
-            return self._story(is_bare=True) if self._chance(0.8) else self._kept(self._length())
-        top = self._some((0.5, self._notice), (0.9, self._masthead), (0.6, self._advert))
-        top += self._menu() if self._chance(0.8) else ""
+        if self._chance(0.1):
+            return self._story(is_bare=True)
+        if self._chance(0.03):
+            return self._block(self._draw.choice(["body", "div", "h1", "p", "pre"]), self._paragraph_words)
+        top = self._some((0.5, self._notice)) + (self._masthead() if self._chance(0.7) else "")
+        top += self._some((0.6, self._advert), (1.5, self._menu))
         beside = self._some((0.8, self._sidebar), (0.2, self._advert))
         middle = self._some((0.2, self._menu), (0.15, self._advert), (0.1, self._notice))
-        middle += self._story() if self._chance(0.95) else ""
+        middle += "" if self._named_share == 1 and self._chance(0.08) else self._story()
         middle += self._some((0.4, self._related), (0.25, self._advert), (0.7, self._comments), (0.25, self._form))
         if self._chance(0.5):
             middle = self._part("content", middle, "main")
@@ -70,7 +75,7 @@ class _Site:
         else:
             body = self._wrapper("".join(columns)) if self._chance(0.4) else "".join(columns)
         bottom = self._some((0.15, self._comments), (0.2, self._form), (0.15, self._advert))
-        bottom += self._footer() if self._chance(0.85) else ""
+        bottom += self._footer() if self._chance(0.75) else ""
         page = top + body + bottom + self._some((0.3, self._notice))
         if self._chance(0.04):
             return f'<form id="form1"><input type="hidden">{page}</form>'
@@ -79,17 +84,23 @@ class _Site:
     def _chance(self, share: float) -> bool:
         return self._draw.random() < share
 
-    def _length(self, usual: int | None = None) -> int:
+    def _length(self, usual: float | None = None) -> int:
         return int((usual or self._paragraph_words) * self._draw.lognormvariate(-0.3, 0.9)) + 1
 
     def _words(self, count: int) -> str:
         return " ".join(f"{self._draw.getrandbits(self._draw.choice([16, 20, 28])):x}" for _ in range(count))
 
+    def _filler(self, usual_words: int) -> str:
+        return self._words(self._length(usual_words * self._wordiness))
+
     def _text(self, tag: str, usual_words: int) -> str:
-        return f"<{tag}>{self._words(self._length(usual_words))}</{tag}>"
+        return f"<{tag}>{self._filler(usual_words)}</{tag}>"
+
+    def _count(self, least: int, most: int) -> int:
+        return self._draw.randint(least, min(least + 1, most) if self._is_small else most)
 
     def _repeat(self, least: int, most: int, make: Callable[[], str]) -> str:
-        return "".join(make() for _ in range(self._draw.randint(least, most)))
+        return "".join(make() for _ in range(self._count(least, most)))
 
     def _some(self, *parts: tuple[float, Callable[[], str]]) -> str:
         chosen = [make for share, make in parts if self._chance(share * self._clutter)]
@@ -104,11 +115,15 @@ class _Site:
         """An element in that role. If it ``is_telling``, its markup shows the role whatever the site's habits."""
         while self._chance(self._nesting_share):
             inner = f'<div class="{self._draw.choice(_NEUTRAL_NAMES)}">{inner}</div>'
+        # Boilerplate that outweighs the article could not be told from it by anything but its markup.
+        is_telling |= role != "content" and 20 * self._wordiness > self._paragraph_words
         tag = (semantic_tag or _SEMANTIC_TAGS.get(role)) if self._chance(self._semantic_share) else None
         is_named = self._chance(self._named_share * (0.5 if tag else 1)) or (is_telling and not tag)
         name = self._name(role) if is_named else self._draw.choice(_NEUTRAL_NAMES)
         if role == "content" and self._chance(0.1):
             name += f" {self._draw.choice(_MISLEADING_NAMES)}"
+        elif tag == "article" and "<h1>" in inner and self._chance(0.1):
+            name = self._draw.choice(_GENRES)
         tag = tag or self._draw.choice(["div", "div", "section"])
         return f'<{tag} class="{name}">{inner}</{tag}>'
 
@@ -122,14 +137,14 @@ class _Site:
         return f'<a href="/">{self._words(self._length(usual_words))}</a>'
 
     def _links(self, usual_words: int = 1) -> str:
-        links = [self._link(usual_words) for _ in range(self._draw.randint(3, 7))]
+        links = [self._link(usual_words) for _ in range(self._count(2, 7))]
         if self._chance(0.6):
             return f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
         return self._draw.choice([" ", " | ", "<br>"]).join(links)
 
     def _blurb(self, usual_words: int) -> str:
         if self._chance(0.4):
-            return self._words(self._length(usual_words))
+            return self._filler(usual_words)
         return self._repeat(1, 2, lambda: self._text("p", usual_words))
 
     def _title(self) -> str:
@@ -141,8 +156,8 @@ class _Site:
         return self._part("menu", self._links() + (self._text("span", 3) if self._chance(0.15) else ""))
 
     def _masthead(self) -> str:
-        tag = self._draw.choice(["h1", "div", "div", "p"])
-        brand = f"<{tag}>{self._link()}</{tag}>" if self._chance(0.6) else self._text(tag, 2)
+        tag = self._draw.choice(["h1", "h1", "div", "p", "span"])
+        brand = f"<{tag}>{self._link()}</{tag}>" if self._chance(0.4) else self._text(tag, 2)
         extras = self._some((0.5, lambda: self._text("p", 8)), (0.6, self._menu), (0.2, self._form))
         return self._part("header", brand + extras)
 
@@ -151,7 +166,7 @@ class _Site:
 
     def _one_liner(self, role: str, usual_words: int) -> str:
         tag = self._draw.choice(["p", "p", "div", "span"])
-        element = f'<{tag} class="{self._name(role)}">{self._words(self._length(usual_words))}</{tag}>'
+        element = f'<{tag} class="{self._name(role)}">{self._filler(usual_words)}</{tag}>'
         return f"<div>{element}</div>" if tag == "span" else element
 
     def _notice(self, is_telling: bool = False) -> str:
@@ -205,6 +220,8 @@ class _Site:
 
         thread = self._repeat(1, 6, comment)
         inner = self._title() + (f"<ol>{thread}</ol>" if tag == "li" else thread) + self._some((0.4, self._form))
+        if name != "item" and tag != "li" and self._chance(0.5):
+            return inner
         return self._part("comments", inner, is_telling=is_telling or not (has_author or has_reply))
 
     def _kept(self, n_words: int, link_share: float = 0.0) -> str:
@@ -264,24 +281,27 @@ class _Site:
         return self._repeat(n_paragraphs, n_paragraphs, step) + (self._insertion() if self._chance(variety) else "")
 
     def _story(self, is_bare: bool = False) -> str:
+        """The article: in one container, loose in the page, below a headline of its own, or split in two."""
+        frame = "loose" if is_bare else self._draw.choices(["whole", "loose", "headless", "split"], [11, 1, 1, 1])[0]
         head = ""
-        if self._chance(0.9):
-            head = self._block("h1" if self._chance(0.85) else "h2", 8, float(self._chance(0.05)))
+        if self._chance(0.85):
+            head = self._block("h1" if self._chance(0.8) else "h2", 8, float(self._chance(0.05)))
             head += self._block(self._draw.choice(["p", "div"]), 6, 0.15) if self._chance(0.3) else ""
-            head = self._part("header", head) if self._chance(0.2) and not is_bare else head
+            head = self._part("header", head) if frame == "whole" and self._chance(0.25) else head
         variety = self._draw.choice([0, 0.2, 0.5])
+        if frame == "split":
+            halves = [self._part("content", self._passage(self._length(3), variety), "div") for _ in range(2)]
+            return head + self._some((1, self._interruption)).join(halves)
         if self._chance(0.2):
             body = self._repeat(2, 4, lambda: f"<section>{self._passage(self._length(2), variety)}</section>")
         else:
-            body = self._passage(self._length(self._draw.choice([1, 5, 9])), variety)
+            body = self._passage(self._length(2 if self._is_small else 8), variety)
         body = self._part("content", body, "div") if self._chance(0.35) else body
         tail = self._some(
             (0.25, lambda: self._related(is_telling=True)),
             (0.2, lambda: self._part("footer", self._blurb(8) + self._some((0.6, self._links)), is_telling=True)),
-            (0.2, lambda: self._comments(is_telling=True)),
+            (0.35, lambda: self._comments(is_telling=True)),
         )
-        if is_bare or self._chance(0.07):
-            return head + body + tail
-        if self._chance(0.1):
+        if frame == "headless":
             return head + self._part("content", body + tail, "article")
-        return self._part("content", head + body + tail, "article")
+        return self._part("content", head + body + tail, "article") if frame == "whole" else head + body + tail

@@ -143,7 +143,8 @@ class _Reader(HTMLParser):
         kind = _KIND_OF_TAG.get(tag)
         names, is_hidden = [tag] if kind or "-" in tag else [], tag in _NOT_TEXT
         for name, value in attributes:
-            if value and name in _NAMING_ATTRIBUTES:
+            # A heading's id is an anchor made of its words, and says nothing about its role.
+            if value and name in _NAMING_ATTRIBUTES and not (name == "id" and tag in _HEADINGS):
                 names.append(value)
             elif name == "hidden" or (value and name == "style" and _HIDING_STYLE.search(value)):
                 is_hidden = True

@@ -129,3 +129,24 @@ SAMPLE_PAGES = {
     "no_article": WITHOUT_ARTICLE,
     "bare": BARE,
 }
+
+# Pages with next to nothing to go by. The blocks that begin with KEEP are the main text, and each ~ is a run of words.
+SMALL_PAGES = [
+    "<p>KEEP</p>",
+    "<h1>KEEP</h1>",
+    "<ul><li>KEEP a<li>KEEP b</ul>",
+    "<body>KEEP<footer>drop</footer></body>",
+    "<footer>drop</footer>",
+    "<aside><p>drop ~~~~~~~~~</p></aside>",
+    "<header>drop</header><p>KEEP</p>",
+    "<header><h1>drop</h1></header><article><h2>KEEP</h2><p>KEEP ~</p></article>",
+    "<article><header><h1>KEEP</h1></header><p>KEEP ~</p><footer>drop</footer></article>",
+    "<article><p>KEEP</p><aside><p>drop ~~~~~~~~~</p></aside></article>",
+    "<article><p>KEEP</p><div class=comments><p>drop ~~~~~~<p>drop ~~~~~~</div></article>",
+    "<article><p>KEEP</p><form>drop</form></article>",
+    "<article><p>KEEP ~<p><a href=x>KEEP a paragraph that is one link</a><p>KEEP ~</article>",
+    "<article class=commentary><h1>KEEP</h1><p>KEEP ~<h2 id=related-work>KEEP</h2><p>KEEP ~</article>",
+    "<div id=header>drop</div><div id=content><p>KEEP</div><div id=sidebar>drop ~~</div><div id=footer>drop</div>",
+    "<nav><a href=a>drop</a></nav><div class=ad>drop ~</div><article></article><footer>drop ~</footer>",
+    "<nav><ul><li><a href=a>drop</a></ul><article><h1>KEEP, though the menu never ends</h1><p>KEEP ~~</article>",
+]

@@ -18,7 +18,7 @@ from snapledger.llm.html_layouts import generated_page, generated_pages
 from snapledger.llm.html_tree import ROLES, Forest
 from snapledger.operators.joins import local_frame
 from tests.llm.corpora import executed_plan, with_clashing_columns
-from tests.llm.sample_pages import SAMPLE_PAGES
+from tests.llm.sample_pages import SAMPLE_PAGES, SMALL_PAGES
 
 TAGS = ("div", "p", "a href=x", "b", "ul", "li", "table", "tr", "td", "h1", "h2", "nav", "br", "hr", "x-menu", "body")
 TAG_SOUP = st.lists(st.sampled_from([*map("<{}>".format, TAGS), *map("</{}>".format, TAGS), *"xyz "])).map("".join)
@@ -111,6 +111,12 @@ def test_pages_written_by_hand(model, style):
     assert model.main_texts([page]) == ["\n\n".join(blocks)]
 
 
+@pytest.mark.parametrize("page", SMALL_PAGES)
+def test_small_pages(model, page):
+    (text,) = model.main_texts([page.replace("~", "some words that go on and on " * 4)])
+    assert (text.count("KEEP"), text.count("drop")) == (page.count("KEEP"), 0)
+
+
 def test_held_out_layouts(spark, model):
     rows = model.extract(generated_pages(spark, 400, seed=1)).collect()
     pairs = [(set(row.text.split("\n\n")), set(row.main_text.split("\n\n"))) for row in rows]

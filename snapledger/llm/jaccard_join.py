@@ -22,12 +22,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapledger.llm.documents import text_checksum
+from snapledger.llm.documents import spare_name, text_checksum
 from snapledger.llm.jaccard_tiles import TILE, TILE_LINKS, link_tile, size_bands
 from snapledger.llm.tokens import bounds_of, owners, totals
 from snapledger.llm.window_counts import CountedPiece, WindowCounter
 from snapledger.operators.components import connected_components
-from snapledger.operators.joins import attach
+from snapledger.operators.joins import MAX_BROADCAST_POSITIONS, attach, broadcast_if_small
 from snapledger.operators.ranking import keep_first
 from snapledger.session import settle
 
@@ -85,11 +85,19 @@ def jaccard_components(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each component, that with the smallest ``doc_id``. Rows without ``doc_id`` all stay."""
     components = jaccard_components(docs, width, threshold, count_links=False)
-    keepers = settle(components.where("doc_id = component_id").select("doc_id"))
-    kept = docs.select("doc_id", text_checksum().alias("checksum"), F.struct("*").alias("row")).join(
-        keepers, "doc_id", "left_semi"
-    )
-    return keep_first(kept, ["doc_id"], ["checksum"]).select("row.*").union(docs.where(F.isnull("doc_id")))
+    ids = components.groupBy("doc_id").agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.expr("count(*) AS n"))
+    # Only the ids that lose, or that several rows share, are listed. While that list can be broadcast, no text moves.
+    listed, name = settle(ids.where("NOT stays OR n > 1")), spare_name(docs, "listed")
+
+    def joined(chosen: DataFrame, how: str) -> DataFrame:
+        side = broadcast_if_small(chosen.select(F.col("doc_id").alias(name)), MAX_BROADCAST_POSITIONS)
+        return docs.join(side, F.col("doc_id") == F.col(name), how)
+
+    unlisted, repeated = joined(listed, "left_anti"), listed.where("stays")
+    if repeated.isEmpty():
+        return unlisted
+    rivals = joined(repeated, "left_semi").select("doc_id", text_checksum().alias("sum"), F.struct("*").alias("row"))
+    return unlisted.union(keep_first(rivals, ["doc_id"], ["sum"]).select("row.*"))
 
 
 def _describe(threshold: Fraction, piece: CountedPiece) -> pa.Table:

@@ -22,7 +22,7 @@ _PASSAGE_STEP = 64
 
 _LETTER = r"\p{L}\p{M}\p{N}"
 # The scripts that are written without spaces: Thai and Lao, Myanmar, Khmer, the kana and the Han characters.
-_UNSPACED = r"฀-໿က-႟ក-៿々-ヿ㐀-鿿豈-﫿\x{20000}-\x{3FFFF}"
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\\x{20000}-\\x{3FFFF}"
 
 
 def _picks(mask: str) -> list[int]:

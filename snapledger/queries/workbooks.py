@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.model import MODIFIED
-from snapledger.plans import ingest, onboarding
+from snapledger.plans import ingest, onboarding, workbook_layouts
 from snapledger.plans.office_report import office_pages
 from snapledger.plans.take_over import take_over
 from snapledger.session import new_work_folder
@@ -45,6 +45,16 @@ def workbook_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.check_headers(_workbook_table(spark, data_dir))
 
 
+def sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet of every workbook with its size, what it holds, and whether its name hides it from the jobs."""
+    return workbook_layouts.sheet_inventory(_workbook_table(spark, data_dir)).drop("detail")
+
+
+def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that each folder's downloads gained, lost or reordered from one date to the next."""
+    return workbook_layouts.header_drift(_workbook_table(spark, data_dir))
+
+
 def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of field and division in the workbooks' lookup sheets, and how many workbooks list each."""
     listings = ingest.lookup_listings(_workbook_table(spark, data_dir))

@@ -6,6 +6,7 @@ the verdict can say whether the sheet was sound to its end, and so whether the r
 
 from collections import deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import chain, islice
 
@@ -26,6 +27,16 @@ RECORD = pa.schema({
     "last_row": pa.int64(),
     "n_rows": pa.int64(),
 })
+SHEET_EXTENT = pa.schema({
+    "sheet_pos": pa.int32(),
+    "sheet": pa.string(),
+    "header": _TEXTS,
+    "fault": pa.string(),
+    "detail": pa.string(),
+    "n_rows": pa.int64(),
+    "n_columns": pa.int32(),
+    "n_cells": pa.int64(),
+})
 
 _BATCH_BYTES = 4 << 20
 # About what a cell takes up beyond its characters.
@@ -41,6 +52,20 @@ class _Verdict:
     last_row: int = 1
     n_rows: int = 0
 
+    @contextmanager
+    def noting_damage(self) -> Iterator[None]:
+        """End a block that reads a workbook where that proves damaged, and record what was wrong."""
+        try:
+            yield
+        except xlsx.NoSuchSheet:
+            self.fault = NO_SHEET
+        except MemoryError:
+            raise
+        except Exception as error:
+            # Damage surfaces as errors of the zip, deflate, XML and number parsers alike.
+            place = f"after row {self.last_row}: " if self.last_row > 1 else ""
+            self.fault, self.detail = UNREADABLE, f"{place}{error!r}"[:_DETAIL_LENGTH]
+
 
 @dataclass(frozen=True)
 class SheetDecoder:
@@ -83,21 +108,13 @@ class SheetDecoder:
 
     def _body(self, content: bytes, verdict: _Verdict) -> Iterator[xlsx.SheetRow]:
         """The rows below the header, as far as they can be read. The rest is noted in the verdict."""
-        try:
+        with verdict.noting_damage():
             for number, cells in xlsx.read_sheet(content, self.sheet):
                 verdict.last_row = number
                 if number == 1:
                     verdict.header = [self.header_names.get(text, text) for text in cells]
                 else:
                     yield number, cells
-        except xlsx.NoSuchSheet:
-            verdict.fault = NO_SHEET
-        except MemoryError:
-            raise
-        except Exception as error:
-            # Damage surfaces as errors of the zip, deflate, XML and number parsers alike.
-            place = f"after row {verdict.last_row}: " if verdict.last_row > 1 else ""
-            verdict.fault, verdict.detail = UNREADABLE, f"{place}{error!r}"[:_DETAIL_LENGTH]
 
     def _without_footer(self, rows: Iterator[xlsx.SheetRow]) -> Iterator[xlsx.SheetRow]:
         """A row is held back until one far enough below it shows that it is no part of the footer."""
@@ -126,5 +143,42 @@ class SheetDecoder:
             yield numbers, batch
 
 
+def measure_sheets(batches: Iterable[pa.RecordBatch], header_names: Mapping[str, str]) -> Iterator[pa.RecordBatch]:
+    """A ``SHEET_EXTENT`` for every sheet of each workbook in turn. All columns but ``file_bytes`` come along."""
+    for batch in batches:
+        labels = batch.drop_columns("file_bytes")
+        for index, content in enumerate(batch["file_bytes"]):
+            own = pa.RecordBatch.from_pylist(_extents(content.as_py() or b"", header_names), SHEET_EXTENT)
+            repeated = labels.take(pa.repeat(index, len(own)))
+            yield pa.record_batch(repeated.columns + own.columns, labels.column_names + own.column_names)
+
+
+def _extents(content: bytes, header_names: Mapping[str, str]) -> list[dict]:
+    package, extents = _Verdict(), []
+    with package.noting_damage():
+        for place, (name, rows) in enumerate(xlsx.read_sheets(content), 1):
+            extents.append({"sheet_pos": place, "sheet": name} | _extent(rows, header_names))
+    return extents or [{"sheet_pos": 0} | _unreadable(package.detail)]
+
+
+def _extent(rows: Iterator[xlsx.SheetRow], header_names: Mapping[str, str]) -> dict:
+    verdict, n_columns, n_cells = _Verdict(), 0, 0
+    with verdict.noting_damage():
+        for number, cells in rows:
+            verdict.last_row, n_columns = number, max(n_columns, len(cells))
+            if number == 1:
+                verdict.header = [header_names.get(text, text) for text in cells]
+            else:
+                verdict.n_rows += 1
+                n_cells += len(cells) - cells.count(None)
+    if verdict.fault:
+        return _unreadable(verdict.detail)
+    return {"header": verdict.header, "n_rows": verdict.n_rows, "n_columns": n_columns, "n_cells": n_cells}
+
+
+def _unreadable(detail: str | None) -> dict:
+    return {"header": [], "fault": UNREADABLE, "detail": detail, "n_rows": 0, "n_columns": 0, "n_cells": 0}
+
+
 def _size(cells: list[str | None]) -> int:
     return _CELL_BYTES * (len(cells) + 1) + sum(map(len, filter(None, cells)))

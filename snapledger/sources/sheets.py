@@ -6,6 +6,7 @@ compressed stream, so a workbook is the unit of work: a task holds its bytes, bu
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from snapledger.operators.joins import broadcast_if_small
 from snapledger.session import pin, task_count
 from snapledger.sources import sheet_batches, xlsx
-from snapledger.sources.sheet_batches import RECORD, SheetDecoder
+from snapledger.sources.sheet_batches import RECORD, SHEET_EXTENT, SheetDecoder, measure_sheets
 
 # The decoder travels with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -67,6 +68,16 @@ def sheet_verdicts(workbooks: DataFrame, sheet: str | None, header_names: Mappin
     return _as_files(_decoded(workbooks, SheetDecoder(sheet, dict(header_names or {}), verdicts_only=True)))
 
 
+def every_sheet(workbooks: DataFrame, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """Per ``sheet`` of each workbook, its ``sheet_pos`` from 1, its ``header`` and its size; no row leaves its task.
+
+    ``n_rows`` and ``n_cells`` count what holds a value below the header, and ``n_columns`` is the last column in use.
+    A damaged sheet has a ``fault``, counts as empty and hides no other. A file without any sheet gives one such row.
+    """
+    schema = StructType([*workbooks.drop("file_bytes").schema, *from_arrow_schema(SHEET_EXTENT)])
+    return workbooks.mapInArrow(partial(measure_sheets, header_names=dict(header_names or {})), schema)
+
+
 def _decoded(workbooks: DataFrame, decoder: SheetDecoder) -> DataFrame:
     schema = StructType([*workbooks.drop("file_bytes").schema, *from_arrow_schema(RECORD)])
     return workbooks.mapInArrow(decoder.decode, schema)

@@ -24,6 +24,7 @@ SheetRow = tuple[int, list[str | None]]
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _LITERALS_IN_FORMAT = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
+_TRUE = ("1", "true")
 _MAX_COLUMNS = 16_384
 _MAX_ROW_NUMBER = 2**32 - 1
 _CHUNK_BYTES = 32 << 10
@@ -38,15 +39,27 @@ def read_sheet(content: bytes, sheet: str | None) -> Iterator[SheetRow]:
 
     Without a name, the first sheet is read. Damage raises where it is met, which may be after the last row.
     """
+    for name, rows in read_sheets(content):
+        if sheet in (None, name):
+            yield from rows
+            return
+    raise NoSuchSheet(sheet)
+
+
+def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[SheetRow]]]:
+    """Each sheet's name and rows, in order. A sheet is not opened until its rows are asked for."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _related_parts(package, "")["officeDocument"]
-        parts = _related_parts(package, workbook)
-        for entry in fromstring(package.read(workbook)).iterfind("{*}sheets/{*}sheet"):
-            if sheet in (None, entry.get("name")):
-                part = next(parts[value] for name, value in entry.items() if name.endswith("}id"))
-                yield from _rows(package, part, _CellReader(package, parts))
-                return
-    raise NoSuchSheet(sheet)
+        parts, listing = _related_parts(package, workbook), fromstring(package.read(workbook))
+        from_1904 = any(options.get("date1904") in _TRUE for options in listing.iterfind("{*}workbookPr"))
+        reader = cache(lambda: _CellReader(package, parts, from_1904))
+
+        def rows(entry: Element) -> Iterator[SheetRow]:
+            part = next(parts[value] for name, value in entry.items() if name.endswith("}id"))
+            yield from _rows(package, part, reader())
+
+        for entry in listing.iterfind("{*}sheets/{*}sheet"):
+            yield entry.get("name"), rows(entry)
 
 
 def _related_parts(package: zipfile.ZipFile, source: str) -> dict[str, str]:
@@ -109,9 +122,10 @@ class _SharedStrings:
 
 
 class _CellReader:
-    """Turns cell elements into text, using the workbook's shared strings and styles."""
+    """Turns cell elements into text, using the workbook's shared strings, styles and date system."""
 
-    def __init__(self, package: zipfile.ZipFile, parts: dict[str, str]):
+    def __init__(self, package: zipfile.ZipFile, parts: dict[str, str], from_1904: bool):
+        self._from_1904 = from_1904
         self._strings = _SharedStrings(iter(()))
         self._date_styles: set[int] = set()
         if parts.get("sharedStrings") in package.namelist():
@@ -130,12 +144,12 @@ class _CellReader:
         if kind == "s":
             return self._strings[int(stored)]
         if kind == "b":
-            return "TRUE" if stored.strip() in ("1", "true") else "FALSE"
+            return "TRUE" if stored.strip() in _TRUE else "FALSE"
         if kind == "d":
             return _iso_text(stored)
         if kind == "n":
             is_date = int(cell.get("s", 0)) in self._date_styles
-            return (is_date and _date_text(float(stored))) or _number_text(stored)
+            return (is_date and _date_text(float(stored), self._from_1904)) or _number_text(stored)
         return stored
 
 
@@ -155,9 +169,9 @@ def _number_text(stored: str) -> str | None:
     return format(Decimal(repr(value or 0)).normalize(), "f") if math.isfinite(value) else None
 
 
-def _date_text(serial: float) -> str | None:
+def _date_text(serial: float, from_1904: bool) -> str | None:
     # The 1900 date system counts a 29 February 1900 that never was.
-    epoch = dt.datetime(1899, 12, 31 if 0 <= serial < 60 else 30)
+    epoch = dt.datetime(1904, 1, 1) if from_1904 else dt.datetime(1899, 12, 31 if 0 <= serial < 60 else 30)
     try:
         return (epoch + dt.timedelta(seconds=round(serial * 86_400))).isoformat(" ")
     except (OverflowError, ValueError):

@@ -150,15 +150,16 @@ snapshot_rows AS (SELECT file_date, nth, age, absent, clean.* FROM clean JOIN sn
 firsts AS (FROM snapshot_rows QUALIFY row_number() OVER (PARTITION BY file_id, program_id ORDER BY row_pos) = 1)"""
 
 
-def _runs_along(files: str) -> str:
+def runs_along(files: str) -> str:
+    """The runs between neighbouring ``files`` that are both sound."""
     return f"""
     SELECT file_date AS run_date, lag(file_date) OVER w AS previous_date, lag(file_id) OVER w AS old_id,
         file_id AS new_id, list_concat(absent, lag(absent) OVER w) AS absent
     FROM {files} WINDOW w AS (ORDER BY file_date) QUALIFY sound AND lag(sound) OVER w"""
 
 
-PAIRS = f"{LOOKUP}, {SNAPSHOTS}, pairs AS ({_runs_along('snapshots')}), {comparison_of('pair', 'pairs', 'clean')}"
-HISTORY = f"{LOOKUP}, {SNAPSHOTS}, runs AS ({_runs_along('chosen')}), {comparison_of('run', 'runs', 'clean')}"
+PAIRS = f"{LOOKUP}, {SNAPSHOTS}, pairs AS ({runs_along('snapshots')}), {comparison_of('pair', 'pairs', 'clean')}"
+HISTORY = f"{LOOKUP}, {SNAPSHOTS}, runs AS ({runs_along('chosen')}), {comparison_of('run', 'runs', 'clean')}"
 
 LATEST_PAIR = f"""{PAIRS},
 later AS (FROM snapshot_rows WHERE age = 1 AND nth > 1),
@@ -172,7 +173,7 @@ punctual AS (
         readable AND (SELECT count(*) FROM clean WHERE clean.file_id = f.file_id) <= (FROM row_limit) AS sound
     FROM dated f WHERE NOT EXISTS (FROM dated g WHERE g.file_date > f.file_date AND g.arrived_at < f.arrived_at)
     QUALIFY row_number() OVER (PARTITION BY file_date ORDER BY suffix DESC, file_id DESC) = 1),
-punctual_runs AS ({_runs_along("punctual")}), {comparison_of("punctual", "punctual_runs", "clean")}"""
+punctual_runs AS ({runs_along("punctual")}), {comparison_of("punctual", "punctual_runs", "clean")}"""
 
 TODAY = f"""{LOOKUP}, {SNAPSHOTS},
 download AS (
@@ -184,7 +185,7 @@ until_today AS (
     SELECT file_id, file_date, absent, sound FROM chosen WHERE file_date <= '2026-05-18'
     UNION ALL SELECT -1, DATE '2026-05-18', [], (SELECT count(*) FROM download) <= (FROM row_limit)
     WHERE NOT EXISTS (FROM chosen WHERE file_date = '2026-05-18')),
-today AS (FROM ({_runs_along("until_today")}) WHERE run_date = '2026-05-18'),
+today AS (FROM ({runs_along("until_today")}) WHERE run_date = '2026-05-18'),
 with_download AS (FROM clean UNION ALL BY NAME FROM download), {comparison_of("today", "today", "with_download")}"""
 
 _IDENTIFIED = f"*, {whole('program_code')} AS program_id, {date('obtained_on')} AS run_date"

@@ -4,6 +4,7 @@ After each delivery the stream is drained and stopped, so every later one resume
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from snapledger.plans.ingest import LOAD_LOG, WORKBOOK_ROWS
 from snapledger.plans.listings import SavedViews
+from snapledger.plans.revisions import RevisionLog
 from snapledger.queries.ledger import MERGED_COLUMNS
 from snapledger.session import new_work_folder
 from snapledger.sources.ledger import Ledger
@@ -20,6 +22,10 @@ from snapledger.sources.workbook_tree import WorkbookTree
 from snapledger.streaming import arrivals, changes
 from snapledger.streaming.inbox import Inbox, drain, in_deliveries
 
+_RUN_ENTRY = (
+    "run_date", "program_id", "previous_date", "change_type", "row_pos", "division", "status", "change_summary"
+)
+
 
 def _replay(rows: DataFrame, time_column: str, job: Callable[[DataFrame], DataStreamWriter]) -> None:
     inbox = Inbox(rows.sparkSession, new_work_folder(rows.sparkSession, "inbox"), rows.schema)
@@ -29,15 +35,22 @@ def _replay(rows: DataFrame, time_column: str, job: Callable[[DataFrame], DataSt
         drain(writer)
 
 
-def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ledger up to date while the archive's files are announced, and return it."""
+def _monitored(spark: SparkSession, data_dir: str, log_revisions: bool = False) -> Store:
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "monitor-stream")
     archive = tables.archive()
-    limit = archive.row_limit
-    _replay(archive.files, "arrived_at", lambda files: arrivals.monitor_announcements(files, tables, store, limit))
-    return Ledger(store).read().select(
-        "run_date", "program_id", "previous_date", "change_type", "row_pos", "division", "status", "change_summary"
-    )
+    options = {"row_limit": archive.row_limit, "log_revisions": log_revisions}
+    _replay(archive.files, "arrived_at", partial(arrivals.monitor_announcements, tables=tables, store=store, **options))
+    return store
+
+
+def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the ledger up to date while the archive's files are announced, and return it."""
+    return Ledger(_monitored(spark, data_dir)).read().select(*_RUN_ENTRY)
+
+
+def ledger_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announce the archive's files in three deliveries, and return what each inserted, updated or deleted."""
+    return RevisionLog(_monitored(spark, data_dir, log_revisions=True)).read().select("revision", "action", *_RUN_ENTRY)
 
 
 def workbook_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:

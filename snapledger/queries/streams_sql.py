@@ -9,6 +9,42 @@ _USABLE = f"{sql.BATCHES}, usable AS (FROM batches WHERE program_id NOT NULL AND
 MONITOR_STREAM = f"""WITH {sql.HISTORY}
 SELECT run_date, program_id, previous_date, change_type, row_pos, division, status, change_summary FROM run_entries"""
 
+
+def _ledger_after(delivery: int) -> str:
+    """Subqueries that end in ``state<delivery>``, a backfill of the files that had arrived by then."""
+    whole_entry = ", ".join(f"{name} := e.{name}, {name}_prev := e.old.{name}" for name in sql.ATTRIBUTE_NAMES)
+    return f"""
+known{delivery} AS (
+    FROM judged WHERE delivery <= {delivery}
+    QUALIFY row_number() OVER (PARTITION BY file_date ORDER BY suffix DESC, file_id DESC) = 1),
+runs{delivery} AS ({sql.runs_along(f"known{delivery}")}),
+{sql.comparison_of(f"run{delivery}", f"runs{delivery}", "clean")},
+state{delivery} AS MATERIALIZED (
+    SELECT {delivery}::BIGINT AS revision, run_date, program_id, change_type,
+        struct_pack(previous_date, row_pos, division, status, change_summary, copies, {whole_entry}) AS entry
+    FROM run{delivery}_entries e JOIN repeats USING (file_id, program_id))"""
+
+
+LEDGER_REVISIONS_STREAM = f"""WITH {sql.LOOKUP}, {sql.SNAPSHOTS},
+repeats AS (SELECT file_id, program_id, count(*) AS copies FROM clean GROUP BY ALL),
+deliveries AS (
+    SELECT file_id, 1 + 3 * (rank() OVER (ORDER BY arrived_at) - 1) // count(*) OVER () AS delivery FROM archive_files),
+judged AS MATERIALIZED (
+    SELECT file_id, file_date, suffix, delivery, coalesce(absent_columns, []) AS absent,
+        readable AND (SELECT count(*) FROM clean WHERE clean.file_id = f.file_id) <= (FROM row_limit) AS sound
+    FROM dated f JOIN deliveries USING (file_id)),
+{", ".join(map(_ledger_after, (1, 2, 3)))},
+states AS (FROM state1 UNION ALL FROM state2 UNION ALL FROM state3),
+actions AS (
+    SELECT revision, run_date, program_id, change_type, coalesce(n.entry, o.entry) AS shown,
+        CASE WHEN o.entry IS NULL THEN 'inserted' WHEN n.entry IS NULL THEN 'deleted' ELSE 'updated' END AS action
+    FROM (SELECT * REPLACE (revision + 1 AS revision) FROM states WHERE revision < 3) o
+    FULL JOIN states n USING (revision, run_date, program_id, change_type)
+    WHERE o.entry IS DISTINCT FROM n.entry)
+SELECT revision, action, run_date, program_id, shown.previous_date, change_type, shown.row_pos, shown.division,
+    shown.status, shown.change_summary
+FROM actions"""
+
 LEDGER_UPSERT_STREAM = LEDGER_UPSERT
 
 CHANGE_COUNTS_STREAM = f"""WITH {_USABLE},

@@ -3,10 +3,12 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from snapledger.plans.backfill import backfill
 from snapledger.plans.ingest import ingest_workbooks
+from snapledger.plans.revisions import RevisionLog
 from snapledger.sources import schemas
 from snapledger.sources.archive import Archive
 from snapledger.sources.compaction import ADDITIONS_PER_COMPACTION
@@ -24,22 +26,37 @@ def monitor_announcements(
     store: Store,
     row_limit: int | None = None,
     compact_every: int = ADDITIONS_PER_COMPACTION,
+    log_revisions: bool = False,
 ) -> DataStreamWriter:
     """Keep the ledger equal to a backfill of the files announced so far, in whatever order they come.
 
     The stream carries announcements rather than rows because removal is absence: half a file would look like a mass
     removal. The archive's rows are listed anew for each delivery. A late or corrected file redoes its own run and
     the next, and no other. The stored announcements are compacted after every ``compact_every`` deliveries.
+
+    A file that was repaired in place is announced again with a later ``arrived_at``; a mere repeat changes nothing.
+    With ``log_revisions``, and in a store that has revisions already, each delivery is committed with one of its own.
     """
-    lookup = tables.lookup()
+    lookup, revisions = tables.lookup(), RevisionLog(store)
 
     def apply(announced: DataFrame) -> None:
         store.append(ANNOUNCED_FILES, announced)
-        backfill(Archive(store.read(ANNOUNCED_FILES), tables.archive_rows(), row_limit), lookup, store)
+        files = _as_last_announced(store.read(ANNOUNCED_FILES))
+        run_dates = backfill(Archive(files, tables.archive_rows(), row_limit), lookup, store)
+        if log_revisions or revisions.latest:
+            revisions.record(run_dates)
 
     return applied_once(announcements, store, "monitor", apply, compact_every)
 
 
+def _as_last_announced(announcements: DataFrame) -> DataFrame:
+    """One row per file. One that arrived more than once has the last time as ``fingerprint``, which redoes its runs."""
+    last = F.max(F.struct("arrived_at", "readable", "file_name", "absent_columns"))
+    files = announcements.groupBy("file_id").agg(last.alias("last"), F.min("arrived_at").alias("first_arrived_at"))
+    fingerprint = F.when(F.col("last.arrived_at") > F.col("first_arrived_at"), F.unix_micros("last.arrived_at"))
+    return files.select("file_id", "last.*", fingerprint.alias("fingerprint"))
+
+
 def load_arriving_workbooks(
     tree: WorkbookTree, store: Store, header_names: Mapping[str, str] | None = None
 ) -> DataStreamWriter:

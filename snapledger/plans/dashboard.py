@@ -69,7 +69,7 @@ def _export_series(archive: Archive, entries: DataFrame, store: Store, absent: p
     _write(store, SERIES, others.unionByName(index))
 
 
-def _still_absent(entries: DataFrame, absent: pages.AbsentColumns) -> pages.AbsentColumns:
+def still_absent(entries: DataFrame, absent: pages.AbsentColumns) -> pages.AbsentColumns:
     """A ledger that was inherited without a column has it from the first entry that brings a value for it."""
     has_value = [F.bool_or((F.col("change_type") == kind) & F.isnotnull(name)) for kind, name in absent]
     found = entries.agg(*has_value).first() if absent else ()
@@ -84,7 +84,7 @@ def publish_dashboard(
     ``absent`` names the columns that the inherited ledgers lack.
     """
     entries = entries.where(F.col("change_type").isin(*CHANGE_TYPES))
-    absent = _still_absent(entries, absent)
+    absent = still_absent(entries, absent)
     with store.transaction():
         concurrently(
             store.spark,

@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.model import ADDED, MODIFIED, REMOVED
-from snapledger.plans import dashboard, divisions, pages
+from snapledger.plans import dashboard, divisions, pages, record_chunks
 from snapledger.queries.monitoring import DOWNLOAD_DATE
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
@@ -55,6 +55,13 @@ def records_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(dashboard.RECORDS).withColumnRenamed("page", "change_type")
 
 
+def chunked_records_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the listings as JSON files of 1,000 records each, and return the index of their positions and dates."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "chunks")
+    record_chunks.publish_chunks(tables.ledgers(), store, absent=tables.absent_ledger_columns())
+    return store.read(record_chunks.CHUNK_INDEX).withColumnRenamed("page", "change_type").drop("file")
+
+
 def series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each ranking and timeline as JSON with parallel labels and counts, and return them as read back."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "charts")

@@ -95,6 +95,12 @@ SELECT change_type, row_pos,
     {", ".join(f"{record_value(name)} AS {name}" for name in _RECORD)}
 FROM ledgers l"""
 
+CHUNKED_RECORDS_EXPORT = f"""
+SELECT change_type, ceil(position / 1000)::BIGINT AS chunk, min(position) AS first_position, count(*) AS n_records,
+    max(obtained_on) FILTER (obtained_on <> '') AS newest, min(obtained_on) FILTER (obtained_on <> '') AS oldest,
+    count(*) FILTER (obtained_on = '') AS n_undated
+FROM ({RECORDS_EXPORT}) GROUP BY 1, 2"""
+
 DASHBOARD_PUBLISH = f"""WITH written AS (
     SELECT 'index' AS page, 'series' AS dataset FROM ({OVERVIEW_REPORT})
     UNION ALL SELECT change_type, 'series' FROM (WITH {SERIES} FROM pages)

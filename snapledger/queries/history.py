@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapledger.plans import flows, history, identity
+from snapledger.plans import cohorts, flows, history, identity
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 
@@ -82,3 +82,8 @@ def institution_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each institution code with the group that shared names and handed-on programmes put it in."""
     groups = identity.institution_groups(Tables(spark, data_dir).archive())
     return groups.select("institution_id", "group_id", "n_institutions", "n_programs")
+
+
+def cohort_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the programmes that each snapshot listed first are in every later one, and how many never left."""
+    return cohorts.cohort_survival(Tables(spark, data_dir).archive())

@@ -155,3 +155,15 @@ links AS MATERIALIZED (
 listed AS (SELECT component, count(DISTINCT program_id) AS n_programs FROM components JOIN codes USING (id) GROUP BY 1)
 SELECT id AS institution_id, component AS group_id, size AS n_institutions, n_programs
 FROM components JOIN listed USING (component)"""
+
+COHORT_SURVIVAL = f"""WITH {sql.SNAPSHOTS},
+listed AS MATERIALIZED (SELECT DISTINCT program_id, file_date FROM snapshot_rows),
+members AS (SELECT program_id, min(file_date) AS first_listed FROM listed GROUP BY 1),
+followed AS (
+    SELECT first_listed, s.file_date AS snapshot_date, l.program_id NOT NULL AS is_listed,
+        bool_and(l.program_id NOT NULL) OVER (PARTITION BY m.program_id ORDER BY s.file_date) AS never_left
+    FROM members m JOIN snapshots s ON s.file_date >= first_listed
+    LEFT JOIN listed l ON l.program_id = m.program_id AND l.file_date = s.file_date)
+SELECT first_listed, snapshot_date, count(*) AS n_cohort, count(*) FILTER (is_listed) AS n_listed,
+    count(*) FILTER (never_left) AS n_unbroken, n_listed / n_cohort AS share_listed
+FROM followed GROUP BY 1, 2"""

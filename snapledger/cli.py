@@ -20,8 +20,11 @@ from snapledger.plans.listings import RECORD_COLUMNS, SavedViews
 from snapledger.plans.monitor import MonitoringRun
 from snapledger.plans.office_report import office_pages
 from snapledger.plans.reconciliation import BALANCE, period, reconcile
+from snapledger.plans.record_chunks import RECORDS_PER_CHUNK, publish_chunks
 from snapledger.plans.replay import REPLAY_ISSUES, verify_ledger
+from snapledger.plans.revisions import RevisionLog
 from snapledger.plans.take_over import OFFICE_RUNS, RowLimits, take_over
+from snapledger.plans.workbook_layouts import header_drift, sheet_inventory
 from snapledger.queries.directory import all_queries
 from snapledger.session import build_session
 from snapledger.sources import schemas
@@ -30,6 +33,7 @@ from snapledger.sources.compaction import SUPERSEDED_FILES, TARGET_FILE_BYTES, c
 from snapledger.sources.downloads import with_stored_downloads
 from snapledger.sources.ledger import FROM_BATCH, Ledger, as_entries, write_hand_off
 from snapledger.sources.run_log import RunLog
+from snapledger.sources.sheets import sheet_cells
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree, read_workbook
@@ -74,6 +78,10 @@ _OPTIONS = {
     "--every": {"help": "keep running and look for input this often, as in '1 minute' (default: drain and stop)"},
     "--dataset": {"help": "a data set of the store (default: all that have grown)", "action": "append", "default": []},
     "--file-mb": {"help": "size of the files to aim for, in MiB", "type": int, "default": TARGET_FILE_BYTES >> 20},
+    "--sheet": {"help": "name of the sheet (default: %(default)s)", "default": ingest.PROGRAM_SHEET},
+    "--chunk-size": {"help": "records per file (default: %(default)s)", "type": int, "default": RECORDS_PER_CHUNK},
+    "--log-revisions": {"help": "record what each delivery does to the ledger", "action": "store_true"},
+    "--after": {"help": "the last revision that you have seen (default: none)", "type": int, "default": 0},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 
@@ -120,6 +128,9 @@ class Commands:
     def _downloaded_workbook(self) -> DataFrame:
         return onboarding.as_download(read_workbook(self._spark, self._args.download), self._args.headers)
 
+    def _entries_to_publish(self) -> DataFrame:
+        return self._ledger.read() if Ledger(self._store).exists() else self._tables.ledgers(required=True)
+
     def _arriving_changes(self) -> DataFrame:
         return Inbox(self._spark, self._args.inbox, schemas.LEDGER_BATCHES).watch()
 
@@ -214,9 +225,21 @@ class Commands:
     @_takes("--data", "--store", "--date", "--row-limit")
     def dashboard(self) -> None:
         """Publish the data of the dashboard's pages."""
-        entries = self._ledger.read() if Ledger(self._store).exists() else self._tables.ledgers(required=True)
         absent = self._tables.absent_ledger_columns()
-        dashboard.publish_dashboard(self._archive, entries, self._store, self._args.date, absent)
+        dashboard.publish_dashboard(self._archive, self._entries_to_publish(), self._store, self._args.date, absent)
+
+    @_takes("--data", "--store", "--chunk-size")
+    def export_listings(self) -> None:
+        """Publish the listings' records as small JSON files in order, with an index of their positions and dates."""
+        absent = self._tables.absent_ledger_columns()
+        publish_chunks(self._entries_to_publish(), self._store, self._args.chunk_size, absent)
+
+    @_takes("--store", "--after", "--output")
+    def revisions(self) -> None:
+        """Record a revision of the ledger, and list the entries inserted, updated or deleted after an earlier one."""
+        log = RevisionLog(self._store)
+        print(f"Revision: {log.record()}")
+        self._show_or_write(log.since(self._args.after))
 
     @_takes("--data", "--store", "--sort-by", "--descending", "--by-value", "--output")
     def listing(self) -> None:
@@ -225,6 +248,21 @@ class Commands:
         rows = SavedViews(self._tables.views()).sorted_listing(self._ledger.read(), RECORD_COLUMNS, *order)
         self._show_or_write(rows)
 
+    @_takes("--workbooks", "--sheet", "--output")
+    def cells(self) -> None:
+        """List every cell of one sheet of each workbook in a tree as text, with its row, column and header."""
+        self._show_or_write(sheet_cells(self._tree.read(), self._args.sheet))
+
+    @_takes("--workbooks", "--headers", "--output")
+    def sheets(self) -> None:
+        """List every sheet of each workbook in a tree, with its size and what it holds."""
+        self._show_or_write(sheet_inventory(self._tree.read(), self._args.headers))
+
+    @_takes("--workbooks", "--sheet", "--headers", "--output")
+    def header_drift(self) -> None:
+        """List the columns that each folder's downloads gained, lost or reordered from one date to the next."""
+        self._show_or_write(header_drift(self._tree.read(), self._args.sheet, self._args.headers))
+
     @_takes("--workbooks", "--store", "--headers")
     def ingest(self) -> None:
         """Load a tree of workbooks into a typed snapshot table, setting bad files aside."""
@@ -283,12 +321,12 @@ class Commands:
         print(f"Runs by outcome: {outcomes}")
         return int(any(outcome in BLOCKED for outcome in outcomes))
 
-    @_takes("--inbox", "--data", "--store", "--row-limit", "--every")
+    @_takes("--inbox", "--data", "--store", "--row-limit", "--log-revisions", "--every")
     def stream_monitor(self) -> None:
         """Keep the ledger up to date as archived files are announced."""
         announcements = Inbox(self._spark, self._args.inbox, schemas.ARCHIVE_FILES).watch()
-        store, row_limit = self._ledger.store, self._args.row_limit
-        self._run_stream(arrivals.monitor_announcements(announcements, self._tables, store, row_limit))
+        options = {"row_limit": self._args.row_limit, "log_revisions": self._args.log_revisions}
+        self._run_stream(arrivals.monitor_announcements(announcements, self._tables, self._ledger.store, **options))
 
     @_takes("--workbooks", "--store", "--headers", "--every")
     def stream_workbooks(self) -> None:

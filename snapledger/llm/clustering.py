@@ -5,11 +5,13 @@ the squared difference for every dimension, every value that occurs there in its
 vector's distances to all centroids are then the sum of one gathered table row per dimension.
 
 All arithmetic is on integers, so the result does not depend on partitioning or on the order of sums. No vector is ever
-shuffled: a task sends on one sum per cluster, however many of its vectors that cluster has.
+shuffled: a task sends on one sum per cluster, however many of its vectors that cluster has. The rare vector or centroid
+that is too large for 64-bit arithmetic gets tables of Python's unbounded integers, and slows down no other.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -28,6 +30,8 @@ MAX_CENTROID_VALUES = 1 << 23
 _MAX_SQUARED_LENGTH = 2.0**60
 # How many distances a task works on at a time.
 _BLOCK_DISTANCES = 1 << 18
+# Sums of any size travel as digits of this many bits, which Spark can add up for billions of tasks.
+_DIGIT_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,9 @@ class Clustering:
     """Per vector: ``vec_id``, its ``cluster`` and its squared ``distance`` from that cluster's centroid."""
     clusters: DataFrame
     """Per ``cluster``, empty ones included: its integer ``centroid``, its ``size`` and ``cluster_inertia``, the sum of
-    its members' distances. Each row also has the total ``inertia``. A sum that exceeds 64 bits is null."""
+    its members' distances. Each row also has the total ``inertia``."""
+    centroids: list[list[int]]
+    """The centroids in order, exactly. In both tables, a number that exceeds 64 bits is null."""
 
 
 def cluster_vectors(
@@ -50,46 +56,86 @@ def cluster_vectors(
     fewer. A round gives every vector to its nearest centroid, ties to the smaller number, and moves every centroid to
     its vectors' mean, rounded down; one without vectors stays. After the last round the vectors are assigned once more.
 
-    Rows without ``vec_id`` take no part, nor do vectors that are null, have another length than ``dimension``, hold a
-    null or non-finite component, or are 2**30 long or more once scaled. Each repeated row counts; of starting vectors
-    that share an id, the smaller comes first. Other columns are ignored, and an empty table gives no clusters.
+    Rows without ``vec_id`` take no part, nor do vectors that are null, have another length than ``dimension``, or hold
+    a component that is null or, once scaled, not finite. All others do, however large. Each repeated row counts; of
+    starting vectors that share an id, the smaller comes first. Other columns are ignored, and an empty table gives no
+    clusters.
     """
     if k < 1 or dimension < 1 or k * dimension > MAX_CENTROID_VALUES:
         raise ValueError(f"k and the dimension must be positive, and their product at most {MAX_CENTROID_VALUES}.")
-    points = pin(_integer_points(embeddings, dimension, scale))
+    points = pin(_points(embeddings, dimension, scale))
     lot = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")), 256)
-    centroids = _matrix(points.orderBy(lot, "point").limit(k).toArrow()["point"], dimension)
+    centroids = _integers(_matrix(points.orderBy(lot, "point").limit(k).toArrow()["point"], dimension))
     for _ in range(rounds):
         previous, centroids = centroids, _moved(centroids, points)
         if np.array_equal(previous, centroids):
             break
     members = pin(_assigned(points, centroids))
-    return Clustering(members, _described(centroids, members))
+    return Clustering(members, _described(centroids, members), centroids.tolist())
+
+
+def assign_vectors(embeddings: DataFrame, centroids: list[list[int]], scale: int = 256) -> DataFrame:
+    """The ``members`` that further vectors make of the ``centroids`` of a clustering at that scale, by its rules."""
+    if not centroids:
+        raise ValueError("There is no centroid to assign vectors to.")
+    return _assigned(_points(embeddings, len(centroids[0]), scale), _integers(np.array(centroids, object)))
 
 
 def nearest_centroids(points: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row of ``points``, the number of the first nearest centroid and its squared distance."""
-    distances = np.zeros((len(points), len(centroids)), np.int64)
+    """For each row of whole numbers in ``points``, the first nearest centroid's number and squared distance."""
+    clusters, distances = np.zeros(len(points), np.int32), np.full(len(points), np.inf, object)
+    for rows, numbers in product(_by_size(points), _by_size(centroids)):
+        gathered = _gathered_distances(_integers(points[rows]), _integers(centroids[numbers]))
+        nearest, least, so_far = numbers[gathered.argmin(axis=1)], gathered.min(axis=1), distances[rows]
+        wins = (least < so_far) | ((least == so_far) & (nearest < clusters[rows]))
+        clusters[rows[wins]], distances[rows[wins]] = nearest[wins], least[wins]
+    return clusters, distances
+
+
+def _gathered_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    distances = np.zeros((len(points), len(centroids)), np.result_type(points, centroids))
     for components, centres in zip(points.T, centroids.T, strict=True):
         codes, occurring = pd.factorize(components)
         table = np.square(occurring[:, None] - centres)
         distances += table[codes]
-    return distances.argmin(axis=1), distances.min(axis=1)
+    return distances
+
+
+def _is_small(vectors: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.square(vectors.astype(float, copy=False)).sum(axis=1) < _MAX_SQUARED_LENGTH
+
+
+def _by_size(vectors: np.ndarray) -> list[np.ndarray]:
+    """The rows that 64-bit arithmetic can take, and the others, as far as there are any."""
+    is_small = _is_small(vectors)
+    return [rows for rows in map(np.flatnonzero, (is_small, ~is_small)) if len(rows)]
+
+
+def _integers(vectors: np.ndarray) -> np.ndarray:
+    """Whole numbers as 64-bit integers if all the vectors are small, and otherwise as unbounded ones."""
+    return vectors.astype(np.int64) if _is_small(vectors).all() else np.frompyfunc(int, 1, 1)(vectors)
 
 
-def _integer_points(embeddings: DataFrame, dimension: int, scale: int) -> DataFrame:
+def _points(embeddings: DataFrame, dimension: int, scale: int) -> DataFrame:
+    """The usable vectors, scaled and rounded down. They stay doubles, which hold every such value exactly."""
+
     def scaled(component: Column) -> Column:
         return component.cast("double") * scale
 
-    # A null component makes this null, and a non-finite one makes it greater than any number.
-    squared_length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + scaled(x) * scaled(x))
-    is_usable = (F.array_size("embedding") == dimension) & (squared_length < _MAX_SQUARED_LENGTH)
-    point = F.transform("embedding", lambda x: F.floor(scaled(x)).cast("int")).alias("point")
-    return embeddings.where(F.isnotnull("vec_id") & is_usable).select(F.col("vec_id").cast("bigint"), point)
+    def rounded_down(value: Column) -> Column:
+        # Larger doubles are whole already, and need not fit the integer that Spark's floor gives.
+        return F.when(F.abs(value) < 2.0**52, F.floor(value).cast("double")).otherwise(value)
+
+    # A null component makes this null, and Spark takes NaN to be greater than any number.
+    is_finite = F.forall("embedding", lambda x: F.abs(scaled(x)) < np.inf)
+    usable = embeddings.where(F.isnotnull("vec_id") & (F.array_size("embedding") == dimension) & is_finite)
+    point = F.transform("embedding", lambda x: rounded_down(scaled(x))).alias("point")
+    return usable.select(F.col("vec_id").cast("bigint"), point)
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray, dimension: int) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().astype(np.int64).reshape(-1, dimension)
+    return pc.list_flatten(lists).to_numpy().reshape(-1, dimension)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], n_centroids: int) -> Iterator[pa.RecordBatch]:
@@ -97,33 +143,53 @@ def _blocks(batches: Iterator[pa.RecordBatch], n_centroids: int) -> Iterator[pa.
     return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 
+def _digits(numbers: np.ndarray) -> Iterator[np.ndarray]:
+    """The digits of unbounded integers, lowest first. The last bears the sign."""
+    while (np.abs(numbers) >> _DIGIT_BITS).any():
+        yield (numbers % (1 << _DIGIT_BITS)).astype(np.int64)
+        numbers = numbers >> _DIGIT_BITS
+    yield numbers.astype(np.int64)
+
+
 def _moved(centroids: np.ndarray, points: DataFrame) -> np.ndarray:
     """The centroids after one round."""
     n_centroids, dimension = centroids.shape
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, sizes = np.zeros_like(centroids), np.zeros(n_centroids, np.int64)
+        sums_by_type, sizes = {}, np.zeros(n_centroids, np.int64)
         for block in _blocks(batches, n_centroids):
             vectors = _matrix(block["point"], dimension)
             clusters = nearest_centroids(vectors, centroids)[0]
-            np.add.at(sums, clusters, vectors)
             sizes += np.bincount(clusters, minlength=n_centroids)
+            for rows in _by_size(vectors):
+                summands = _integers(vectors[rows])
+                sums = sums_by_type.setdefault(summands.dtype, np.zeros(centroids.shape, summands.dtype))
+                np.add.at(sums, clusters[rows], summands)
         used = np.flatnonzero(sizes)
-        lists = pa.ListArray.from_arrays(np.arange(len(used) + 1) * dimension, sums[used].ravel())
-        yield pa.record_batch({"cluster": used, "size": sizes[used], "sums": lists})
+        # A cluster's size travels as one more component.
+        own = sum((sums[used] for sums in sums_by_type.values()), np.zeros((len(used), dimension), object))
+        for place, digits in enumerate(_digits(np.column_stack([own, sizes[used]]))):
+            lists = pa.ListArray.from_arrays(np.arange(len(used) + 1) * (dimension + 1), digits.ravel())
+            yield pa.record_batch({"cluster": used, "place": np.full(len(used), place), "digits": lists})
 
-    totals = (
+    summed = (
         points.select("point")
-        .mapInArrow(partial_sums, "cluster bigint, size bigint, sums array<bigint>")
-        .select("cluster", "size", F.posexplode("sums").alias("component", "sum"))
-        .groupBy("cluster", "component")
-        .agg(F.sum("sum").alias("sum"), F.sum("size").alias("size"))
+        .mapInArrow(partial_sums, "cluster bigint, place bigint, digits array<bigint>")
+        .select("cluster", "place", F.posexplode("digits").alias("component", "digit"))
+        .groupBy("cluster", "component", "place")
+        .sum("digit")
         .toArrow()
     )
-    clusters, components, sums, sizes = (column.to_numpy() for column in totals.columns)
-    moved = centroids.copy()
-    moved[clusters, components] = sums // sizes
-    return moved
+    clusters, components, places, digits = (column.to_numpy() for column in summed.columns)
+    totals = np.zeros((n_centroids, dimension + 1), object)
+    np.add.at(totals, (clusters, components), digits.astype(object) << (places * _DIGIT_BITS).astype(object))
+    moved, used = centroids.astype(object), np.unique(clusters)
+    moved[used] = totals[used, :-1] // totals[used, -1:]
+    return _integers(moved)
+
+
+def _fitting(number: int | float) -> int | None:
+    return number if -(2**63) <= number < 2**63 else None
 
 
 def _assigned(points: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -132,24 +198,21 @@ def _assigned(points: DataFrame, centroids: np.ndarray) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, n_centroids):
             clusters, distances = nearest_centroids(_matrix(block["point"], dimension), centroids)
-            found = {"cluster": clusters.astype(np.int32), "distance": distances}
+            found = {"cluster": clusters, "distance": pa.array(map(_fitting, distances), pa.int64())}
             yield pa.record_batch({"vec_id": block["vec_id"]} | found)
 
     return points.mapInArrow(assign, "vec_id bigint, cluster int, distance bigint")
 
 
 def _described(centroids: np.ndarray, members: DataFrame) -> DataFrame:
-    summed = members.groupBy("cluster").agg(F.count("*"), F.sum(F.col("distance").cast("decimal(28,0)"))).collect()
-    sizes = {cluster: size for cluster, size, _ in summed}
-    inertias = {cluster: int(inertia) for cluster, _, inertia in summed}
-
-    def fitting(total: int) -> int | None:
-        return total if total < 2**63 else None
-
-    inertia = fitting(sum(inertias.values()))
+    figures = F.count("*"), F.count("distance"), F.sum(F.col("distance").cast("decimal(28,0)"))
+    sizes, inertias = [0] * len(centroids), [0] * len(centroids)
+    for cluster, size, n_fitting, total in members.groupBy("cluster").agg(*figures).collect():
+        sizes[cluster], inertias[cluster] = size, int(total) if n_fitting == size else np.inf
+    inertia = _fitting(sum(inertias))
     rows = [
-        (cluster, centroid, sizes.get(cluster, 0), fitting(inertias.get(cluster, 0)), inertia)
-        for cluster, centroid in enumerate(centroids)
+        (cluster, list(map(_fitting, centroid)), sizes[cluster], _fitting(inertias[cluster]), inertia)
+        for cluster, centroid in enumerate(centroids.tolist())
     ]
     columns = "cluster int, centroid array<bigint>, size bigint, cluster_inertia bigint, inertia bigint"
     return local_frame(members.sparkSession, rows, columns)

@@ -4,6 +4,8 @@ The classifiers leave a fold of the documents out of training and mark it ``held
 measured on the result.
 """
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from snapledger.llm.nearest_neighbours import nearest_neighbours
 from snapledger.llm.quality import QualityModel
 from snapledger.llm.substring_dedup import remove_repeated_passages
 from snapledger.llm.toxicity import ToxicityModel
+from snapledger.operators.joins import local_frame
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 LINE_INFILLING = Infilling(seed=7, unit=LINES, percent=100, spm_percent=50)
@@ -125,8 +128,10 @@ def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
 def centroid_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's cluster of 40 and its distance after five rounds, with inertias and a digest of its centroid."""
     found = cluster_vectors(read_table(spark, data_dir, "embeddings"), k=40, dimension=64, rounds=5, scale=256, seed=2)
-    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
-    return found.members.join(F.broadcast(found.clusters.withColumn("centroid_sha256", digest)), "cluster").select(
+    spelt = (",".join(map(str, centroid)) for centroid in found.centroids)
+    digests = enumerate(hashlib.sha256(text.encode()).hexdigest() for text in spelt)
+    clusters = found.clusters.join(local_frame(spark, digests, "cluster int, centroid_sha256 string"), "cluster")
+    return found.members.join(F.broadcast(clusters), "cluster").select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
     )
 

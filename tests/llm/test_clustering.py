@@ -11,11 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from snapledger.llm.clustering import cluster_vectors, nearest_centroids
+from snapledger.llm.clustering import assign_vectors, cluster_vectors, nearest_centroids
 from snapledger.operators.joins import local_frame
 from tests.llm.corpora import with_clashing_columns
 
-UNUSABLE = [None, [], [1.0], [1.0, 2.0, 3.0, 4.0], [None, 0.0, 0.0], [math.nan, 0, 0], [0, -math.inf, 0], [1e300, 0, 0]]
+UNUSABLE = [None, [], [1.0], [1.0, 2.0, 3.0, 4.0], [None, 0.0, 0.0], [math.nan, 0, 0], [0, -math.inf, 0]]
 
 
 def vectors(spark, rows, n_partitions: int = 3):
@@ -63,6 +63,30 @@ def test_equals_brute_force(spark, k, rounds, scale, n_partitions):
     ]
 
 
+@settings(deadline=None)
+@given(arrays(float, (12, 2), elements=st.sampled_from([0, 1, -1, 2**29, 2**30, -(2**30), 2**31, 2.0**70, -1e300])))
+def test_table_lookups_are_exact_beyond_64_bits_and_ties_still_go_to_the_first(values):
+    whole = [list(map(int, row)) for row in values]
+    found = list(zip(*nearest_centroids(values[4:], values[:4]), strict=True))
+    assert found == [nearest(point, whole[:4]) for point in whole[4:]]
+
+
+def test_huge_vectors_take_part_and_only_numbers_beyond_64_bits_are_null(spark):
+    draw = random.Random(8)
+    huge = [[1e300, 0.0], [-3e38, 1.5], [-3.1e38, -1.5], [1e7, 0.5], [1e7 + 1, -5e6]]
+    rows = list(enumerate([[draw.gauss(0, 1), draw.gauss(0, 1)] for _ in range(60)] + huge))
+    found = cluster_vectors(vectors(spark, rows), k=6, dimension=2, rounds=4)
+
+    members, centroids = lloyd(rows, k=6, rounds=4, scale=256, seed=0)
+    expected = {(vec_id, cluster, distance if distance < 2**63 else None) for vec_id, cluster, distance in members}
+    assert found.centroids == centroids
+    assert set(map(tuple, found.members.collect())) == expected
+    assert set(map(tuple, assign_vectors(vectors(spark, rows), found.centroids).collect())) == expected
+    beyond = {cluster for _, cluster, distance in expected if distance is None}
+    assert beyond == {row.cluster for row in found.clusters.where("cluster_inertia IS NULL").collect()} != set()
+    assert found.clusters.where("inertia IS NOT NULL").isEmpty()
+
+
 def test_ties_go_to_the_first_centroid_and_an_empty_one_stays(spark):
     found = cluster_vectors(vectors(spark, [(1, [-0.5]), (2, [-0.25])]), k=5, dimension=1, scale=1)
     assert sorted(map(tuple, found.clusters.collect())) == [(0, [-1], 2, 0, 0), (1, [-1], 0, 0, 0)]

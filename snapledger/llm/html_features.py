@@ -59,6 +59,14 @@ class _Shape:
         before[after[has_next]] = self.nodes[has_next]
         return before, np.where(has_next, after, self.nodes)
 
+    def sections(self, starts: np.ndarray) -> np.ndarray:
+        """For each node, the last flagged one among itself and its earlier siblings; its parent if there is none."""
+        order = np.argsort(self.parents, kind="stable")
+        last = order[np.maximum.accumulate(np.where(starts[order], self.nodes, 0))]
+        found = np.empty_like(order)
+        found[order] = last
+        return np.where(starts[found] & (self.parents[found] == self.parents), found, self.parents)
+
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
@@ -156,6 +164,13 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         "is_last": after == nodes,
         "precedes_comments": named["comments"][after],
     }
+    # A heading shares the fate of what it introduces: its later siblings, up to the next heading.
+    is_heading = is_kind["heading"] | is_kind["headline"]
+    section = shape.sections(is_heading)
+    for name, values in (("chars", chars), ("free_prose", free_prose)):
+        family[f"introduced_{name}"] = np.bincount(section, values * ~is_heading, len(nodes)) * is_heading
+    introduced_free = _ratio(family["introduced_free_prose"], family["introduced_chars"])
+    family["introduced_chrome"] = (1 - introduced_free) * (family["introduced_chars"] > 0) * is_kind["heading"]
     # The nearest element with several blocks is the unit that a heading or a caption belongs to.
     unit = shape.nearest(n_blocks > 1)
     relatives = {"unit": unit, "outer": shape.nearest(n_blocks > 1)[parents[unit]], "before": before, "after": after}

@@ -66,11 +66,13 @@ class _Site:
         beside = self._some((0.8, self._sidebar), (0.2, self._advert))
         middle = self._some((0.2, self._menu), (0.15, self._advert), (0.1, self._notice))
         middle += "" if self._named_share == 1 and self._chance(0.08) else self._story()
-        middle += self._some((0.4, self._related), (0.25, self._advert), (0.7, self._comments), (0.25, self._form))
+        related, comments, form = map(self._announced, (self._related, self._comments, self._form))
+        middle += self._some((0.4, related), (0.25, self._advert), (0.7, comments), (0.25, form))
         if self._chance(0.5):
             middle = self._part("content", middle, "main")
         columns = [middle, beside] if self._chance(0.6) else [beside, middle]
         if self._chance(0.1):
+            columns = [self._links(), *columns] if self._chance(0.5) else columns
             body = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             body = self._wrapper("".join(columns)) if self._chance(0.4) else "".join(columns)
@@ -150,6 +152,10 @@ class _Site:
     def _title(self) -> str:
         return self._text(self._draw.choice(["h2", "h3", "h4", "div"]), 2) if self._chance(0.6) else ""
 
+    def _announced(self, make: Callable[[], str]) -> Callable[[], str]:
+        """The same part, at times below a heading that stands outside its container."""
+        return lambda: (self._text(self._draw.choice(["h2", "h3", "h4"]), 3) if self._chance(0.3) else "") + make()
+
     def _menu(self) -> str:
         if self._chance(0.15 * self._named_share):
             return f'<ul class="{self._name("menu")}">{self._repeat(3, 7, lambda: f"<li>{self._link(1)}</li>")}</ul>'
@@ -241,12 +247,12 @@ class _Site:
             return f"{self._kept(self._length(), link_share)}<br><br>"
         return self._block(self._paragraph_tag, self._paragraph_words, link_share)
 
-    def _insertion(self) -> str:
-        """Something other than a paragraph that still belongs to the article."""
+    def _insertion(self, is_last: bool = False) -> str:
+        """Something other than a paragraph that still belongs to the article. A passage never ends in a heading."""
         width, link_share = self._draw.randint(2, 4), self._draw.choice([0, 0, 0.2])
+        if not is_last and self._chance(0.25):
+            return self._block(self._draw.choice(["h2", "h3"]), 5) + self._some((0.15, self._interruption))
         makers = [
-            lambda: self._block(self._draw.choice(["h2", "h3"]), 5),
-            lambda: self._block(self._draw.choice(["h2", "h3"]), 5),
             lambda: f"<ul>{self._repeat(2, 6, lambda: self._block('li', 2**width, link_share))}</ul>",
             lambda: f"<dl>{self._repeat(1, 3, lambda: self._block('dt', 2) + self._block('dd', 12))}</dl>",
             lambda: f"<blockquote>{self._repeat(1, 2, lambda: self._block('p', 25))}</blockquote>",
@@ -278,7 +284,8 @@ class _Site:
             insertion = self._insertion() if self._chance(variety) else ""
             return insertion + self._paragraph() + self._some((0.15, self._interruption))
 
-        return self._repeat(n_paragraphs, n_paragraphs, step) + (self._insertion() if self._chance(variety) else "")
+        steps = self._repeat(n_paragraphs, n_paragraphs, step)
+        return steps + (self._insertion(is_last=True) if self._chance(variety) else "")
 
     def _story(self, is_bare: bool = False) -> str:
         """The article: in one container, loose in the page, below a headline of its own, or split in two."""
@@ -298,9 +305,10 @@ class _Site:
             body = self._passage(self._length(2 if self._is_small else 8), variety)
         body = self._part("content", body, "div") if self._chance(0.35) else body
         tail = self._some(
-            (0.25, lambda: self._related(is_telling=True)),
+            (0.25, self._announced(lambda: self._related(is_telling=True))),
             (0.2, lambda: self._part("footer", self._blurb(8) + self._some((0.6, self._links)), is_telling=True)),
-            (0.35, lambda: self._comments(is_telling=True)),
+            (0.35, self._announced(lambda: self._comments(is_telling=True))),
+            (0.1, self._announced(self._form)),
         )
         if frame == "headless":
             return head + self._part("content", body + tail, "article")

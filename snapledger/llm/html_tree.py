@@ -16,7 +16,7 @@ ROLE_WORDS = {
     "footer": "bottom colophon contentinfo copyright foot footer imprint legal",
     "sidebar": "aside complementary rail secondary side sidebar widget",
     "notice": "alert consent cookie dialog disclaimer gdpr modal notice notification overlay paywall popup privacy",
-    "advert": "ad adbox ads adslot adunit adv advert banner commercial promo sponsor",
+    "advert": "ad adbox ads adsbygoogle adslot adunit adv advert banner commercial promo sponsor",
     "form": "form login newsletter search signin signup subscribe subscription",
     "comments": "comment discussion feedback reactions replies reply respond responses reviews thread",
     "related": "follow more popular recommend related share sharing social tags teaser trending",
@@ -53,6 +53,9 @@ _ROLE_PATTERNS = [
 _NAME_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The classes by which common style sheets hide an element, and those that show it again on some screens.
+_HIDING_CLASSES = {"d-none", "hidden", "is-hidden", "screen-reader-text", "sr-only", "visually-hidden"}
+_SHOWING_CLASS = re.compile(r"\bd-(?:sm|md|lg|xl|xxl)-|:(?:block|contents|flex|grid|inline|not-sr-only|table)")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -107,6 +110,15 @@ class Forest:
         return np.flatnonzero(self.parents == np.arange(len(self.parents)))
 
 
+def _may_be_block(tag: str) -> bool:
+    """Custom elements, and the ``ins`` that advert networks use, are blocks if their names give them a role."""
+    return "-" in tag or tag == "ins"
+
+
+def _hides(classes: str) -> bool:
+    return not _HIDING_CLASSES.isdisjoint(classes.split()) and not _SHOWING_CLASS.search(classes)
+
+
 def _digestible(html: str) -> str:
     """The page without what the parser fails on: endless numerals, and marked sections, which are comments in HTML."""
     unmarked = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
@@ -146,10 +158,11 @@ class _Reader(HTMLParser):
             # A heading's id is an anchor made of its words, and says nothing about its role.
             if value and name in _NAMING_ATTRIBUTES and not (name == "id" and tag in _HEADINGS):
                 names.append(value)
+                is_hidden = is_hidden or (name == "class" and _hides(value))
             elif name == "hidden" or (value and name == "style" and _HIDING_STYLE.search(value)):
                 is_hidden = True
         roles = self._roles_of(" ".join(names))
-        if roles and "-" in tag:
+        if roles and _may_be_block(tag):
             kind = _KIND_OF_TAG["div"]
         if kind:
             self._imply_ends(tag)
@@ -179,7 +192,7 @@ class _Reader(HTMLParser):
         if tag == "a":
             self._linked_from = _NOWHERE
         # The end of an inline element never ends a block.
-        if place >= block_place or (place > 0 and (tag in _KIND_OF_TAG or "-" in tag)):
+        if place >= block_place or (place > 0 and (tag in _KIND_OF_TAG or _may_be_block(tag))):
             self._close_from(place)
         elif tag == "p" and self._hidden_from == _NOWHERE:
             self._end_run()

@@ -149,4 +149,10 @@ SMALL_PAGES = [
     "<div id=header>drop</div><div id=content><p>KEEP</div><div id=sidebar>drop ~~</div><div id=footer>drop</div>",
     "<nav><a href=a>drop</a></nav><div class=ad>drop ~</div><article></article><footer>drop ~</footer>",
     "<nav><ul><li><a href=a>drop</a></ul><article><h1>KEEP, though the menu never ends</h1><p>KEEP ~~</article>",
+    "<article><h1>KEEP</h1><p>KEEP ~<p>KEEP ~<h2>drop</h2><div class=comment><b>drop</b><p>drop ~</div></article>",
+    "<main><h1>KEEP</h1><p>KEEP ~<p>KEEP ~<h3>drop</h3><ol class=commentlist><li><p>drop ~<li><p>drop ~</ol></main>",
+    "<article><h1>KEEP</h1><p>KEEP ~<p>KEEP ~<h2>drop</h2><ul class=related><li><a href=x>drop</a></ul></article>",
+    "<article><h1>KEEP</h1><p>KEEP ~<p>KEEP ~<h3>drop</h3><form><p><label>drop</label><input></form></article>",
+    "<article><h1>KEEP</h1><p>KEEP ~<h2>KEEP</h2><div class=ad>drop ~</div><p>KEEP ~<p>KEEP ~</article>",
+    "<article><h1>KEEP</h1><p>KEEP ~</p><ins class=adsbygoogle>drop this</ins><p>KEEP ~</article>",
 ]

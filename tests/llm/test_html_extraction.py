@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import product
+from itertools import product, takewhile
 
 import numpy as np
 import pytest
@@ -42,6 +42,8 @@ def pages(spark, rows):
         ('<title>t</title><script>"</p><p>x"</script><!-- <p>y --><p title="a>b">z', ["z"]),
         ("<p>a<svg><text>b</text></svg><select><option>c</p><p>d<noscript><p>e</p></noscript>f", ["a", "df"]),
         ("<ul><li hidden>a<li>b</ul></div></span><b><p>c</b>d", ["b", "cd"]),
+        ('<p>a<i class="x sr-only">b</i><p class=d-none>c<p class="hidden md:block">d<p id=hidden>e', ["a", "d", "e"]),
+        ("<div>a <ins>new</ins> word<ins class=ad>b</ins>c</div>", ["a new word", "b", "c"]),
         ("<p>cut off <a hre", ["cut off"]),
         ("\N{BYTE ORDER MARK}a<![odd[ b]]>c<![if IE]>d<?php e ?>&amp", ["acd&"]),
     ],
@@ -71,6 +73,11 @@ def test_no_markup_loses_text_and_features_equal_those_of_a_plain_walk(soups):
     assert features["chars"].tolist() == chars
     assert features["siblings"].tolist() == siblings
     assert features["depth"].tolist() == [len(lineage(node)) - 1 for node in nodes]
+    is_heading = features["is_heading"] | features["is_headline"]
+    for heading in np.flatnonzero(is_heading & (forest.ends == np.arange(len(nodes)) + 1)):
+        later = (other for other in nodes[heading + 1 :] if forest.parents[other] == forest.parents[heading])
+        introduced = takewhile(lambda other: not is_heading[other], later)
+        assert features["introduced_chars"][heading] == sum(chars[other] for other in introduced)
 
 
 def test_a_page_has_the_same_features_whatever_pages_it_is_parsed_with():

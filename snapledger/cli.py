@@ -81,6 +81,7 @@ _OPTIONS = {
     "--sheet": {"help": "name of the sheet (default: %(default)s)", "default": ingest.PROGRAM_SHEET},
     "--chunk-size": {"help": "records per file (default: %(default)s)", "type": int, "default": RECORDS_PER_CHUNK},
     "--log-revisions": {"help": "record what each delivery does to the ledger", "action": "store_true"},
+    "--reports": {"help": "keep the division report, the digest and the hand-off current", "action": "store_true"},
     "--after": {"help": "the last revision that you have seen (default: none)", "type": int, "default": 0},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
@@ -321,11 +322,11 @@ class Commands:
         print(f"Runs by outcome: {outcomes}")
         return int(any(outcome in BLOCKED for outcome in outcomes))
 
-    @_takes("--inbox", "--data", "--store", "--row-limit", "--log-revisions", "--every")
+    @_takes("--inbox", "--data", "--store", "--row-limit", "--log-revisions", "--reports", "--every")
     def stream_monitor(self) -> None:
         """Keep the ledger up to date as archived files are announced."""
         announcements = Inbox(self._spark, self._args.inbox, schemas.ARCHIVE_FILES).watch()
-        options = {"row_limit": self._args.row_limit, "log_revisions": self._args.log_revisions}
+        options = {name: getattr(self._args, name) for name in ("row_limit", "log_revisions", "reports")}
         self._run_stream(arrivals.monitor_announcements(announcements, self._tables, self._ledger.store, **options))
 
     @_takes("--workbooks", "--store", "--headers", "--every")

@@ -1,17 +1,21 @@
 """Streams of arriving files: announcements of archived downloads, and workbooks in a watched folder tree."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from snapledger.operators.diff import SnapshotDiff
 from snapledger.plans.backfill import backfill
 from snapledger.plans.ingest import ingest_workbooks
+from snapledger.plans.monitor import RunReport, report_stages
 from snapledger.plans.revisions import RevisionLog
 from snapledger.sources import schemas
-from snapledger.sources.archive import Archive
+from snapledger.sources.archive import ERROR, Archive
 from snapledger.sources.compaction import ADDITIONS_PER_COMPACTION
+from snapledger.sources.run_log import RunLog, logged_sizes
 from snapledger.sources.store import Dataset, Store
 from snapledger.sources.tables import Tables
 from snapledger.sources.workbook_tree import WorkbookTree
@@ -19,6 +23,9 @@ from snapledger.streaming.inbox import applied_once, listed_files
 
 ANNOUNCED_FILES = Dataset("announced_files", schemas.ARCHIVE_FILES)
 
+# The store counts the deliveries that changed a run under this name, and notes per report up to which it has come.
+_UPDATES = "run updates"
+
 
 def monitor_announcements(
     announcements: DataFrame,
@@ -27,6 +34,7 @@ def monitor_announcements(
     row_limit: int | None = None,
     compact_every: int = ADDITIONS_PER_COMPACTION,
     log_revisions: bool = False,
+    reports: bool = False,
 ) -> DataStreamWriter:
     """Keep the ledger equal to a backfill of the files announced so far, in whatever order they come.
 
@@ -36,17 +44,49 @@ def monitor_announcements(
 
     A file that was repaired in place is announced again with a later ``arrived_at``; a mere repeat changes nothing.
     With ``log_revisions``, and in a store that has revisions already, each delivery is committed with one of its own.
+
+    With ``reports``, the division report, the latest run's digest and the hand-off files follow the ledger. One that
+    fails is logged, holds up neither the stream nor the others, and is tried again after the next delivery.
     """
     lookup, revisions = tables.lookup(), RevisionLog(store)
 
     def apply(announced: DataFrame) -> None:
         store.append(ANNOUNCED_FILES, announced)
-        files = _as_last_announced(store.read(ANNOUNCED_FILES))
-        run_dates = backfill(Archive(files, tables.archive_rows(), row_limit), lookup, store)
+        run_dates = backfill(_announced_archive(tables, store, row_limit), lookup, store)
+        if run_dates:
+            store.record_progress(_UPDATES, store.progress(_UPDATES) + 1)
         if log_revisions or revisions.latest:
             revisions.record(run_dates)
 
-    return applied_once(announcements, store, "monitor", apply, compact_every)
+    afterwards = partial(_renew_reports, tables, store, row_limit) if reports else None
+    return applied_once(announcements, store, "monitor", apply, compact_every, afterwards)
+
+
+def _announced_archive(tables: Tables, store: Store, row_limit: int | None) -> Archive:
+    return Archive(_as_last_announced(store.read(ANNOUNCED_FILES)), tables.archive_rows(), row_limit)
+
+
+def _renew_reports(tables: Tables, store: Store, row_limit: int | None) -> None:
+    """Write the reports that are behind the ledger. Each is committed together with the update that it shows."""
+    update, run_log = store.progress(_UPDATES), RunLog(store)
+
+    def latest_comparison() -> SnapshotDiff | None:
+        archive = _announced_archive(tables, store, row_limit)
+        archive.sizes |= logged_sizes(run_log.by_date(), archive.chosen)
+        runs = archive.runs(run_log.without_withdrawn(archive.chosen)[-2:])
+        return archive.diff(runs[-1]) if runs and runs[-1].outcome != ERROR else None
+
+    def renew(stage: str) -> None:
+        with store.transaction():
+            stages[stage]()
+            store.record_progress(f"report {stage}", update)
+
+    stages, report = report_stages(tables, store, latest_comparison), RunReport()
+    for stage in stages:
+        if store.progress(f"report {stage}") < update:
+            report.attempt(stage, partial(renew, stage))
+    if report.errors:
+        report.save(store, max(run_log.by_date(), default=None))
 
 
 def _as_last_announced(announcements: DataFrame) -> DataFrame:

@@ -42,23 +42,27 @@ def applied_once(
     name: str,
     apply: Callable[[DataFrame], None],
     compact_every: int = ADDITIONS_PER_COMPACTION,
+    afterwards: Callable[[], None] | None = None,
 ) -> DataStreamWriter:
     """A writer that calls ``apply`` with each micro-batch and commits its writes together with the batch's number.
 
     After a failure Spark offers the last batch again; it is then either applied in full or known to be done.
     Offsets and state are kept in the store, beside the data that they account for. What the batches append is
     compacted after every ``compact_every`` of them, so that a late one has no more folders to open than an early one.
+    ``afterwards`` is called once a batch is committed, and again if that batch is offered again.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.progress(name):
             # Stateful operators commit their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
-            return
-        with store.transaction():
-            store.record_progress(name, batch_id)
-            apply(batch)
-        compact_when_due(store, compact_every)
+        else:
+            with store.transaction():
+                store.record_progress(name, batch_id)
+                apply(batch)
+            compact_when_due(store, compact_every)
+        if afterwards:
+            afterwards()
 
     return stream.writeStream.option("checkpointLocation", _checkpoint(store, name)).foreachBatch(handle)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapledger.model import MODIFIED
-from snapledger.plans import ingest, onboarding, workbook_layouts
+from snapledger.plans import column_types, ingest, onboarding, workbook_layouts
 from snapledger.plans.office_report import office_pages
 from snapledger.plans.take_over import take_over
 from snapledger.session import new_work_folder
@@ -55,6 +55,16 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return workbook_layouts.header_drift(_workbook_table(spark, data_dir))
 
 
+def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of every workbook's programme sheet, with the number of its cells of each kind."""
+    return column_types.column_types(column_types.data_cells(_workbook_table(spark, data_dir)))
+
+
+def stray_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address of every cell that is stored otherwise than most of its column, and whether it can still be read."""
+    return column_types.stray_cells(column_types.data_cells(_workbook_table(spark, data_dir)))
+
+
 def lookup_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct pairs of field and division in the workbooks' lookup sheets, and how many workbooks list each."""
     listings = ingest.lookup_listings(_workbook_table(spark, data_dir))

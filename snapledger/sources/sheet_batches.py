@@ -78,6 +78,8 @@ class SheetDecoder:
     footer_rows: int = 0
     """How many row numbers at the sheet's end are left out, counting from the last row that holds a value."""
     verdicts_only: bool = False
+    tagged: bool = False
+    """Whether each of the ``cells`` begins with its kind and a colon. The header never does."""
 
     def decode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The records of each workbook in turn."""
@@ -109,10 +111,11 @@ class SheetDecoder:
     def _body(self, content: bytes, verdict: _Verdict) -> Iterator[xlsx.SheetRow]:
         """The rows below the header, as far as they can be read. The rest is noted in the verdict."""
         with verdict.noting_damage():
-            for number, cells in xlsx.read_sheet(content, self.sheet):
+            for number, cells in xlsx.read_sheet(content, self.sheet, self.tagged):
                 verdict.last_row = number
                 if number == 1:
-                    verdict.header = [self.header_names.get(text, text) for text in cells]
+                    texts = map(xlsx.untagged, cells) if self.tagged else cells
+                    verdict.header = [self.header_names.get(text, text) for text in texts]
                 else:
                     yield number, cells
 

@@ -48,7 +48,11 @@ def scan_sheets(
 
     A workbook that proves damaged has by then given some of its rows. These are taken back by ``workbook_id``.
     """
-    records = pin(_decoded(workbooks, SheetDecoder(sheet, dict(header_names or {}), columns, footer_rows)))
+    return _scanned(workbooks, SheetDecoder(sheet, dict(header_names or {}), columns, footer_rows))
+
+
+def _scanned(workbooks: DataFrame, decoder: SheetDecoder) -> SheetScan:
+    records, columns = pin(_decoded(workbooks, decoder)), decoder.columns
     verdicts = pin(records.where(F.isnull("row_pos")))
     rows = records.where(F.isnotnull("row_pos"))
     torn = verdicts.where("fault IS NOT NULL AND n_rows > 0").select("workbook_id")
@@ -110,7 +114,21 @@ def lacks_any_header(names: Sequence[str]) -> Column:
 
 def sheet_cells(workbooks: DataFrame, sheet: str) -> DataFrame:
     """``(workbook_id, row_pos, column_pos, header, value)`` for every cell below the header that holds a value."""
-    rows = scan_sheets(workbooks.select("workbook_id", "file_bytes"), sheet).rows
+    return _as_cells(scan_sheets(workbooks.select("workbook_id", "file_bytes"), sheet).rows)
+
+
+def typed_cells(workbooks: DataFrame, sheet: str, header_names: Mapping[str, str] | None = None) -> DataFrame:
+    """The :func:`sheet_cells` with the ``kind`` that each is stored as: ``text``, ``number``, ``date`` or ``boolean``.
+
+    There is also a row for each ``error``, with its code, and for each ``uncomputed`` formula, with its source.
+    """
+    decoder = SheetDecoder(sheet, dict(header_names or {}), tagged=True)
+    cells = _as_cells(_scanned(workbooks.select("workbook_id", "file_bytes"), decoder).rows)
+    text = F.substr("value", F.instr("value", ":") + 1)
+    return cells.withColumns({"value": text, "kind": F.substring_index("value", ":", 1)})
+
+
+def _as_cells(rows: DataFrame) -> DataFrame:
     cells = rows.selectExpr("*", "posexplode(cells) AS (index, value)").where(F.isnotnull("value"))
     return cells.selectExpr(
         "workbook_id", "row_pos", "index + 1 AS column_pos", "get(header, index) AS header", "value"

@@ -20,6 +20,9 @@ from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
 SheetRow = tuple[int, list[str | None]]
 
+# The kinds of cell. The last two hold no value.
+TEXT, NUMBER, DATE, BOOLEAN, ERROR, UNCOMPUTED = "text", "number", "date", "boolean", "error", "uncomputed"
+
 # Built-in number formats of ECMA-376 that show a date or a time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _LITERALS_IN_FORMAT = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
@@ -34,25 +37,32 @@ class NoSuchSheet(Exception):
     """The workbook opens but has no sheet of the wanted name."""
 
 
-def read_sheet(content: bytes, sheet: str | None) -> Iterator[SheetRow]:
+def read_sheet(content: bytes, sheet: str | None, tagged: bool = False) -> Iterator[SheetRow]:
     """The number and the cell texts of every row that holds a value, in order; a cell without one is ``None``.
 
     Without a name, the first sheet is read. Damage raises where it is met, which may be after the last row.
+    If ``tagged``, each text begins with its cell's kind and a colon, and errors and uncomputed formulas are given too.
     """
-    for name, rows in read_sheets(content):
+    for name, rows in read_sheets(content, tagged):
         if sheet in (None, name):
             yield from rows
             return
     raise NoSuchSheet(sheet)
 
 
-def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[SheetRow]]]:
+def untagged(cell: str | None) -> str | None:
+    """The text that a tagged cell has when it is read plainly."""
+    kind, _, text = (cell or "").partition(":")
+    return text if text and kind not in (ERROR, UNCOMPUTED) else None
+
+
+def read_sheets(content: bytes, tagged: bool = False) -> Iterator[tuple[str, Iterator[SheetRow]]]:
     """Each sheet's name and rows, in order. A sheet is not opened until its rows are asked for."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _related_parts(package, "")["officeDocument"]
         parts, listing = _related_parts(package, workbook), fromstring(package.read(workbook))
         from_1904 = any(options.get("date1904") in _TRUE for options in listing.iterfind("{*}workbookPr"))
-        reader = cache(lambda: _CellReader(package, parts, from_1904))
+        reader = cache(lambda: (_TaggingReader if tagged else _CellReader)(package, parts, from_1904))
 
         def rows(entry: Element) -> Iterator[SheetRow]:
             part = next(parts[value] for name, value in entry.items() if name.endswith("}id"))
@@ -153,6 +163,22 @@ class _CellReader:
         return stored
 
 
+class _TaggingReader(_CellReader):
+    """Puts each cell's kind before its text. An error gives its code, and an uncomputed formula its source."""
+
+    def text(self, cell: Element, namespace: str) -> str | None:
+        stored_as = cell.get("t", "n")
+        if text := super().text(cell, namespace):
+            # A number that is formatted as a date has been given a time of day.
+            kinds = {"b": BOOLEAN, "d": DATE, "n": DATE if ":" in text else NUMBER}
+            return f"{kinds.get(stored_as, TEXT)}:{text}"
+        stored, formula = cell.findtext(f"{namespace}v"), cell.findtext(f"{namespace}f")
+        if stored and stored_as in ("e", "n"):
+            return f"{ERROR}:{stored}"
+        has_result = stored is not None and stored_as in ("s", "str")
+        return None if formula is None or has_result else f"{UNCOMPUTED}:={formula}"
+
+
 def _date_styles(styles: Element) -> set[int]:
     shows_date = dict.fromkeys(_DATE_FORMAT_IDS, True)
     for custom in styles.iterfind("{*}numFmts/{*}numFmt"):

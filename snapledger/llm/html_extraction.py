@@ -61,11 +61,29 @@ class MainTextModel:
         """A model that needs no labels: it learns from generated pages in the layouts that sites commonly have."""
         return cls.fit(generated_pages(spark, n_pages))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "MainTextModel":
+        """The model that :meth:`save` wrote. It is an error if that splits on a feature that nodes no longer have."""
+        table, names = spark.read.parquet(path).toArrow().sort_by("tree"), _feature_names()
+        if unknown := set(pc.list_flatten(table["features"]).to_pylist()) - set(names):
+            raise ValueError(f"The model uses unknown features: {', '.join(sorted(unknown))}")
+        features = np.array([list(map(names.index, tree)) for tree in table["features"].to_pylist()])
+        thresholds = np.array(table["thresholds"].to_pylist(), np.float32)
+        return cls(BoostedTrees(features, thresholds, np.array(table["leaves"].to_pylist())))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder as Parquet, one tree to a row, so that later crawls need not fit it again."""
+        trees, names = self.trees, np.array(_feature_names())
+        columns = {"features": names[trees.features], "thresholds": trees.thresholds, "leaves": trees.leaves}
+        rows = {"tree": np.arange(len(trees.leaves))} | {name: values.tolist() for name, values in columns.items()}
+        spark.createDataFrame(pa.table(rows)).coalesce(1).write.parquet(path)
+
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add ``text``, the main text of the whole ``html``, and ``n_chars``, its number of code points.
 
         Character references are decoded, and white space inside a block becomes one space. Blocks are joined in page
-        order by an empty line. Scripts, styles, form controls and hidden elements are never text.
+        order by an empty line. Scripts, styles, form controls and hidden elements are never text. Words in a block
+        that are named as an advert are judged by themselves: they stay in their place, or the block closes up.
 
         A page that is null, empty or all boilerplate gives the empty text. Broken or cut-off markup is read as far as
         it goes, at any length and depth. A node whose odds tie is dropped. Repeated rows each give the same result.
@@ -85,8 +103,11 @@ class MainTextModel:
         for nodes, examples in _examples(forest):
             margins[nodes] = self.trees.margins(examples)
         is_kept = decode(forest.parents.tolist(), margins.tolist())
+        texts = list(forest.texts)
+        for insert, whole in forest.inserts.items():
+            texts[insert - 1 : insert + 1] = whole if is_kept[insert] else texts[insert - 1], ""
         return [
-            BLOCK_SEPARATOR.join(filter(None, compress(forest.texts[root:end], is_kept[root:end])))
+            BLOCK_SEPARATOR.join(filter(None, compress(texts[root:end], is_kept[root:end])))
             for root, end in zip(forest.roots, forest.ends[forest.roots], strict=True)
         ]
 
@@ -111,6 +132,10 @@ def _whole(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name), F.lit(""))).alias(name)
 
 
+def _feature_names() -> list[str]:
+    return list(node_features(Forest.parse([""])))
+
+
 def _examples(forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The nodes that hold any text, some at a time, with a row of features for each."""
     features = node_features(forest)
@@ -127,7 +152,11 @@ def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         pages = owners(np.append(forest.roots, len(forest.texts)))
         main_texts = part["main_text"].to_pylist()
         wanted = [{" ".join(line.split()) for line in text.split("\n")} - {""} for text in main_texts]
-        n_main_before = bounds_of([text in wanted[page] for text, page in zip(forest.texts, pages, strict=True)])
+        is_main = [text in wanted[page] for text, page in zip(forest.texts, pages, strict=True)]
+        for insert, whole in forest.inserts.items():
+            is_main[insert] = whole in wanted[pages[insert]]
+            is_main[insert - 1] |= is_main[insert]
+        n_main_before = bounds_of(is_main)
         labels = n_main_before[forest.ends] > n_main_before[:-1]
         for nodes, examples in _examples(forest):
             yield pa.record_batch({

@@ -53,6 +53,7 @@ class _Site:
         self._paragraph_words = draw.choice([2, 8, 20, 40, 60, 100])
         self._wordiness = draw.choice([0.1, 0.5, 1, 1, 1, 4])
         self._is_small = self._chance(0.6)
+        self._insert_share = draw.choice([0, 0, 0, 0, 0.2])
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
@@ -236,8 +237,20 @@ class _Site:
         self.main_blocks.append(" ".join(words))
         if link_share:
             words = [f'<a href="/">{word}</a>' if self._chance(link_share) else word for word in words]
+        if n_words > 3 and self._chance(self._insert_share):
+            place = self._draw.randrange(n_words)
+            words[place] = self._with_insert(words[place])
         return f"<b>{' '.join(words)}</b>" if self._chance(0.1) else " ".join(words)
 
+    def _with_insert(self, word: str) -> str:
+        """A word of the article: named like an advert, as a sponsor is, or else followed by a real one."""
+        name = self._name("advert")
+        if self._chance(0.35):
+            return f'<span class="{name}">{word}</span>'
+        pitch = self._words(3 + self._length(8))
+        tag, target = self._draw.choice([("span", ""), ("a", ' href="/"')])
+        return f'{word} <{tag} class="{name}"{target}>{pitch}</{tag}>'
+
     def _block(self, tag: str, usual_words: int, link_share: float = 0.0) -> str:
         return f"<{tag}>{self._kept(self._length(usual_words), link_share)}</{tag}>"
 

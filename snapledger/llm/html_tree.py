@@ -74,6 +74,7 @@ _IMPLIED_ENDS = {
 }
 _HEADINGS = {"h1", *KIND_TAGS["heading"].split()}
 _BOILERPLATE_BITS = sum(1 << bit for bit, role in enumerate(ROLES) if role not in ("content", "modifier"))
+_ADVERT_BIT = 1 << ROLES.index("advert")
 _NOWHERE = 1 << 62
 
 
@@ -95,6 +96,9 @@ class Forest:
     """The characters inside inline elements that are named like boilerplate."""
     inline_tags: np.ndarray
     controls: np.ndarray
+    inserts: dict[int, str]
+    """Inline text that is named as an advert is lifted out of its run, to the node after that run's. For each such
+    node, this has the run's whole text."""
 
     @classmethod
     def parse(cls, pages: Iterable[str]) -> "Forest":
@@ -102,7 +106,7 @@ class Forest:
         reader = _Reader()
         for html in pages:
             reader.read(html)
-        return cls(reader.texts, *np.array(reader.nodes, np.int64).reshape(-1, _N_FIELDS).T)
+        return cls(reader.texts, *np.array(reader.nodes, np.int64).reshape(-1, _N_FIELDS).T, reader.inserts)
 
     @property
     def roots(self) -> np.ndarray:
@@ -119,6 +123,10 @@ def _hides(classes: str) -> bool:
     return not _HIDING_CLASSES.isdisjoint(classes.split()) and not _SHOWING_CLASS.search(classes)
 
 
+def _spelt(parts: Iterable[str]) -> str:
+    return " ".join("".join(parts).split())
+
+
 def _digestible(html: str) -> str:
     """The page without what the parser fails on: endless numerals, and marked sections, which are comments in HTML."""
     unmarked = html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")
@@ -136,15 +144,16 @@ class _Reader(HTMLParser):
         super().__init__()
         self.nodes: list[list[int]] = []
         self.texts: list[str] = []
+        self.inserts: dict[int, str] = {}
         self._known_names: dict[str, int] = {}
 
     def read(self, html: str) -> None:
         self.reset()
         self._open, self._places = [""], defaultdict(list, {"": [0]})
         self._blocks = [(0, self._add_node(len(self.nodes), _KIND_OF_TAG["div"], 0))]
-        # The places in the stack from which on text is hidden, linked, or marked as boilerplate.
-        self._hidden_from = self._linked_from = self._marked_from = _NOWHERE
-        self._run, self._run_counts, self._follows_break = [], [0] * _N_FIELDS, False
+        # The places in the stack from which on text is hidden, linked, marked as boilerplate, or marked as an advert.
+        self._hidden_from = self._linked_from = self._marked_from = self._advert_from = _NOWHERE
+        self._start_run()
         # Closing the parser would turn a cut-off tag into text; a space only makes it hand over the last words.
         self.feed(f"{_digestible(html)} ")
         self._close_from(0)
@@ -161,6 +170,10 @@ class _Reader(HTMLParser):
                 is_hidden = is_hidden or (name == "class" and _hides(value))
             elif name == "hidden" or (value and name == "style" and _HIDING_STYLE.search(value)):
                 is_hidden = True
+            elif name == "aria-hidden" and value == "true" and not _may_be_block(tag):
+                # Inline, this marks icons and doubles. A block may be the whole page behind a dialog, so it is judged.
+                is_hidden = is_hidden or not kind
+                names.append("overlay")
         roles = self._roles_of(" ".join(names))
         if roles and _may_be_block(tag):
             kind = _KIND_OF_TAG["div"]
@@ -185,6 +198,8 @@ class _Reader(HTMLParser):
                 self._linked_from = place
             if not kind and roles & _BOILERPLATE_BITS:
                 self._marked_from = min(self._marked_from, place)
+            if not kind and roles & _ADVERT_BIT:
+                self._advert_from = min(self._advert_from, place)
 
     def handle_endtag(self, tag: str) -> None:
         block_place = self._blocks[-1][0]
@@ -205,6 +220,8 @@ class _Reader(HTMLParser):
                 self._run_counts[_LINK_CHARS] += len(data.strip())
             if self._marked_from != _NOWHERE:
                 self._run_counts[_MARKED_CHARS] += len(data.strip())
+            if self._advert_from != _NOWHERE:
+                self._advert_parts[len(self._run) - 1] = self._linked_from != _NOWHERE
 
     def _start_inline(self, tag: str) -> None:
         """A line break is white space, whereas a rule, or two breaks in a row, end a block."""
@@ -242,18 +259,42 @@ class _Reader(HTMLParser):
             self._linked_from = _NOWHERE
         if self._marked_from >= place:
             self._marked_from = _NOWHERE
+        if self._advert_from >= place:
+            self._advert_from = _NOWHERE
+
+    def _start_run(self) -> None:
+        self._run, self._run_counts, self._follows_break = [], [0] * _N_FIELDS, False
+        # Which parts of the run are named as an advert, and whether each is a link.
+        self._advert_parts: dict[int, bool] = {}
 
     def _end_run(self, is_last: bool = False) -> None:
         """Give the text so far to the open block if that holds nothing else, and otherwise to a node of its own."""
         if self._run or any(self._run_counts):
-            node, text = self._blocks[-1][1], " ".join("".join(self._run).split())
-            if text:
+            node, text = self._blocks[-1][1], _spelt(self._run)
+            if self._advert_parts and (rest := self._lift_advert(text)):
+                node = rest
+            elif text:
                 if not is_last or node != len(self.nodes) - 1:
                     node = self._add_node(node, KINDS.index("text"), 0)
                 self.texts[node] = text
             for field in (_LINK_CHARS, _MARKED_CHARS, _INLINE_TAGS, _N_CONTROLS):
                 self.nodes[node][field] += self._run_counts[field]
-            self._run, self._run_counts, self._follows_break = [], [0] * _N_FIELDS, False
+            self._start_run()
+
+    def _lift_advert(self, whole: str) -> int | None:
+        """Make nodes of the run's advert and of the rest, and return the latter's; none if either has no text."""
+        parts, block = self._advert_parts, self._blocks[-1][1]
+        pitch = _spelt(self._run[index] for index in parts)
+        text = _spelt(part for index, part in enumerate(self._run) if index not in parts)
+        if not (pitch and text):
+            return None
+        rest, advert = (self._add_node(block, KINDS.index("text"), roles) for roles in (0, _ADVERT_BIT))
+        self.texts[rest], self.texts[advert], self.inserts[advert] = text, pitch, whole
+        lengths = [(len(self._run[index].strip()), is_link) for index, is_link in parts.items()]
+        self.nodes[advert][_LINK_CHARS] = sum(length for length, is_link in lengths if is_link)
+        self._run_counts[_LINK_CHARS] -= self.nodes[advert][_LINK_CHARS]
+        self._run_counts[_MARKED_CHARS] -= sum(length for length, _ in lengths)
+        return rest
 
     def _add_node(self, parent: int, kind: int, roles: int) -> int:
         self.nodes.append([parent, len(self.nodes) + 1, kind, roles, 0, 0, 0, 0])

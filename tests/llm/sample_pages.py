@@ -155,4 +155,6 @@ SMALL_PAGES = [
     "<article><h1>KEEP</h1><p>KEEP ~<p>KEEP ~<h3>drop</h3><form><p><label>drop</label><input></form></article>",
     "<article><h1>KEEP</h1><p>KEEP ~<h2>KEEP</h2><div class=ad>drop ~</div><p>KEEP ~<p>KEEP ~</article>",
     "<article><h1>KEEP</h1><p>KEEP ~</p><ins class=adsbygoogle>drop this</ins><p>KEEP ~</article>",
+    "<article><h1>KEEP</h1><p>KEEP ~~<div aria-hidden=true><p>drop ~</div><p>KEEP ~~</article>",
+    "<div aria-hidden=true><article><h1>KEEP</h1><p>KEEP ~<p>KEEP ~</article></div><div role=dialog>drop ~</div>",
 ]

@@ -44,6 +44,9 @@ def pages(spark, rows):
         ("<ul><li hidden>a<li>b</ul></div></span><b><p>c</b>d", ["b", "cd"]),
         ('<p>a<i class="x sr-only">b</i><p class=d-none>c<p class="hidden md:block">d<p id=hidden>e', ["a", "d", "e"]),
         ("<div>a <ins>new</ins> word<ins class=ad>b</ins>c</div>", ["a new word", "b", "c"]),
+        ('<h2>a<a aria-hidden="true" href="#a">¶</a></h2><div aria-hidden=true>b <i aria-hidden=false>c', ["a", "b c"]),
+        ("<p>a <b class=ad>b <i>c</i></b> d<p><b class=ad>e</b><p>f<b class=ad> </b>g", ["a d", "b c", "e", "f g"]),
+        ("<x-page aria-hidden=true><p>a <x-icon aria-hidden=true></x-icon> b", ["a b"]),
         ("<p>cut off <a hre", ["cut off"]),
         ("\N{BYTE ORDER MARK}a<![odd[ b]]>c<![if IE]>d<?php e ?>&amp", ["acd&"]),
     ],
@@ -124,6 +127,29 @@ def test_small_pages(model, page):
     assert (text.count("KEEP"), text.count("drop")) == (page.count("KEEP"), 0)
 
 
+@pytest.mark.parametrize(
+    ("insert", "left"),
+    [
+        ('<span class="ad">Two for the price of one, only this week</span> ', ""),
+        ('<a class="sponsored-link" href="/x">Compare the cheapest flights now</a> ', ""),
+        ('<span class="sponsor">Acme</span> ', "Acme "),
+    ],
+)
+def test_an_advert_leaves_its_paragraph_whole_and_a_mere_name_stays_in_place(model, insert, left):
+    before, after = "The harbour reopened on Monday after the repairs. ", "Boats will run as usual from next week on."
+    page = f"<nav><a href=/>Home</a></nav><article><h1>News</h1><p>{before}{insert}{after}<p>{after}</article>"
+    assert model.main_texts([page]) == [f"News\n\n{before}{left}{after}\n\n{after}"]
+
+
+def test_a_saved_model_is_the_same_and_one_of_other_features_is_refused(spark, model, tmp_path):
+    model.save(spark, f"{tmp_path}/model")
+    loaded = MainTextModel.load(spark, f"{tmp_path}/model")
+    assert all(np.array_equal(values, getattr(loaded.trees, name)) for name, values in vars(model.trees).items())
+    spark.read.parquet(f"{tmp_path}/model").withColumn("features", F.lit(["gone"])).write.parquet(f"{tmp_path}/old")
+    with pytest.raises(ValueError, match="unknown features: gone"):
+        MainTextModel.load(spark, f"{tmp_path}/old")
+
+
 def test_held_out_layouts(spark, model):
     rows = model.extract(generated_pages(spark, 400, seed=1)).collect()
     pairs = [(set(row.text.split("\n\n")), set(row.main_text.split("\n\n"))) for row in rows]

@@ -21,6 +21,7 @@ from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, REMOVED, UNKNOWN_FIE
 from snapledger.operators.columns import append_by_name, melt
 from snapledger.operators.counting import top_values, with_share
 from snapledger.operators.joins import local_frame
+from snapledger.operators.ranking import with_position
 from snapledger.sources.archive import Archive, dated_files
 from snapledger.sources.schemas import LONG, TEXT, schema_of
 
@@ -91,17 +92,26 @@ def _latest_runs(timeline: DataFrame, ledgers: DataFrame) -> DataFrame:
     return totals.select(*ledgers.columns, "total", "latest.*")
 
 
-def facet_profile(entries: DataFrame, rankings: Rankings, scope: Sequence[str] = ()) -> DataFrame:
-    """Series rows with the most frequent values of several columns, from one scan and one count."""
+def ranking_length(rankings: Rankings) -> Column:
+    """How many values the ranking of a row's ``change_type`` and ``section`` shows; null if there is no such one."""
     lengths = {f"{kind}/{column}": length for kind, ranked in rankings.items() for column, length in ranked.items()}
-    length = F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))[
+    return F.map_from_arrays(F.lit(list(lengths)), F.lit(list(lengths.values())))[
         F.concat_ws("/", "change_type", "section")
     ]
+
+
+def longest_ranking(rankings: Rankings) -> int:
+    """The most values that any of the rankings shows."""
+    return max(length for ranked in rankings.values() for length in ranked.values())
+
+
+def facet_profile(entries: DataFrame, rankings: Rankings, scope: Sequence[str] = ()) -> DataFrame:
+    """Series rows with the most frequent values of several columns, from one scan and one count."""
     columns = {column: F.col(column) for ranked in rankings.values() for column in ranked}
     ranked_entries = with_first_field(entries.where(F.col("change_type").isin(*rankings)))
     cells = ranked_entries.select(*scope, "change_type", melt(columns, "section", "label"))
-    top = top_values(cells, "label", max(lengths.values()), [*scope, "change_type", "section"])
-    return as_series_rows(top.where(F.col("position") <= length), scope)
+    top = top_values(cells, "label", longest_ranking(rankings), [*scope, "change_type", "section"])
+    return as_series_rows(top.where(F.col("position") <= ranking_length(rankings)), scope)
 
 
 def headline_rows(timeline: DataFrame, ledgers: DataFrame) -> DataFrame:
@@ -149,6 +159,11 @@ def ledger_pages(
     return _headlines(timeline, change_types, absent).union(_timelines(timeline, absent)).union(rankings)
 
 
+def in_file_order(files: DataFrame) -> DataFrame:
+    """Add the ``position`` in time of each dated file, from 1."""
+    return with_position(files.withColumn("listing", F.lit(0)), ["listing"], _FILE_ORDER).drop("listing")
+
+
 def catalog_sizes(archive: Archive) -> DataFrame:
     """``n``, the raw rows of each readable, dated file, with its ``snapshot_date`` and its ``position`` in time."""
     in_time = Window.partitionBy("readable").orderBy(*_FILE_ORDER)
@@ -170,7 +185,12 @@ def latest_snapshot_size(archive: Archive) -> DataFrame:
 
 def overview_page(archive: Archive, entries: DataFrame, absent: AbsentColumns = ()) -> DataFrame:
     """The front page's series rows. Their first column is ``subject``: a change type, or ``catalog``."""
-    sizes = catalog_sizes(archive)
+    rankings = _rankings(entries, OVERVIEW_RANKINGS, absent)
+    return front_page(catalog_sizes(archive), run_timeline(entries), rankings, absent)
+
+
+def front_page(sizes: DataFrame, timeline: DataFrame, rankings: DataFrame, absent: AbsentColumns = ()) -> DataFrame:
+    """The :func:`overview_page` of these :func:`catalog_sizes`, this :func:`run_timeline` and these ranked rows."""
     latest = sizes.selectExpr("max(snapshot_date) AS snapshot_date", "zeroifnull(max_by(n, position)) AS n")
     catalog = append_by_name(
         sizes.withColumn("section", F.lit("size")),
@@ -178,8 +198,8 @@ def overview_page(archive: Archive, entries: DataFrame, absent: AbsentColumns =
     ).withColumns({"change_type": F.lit("catalog"), "label": F.col("snapshot_date").cast("string")})
     return (
         catalog.to(SERIES_ROW)
-        .union(_headlines(run_timeline(entries), CHANGE_TYPES, absent))
-        .union(_rankings(entries, OVERVIEW_RANKINGS, absent))
+        .union(_headlines(timeline, CHANGE_TYPES, absent))
+        .union(rankings)
         .withColumnRenamed("change_type", "subject")
     )
 
@@ -189,9 +209,14 @@ def packed_series(entries: DataFrame, absent: AbsentColumns = ()) -> DataFrame:
 
     A series that has nothing to show is still there, with two empty lists.
     """
-    points = _timelines(run_timeline(entries), absent).union(_rankings(entries, PAGE_RANKINGS, absent))
+    return pack_series(run_timeline(entries), _rankings(entries, PAGE_RANKINGS, absent), absent)
+
+
+def pack_series(timeline: DataFrame, rankings: DataFrame, absent: AbsentColumns = ()) -> DataFrame:
+    """The :func:`packed_series` of this :func:`run_timeline` and these ranked rows."""
+    points = _timelines(timeline, absent).union(rankings)
     names = [(kind, series) for kind, ranked in PAGE_RANKINGS.items() for series in ("timeline", *ranked)]
-    every_series = local_frame(entries.sparkSession, names, "change_type string, section string")
+    every_series = local_frame(timeline.sparkSession, names, "change_type string, section string")
     point = F.when(F.isnotnull("position"), F.struct("position", "label", "n"))
     return (
         append_by_name(points, every_series)

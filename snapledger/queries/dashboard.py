@@ -5,8 +5,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from snapledger.model import ADDED, MODIFIED, REMOVED
-from snapledger.plans import dashboard, divisions, pages, record_chunks
+from snapledger.plans import dashboard, divisions, pages, record_chunks, tallies, trends
 from snapledger.queries.monitoring import DOWNLOAD_DATE
+from snapledger.session import pin
 from snapledger.sources.store import Store
 from snapledger.sources.tables import Tables
 
@@ -24,6 +25,13 @@ def overview_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.overview_page(tables.archive(), tables.ledgers(), tables.absent_ledger_columns())
 
 
+def overview_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The front page's figures and rankings as they stood on each date, beside those of the date before."""
+    tables = Tables(spark, data_dir)
+    counts, sizes = pin(tallies.tally(tables.ledgers())), pin(pages.catalog_sizes(tables.archive()))
+    return trends.overview_history(counts, sizes, tables.absent_ledger_columns())
+
+
 def _ledger_pages(tables: Tables, change_types: list[str]) -> DataFrame:
     return pages.ledger_pages(tables.ledgers(change_types), change_types, tables.absent_ledger_columns(change_types))
 
@@ -69,6 +77,13 @@ def series_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(dashboard.CHARTS).withColumnRenamed("page", "change_type")
 
 
+def trend_series_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each ranking as JSON layers of monthly counts that add up to its ledger, and return them as read back."""
+    tables, store = Tables(spark, data_dir), Store.scratch(spark, "trends")
+    trends.publish_trends(pin(tallies.tally(tables.ledgers())), store, absent=tables.absent_ledger_columns())
+    return store.read(trends.TRENDS).withColumnRenamed("page", "change_type")
+
+
 def dashboard_publish(spark: SparkSession, data_dir: str, published_on: dt.date = DOWNLOAD_DATE) -> DataFrame:
     """Publish the data of all four pages, and return how many rows each data set has."""
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "dashboard")

@@ -3,7 +3,8 @@
 from snapledger.queries import common_sql as sql
 from snapledger.queries.listings_sql import FACET_VALUES, record_value
 
-SERIES = f"""{sql.LEDGERS},
+# The pages of whatever ``ledgers`` and ``types`` are in scope.
+PAGES = """
 timeline AS (
     SELECT change_type, 'timeline' AS section,
         row_number() OVER (PARTITION BY change_type ORDER BY run_date NULLS FIRST) AS position,
@@ -15,7 +16,7 @@ headlines AS (
     UNION ALL SELECT change_type, 'last_run', 1, nullif(max(label), ''), coalesce(arg_max(n, label), 0)
     FROM types LEFT JOIN timeline USING (change_type) GROUP BY change_type),
 cells AS (
-    SELECT change_type,
+    SELECT change_type, run_date,
         unnest(['study_level', 'sector', 'institution_name', 'division', 'department', 'modality', 'first_field'])
             AS section,
         coalesce(unnest([study_level, sector, institution_name, division, department, modality, first_field]), 'N/A')
@@ -28,17 +29,23 @@ ranked AS (
     FROM cells GROUP BY change_type, section, label),
 rankings AS (
     FROM ranked WHERE position <= if(change_type = 'modified',
-        MAP {{'first_field': 15, 'institution_name': 12, 'study_level': 10, 'division': 10, 'department': 12}},
-        MAP {{'study_level': 10, 'sector': 10, 'institution_name': 12, 'division': 10, 'department': 15,
-            'modality': 10}}
+        MAP {'first_field': 15, 'institution_name': 12, 'study_level': 10, 'division': 10, 'department': 12},
+        MAP {'study_level': 10, 'sector': 10, 'institution_name': 12, 'division': 10, 'department': 15,
+            'modality': 10}
     )[section]),
 pages AS (FROM headlines UNION ALL FROM timeline UNION ALL FROM rankings)"""
+SERIES = f"{sql.LEDGERS}, {PAGES}"
 
 DETAIL_REPORT = f"WITH {SERIES} SELECT * FROM pages WHERE change_type <> 'modified'"
 
 MODIFIED_REPORT = f"WITH {SERIES} SELECT * EXCLUDE (change_type) FROM pages WHERE change_type = 'modified'"
 
-OVERVIEW_REPORT = f"""WITH {SERIES}, {sql.SNAPSHOTS},
+_OVERVIEW_LENGTH = """CASE change_type
+    WHEN 'added' THEN MAP {'study_level': 10, 'sector': 10, 'division': 12}[section]
+    WHEN 'removed' THEN MAP {'study_level': 10, 'department': 12}[section] END"""
+
+# A last subquery and the front page, given the pages and the snapshots.
+FRONT_PAGE = f"""
 sizes AS (
     SELECT 'catalog' AS subject, 'size' AS section, row_number() OVER (ORDER BY file_date, suffix, file_id) AS position,
         file_date::VARCHAR AS label, (SELECT count(*) FROM archive_rows r WHERE r.file_id = d.file_id) AS n
@@ -46,9 +53,62 @@ sizes AS (
 SELECT * FROM sizes
 UNION ALL SELECT 'catalog', 'latest', 1, max(label), coalesce(arg_max(n, position), 0) FROM sizes
 UNION ALL FROM headlines
-UNION ALL FROM ranked WHERE position <= CASE change_type
-    WHEN 'added' THEN MAP {{'study_level': 10, 'sector': 10, 'division': 12}}[section]
-    WHEN 'removed' THEN MAP {{'study_level': 10, 'department': 12}}[section] END"""
+UNION ALL FROM ranked WHERE position <= {_OVERVIEW_LENGTH}"""
+
+OVERVIEW_REPORT = f"WITH {SERIES}, {sql.SNAPSHOTS}, {FRONT_PAGE}"
+
+OVERVIEW_HISTORY = f"""WITH {SERIES}, {sql.SNAPSHOTS},
+days AS (
+    SELECT as_of, lag(as_of) OVER (ORDER BY as_of) AS day_before
+    FROM (SELECT run_date AS as_of FROM ledgers UNION SELECT file_date FROM dated WHERE readable) WHERE as_of NOT NULL),
+newest AS (
+    SELECT as_of, file_date, file_id FROM days LEFT JOIN dated ON readable AND file_date <= as_of
+    QUALIFY row_number() OVER (PARTITION BY as_of ORDER BY file_date DESC, suffix DESC, file_id DESC) = 1),
+known AS (
+    SELECT as_of, t.change_type, row_pos, run_date, max(run_date) OVER (PARTITION BY as_of, t.change_type) AS last_run
+    FROM days CROSS JOIN types t
+    LEFT JOIN ledgers l ON l.change_type = t.change_type AND coalesce(run_date, '-infinity') <= as_of),
+states AS (
+    SELECT as_of, 'catalog' AS subject, 'latest' AS section, 1::BIGINT AS position, file_date::VARCHAR AS label,
+        (SELECT count(*) FROM archive_rows r WHERE r.file_id = newest.file_id) AS n, '' AS identity
+    FROM newest
+    UNION ALL SELECT as_of, change_type, 'total', 1, NULL, count(row_pos), '' FROM known GROUP BY 1, 2
+    UNION ALL SELECT as_of, change_type, 'last_run', 1, max(last_run)::VARCHAR,
+        count(row_pos) FILTER (run_date IS NOT DISTINCT FROM last_run), ''
+    FROM known GROUP BY 1, 2
+    UNION ALL SELECT as_of, change_type, section,
+        row_number() OVER (PARTITION BY as_of, change_type, section ORDER BY count(*) DESC, label) AS place,
+        label, count(*), label
+    FROM days JOIN cells ON coalesce(run_date, '-infinity') <= as_of
+    GROUP BY as_of, change_type, section, label QUALIFY place <= {_OVERVIEW_LENGTH})
+SELECT s.* EXCLUDE (identity), p.position AS position_prev, p.n AS n_prev
+FROM states s JOIN days d ON d.as_of = s.as_of LEFT JOIN states p
+    ON p.as_of = d.day_before AND p.subject = s.subject AND p.section = s.section AND p.identity = s.identity"""
+
+TREND_SERIES_EXPORT = f"""WITH {SERIES},
+months AS (
+    SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month
+    FROM (SELECT date_trunc('month', run_date) AS month FROM ledgers)),
+placed AS (
+    SELECT c.change_type, c.section, r.label, date_trunc('month', run_date)::DATE AS month,
+        coalesce(r.position, max(r.position) OVER (PARTITION BY c.change_type, c.section) + 1) AS position
+    FROM (FROM cells SEMI JOIN rankings USING (change_type, section)) c
+    LEFT JOIN rankings r ON r.change_type = c.change_type AND r.section = c.section AND r.label = c.label),
+layers AS (
+    SELECT change_type, section, position, label, count(*) FILTER (month IS NULL) AS n_undated
+    FROM placed GROUP BY ALL),
+points AS (
+    SELECT change_type, section, position, month, coalesce(n, 0) AS n
+    FROM (FROM layers, months)
+    LEFT JOIN (SELECT change_type, section, position, month, count(*) AS n FROM placed GROUP BY ALL)
+        USING (change_type, section, position, month)),
+lists AS (
+    SELECT change_type, section, position, list(strftime(month, '%Y-%m') ORDER BY month) AS periods,
+        list(n ORDER BY month) AS counts
+    FROM points GROUP BY ALL)
+SELECT change_type, section AS series, position, label, coalesce(periods, []) AS periods,
+    coalesce(counts, []) AS counts, n_undated
+FROM layers LEFT JOIN lists USING (change_type, section, position)"""
 
 SERIES_EXPORT = f"""WITH {SERIES},
 wanted AS (

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from snapledger.plans.ingest import LOAD_LOG, WORKBOOK_ROWS
 from snapledger.plans.listings import SavedViews
 from snapledger.plans.revisions import RevisionLog
+from snapledger.plans.tallies import OVERVIEW
 from snapledger.queries.ledger import MERGED_COLUMNS
 from snapledger.session import new_work_folder
 from snapledger.sources.ledger import Ledger
@@ -35,10 +36,10 @@ def _replay(rows: DataFrame, time_column: str, job: Callable[[DataFrame], DataSt
         drain(writer)
 
 
-def _monitored(spark: SparkSession, data_dir: str, log_revisions: bool = False) -> Store:
+def _monitored(spark: SparkSession, data_dir: str, **extras: bool) -> Store:
     tables, store = Tables(spark, data_dir), Store.scratch(spark, "monitor-stream")
     archive = tables.archive()
-    options = {"row_limit": archive.row_limit, "log_revisions": log_revisions}
+    options = {"row_limit": archive.row_limit, **extras}
     _replay(archive.files, "arrived_at", partial(arrivals.monitor_announcements, tables=tables, store=store, **options))
     return store
 
@@ -53,6 +54,11 @@ def ledger_revisions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return RevisionLog(_monitored(spark, data_dir, log_revisions=True)).read().select("revision", "action", *_RUN_ENTRY)
 
 
+def overview_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the front page current from stored counts while the archive's files are announced, and return it."""
+    return _monitored(spark, data_dir, front_page=True).read(OVERVIEW)
+
+
 def workbook_inbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load workbooks as they appear in a watched tree, and return each one's outcome and stored rows."""
     tree, store = WorkbookTree(spark, new_work_folder(spark, "workbooks")), Store.scratch(spark, "workbook-stream")

@@ -1,6 +1,7 @@
 """The final results of the streaming queries, stated as batch queries in DuckDB SQL."""
 
 from snapledger.queries import common_sql as sql
+from snapledger.queries.dashboard_sql import FRONT_PAGE, PAGES
 from snapledger.queries.ledger_sql import LEDGER_UPSERT
 from snapledger.queries.listings_sql import PASSES_VIEW
 
@@ -9,6 +10,10 @@ _USABLE = f"{sql.BATCHES}, usable AS (FROM batches WHERE program_id NOT NULL AND
 MONITOR_STREAM = f"""WITH {sql.HISTORY}
 SELECT run_date, program_id, previous_date, change_type, row_pos, division, status, change_summary FROM run_entries"""
 
+OVERVIEW_STREAM = f"""WITH {sql.HISTORY},
+types AS (SELECT unnest(['added', 'removed', 'modified']) AS change_type),
+ledgers AS (SELECT *, split_part(change_summary, ':', 1) AS first_field FROM run_entries), {PAGES}, {FRONT_PAGE}"""
+
 
 def _ledger_after(delivery: int) -> str:
     """Subqueries that end in ``state<delivery>``, a backfill of the files that had arrived by then."""

@@ -72,6 +72,11 @@ class Dataset:
         names = {f"{self.partition_by[0]}={_NULL_PARTITION if value is None else value}" for value in partitions}
         return [folder for folder in folders if folder.rpartition("/")[2] in names]
 
+    def partition_of(self, folder: str) -> str | None:
+        """The date or number of the leading partition column that a folder holds, as text."""
+        value = folder.rpartition(f"/{self.partition_by[0]}=")[2]
+        return None if value == _NULL_PARTITION else value
+
 
 def _manifest_name(number: int) -> str:
     return f"{_MANIFESTS}/{number:010}.json"

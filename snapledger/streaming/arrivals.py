@@ -12,6 +12,7 @@ from snapledger.plans.backfill import backfill
 from snapledger.plans.ingest import ingest_workbooks
 from snapledger.plans.monitor import RunReport, report_stages
 from snapledger.plans.revisions import RevisionLog
+from snapledger.plans.tallies import publish_front_page
 from snapledger.sources import schemas
 from snapledger.sources.archive import ERROR, Archive
 from snapledger.sources.compaction import ADDITIONS_PER_COMPACTION
@@ -35,6 +36,7 @@ def monitor_announcements(
     compact_every: int = ADDITIONS_PER_COMPACTION,
     log_revisions: bool = False,
     reports: bool = False,
+    front_page: bool = False,
 ) -> DataStreamWriter:
     """Keep the ledger equal to a backfill of the files announced so far, in whatever order they come.
 
@@ -47,16 +49,22 @@ def monitor_announcements(
 
     With ``reports``, the division report, the latest run's digest and the hand-off files follow the ledger. One that
     fails is logged, holds up neither the stream nor the others, and is tried again after the next delivery.
+
+    With ``front_page``, each delivery is committed with a new edition of the front page and the charts. That reads
+    only the delivered files and the entries of the runs that were made or redone.
     """
     lookup, revisions = tables.lookup(), RevisionLog(store)
 
     def apply(announced: DataFrame) -> None:
         store.append(ANNOUNCED_FILES, announced)
-        run_dates = backfill(_announced_archive(tables, store, row_limit), lookup, store)
+        archive = _announced_archive(tables, store, row_limit)
+        run_dates = backfill(archive, lookup, store)
         if run_dates:
             store.record_progress(_UPDATES, store.progress(_UPDATES) + 1)
         if log_revisions or revisions.latest:
             revisions.record(run_dates)
+        if front_page:
+            publish_front_page(archive, store, tables.absent_ledger_columns())
 
     afterwards = partial(_renew_reports, tables, store, row_limit) if reports else None
     return applied_once(announcements, store, "monitor", apply, compact_every, afterwards)

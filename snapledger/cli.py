@@ -13,17 +13,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from snapledger.model import CHANGE_TYPES
-from snapledger.plans import backfill, dashboard, divisions, ingest, legacy, onboarding, snapshots, upkeep
+from snapledger.model import CHANGE_TYPES, NOTICE_ROWS
+from snapledger.plans import backfill, dashboard, divisions, ingest, legacy, onboarding, snapshots, trends, upkeep
+from snapledger.plans.column_types import column_types, data_cells, stray_cells
 from snapledger.plans.digest import DIGEST
 from snapledger.plans.listings import RECORD_COLUMNS, SavedViews
 from snapledger.plans.monitor import MonitoringRun
 from snapledger.plans.office_report import office_pages
+from snapledger.plans.pages import AbsentColumns
 from snapledger.plans.reconciliation import BALANCE, period, reconcile
 from snapledger.plans.record_chunks import RECORDS_PER_CHUNK, publish_chunks
 from snapledger.plans.replay import REPLAY_ISSUES, verify_ledger
 from snapledger.plans.revisions import RevisionLog
 from snapledger.plans.take_over import OFFICE_RUNS, RowLimits, take_over
+from snapledger.plans.tallies import StoredTallies, publish_front_page, without_values
 from snapledger.plans.workbook_layouts import header_drift, sheet_inventory
 from snapledger.queries.directory import all_queries
 from snapledger.session import build_session
@@ -82,6 +85,9 @@ _OPTIONS = {
     "--chunk-size": {"help": "records per file (default: %(default)s)", "type": int, "default": RECORDS_PER_CHUNK},
     "--log-revisions": {"help": "record what each delivery does to the ledger", "action": "store_true"},
     "--reports": {"help": "keep the division report, the digest and the hand-off current", "action": "store_true"},
+    "--front-page": {"help": "publish the front page and the charts with each delivery", "action": "store_true"},
+    "--period": {"help": "unit of time (default: month)", "choices": trends.MONTHS_PER_PERIOD, "default": "month"},
+    "--notice-rows": {"help": "rows at a sheet's end to skip (default: 2)", "type": int, "default": NOTICE_ROWS},
     "--after": {"help": "the last revision that you have seen (default: none)", "type": int, "default": 0},
     "--output": {"help": "new folder for the result as Parquet (default: show its first rows)"},
 }
@@ -132,6 +138,14 @@ class Commands:
     def _entries_to_publish(self) -> DataFrame:
         return self._ledger.read() if Ledger(self._store).exists() else self._tables.ledgers(required=True)
 
+    def _current_tallies(self) -> tuple[DataFrame, AbsentColumns]:
+        stored = StoredTallies(self._ledger.store)
+        stored.count_runs()
+        return stored.read(), without_values(stored.read(), self._tables.absent_ledger_columns())
+
+    def _data_cells(self) -> DataFrame:
+        return data_cells(self._tree.read(), self._args.sheet, self._args.headers, self._args.notice_rows)
+
     def _arriving_changes(self) -> DataFrame:
         return Inbox(self._spark, self._args.inbox, schemas.LEDGER_BATCHES).watch()
 
@@ -229,6 +243,25 @@ class Commands:
         absent = self._tables.absent_ledger_columns()
         dashboard.publish_dashboard(self._archive, self._entries_to_publish(), self._store, self._args.date, absent)
 
+    @_takes("--data", "--store", "--row-limit")
+    def front_page(self) -> None:
+        """Publish the front page and the charts, counting only the runs and files that are new since the last time."""
+        run_dates = publish_front_page(self._archive, self._ledger.store, self._tables.absent_ledger_columns())
+        print(f"Run dates counted: {len(run_dates)}")
+
+    @_takes("--data", "--store", "--row-limit", "--output")
+    def front_page_history(self) -> None:
+        """List the front page's figures and rankings as they stood on each date, beside those of the date before."""
+        stored, (tallies, absent) = StoredTallies(self._store), self._current_tallies()
+        stored.count_files(self._archive)
+        self._show_or_write(trends.overview_history(tallies, stored.sizes(), absent))
+
+    @_takes("--data", "--store", "--period")
+    def export_trends(self) -> None:
+        """Publish every ranking as the layers of a stacked chart over time."""
+        tallies, absent = self._current_tallies()
+        trends.publish_trends(tallies, self._store, self._args.period, absent)
+
     @_takes("--data", "--store", "--chunk-size")
     def export_listings(self) -> None:
         """Publish the listings' records as small JSON files in order, with an index of their positions and dates."""
@@ -264,6 +297,16 @@ class Commands:
         """List the columns that each folder's downloads gained, lost or reordered from one date to the next."""
         self._show_or_write(header_drift(self._tree.read(), self._args.sheet, self._args.headers))
 
+    @_takes("--workbooks", "--sheet", "--headers", "--notice-rows", "--output")
+    def column_types(self) -> None:
+        """List the type of each column of one sheet of each workbook, with the number of its cells of each kind."""
+        self._show_or_write(column_types(self._data_cells()))
+
+    @_takes("--workbooks", "--sheet", "--headers", "--notice-rows", "--output")
+    def stray_cells(self) -> None:
+        """List the errors, uncomputed formulas and other cells that do not fit their column, by address."""
+        self._show_or_write(stray_cells(self._data_cells()))
+
     @_takes("--workbooks", "--store", "--headers")
     def ingest(self) -> None:
         """Load a tree of workbooks into a typed snapshot table, setting bad files aside."""
@@ -322,11 +365,11 @@ class Commands:
         print(f"Runs by outcome: {outcomes}")
         return int(any(outcome in BLOCKED for outcome in outcomes))
 
-    @_takes("--inbox", "--data", "--store", "--row-limit", "--log-revisions", "--reports", "--every")
+    @_takes("--inbox", "--data", "--store", "--row-limit", "--log-revisions", "--reports", "--front-page", "--every")
     def stream_monitor(self) -> None:
         """Keep the ledger up to date as archived files are announced."""
         announcements = Inbox(self._spark, self._args.inbox, schemas.ARCHIVE_FILES).watch()
-        options = {name: getattr(self._args, name) for name in ("row_limit", "log_revisions", "reports")}
+        options = {name: getattr(self._args, name) for name in ("row_limit", "log_revisions", "reports", "front_page")}
         self._run_stream(arrivals.monitor_announcements(announcements, self._tables, self._ledger.store, **options))
 
     @_takes("--workbooks", "--store", "--headers", "--every")

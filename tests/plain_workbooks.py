@@ -45,8 +45,8 @@ def _address(cell: Element) -> tuple[int, int]:
     return int(row), 26 * (ord(first or "@") - ord("@")) + ord(last) - ord("@")
 
 
-def read_cells(content: bytes, sheet: str | None) -> dict[tuple[int, int], str] | str:
-    """The named, or else the first, sheet's cell texts by row and column, or the reason why there are none."""
+def read_cells(content: bytes, sheet: str | None, kinds: bool = False) -> dict[tuple[int, int], str] | str:
+    """The named, or else the first, sheet's cell texts or ``kinds`` by row and column, or why there are none."""
     if not zipfile.is_zipfile(io.BytesIO(content)):
         return "unreadable"
     package = zipfile.ZipFile(io.BytesIO(content))
@@ -76,8 +76,13 @@ def read_cells(content: bytes, sheet: str | None) -> dict[tuple[int, int], str]
             return f"{dt.datetime(1899, 12, 30) + dt.timedelta(days=float(stored), milliseconds=500):%Y-%m-%d %H:%M:%S}"
         return printed(Decimal(stored))
 
+    def kind(cell: Element) -> str:
+        if cell.getAttribute("t") not in ("", "n"):
+            return "text"
+        return "date" if styles[int(cell.getAttribute("s") or 0)] in ("14", "164") else "number"
+
     cells = next(part for name, part in parts.items() if name.endswith(target)).getElementsByTagName("c")
-    return {_address(cell): value(cell) for cell in cells if value(cell)}
+    return {_address(cell): kind(cell) if kinds else value(cell) for cell in cells if value(cell)}
 
 
 @dataclass

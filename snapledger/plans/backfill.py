@@ -44,7 +44,8 @@ def history_changes(archive: Archive, runs: Sequence[Run], lookup: DivisionLooku
     """
     runs = [run for run in runs if run.outcome == OK]
     place = ["snapshot_date", "row_pos", "program_id"]
-    fetched = rows_at(archive.clean_rows(files_of(runs)), _carried_positions(archive, runs), place)
+    rows, positions = archive.clean_rows(files_of(runs)), _carried_positions(archive, runs)
+    fetched = rows_at(rows, positions, place, together=["program_id"])
     is_current = F.col("snapshot_date") == F.col("run_date")
     sides = [
         first_row(["row_pos", *ATTRIBUTES], F.when(is_this_side, F.col("row_pos"))).alias(side)

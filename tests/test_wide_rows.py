@@ -77,3 +77,15 @@ def test_withdrawing_a_file_shuffles_only_changed_rows(make_tables, store, writt
     recovered = backfill.withdraw_bad_files(tables.archive(), tables.lookup(), store)
     assert rows_of(recovered, "run_date", "program_id", "change_summary") == [(day(3), 1, "credits: 1 → 3")]
     assert largest_shuffle(*written) < FILE_BYTES / 4
+
+
+def test_replaying_a_late_file_shuffles_only_changed_rows(make_tables, store, written, largest_shuffle):
+    tables = make_tables(**archive({number: listing(number) for number in (1, 2, 3)}))
+    complete = tables.archive()
+    backfill.backfill(complete.with_files(complete.files.where("file_id <> 2")), tables.lookup(), store)
+    repairs = backfill.replay_late_files(complete, tables.lookup(), store)
+    assert rows_of(repairs, "run_date", "action", "summary_before", "summary_after") == [
+        (day(2), "inserted", None, "credits: 1 → 2"),
+        (day(3), "updated", "credits: 1 → 3", "credits: 2 → 3"),
+    ]
+    assert largest_shuffle(repairs, *written) < FILE_BYTES / 4

@@ -15,8 +15,8 @@ from snapledger.model import ATTRIBUTES, WATCHED
 from snapledger.operators.alignment import first_row
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.diff import DiffCounts, before_after_columns, changed_rows, rows_per_type
-from snapledger.operators.joins import local_frame, rows_at
-from snapledger.sources.archive import OK, Archive, Run, files_of
+from snapledger.operators.joins import local_frame
+from snapledger.sources.archive import OK, Archive, Run
 from snapledger.sources.ledger import Ledger, run_entries
 from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.run_log import RunLog, is_logged, logged_sizes
@@ -43,15 +43,7 @@ def history_changes(archive: Archive, runs: Sequence[Run], lookup: DivisionLooku
     The snapshots are compared on the watched columns alone; whole rows are then fetched for the changes only.
     """
     runs = [run for run in runs if run.outcome == OK]
-    place = ["snapshot_date", "row_pos", "program_id"]
-    rows, positions = archive.clean_rows(files_of(runs)), _carried_positions(archive, runs)
-    fetched = rows_at(rows, positions, place, together=["program_id"])
-    is_current = F.col("snapshot_date") == F.col("run_date")
-    sides = [
-        first_row(["row_pos", *ATTRIBUTES], F.when(is_this_side, F.col("row_pos"))).alias(side)
-        for side, is_this_side in (("current", is_current), ("previous", ~is_current))
-    ]
-    changes = fetched.groupBy(*_CHANGE).agg(*sides).join(archive.schedule(runs).drop("step"), "run_date")
+    changes = archive.aligned_at(runs, _carried_positions(archive, runs), ["row_pos", *ATTRIBUTES])
     return lookup.with_last_division(before_after_columns(changes, WATCHED))
 
 

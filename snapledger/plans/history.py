@@ -47,7 +47,7 @@ def diff_by_key(archive: Archive, key: dict[str, Column], watched: Sequence[str]
 
 def field_change_log(archive: Archive) -> DataFrame:
     """Every cell that changed in a surviving programme, and whether its column is watched."""
-    cells = edits(archive.aligned_pairs(ATTRIBUTES), ATTRIBUTES)
+    cells = edits(archive.aligned_pairs(ATTRIBUTES, edited_only=True), ATTRIBUTES)
     is_watched = F.col("column_name").isin(*WATCHED).alias("is_watched")
     return cells.select("run_date", "program_id", "column_name", "old_value", "new_value", is_watched)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators import joins
-from snapledger.plans import backfill
+from snapledger.plans import backfill, history
 from snapledger.sources.store import Store
 from tests.builders import archive, day, program, rows_of
 
@@ -89,3 +89,24 @@ def test_replaying_a_late_file_shuffles_only_changed_rows(make_tables, store, wr
         (day(3), "updated", "credits: 1 → 3", "credits: 2 → 3"),
     ]
     assert largest_shuffle(repairs, *written) < FILE_BYTES / 4
+
+
+def test_the_cell_log_shuffles_only_edited_rows_although_a_file_lacks_a_column(make_tables, largest_shuffle):
+    files = {1: listing(1), 2: [row | {"tuition": None} for row in listing(2)], 3: listing(2)}
+    log = history.field_change_log(make_tables(**archive(files, absent_columns={2: ["tuition"]})).archive())
+    assert rows_of(log) == [(day(2), 1, "credits", "1", "2", True)]
+    assert largest_shuffle(log) < FILE_BYTES / 4
+
+
+def test_the_cell_log_compares_first_rows_cell_by_cell(make_tables):
+    files = {
+        1: [program(1, sector="Sur"), program(2, sector=""), program(3), program(3, credits=1), program(4)],
+        2: [program(1, department="Sur"), program(2), program(3, tuition="7"), program(3), program(5)],
+        3: [program(1, department="Sur", tuition=None), program(4, credits=2)],
+    }
+    log = history.field_change_log(make_tables(**archive(files, absent_columns={3: ["tuition"]})).archive())
+    assert rows_of(log) == [
+        (day(2), 1, "department", None, "Sur", False),
+        (day(2), 1, "sector", "Sur", None, False),
+        (day(2), 3, "tuition", "1000", "7", True),
+    ]

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators import joins
-from snapledger.plans import backfill, history
+from snapledger.plans import backfill, history, replay
+from snapledger.sources.ledger import Ledger
 from snapledger.sources.store import Store
 from tests.builders import archive, day, program, rows_of
 
@@ -110,3 +111,14 @@ def test_the_cell_log_compares_first_rows_cell_by_cell(make_tables):
         (day(2), 1, "sector", "Sur", None, False),
         (day(2), 3, "tuition", "1000", "7", True),
     ]
+
+
+def test_building_and_verifying_a_ledger_shuffles_no_more_than_one_catalogue(
+    make_tables, store, written, largest_shuffle
+):
+    tables = make_tables(**archive({1: listing(1), 2: listing(2), 3: listing(3), 4: None, 5: listing(5)}))
+    source = tables.archive()
+    backfill.backfill(source, tables.lookup(), store)
+    replay.verify_ledger(source, Ledger(store), store)
+    assert rows_of(store.read(replay.REPLAY_ISSUES)) == [(day(5), 1, "stale", "credits", day(3))]
+    assert largest_shuffle(*written) < 1.25 * FILE_BYTES

@@ -16,7 +16,9 @@ from snapledger.sources.lookup import DivisionLookup
 from snapledger.sources.schemas import DATE, LONG, TEXT, schema_of
 from snapledger.sources.store import Dataset, Store
 
-SNAPSHOTS = Dataset("snapshots", schema_of({"snapshot_date": DATE, "row_pos": LONG}, PROGRAM_TYPES), ("snapshot_date",))
+SNAPSHOTS = Dataset(
+    "snapshots", schema_of({"snapshot_date": DATE, "row_pos": LONG}, PROGRAM_TYPES), ("snapshot_date",), from_scan=True
+)
 CATALOG = Dataset(
     "catalog",
     schema_of(PROGRAM_TYPES, first_seen=DATE, last_seen=DATE, n_snapshots=LONG, status=TEXT, inactive_since=DATE),

@@ -1,13 +1,15 @@
 """Whole rows move only if they are needed, also when their positions are too many to broadcast."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapledger.operators import joins
-from snapledger.plans import backfill, history, replay
+from snapledger.plans import backfill, history, replay, snapshots
+from snapledger.sources.downloads import STORED_ROWS
 from snapledger.sources.ledger import Ledger
 from snapledger.sources.store import Store
 from tests.builders import archive, day, program, rows_of
@@ -122,3 +124,20 @@ def test_building_and_verifying_a_ledger_shuffles_no_more_than_one_catalogue(
     replay.verify_ledger(source, Ledger(store), store)
     assert rows_of(store.read(replay.REPLAY_ISSUES)) == [(day(5), 1, "stale", "credits", day(3))]
     assert largest_shuffle(*written) < 1.25 * FILE_BYTES
+
+
+@pytest.mark.parametrize("dataset", [snapshots.SNAPSHOTS, STORED_ROWS], ids=lambda dataset: dataset.name)
+def test_a_task_starts_writing_snapshots_before_it_has_read_all_its_rows(spark, store, tmp_path, dataset):
+    def ending_once_files_are_open(batches):
+        yield from batches
+        deadline = time.monotonic() + 20
+        while not any(tmp_path.rglob("part-*")):
+            if time.monotonic() > deadline:
+                raise TimeoutError("The rows are held back.")
+            time.sleep(0.1)
+
+    rows = spark.range(60_000, numPartitions=1).selectExpr(
+        "id AS row_pos", "date_add(date'2025-01-01', int(id % 2)) AS snapshot_date"
+    )
+    store.replace(dataset, rows.mapInArrow(ending_once_files_are_open, rows.schema))
+    assert rows_of(store.read(dataset).groupBy("snapshot_date").count()) == [(day(1), 30_000), (day(2), 30_000)]

@@ -64,7 +64,7 @@ def _extended(catalog: DataFrame, archive: Archive, fresh: Sequence[ArchivedFile
         F.max("step").alias("step"),
         F.max_by("row_pos", "step").alias("row_pos"),
     )
-    seen = _packed(rows_at(rows, spans, ["step", "row_pos", "program_id"]), "new")
+    seen = _packed(rows_at(rows, spans, ["step", "row_pos", "program_id"], together=["program_id"]), "new")
     dates = F.lit([file.date for file in fresh])
     next_date = F.get(dates, F.col("step") + 1)
     vanished_on = F.when(F.isnotnull("new"), next_date).otherwise(F.coalesce("inactive_since", dates[0]))

@@ -141,3 +141,12 @@ def test_a_task_starts_writing_snapshots_before_it_has_read_all_its_rows(spark,
     )
     store.replace(dataset, rows.mapInArrow(ending_once_files_are_open, rows.schema))
     assert rows_of(store.read(dataset).groupBy("snapshot_date").count()) == [(day(1), 30_000), (day(2), 30_000)]
+
+
+def test_merging_snapshots_shuffles_one_row_per_programme(make_tables, store, written, largest_shuffle):
+    source = make_tables(**archive({1: listing(1), 2: listing(2), 3: listing(3), 4: listing(4)[1:]})).archive()
+    for count in (3, 4):
+        snapshots.merge_into_catalog(source, source.snapshots()[:count], store)
+    merged = rows_of(store.read(snapshots.CATALOG), "program_id", "credits", "n_snapshots", "inactive_since")
+    assert merged == [(1, 3, 3, day(4)), *[(code, 40, 4, None) for code in range(2, N_PROGRAMS + 1)]]
+    assert largest_shuffle(*written) < 1.25 * FILE_BYTES

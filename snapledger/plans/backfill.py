@@ -28,7 +28,7 @@ _CHANGE = ("program_id", "run_date", "change_type", "copies")
 def _carried_positions(archive: Archive, runs: Sequence[Run]) -> DataFrame:
     """Where each change's rows are: both first rows of a modification, the last copy of anything else."""
     state = first_row(["row_pos", *WATCHED]).withField("copies", F.count("*")).withField("last_pos", F.max("row_pos"))
-    changes = changed_rows(archive.aligned(runs, state), WATCHED)
+    changes = changed_rows(archive.aligned(runs, state, together="program_id"), WATCHED)
     places = F.expr("""
         stack(2, run_date, if(previous IS NULL, current.last_pos, current.row_pos),
                  previous_date, if(current IS NULL, previous.last_pos, previous.row_pos)) AS (snapshot_date, row_pos)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from snapledger.functions.changes import Comparison
 from snapledger.model import ADDED, CHANGE_TYPES, MODIFIED, PROGRAM_COLUMNS, PROGRAM_TYPES, REMOVED, WATCHED
+from snapledger.operators.alignment import shuffled_once
 from snapledger.operators.columns import append_by_name
 from snapledger.operators.diff import changed_rows
 from snapledger.operators.ranking import keep_first, keep_last
@@ -62,7 +63,8 @@ class LedgerReplay:
 
         All dates are checked in one plan, on the watched columns alone. ``stale_columns`` names those that differ.
         """
-        compared = changed_rows(self._side_by_side().where("current IS NOT NULL OR previous IS NOT NULL"), WATCHED)
+        sides = shuffled_once(self._events(), "program_id", self._side_by_side)
+        compared = changed_rows(sides.where("current IS NOT NULL OR previous IS NOT NULL"), WATCHED)
         kind = F.col("change_type")
         return compared.withColumns({
             "issue": F.coalesce(*[F.when(kind == change, issue) for change, issue in ISSUES.items()]),
@@ -73,8 +75,8 @@ class LedgerReplay:
     def _dates(self) -> Column:
         return F.lit([file.date for file in self._snapshots]).cast("array<date>")
 
-    def _steps(self) -> DataFrame:
-        """Per programme and snapshot, what that ``listed``, and the last ``move`` made since the one before."""
+    def _events(self) -> DataFrame:
+        """Each snapshot's rows and each entry's ``move``, with the ``step`` of the snapshot at which they count."""
         rows, values = self._archive.clean_rows(self._snapshots), F.struct(*WATCHED)
         sightings = rows.select("program_id", "step", "row_pos", values.alias("row"))
         row_after = F.when(F.col("change_type") != REMOVED, values).alias("row")
@@ -84,16 +86,21 @@ class LedgerReplay:
             F.struct(*_TURN).alias("turn"),
             F.struct("run_date", row_after).alias("move"),
         )
-        steps = append_by_name(sightings, moves).groupBy("program_id", "step")
+        return append_by_name(sightings, moves)
+
+    @staticmethod
+    def _steps(events: DataFrame) -> DataFrame:
+        """Per programme and snapshot, what that ``listed``, and the last ``move`` made since the one before."""
+        steps = events.groupBy("program_id", "step")
         opening = F.struct(F.lit(None).cast("date").alias("run_date"), F.col("listed").alias("row"))
         return steps.agg(F.min_by("row", "row_pos").alias("listed"), F.max_by("move", "turn").alias("move")).withColumn(
             "move", F.when(F.col("step") == 0, opening).otherwise(F.col("move"))
         )
 
-    def _side_by_side(self) -> DataFrame:
+    def _side_by_side(self, events: DataFrame) -> DataFrame:
         """Each snapshot's row as ``current`` beside the rebuilt one as ``previous``. A window holds a row per date."""
         in_time = Window.partitionBy("program_id").orderBy("step")
-        replayed = self._steps().withColumns({
+        replayed = self._steps(events).withColumns({
             "state": F.last("move", ignorenulls=True).over(in_time),
             "next_step": F.lead("step", default=len(self._snapshots)).over(in_time),
         })

@@ -83,3 +83,26 @@ def test_a_hot_key_is_reduced_before_it_is_shuffled(spark, monkeypatch, shuffled
     aligned = alignment.shuffled_once(rows, "code", align)
     assert rows_of(aligned) == rows_of(align(rows))
     assert shuffled_bytes(lambda: joins.pin(aligned)) < 50 * TOWN_LENGTH
+
+
+def test_verifying_shuffles_the_watched_columns_once_beside_one_catalogue(make_tables, store, shuffled_bytes):
+    tables = make_tables(**archive({1: listing(1), 2: listing(2), 3: None, 4: listing(4)}))
+    source = tables.archive()
+    backfill.backfill(source, tables.lookup(), store)
+    assert shuffled_bytes(lambda: replay.verify_ledger(source, Ledger(store), store)) < 4.5 * FILE_BYTES
+    assert rows_of(store.read(replay.REPLAY_ISSUES)) == [(day(4), 1, "stale", "credits", day(2))]
+
+
+def test_a_hot_code_is_recorded_and_verified_like_any_other(make_tables, store, monkeypatch):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", 5)
+    copies = [program(7, credits=credits) for credits in range(10)]
+    files = {1: [program(1)], 2: [program(1, credits=41), *copies], 3: None, 4: copies[::-1]}
+    tables, ledger = make_tables(**archive(files)), Ledger(store)
+    source = tables.archive(row_limit=20)
+    backfill.backfill(source, tables.lookup(), store)
+    assert rows_of(ledger.read(), "program_id", "change_type", "credits", "copies") == [
+        (1, "modified", "41", 1), (7, "added", "9", 10)
+    ]
+    assert rows_of(replay.LedgerReplay(source, ledger.read()).issues()) == [
+        (day(2), 7, "stale", "credits", day(2)), (day(4), 1, "surplus", None, day(2))
+    ]

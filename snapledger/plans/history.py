@@ -33,7 +33,7 @@ def offer_key() -> dict[str, Column]:
 
 def diff_by_key(archive: Archive, key: dict[str, Column], watched: Sequence[str]) -> DataFrame:
     """The changes of every pair under any key, with ``changed_columns`` and both sides of the watched columns."""
-    aligned = archive.aligned(archive.pairs(), first_row(watched), key)
+    aligned = archive.aligned(archive.pairs(), first_row(watched), key, together=list(key))
     changed_columns = F.when(F.col("change_type") == MODIFIED, Comparison(aligned).changed_names(watched))
     return changed_rows(aligned, watched).select(
         "run_date",

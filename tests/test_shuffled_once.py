@@ -1,13 +1,14 @@
-"""Building, repairing and verifying a ledger shuffle each row once, and a hot key's copies not at all."""
+"""Jobs that compare a series of snapshots shuffle each row once, and a hot key's copies not at all."""
 
 import re
 from collections.abc import Callable
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapledger.operators import alignment, joins
-from snapledger.plans import backfill, replay
+from snapledger.plans import backfill, history, replay
 from snapledger.sources.ledger import Ledger
 from snapledger.sources.store import Store
 from tests.builders import archive, day, entry, numbered, program, rows_of
@@ -106,3 +107,48 @@ def test_a_hot_code_is_recorded_and_verified_like_any_other(make_tables, store,
     assert rows_of(replay.LedgerReplay(source, ledger.read()).issues()) == [
         (day(2), 7, "stale", "credits", day(2)), (day(4), 1, "surplus", None, day(2))
     ]
+
+
+@pytest.mark.parametrize("max_rows", [alignment.MAX_ROWS_PER_KEY, 10], ids=["small institution", "large institution"])
+def test_offers_are_shuffled_once(make_tables, monkeypatch, shuffled_bytes, max_rows):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", max_rows)
+    source = make_tables(**archive({number: listing(number) for number in (1, 2, 3)})).archive()
+    changes = history.diff_by_key(source, history.offer_key(), ["credits"])
+    assert rows_of(changes, "run_date", "name_key", "credits") == [(day(2), "programa 1", 2), (day(3), "programa 1", 3)]
+    assert shuffled_bytes(lambda: joins.pin(changes)) < 3.5 * FILE_BYTES
+
+
+def test_a_hot_offer_is_reduced_before_it_is_shuffled_however_it_is_spelt(make_tables, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", 10)
+    copies = [program(n, program_name="Arte" + " " * n, municipality="x" * TOWN_LENGTH) for n in range(N_PROGRAMS)]
+    source = make_tables(**archive({1: [*listing(1), *copies], 2: [*listing(1), *copies[::-1]]})).archive()
+    changes = history.diff_by_key(source, history.offer_key(), history.OFFER_WATCHED)
+    assert rows_of(changes, "name_key", "program_id", "program_id_prev") == [("arte", N_PROGRAMS - 1, 0)]
+    assert shuffled_bytes(lambda: joins.pin(changes)) < 2.5 * FILE_BYTES
+
+
+@pytest.mark.parametrize("max_rows", [alignment.MAX_ROWS_PER_KEY, 2], ids=["no hot key", "hot keys"])
+def test_offers_with_null_keys_repeats_and_an_empty_file(make_tables, monkeypatch, max_rows):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", max_rows)
+    blank = partial(program, institution_id=None, program_name=None, municipality=None)
+    files = {
+        1: [blank(1), blank(2, program_name=" "), blank(3, program_name="Sur"), blank(3, program_name="SUR")],
+        2: [blank(2, municipality=""), blank(1), blank(3, municipality="Sur"), blank(None), blank("x")],
+        3: [],
+    }
+    changes = history.diff_by_key(make_tables(**archive(files)).archive(), history.offer_key(), history.OFFER_WATCHED)
+    assert rows_of(changes, "run_date", "name_key", "town_key", "change_type", "program_id", "program_id_prev") == [
+        (day(2), None, None, "modified", 2, 1),
+        (day(2), None, "sur", "added", 3, None),
+        (day(2), "sur", None, "removed", None, 3),
+        (day(3), None, None, "removed", None, 2),
+        (day(3), None, "sur", "removed", None, 3),
+    ]
+
+
+@pytest.mark.parametrize("town", ["struct(lower(municipality))", "municipality COLLATE UTF8_LCASE"])
+def test_a_hot_key_may_be_nested_or_collated(make_tables, monkeypatch, town):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", 1)
+    source = make_tables(**archive({1: [program(1), program(3)], 2: [program(2, municipality="NORTE")]})).archive()
+    changes = history.diff_by_key(source, {"town": F.expr(town)}, ["program_id"])
+    assert rows_of(changes, "change_type", "program_id", "program_id_prev") == [("modified", 2, 1)]

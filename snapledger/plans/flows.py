division_flows: shuffle each programme's rows once

Symptom: division_flows shuffled 192 MB for 62 MB of input (2.1 million archive rows) to return 224 rows.
Evidence: Picking each programme's first row per file moved 109 MB and removed only 33 of 1,601,790 rows; lining up the files then moved the rest again, 83 MB. The division lookup and the final counts moved under 1 MB.
Fix: Partition once by programme for both steps. Hot codes are found by a sketch and still reduced before they move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 634 -> 665 s, shuffle 1.98 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.80 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 369 -> 235 MB; at 6 GB of input CPU 2086 -> 1868 s, shuffle 14.84 -> 7.67 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 4.79 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 537 -> 437 MB; with hot keys, at 1 GB of input CPU 592 -> 592 s, shuffle 1.98 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.80 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -25,7 +25,7 @@ def division_flows(archive: Archive, lookup: DivisionLookup) -> DataFrame:
     and only the few further ones are fetched from the snapshots.
     """
     state = first_row(["row_pos", "field_detailed", *WATCHED]).withField("copies", F.count("*"))
-    changes = changed_rows(archive.aligned(archive.pairs(), state), WATCHED)
+    changes = changed_rows(archive.aligned(archive.pairs(), state, together="program_id"), WATCHED)
     first_copies = pin(
         changes.withColumn("side", F.coalesce("current", "previous")).selectExpr(
             "run_date",

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger.operators import alignment, joins
-from snapledger.plans import backfill, history, replay
+from snapledger.plans import backfill, flows, history, replay
 from snapledger.sources.ledger import Ledger
 from snapledger.sources.store import Store
 from tests.builders import archive, day, entry, numbered, program, rows_of
@@ -152,3 +152,36 @@ def test_a_hot_key_may_be_nested_or_collated(make_tables, monkeypatch, town):
     source = make_tables(**archive({1: [program(1), program(3)], 2: [program(2, municipality="NORTE")]})).archive()
     changes = history.diff_by_key(source, {"town": F.expr(town)}, ["program_id"])
     assert rows_of(changes, "change_type", "program_id", "program_id_prev") == [("modified", 2, 1)]
+
+
+@pytest.mark.parametrize("n_copies", [0, N_PROGRAMS], ids=["no hot code", "hot code"])
+def test_division_flows_shuffle_each_programme_once_per_file(make_tables, monkeypatch, shuffled_bytes, n_copies):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", 10)
+    monkeypatch.setattr(flows, "pin", joins.pin)
+    tables = make_tables(**archive({number: listing(number) + listing(0)[:1] * n_copies for number in (1, 2, 3)}))
+    n_bytes = shuffled_bytes(lambda: flows.division_flows(tables.archive(), tables.lookup()))
+    assert FILE_BYTES < n_bytes < 3.5 * FILE_BYTES
+
+
+@pytest.mark.parametrize("max_rows", [alignment.MAX_ROWS_PER_KEY, 2], ids=["no hot code", "hot codes"])
+def test_division_flows_with_null_cells_repeats_and_an_empty_file(make_tables, monkeypatch, max_rows):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", max_rows)
+    art, law = (partial(program, field_detailed=field) for field in ("Arte", "Derecho"))
+    files = {
+        1: [art(1), program(2), art(None), art("x")],
+        2: [art(1, municipality=None), law(1), art(7), program(7), law("7.0")],
+        3: [],
+    }
+    listed = [("Arte", "Artes"), ("Arte", "Letras"), ("Derecho", "Leyes")]
+    divisions = numbered([{"field_detailed": field, "division": division} for field, division in listed])
+    tables = make_tables(**archive(files), field_divisions=divisions)
+    assert rows_of(flows.division_flows(tables.archive(row_limit=10), tables.lookup())) == [
+        (day(2), "Artes", 1, 0, 1),
+        (day(2), "Letras", 1, 0, 1),
+        (day(2), "Leyes", 1, 0, 0),
+        (day(2), "Sin clasificar", 1, 1, 0),
+        (day(3), "Artes", 0, 2, 0),
+        (day(3), "Letras", 0, 2, 0),
+        (day(3), "Leyes", 0, 2, 0),
+        (day(3), "Sin clasificar", 0, 1, 0),
+    ]

format_noise_audit: shuffle each programme's rows once

Symptom: format_noise_audit shuffled 177 MB for 62 MB of input (2.1 million archive rows) to return 14 rows.
Evidence: Picking each programme's first row per file moved 99 MB and removed only 33 of 1,601,790 rows; lining up the files then moved the rest again, 79 MB.
Fix: Partition once by programme for both steps, through a new option of aligned_pairs. Hot codes are found by a sketch and still reduced before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 546 -> 513 s, shuffle 1.82 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.62 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 1982 -> 1552 s, shuffle 11.68 -> 5.46 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 3.70 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 470 -> 235 MB; with hot keys, at 1 GB of input CPU 547 -> 606 s, shuffle 1.82 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.62 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -120,7 +120,7 @@ def duplicate_audit(archive: Archive) -> DataFrame:
 
 def format_noise_audit(archive: Archive) -> DataFrame:
     """Per pair: modifications that are mere spelling, and those that comparing tuitions as text would have added."""
-    common = archive.aligned_pairs([*WATCHED, "tuition_text"]).where(on_both_sides())
+    common = archive.aligned_pairs([*WATCHED, "tuition_text"], together="program_id").where(on_both_sides())
     comparison = Comparison(common)
     respelt_at_most = reduce(and_, [
         ~comparison.differs(name) | F.equal_null(*map(folded, comparison.values(name))) for name in _WATCHED_LABELS

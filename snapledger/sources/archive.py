@@ -299,16 +299,19 @@ class Archive:
         aligned = fetched.groupBy(*[name for name in positions.columns if name not in place]).agg(*sides)
         return aligned.join(self.schedule(runs).drop("step"), "run_date")
 
-    def aligned_pairs(self, columns: Sequence[str], edited_only: bool = False) -> DataFrame:
+    def aligned_pairs(
+        self, columns: Sequence[str], edited_only: bool = False, together: str | None = None
+    ) -> DataFrame:
         """Each programme's first rows on the two sides of every pair.
 
         ``edited_only`` leaves out those that are on one side only, or equal in the columns that both files have. The
-        rows are then compared by hashes first, and only the rest are sorted and shuffled whole.
+        rows are then compared by hashes first, and only the rest are sorted and shuffled whole. Otherwise all rows are,
+        and ``together`` is as for :meth:`aligned`.
         """
         pairs = self.pairs()
         if edited_only:
             return self.aligned_at(pairs, self._edited_positions(pairs, columns), columns)
-        return self.aligned(pairs, first_row(columns))
+        return self.aligned(pairs, first_row(columns), together=together)
 
     def _edited_positions(self, runs: Sequence[Run], columns: Sequence[str]) -> DataFrame:
         """Where the first rows are that differ. A file's two runs may skip other columns, so a row has two hashes."""

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from snapledger.operators import alignment, joins
-from snapledger.plans import backfill, flows, history, replay
+from snapledger.plans import archive_audits, backfill, flows, history, replay
 from snapledger.sources.ledger import Ledger
 from snapledger.sources.store import Store
 from tests.builders import archive, day, entry, numbered, program, rows_of
@@ -185,3 +185,26 @@ def test_division_flows_with_null_cells_repeats_and_an_empty_file(make_tables, m
         (day(3), "Leyes", 0, 2, 0),
         (day(3), "Sin clasificar", 0, 1, 0),
     ]
+
+
+@pytest.mark.parametrize("n_copies", [0, N_PROGRAMS], ids=["no hot code", "hot code"])
+def test_the_noise_audit_shuffles_each_programme_once_per_file(make_tables, monkeypatch, shuffled_bytes, n_copies):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", 10)
+    tables = make_tables(**archive({number: listing(number) + listing(0)[:1] * n_copies for number in (1, 2, 3)}))
+    assert shuffled_bytes(lambda: joins.pin(archive_audits.format_noise_audit(tables.archive()))) < 3.5 * FILE_BYTES
+
+
+@pytest.mark.parametrize("max_rows", [alignment.MAX_ROWS_PER_KEY, 2], ids=["no hot code", "hot code"])
+def test_the_noise_audit_with_null_cells_repeats_and_an_empty_file(make_tables, monkeypatch, max_rows):
+    monkeypatch.setattr(alignment, "MAX_ROWS_PER_KEY", max_rows)
+    blank = [program(3, modality=text, tuition=text) for text in (None, "")]
+    files = {
+        1: [program(1), program(2), blank[0], program(4), program(None)],
+        2: [program(1, tuition="1000.0"), program(1, credits=9), program(2, municipality=" NORTE"), blank[1]],
+        3: [program(1, tuition=None), program(2, municipality=None, tuition=None), program(4), program(None)],
+        4: [],
+    }
+    source = make_tables(**archive(files, absent_columns={3: ["tuition"]})).archive()
+    assert rows_of(archive_audits.format_noise_audit(source)) == [
+        (day(2), 3, 1, 1, 1), (day(3), 2, 1, 0, 0), (day(4), 0, 0, 0, 0)
+    ]
